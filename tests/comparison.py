@@ -1,0 +1,48 @@
+"""Comparing DataFrames with what DuckDB computes from the same tables."""
+
+import os
+from collections import Counter
+from pathlib import Path
+
+import duckdb
+from pyspark.sql import DataFrame
+
+_SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+
+
+def data_folder(name: str) -> str:
+    """Return the path of one of the shared data folders, such as ``sf0.01``."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
+def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
+    """Run SQL over the Parquet tables of a data folder."""
+    connection = duckdb.connect()
+    for table in Path(data_dir).glob("*.parquet"):
+        files = table / "*.parquet" if table.is_dir() else table
+        connection.read_parquet(str(files)).create_view(table.stem)
+    return connection.sql(sql)
+
+
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+    """Assert equal column names, column types and rows, in any row order."""
+    expected = run_sql(sql, data_dir)
+    types = [str(sql_type).lower() for sql_type in expected.types]
+    assert result.dtypes == list(zip(expected.columns, map(_SPARK_TYPES.get, types, types)))
+    assert_same_rows(result, expected.fetchall())
+
+
+def assert_same_rows(result: DataFrame, expected: list) -> None:
+    """Assert equal rows, in any order but with their repeats."""
+    found, wanted = _bag(result.collect()), _bag(expected)
+    surplus, lacking = list((found - wanted).elements()), list((wanted - found).elements())
+    assert not surplus and not lacking, (
+        f"{len(surplus)} unexpected rows: {surplus[:5]}; {len(lacking)} lacking: {lacking[:5]}"
+    )
+
+
+def _bag(rows: list) -> Counter:
+    return Counter(
+        tuple(round(value, 8) if isinstance(value, float) else value for value in row)
+        for row in rows
+    )
