@@ -15,10 +15,6 @@ from ledgerlens.sources.zone import Update, Zone
 
 LABEL = "churn"
 
-# Labels that are a threshold on a feature are separable, and the solver closes in on them slowly.
-_MAX_ITERATIONS = 500
-_TOLERANCE = 1e-10
-
 
 @dataclass(frozen=True)
 class ChurnClassifier:
@@ -58,8 +54,6 @@ class ChurnClassifier:
             # MLlib averages the loss over the rows, so the penalty is divided by their number too.
             regParam=1 / (c * row_count),
             standardization=False,
-            maxIter=_MAX_ITERATIONS,
-            tol=_TOLERANCE,
         )
         fitted = regression.fit(PipelineModel(stages).transform(examples))
         return cls(PipelineModel([*stages, fitted]))

@@ -4,23 +4,18 @@ An account has churned if it has no transaction from the cutoff on. Its features
 dated before the cutoff, so the label cannot leak into them.
 """
 
-from collections.abc import Sequence
 from datetime import date
-from itertools import product
 from typing import NamedTuple
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.errors import SingleClassError
 from ledgerlens.functions.dates import days_ago
-from ledgerlens.functions.frames import literal_frame
 from ledgerlens.functions.holdout import TEST, TRAIN, split_label
 from ledgerlens.models.classifier import LABEL, ChurnClassifier, log_loss
 from ledgerlens.operators.churn import TENURE, account_tenures, mean_tenure
 from ledgerlens.operators.cleaning import dated
-from ledgerlens.session import map_concurrently
 from ledgerlens.sources.ledger import Ledger
 from ledgerlens.sources.scratch import materialize
 
@@ -95,38 +90,3 @@ def held_out_quality(model: ChurnClassifier, examples: DataFrame) -> Quality:
     count, loss, accuracy = scored.agg(F.count("*"), F.avg(log_loss()), F.avg(correct)).first()
     ranking = BinaryClassificationEvaluator(rawPredictionCol="log_odds", labelCol=LABEL)
     return Quality(count, loss, accuracy, ranking.evaluate(scored) if count else None)
-
-
-def cross_validate(history: DataFrame, c_exponents: Sequence[int], folds: int = 5) -> DataFrame:
-    """Give the mean log loss on each fold of a model fitted to the others, for each penalty.
-
-    ``c`` is ten to the exponent, and an account's fold is its id modulo the number of folds.
-    Accounts with equal features are condensed to one weighted row for all the fits.
-    """
-    spark = history.sparkSession
-    in_fold = F.pmod("account_id", folds).cast("int").alias("fold")
-    examples = materialize(history.groupBy(in_fold, *TUNING_FEATURES, LABEL).count())
-    sizes = dict(examples.groupBy("fold").agg(F.sum("count")).collect())
-    if not sizes:
-        raise SingleClassError("No account has a transaction before the cutoff")
-
-    def validate(case: tuple[int, int]) -> tuple:
-        exponent, fold = case
-        others = examples.where(F.col("fold") != fold)
-        model = ChurnClassifier.fit(others, TUNING_FEATURES, weight=F.col("count"), c=10.0**exponent)
-        scored = model.predict(examples.where(F.col("fold") == fold))
-        summed_loss = scored.agg(F.sum(log_loss() * F.col("count"))).first()[0]
-        return exponent, fold, sizes[fold], summed_loss / sizes[fold]
-
-    losses = map_concurrently(spark, validate, product(c_exponents, sorted(sizes)))
-    return literal_frame(spark, losses, "c_exponent int, fold int, accounts bigint, log_loss double")
-
-
-def best_exponent(losses: DataFrame) -> DataFrame:
-    """Give one row: the penalty with the lowest mean loss, the stronger one on a tie."""
-    return (
-        losses.groupBy("c_exponent")
-        .agg(F.pow(F.lit(10), "c_exponent").alias("c"), F.avg("log_loss").alias("mean_log_loss"))
-        .orderBy("mean_log_loss", "c_exponent")
-        .limit(1)
-    )

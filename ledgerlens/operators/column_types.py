@@ -5,10 +5,10 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.frames import column, with_column_once
+from ledgerlens.functions.frames import column
 from ledgerlens.functions.numbers import is_plain_decimal, parse_integer
 from ledgerlens.functions.text import strip
-from ledgerlens.operators.records import field_value, split_lines
+from ledgerlens.operators.records import split_lines, with_values
 
 # Spark's signed integer types and their widths in bits.
 _INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
@@ -35,7 +35,7 @@ def types_by_file(lines: DataFrame) -> DataFrame:
         .select("file_name", "names", F.posexplode("fields").alias("index", "field"))
     )
     return (
-        with_column_once(cells, "value", field_value(F.col("field")))
+        with_values(cells, {"value": F.col("field")})
         .groupBy("file_name", F.get("names", "index").alias("column_name"))
         .agg(
             F.count("value").alias("value_count"),

@@ -42,22 +42,39 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return rejected.select(*PROVENANCE, "line", reason.alias("reason"))
 
 
-def field_value(field: Column, *, keep_padding: bool = False) -> Column:
-    """Unquote and strip a field. It is null if it holds a marker for a missing value."""
-    text = unquote(field)
-    stripped = strip(text)
-    return F.when(~is_missing_marker(stripped), text if keep_padding else stripped)
+def with_values(
+    rows: DataFrame, fields: Mapping[str, Column], *, keep_padding: bool = False
+) -> DataFrame:
+    """Add fields as columns, unquoted and stripped. A marker for a missing value becomes null.
+
+    Each step reads its input several times, so nesting them would multiply the expression's size.
+    As successive projections they stay small, and still compile to one loop.
+    """
+    rows = rows.withColumns(dict(fields))
+    for step in (unquote, _padded_value) if keep_padding else (unquote, strip, _stripped_value):
+        rows = rows.withColumns({name: step(F.col(name)) for name in fields})
+    return rows
+
+
+def _stripped_value(text: Column) -> Column:
+    return F.when(~is_missing_marker(text), text)
+
+
+def _padded_value(text: Column) -> Column:
+    return F.when(~is_missing_marker(strip(text)), text)
 
 
 def text_columns(
     lines: DataFrame, stored_names: Mapping[str, str], *, keep_padding: bool = False
 ) -> DataFrame:
     """Turn the well-formed lines into a text column per header name, followed by provenance."""
-    values = [
-        _value_of(header, keep_padding).alias(name, metadata={HEADER: header})
-        for header, name in stored_names.items()
+    fields = {f"value_{number}": _field(header) for number, header in enumerate(stored_names)}
+    values = with_values(split_lines(lines).where("well_formed"), fields, keep_padding=keep_padding)
+    named = [
+        F.col(value).alias(name, metadata={HEADER: header})
+        for value, (header, name) in zip(fields, stored_names.items())
     ]
-    return split_lines(lines).where("well_formed").select(*values, *PROVENANCE)
+    return values.select(*named, *PROVENANCE)
 
 
 def typed_columns(text: DataFrame, spec: TableSpec) -> DataFrame:
@@ -118,8 +135,7 @@ def faults(lines: DataFrame, spec: TableSpec) -> DataFrame:
     malformed = ~F.col("well_formed")
     line_fault = fault("*", F.when(malformed, "malformed"), F.col("line"))
     return (
-        split_lines(lines)
-        .withColumns({f"value_{name}": _value_of(name) for name in spec.columns})
+        with_values(split_lines(lines), {f"value_{name}": _field(name) for name in spec.columns})
         .select(*PROVENANCE, F.inline(F.array(line_fault, *map(value_fault, spec.columns))))
         .where(F.col("fault").isNotNull())
     )
@@ -148,6 +164,5 @@ def header_audit(files: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def _value_of(header: str, keep_padding: bool = False) -> Column:
-    position = F.array_position("names", F.lit(header)).cast("int")
-    return field_value(F.get("fields", position - 1), keep_padding=keep_padding)
+def _field(header: str) -> Column:
+    return F.get("fields", F.array_position("names", F.lit(header)).cast("int") - 1)

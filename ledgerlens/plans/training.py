@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.frames import literal_frame, union_all
-from ledgerlens.models import forecast, refresh
+from ledgerlens.models import forecast, refresh, tuning
 from ledgerlens.models.classifier import ChurnClassifier
 from ledgerlens.models.recency import MODEL_NAME, TrainingSet, score_accounts
 from ledgerlens.operators import churn
@@ -154,12 +154,10 @@ def churn_forecast_tuning(
     cutoff = as_of - timedelta(horizon_days)
     history = forecast.history_before(read_transactions(spark, data_dir), cutoff)
     with Zone(spark, output_dir).update() as update:
-        losses = update.replace(
-            "churn_forecast_tuning", forecast.cross_validate(history, c_exponents, folds)
-        )
-        best = update.replace("churn_forecast_best_penalty", forecast.best_exponent(losses))
+        losses = tuning.cross_validate(history, forecast.TUNING_FEATURES, c_exponents, folds)
+        best = update.replace("churn_forecast_best_penalty", tuning.best_penalty(losses))
         log.info("Best penalty for the churn forecast: %s", best.first().asDict())
-        return losses
+        return update.replace("churn_forecast_tuning", losses)
 
 
 def churn_model_refresh(
