@@ -30,6 +30,15 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def computed_here(rows: DataFrame) -> DataFrame:
+    """Return the same rows, with all their columns computed before the next step begins.
+
+    Spark compiles a chain of projections into one method, and the JVM interprets a method of over
+    8000 bytes instead of compiling it, at five times the cost. What follows this gets a new method.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables, aligning columns by name and filling absent ones with null."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.frames import column
 from ledgerlens.functions.numbers import is_plain_decimal, parse_integer
 from ledgerlens.functions.text import strip
-from ledgerlens.operators.records import split_lines, with_values
+from ledgerlens.operators.records import read_fields, split_lines
 
 # Spark's signed integer types and their widths in bits.
 _INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
@@ -32,11 +32,12 @@ def types_by_file(lines: DataFrame) -> DataFrame:
     cells = (
         split_lines(lines)
         .where("well_formed")
-        .select("file_name", "names", F.posexplode("fields").alias("index", "field"))
+        .select("file_name", "names", F.posexplode("fields").alias("index", "value"))
+        .select("file_name", F.get("names", "index").alias("column_name"), "value")
     )
     return (
-        with_values(cells, {"value": F.col("field")})
-        .groupBy("file_name", F.get("names", "index").alias("column_name"))
+        read_fields(cells, ["value"])
+        .groupBy("file_name", "column_name")
         .agg(
             F.count("value").alias("value_count"),
             F.count_if(F.col("value").isNull()).alias("null_count"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.csv import covers_line, leading_fields, unquote
-from ledgerlens.functions.frames import column, with_column_once
+from ledgerlens.functions.frames import column, computed_here, with_column_once
 from ledgerlens.functions.text import is_missing_marker, strip
 from ledgerlens.operators.cleaning import SQL_TYPES, from_text
 from ledgerlens.schemas import Kind, TableSpec
@@ -42,18 +42,14 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return rejected.select(*PROVENANCE, "line", reason.alias("reason"))
 
 
-def with_values(
-    rows: DataFrame, fields: Mapping[str, Column], *, keep_padding: bool = False
-) -> DataFrame:
-    """Add fields as columns, unquoted and stripped. A marker for a missing value becomes null.
+def read_fields(rows: DataFrame, fields: Iterable[str], *, keep_padding: bool = False) -> DataFrame:
+    """Unquote and strip the columns that hold fields. A marker for a missing value becomes null.
 
     Each step reads its input several times, so nesting them would multiply the expression's size.
-    As successive projections they stay small, and still compile to one loop.
     """
-    rows = rows.withColumns(dict(fields))
     for step in (unquote, _padded_value) if keep_padding else (unquote, strip, _stripped_value):
-        rows = rows.withColumns({name: step(F.col(name)) for name in fields})
-    return rows
+        rows = computed_here(rows).withColumns({name: step(F.col(name)) for name in fields})
+    return computed_here(rows)
 
 
 def _stripped_value(text: Column) -> Column:
@@ -69,7 +65,8 @@ def text_columns(
 ) -> DataFrame:
     """Turn the well-formed lines into a text column per header name, followed by provenance."""
     fields = {f"value_{number}": _field(header) for number, header in enumerate(stored_names)}
-    values = with_values(split_lines(lines).where("well_formed"), fields, keep_padding=keep_padding)
+    picked = split_lines(lines).where("well_formed").withColumns(fields).select(*fields, *PROVENANCE)
+    values = read_fields(picked, fields, keep_padding=keep_padding)
     named = [
         F.col(value).alias(name, metadata={HEADER: header})
         for value, (header, name) in zip(fields, stored_names.items())
@@ -134,8 +131,10 @@ def faults(lines: DataFrame, spec: TableSpec) -> DataFrame:
 
     malformed = ~F.col("well_formed")
     line_fault = fault("*", F.when(malformed, "malformed"), F.col("line"))
+    fields = {f"value_{name}": _field(name) for name in spec.columns}
+    picked = split_lines(lines).withColumns(fields).drop("names", "fields")
     return (
-        with_values(split_lines(lines), {f"value_{name}": _field(name) for name in spec.columns})
+        read_fields(picked, fields)
         .select(*PROVENANCE, F.inline(F.array(line_fault, *map(value_fault, spec.columns))))
         .where(F.col("fault").isNotNull())
     )
