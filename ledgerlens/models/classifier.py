@@ -61,11 +61,18 @@ class ChurnClassifier:
     @classmethod
     def load(cls, zone: Zone, name: str) -> "ChurnClassifier":
         """Load the model that a zone has published under this name."""
-        return cls(PipelineModel.read().session(zone.spark).load(zone.folders(name)[0]))
+        return cls.from_folder(zone.spark, *zone.folders(name))
 
-    def save(self, update: Update, name: str) -> None:
-        """Publish the model with an update, in place of an earlier one of this name."""
-        self.pipeline.write().session(update.zone.spark).save(update.reserve_folder(name))
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str) -> "ChurnClassifier":
+        """Load a model from the folder that it was saved in."""
+        return cls(PipelineModel.read().session(spark).load(folder))
+
+    def save(self, update: Update, name: str) -> str:
+        """Publish the model with an update, in place of an earlier one, and return its folder."""
+        folder = update.reserve_folder(name)
+        self.pipeline.write().session(update.zone.spark).save(folder)
+        return folder
 
     @property
     def intercept(self) -> float:
@@ -77,6 +84,12 @@ class ChurnClassifier:
         """The change in the log odds per unit of each feature, in the order they were given."""
         return self.pipeline.stages[-1].coefficients.toArray().tolist()
 
+    def scores_like(self, other: "ChurnClassifier", rows: DataFrame) -> bool:
+        """Tell whether both models give every one of these rows exactly the same score."""
+        own = self.predict(rows).withColumnRenamed("log_odds", "own")
+        both = other.predict(own.drop("probability", "prediction"))
+        return both.where(F.col("own") != F.col("log_odds")).isEmpty()
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``log_odds`` and ``probability`` of churn, and ``prediction``: 1 above one half."""
         probability = vector_to_array(F.col("_probabilities"))[1]

@@ -103,8 +103,9 @@ def busiest_accounts(transactions: DataFrame, share: float = 0.001) -> DataFrame
         _sharded(transactions.where(F.col("account_id").isNotNull()))
         .groupBy("shard")
         .agg(accumulate.alias("sketch"), F.count("*").alias("rows"))
+        # Without a grouping key, a task that has no sketch emits one that cannot be merged.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
-        .where(F.col("total_rows") > 0)
         .select(F.inline(leaders).alias("account_id", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") > F.col("total_rows") * (0.75 * share))
     )

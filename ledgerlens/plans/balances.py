@@ -9,8 +9,7 @@ from ledgerlens.operators.cleaning import clean
 from ledgerlens.operators.records import PROVENANCE, text_columns
 from ledgerlens.policy import PERIOD_END
 from ledgerlens.schemas import TRANSACTIONS
-from ledgerlens.sources.landing import deliveries_from_lines
-from ledgerlens.sources.ledger import read_accounts, read_landing_lines, read_transactions
+from ledgerlens.sources.ledger import read_accounts, read_deliveries, read_transactions
 from ledgerlens.sources.scratch import materialize
 from ledgerlens.sources.zone import Zone
 
@@ -36,7 +35,7 @@ def closing_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_balances_file_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give running totals in the order in which the lines stand in the delivered files."""
-    deliveries = deliveries_from_lines(read_landing_lines(spark, data_dir, TRANSACTIONS))
+    deliveries = read_deliveries(spark, data_dir, TRANSACTIONS)
     text = text_columns(deliveries.lines, {"account_id": "account_id", "amount": "amount"})
     parsed = materialize(clean(text, TRANSACTIONS, *PROVENANCE, "account_id", "amount"))
     return balances.running_totals(parsed, PROVENANCE)

@@ -19,22 +19,29 @@ from ledgerlens.sources.ledger import read_accounts, read_ledger, read_transacti
 from ledgerlens.sources.zone import Zone
 
 
-def customer_churn_results(
+def publish_churn_table(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
-    as_of: date | None = REPORTING_DATE,
+    as_of: date | None = None,
     threshold_days: int = CHURN_DAYS,
 ) -> DataFrame:
     """Publish every transaction with its account, customer, recency, tenure and churn label.
 
-    An ``as_of`` of None means today.
+    Recency and tenure are measured as of today unless another date is given.
     """
     labelled = churn.labelled_transactions(*read_ledger(spark, data_dir), as_of, threshold_days)
     return Zone(spark, output_dir).publish("customer_churn_results", labelled, compression="snappy")
 
 
+def customer_churn_results(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the churn table as of the reporting date, so that every run gives the same labels."""
+    return publish_churn_table(spark, data_dir, output_dir, as_of=REPORTING_DATE)
+
+
 def account_last_activity(
     spark: SparkSession,
     data_dir: str,

@@ -1,4 +1,7 @@
-"""Audits of the delivered files and of the staged ledger."""
+"""Audits of the delivered files and of the staged ledger.
+
+For the audits of files, ``data_dir`` may also be a landing folder with the CSV files themselves.
+"""
 
 import logging
 from collections.abc import Callable
@@ -11,8 +14,8 @@ from ledgerlens.operators import audits, cleaning, column_types, profiling, reco
 from ledgerlens.plans.loading import stage_deliveries
 from ledgerlens.schemas import LEDGER_TABLES, TRANSACTIONS, TableSpec
 from ledgerlens.session import map_concurrently
-from ledgerlens.sources.landing import Deliveries, deliveries_from_lines
-from ledgerlens.sources.ledger import read_landing_lines, read_ledger, read_transactions
+from ledgerlens.sources.landing import Deliveries
+from ledgerlens.sources.ledger import read_deliveries, read_ledger, read_transactions
 from ledgerlens.sources.zone import Zone
 
 log = logging.getLogger(__name__)
@@ -36,7 +39,7 @@ def _audit_each_table(
     spark: SparkSession, data_dir: str, audit: Callable[[Deliveries, TableSpec], DataFrame]
 ) -> DataFrame:
     def audited(spec: TableSpec) -> DataFrame:
-        deliveries = deliveries_from_lines(read_landing_lines(spark, data_dir, spec))
+        deliveries = read_deliveries(spark, data_dir, spec)
         return audit(deliveries, spec).select(F.lit(spec.name).alias("table_name"), "*")
 
     return union_all(map_concurrently(spark, audited, LEDGER_TABLES))
@@ -50,7 +53,7 @@ def validate_landing_transactions(
     A strict load is held back by any malformed line or invalid value. Missing values are listed but
     hold nothing back.
     """
-    deliveries = deliveries_from_lines(read_landing_lines(spark, data_dir, TRANSACTIONS))
+    deliveries = read_deliveries(spark, data_dir, TRANSACTIONS)
     with Zone(spark, output_dir).update() as update:
         faults = update.replace("transactions_faults", records.faults(deliveries.lines, TRANSACTIONS))
         if strict and not faults.where(F.col("fault") != "missing").isEmpty():

@@ -10,6 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.errors import ReconciliationError
 from ledgerlens.functions.frames import literal_frame, union_all
 from ledgerlens.models import forecast, refresh, tuning
 from ledgerlens.models.classifier import ChurnClassifier
@@ -39,10 +40,15 @@ def train_and_save(
 
 def saved_model(zone: Zone, ledger: Ledger, as_of: date) -> ChurnClassifier:
     """Load a zone's churn model. If it has none yet, first train one on all rows and save it."""
-    if not zone.has(MODEL_NAME):
-        with zone.update() as update:
-            TrainingSet.of(ledger, as_of, test_share=0).fit().save(update, MODEL_NAME)
-    return ChurnClassifier.load(zone, MODEL_NAME)
+    if zone.has(MODEL_NAME):
+        return ChurnClassifier.load(zone, MODEL_NAME)
+    with zone.update() as update:
+        training = TrainingSet.of(ledger, as_of, test_share=0)
+        trained = training.fit()
+        loaded = ChurnClassifier.from_folder(zone.spark, trained.save(update, MODEL_NAME))
+        if not loaded.scores_like(trained, training.profiles):
+            raise ReconciliationError("The saved churn model does not score as the trained one")
+        return loaded
 
 
 def churn_train_and_score(

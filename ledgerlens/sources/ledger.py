@@ -18,6 +18,7 @@ from ledgerlens.errors import MissingInputError
 from ledgerlens.schemas import ACCOUNTS, CUSTOMERS, SOURCE_FILE, SOURCE_ROW, TRANSACTIONS, TableSpec
 from ledgerlens.session import map_concurrently
 from ledgerlens.sources import filesystem
+from ledgerlens.sources.landing import Deliveries, LandingTable, deliveries_from_lines
 from ledgerlens.sources.zone import Zone
 
 
@@ -83,6 +84,13 @@ def read_landing_lines(spark: SparkSession, data_dir: str, spec: TableSpec) -> D
     return read_parquet(spark, table_path(spark, data_dir, f"landing_{spec.name}"))
 
 
+def read_deliveries(spark: SparkSession, data_dir: str, spec: TableSpec) -> Deliveries:
+    """Read a table's delivered files from their stored lines, or else from a landing folder."""
+    if filesystem.exists(spark, filesystem.join(data_dir, f"landing_{spec.name}.parquet")):
+        return deliveries_from_lines(read_landing_lines(spark, data_dir, spec))
+    return LandingTable(spark, data_dir, spec.name).read()
+
+
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Return the path of a plain Parquet table, which must exist."""
     path = filesystem.join(data_dir, f"{name}.parquet")
