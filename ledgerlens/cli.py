@@ -103,11 +103,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     else:
         reading = {"type": _reader(kind)}
 
-    flag = "--" + parameter.name.replace("_", "-")
     if parameter.default is parameter.empty:
-        command.add_argument(flag, required=True, **reading)
+        absence = {"required": True}
     else:
-        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
+        absence = {"default": parameter.default, "help": "default: %(default)s"}
+    command.add_argument("--" + parameter.name.replace("_", "-"), **reading, **absence)
 
 
 def _reader(kind: type) -> Callable[[str], object]:

@@ -90,3 +90,17 @@ def held_out_quality(model: ChurnClassifier, examples: DataFrame) -> Quality:
     count, loss, accuracy = scored.agg(F.count("*"), F.avg(log_loss()), F.avg(correct)).first()
     ranking = BinaryClassificationEvaluator(rawPredictionCol="log_odds", labelCol=LABEL)
     return Quality(count, loss, accuracy, ranking.evaluate(scored) if count else None)
+
+
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Compare predicted with observed churn among test accounts, in equal bands of probability."""
+    band = F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1))
+    return (
+        scored.where(F.col("split") == TEST)
+        .groupBy((band / bands).alias("probability_from"))
+        .agg(
+            F.count("*").alias("accounts"),
+            F.avg("probability").alias("predicted_share"),
+            F.avg(LABEL).alias("observed_share"),
+        )
+    )

@@ -11,10 +11,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.dates import days_ago
 from ledgerlens.functions.holdout import is_held_out, split_label
 from ledgerlens.models.classifier import LABEL, ChurnClassifier, log_loss, require_both_classes
 from ledgerlens.operators.activity import churn_label
 from ledgerlens.operators.churn import RECENCY, TENURE, account_profiles, filled_tenure, mean_tenure
+from ledgerlens.operators.holders import with_account_details
 from ledgerlens.policy import CHURN_DAYS, SEED, TEST_SHARE
 from ledgerlens.skew.joins import salted_join
 from ledgerlens.sources.ledger import Ledger
@@ -33,6 +35,8 @@ class TrainingSet:
     account rather than one per transaction.
     """
 
+    ledger: Ledger
+    as_of: date
     profiles: DataFrame
     mean_tenure: float | None
     split: Column
@@ -47,10 +51,16 @@ class TrainingSet:
         seed: int = SEED,
         split_key: str = "transaction_id",
     ) -> "TrainingSet":
-        """Build and store the profiles. Rows without a recency count only toward the mean tenure."""
+        """Build and store the profiles. Rows without a recency count only for the mean tenure.
+
+        With ``account_id`` as the split key, no account is on both sides of the split.
+        """
+        as_of = as_of or date.today()
         held_out = is_held_out(split_key, test_share, seed)
         profiles = materialize(account_profiles(*ledger, as_of, held_out))
         return cls(
+            ledger,
+            as_of,
             profiles.where(F.col(RECENCY).isNotNull()),
             mean_tenure(profiles, F.col("rows")),
             split_label(split_key, test_share, seed),
@@ -106,26 +116,23 @@ class TrainingSet:
             ((F.sum(rows * log_loss()) + penalty) / F.sum(rows)).alias("objective"),
         )
 
-    def score_transactions(
-        self, model: ChurnClassifier, transactions: DataFrame, threshold_days: int = CHURN_DAYS
-    ) -> DataFrame:
-        """List the labelled rows with their split and score, scoring each profile only once."""
-        scores = (
-            model.predict(self.labelled(threshold_days))
+    def score_rows(self, model: ChurnClassifier, threshold_days: int = CHURN_DAYS) -> DataFrame:
+        """List the labelled rows with their split and score. Scoring precedes the large join."""
+        transactions, accounts, customers = self.ledger
+        account_rows = with_account_details(
+            self.labelled(threshold_days).select("account_id", RECENCY, LABEL).distinct(),
+            accounts.select("account_id", "customer_id"),
+            customers.select("customer_id", "join_date"),
+        )
+        features, outcome = (RECENCY, TENURE, LABEL), ("probability", "prediction")
+        scores = materialize(
+            model.predict(account_rows.withColumn(TENURE, days_ago("join_date", self.as_of)))
             .withColumn(TENURE, filled_tenure(self.mean_tenure))
-            .withColumn("match_no", F.explode(F.sequence(F.lit(1), "matches")))
-            .select("account_id", RECENCY, TENURE, LABEL, "probability", "prediction")
+            .select("account_id", *features, *outcome)
         )
-        ids = transactions.select("transaction_id", "account_id", self.split.alias("split"))
-        return salted_join(ids, materialize(scores), "account_id").select(
-            "transaction_id",
-            "account_id",
-            RECENCY,
-            TENURE,
-            LABEL,
-            "split",
-            "probability",
-            "prediction",
+        ids = transactions.select("transaction_id", "account_id")
+        return salted_join(ids, scores, "account_id", hot_in="either").select(
+            *ids.columns, *features, self.split.alias("split"), *outcome
         )
 
 

@@ -68,17 +68,12 @@ def cross_validate(
         _Fit(exponent, fold, np.zeros(len(features) + 1))
         for exponent, fold in product(sorted(set(c_exponents)), sizes)
     ]
-    for _ in range(_MAX_PASSES):
-        pending = [fit for fit in fits if fit.held_out_loss is None]
-        if not pending:
-            return literal_frame(
-                accounts.sparkSession,
-                [(f.c_exponent, f.fold, sizes[f.fold], f.held_out_loss / sizes[f.fold]) for f in fits],
-                "c_exponent int, fold int, accounts bigint, log_loss double",
-            )
-        for sums in _sum_per_fit(examples, features, pending).collect():
-            pending[sums.fit_no].advance(sums)
-    raise LedgerError(f"Cross-validation did not converge in {_MAX_PASSES} passes")
+    _solve(examples, features, fits)
+    return literal_frame(
+        accounts.sparkSession,
+        [(fit.c_exponent, fit.fold, sizes[fit.fold], fit.held_out_loss) for fit in fits],
+        "c_exponent int, fold int, accounts bigint, log_loss double",
+    )
 
 
 def best_penalty(losses: DataFrame) -> DataFrame:
@@ -99,11 +94,23 @@ def _fold_sizes(examples: DataFrame) -> dict[int, int]:
     return {fold: size for fold, size, _ in sorted(per_fold)}
 
 
+def _solve(examples: DataFrame, features: Sequence[str], fits: Sequence[_Fit]) -> None:
+    """Advance all fits together, one pass over the examples at a time, until each is done."""
+    for _ in range(_MAX_PASSES):
+        pending = [fit for fit in fits if fit.held_out_loss is None]
+        if not pending:
+            return
+        for sums in _sum_per_fit(examples, features, pending).collect():
+            pending[sums.fit_no].advance(sums)
+    raise LedgerError(f"Cross-validation did not converge in {_MAX_PASSES} passes")
+
+
 def _sum_per_fit(examples: DataFrame, features: Sequence[str], fits: Sequence[_Fit]) -> DataFrame:
     inputs = [F.lit(1.0), *map(F.col, features)]
     coefficients = F.posexplode(F.lit([fit.coefficients.tolist() for fit in fits]))
     is_held_out = F.col("fold") == F.lit([fit.fold for fit in fits])[F.col("fit_no")]
     chance, weight = F.col("chance"), F.col("weight")
+    held_out = F.col("count") - weight
     error, spread = weight * (chance - F.col(LABEL)), weight * chance * (1 - chance)
     return (
         examples.select("*", coefficients.alias("fit_no", "beta"))
@@ -113,7 +120,7 @@ def _sum_per_fit(examples: DataFrame, features: Sequence[str], fits: Sequence[_F
         .groupBy("fit_no")
         .agg(
             F.sum(weight * log_loss()).alias("loss"),
-            F.sum((F.col("count") - weight) * log_loss()).alias("held_out_loss"),
+            (F.sum(held_out * log_loss()) / F.sum(held_out)).alias("held_out_loss"),
             F.array(*[F.sum(error * x) for x in inputs]).alias("gradient"),
             F.array(*[F.sum(spread * x * y) for x in inputs for y in inputs]).alias("curvature"),
         )

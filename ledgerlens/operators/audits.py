@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.frames import column, union_all
 from ledgerlens.functions.money import total
-from ledgerlens.operators.cleaning import clean
-from ledgerlens.schemas import ACCOUNTS, TRANSACTIONS
+from ledgerlens.functions.text import clean_text
+from ledgerlens.operators.cleaning import clean, from_text
+from ledgerlens.schemas import ACCOUNTS, TRANSACTIONS, Kind, TableSpec
 from ledgerlens.skew.joins import salted_join
 
 
@@ -46,10 +47,32 @@ def same_shape(original: DataFrame, cleaned: DataFrame) -> bool:
 
 
 def preview(table: DataFrame, order: Sequence[str], rows: int = 5) -> DataFrame:
-    """Return the first rows by the given columns, ascending with nulls last, without a full sort."""
+    """Return the first rows by some columns, ascending with nulls last, without a full sort."""
     return table.orderBy(*map(F.asc_nulls_last, order)).limit(rows)
 
 
+def unreadable_dates(table: DataFrame, spec: TableSpec) -> DataFrame:
+    """Count the nonblank dates that cleaning turns into null, by column and by their ``pattern``.
+
+    A pattern is the stripped text with every digit as 9, so a source that changed its format shows
+    up as one row. ``example`` is the least text with that pattern.
+    """
+
+    def cell(name: str, kind: Kind) -> Column:
+        text = F.col(name).cast("string")
+        lost = F.when(from_text(text, kind).isNull(), clean_text(text))
+        return F.struct(F.lit(name).alias("column_name"), lost.alias("text"))
+
+    dates = (Kind.DATE, Kind.DAY_FIRST_DATE)
+    cells = [cell(name, kind) for name, kind in spec.columns.items() if kind in dates]
+    return (
+        table.select(F.inline(F.array(*cells)))
+        .where(F.col("text").isNotNull())
+        .groupBy("column_name", F.regexp_replace("text", "[0-9]", "9").alias("pattern"))
+        .agg(F.count("*").alias("row_count"), F.min("text").alias("example"))
+    )
+
+
 def key_integrity(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """List the keys that are repeated in their own table, or unknown to the one they point to."""
 

@@ -6,7 +6,7 @@ arrival they came from, so a batch that is applied twice, or after a newer one,
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.frames import union_all
@@ -14,7 +14,7 @@ from ledgerlens.functions.ordering import first_row
 from ledgerlens.operators.cleaning import clean
 from ledgerlens.schemas import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from ledgerlens.skew.joins import salted_join
-from ledgerlens.skew.windows import SlicedWindow, next_row, previous_row, running_sum
+from ledgerlens.skew.windows import SlicedWindow, next_row, previous_row, running_max, running_sum
 
 _CUSTOMER_DETAILS = ("name", "email", "join_date")
 
@@ -49,9 +49,7 @@ def newer_arrivals(arrivals: DataFrame, stored: DataFrame, key: str, *more: Colu
 
 def add_to_totals(stored: DataFrame, differences: DataFrame, key: Sequence[str]) -> DataFrame:
     """Return the new totals of the keys that have differences. All other columns are summed."""
-    sums = [
-        F.sum(name).cast(sql_type).alias(name) for name, sql_type in stored.dtypes if name not in key
-    ]
+    sums = [F.sum(name).cast(sql_type).alias(name) for name, sql_type in stored.drop(*key).dtypes]
     return rows_touched(stored, differences, *key).unionByName(differences).groupBy(*key).agg(*sums)
 
 
@@ -152,6 +150,31 @@ def account_history(accounts: DataFrame, arrivals: DataFrame) -> DataFrame:
     )
 
 
+def with_holder_at_arrival(arrivals: DataFrame, history: DataFrame) -> DataFrame:
+    """Give each arriving transaction the latest version of its account known when it came in.
+
+    Matching every transaction with every version would pair them all. Instead both are put on one
+    timeline per account, along which the latest version is carried forward.
+    """
+    columns = ("arrival_id", "received_at", "transaction_id", "account_id", "amount")
+    transactions = clean(arrivals, TRANSACTIONS, *columns)
+    versions = history.select(
+        "account_id",
+        F.col("valid_from").alias("received_at"),
+        F.struct("version_no", "customer_id", "account_type").alias("version"),
+    )
+    # A version has no arrival id, so it sorts before the transactions of the same batch.
+    timeline = SlicedWindow.over(
+        union_all([transactions, versions]), "account_id", ["received_at", "arrival_id"]
+    )
+    matched = (
+        timeline.with_columns(known=running_max(F.col("version")))
+        .where(F.col("arrival_id").isNotNull())
+        .select(*columns, "known.*")
+    )
+    return union_all([matched, transactions.where(F.col("account_id").isNull())])
+
+
 def current_customers(customers: DataFrame) -> DataFrame:
     """Reduce the staged customers to one row each, taking the least known value of each detail."""
     return (

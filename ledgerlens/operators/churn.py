@@ -13,10 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import days_ago
-from ledgerlens.functions.holdout import is_held_out, split_label
+from ledgerlens.functions.holdout import split_label
 from ledgerlens.operators.activity import account_activity, churn_label
 from ledgerlens.operators.cleaning import clean
-from ledgerlens.operators.holders import account_details, first_join_dates, with_account_columns
+from ledgerlens.operators.holders import (
+    first_join_dates,
+    with_account_columns,
+    with_account_details,
+)
 from ledgerlens.policy import CHURN_DAYS, EARLY_WARNING_DAYS, SEED, TEST_SHARE
 from ledgerlens.schemas import CUSTOMERS
 from ledgerlens.skew.joins import salted_join
@@ -38,13 +42,10 @@ def labelled_transactions(
     ``as_of`` is today by default. A missing tenure takes the mean over all rows that have one.
     """
     as_of = as_of or date.today()
-    per_account = materialize(
-        account_activity(transactions, as_of)
-        .join(account_details(accounts, customers), "account_id", "left")
-        .withColumn(TENURE, days_ago("join_date", as_of))
-    )
-    mean = mean_tenure(per_account, F.col("transaction_count"))
-    return with_account_columns(transactions, per_account.drop("transaction_count")).withColumns(
+    detailed = with_account_details(account_activity(transactions, as_of), accounts, customers)
+    account_rows = materialize(detailed.withColumn(TENURE, days_ago("join_date", as_of)))
+    mean = mean_tenure(account_rows, F.col("transaction_count"))
+    return with_account_columns(transactions, account_rows.drop("transaction_count")).withColumns(
         {TENURE: filled_tenure(mean), "churn": churn_label(F.col(RECENCY), threshold_days)}
     )
 
@@ -57,13 +58,13 @@ def labels_by_threshold(
     thresholds: Sequence[int] = EARLY_WARNING_DAYS,
 ) -> DataFrame:
     """Label every row once per threshold, and stack the cases in one table."""
-    holders = account_details(
-        accounts.select("account_id", "customer_id"), customers.select("customer_id")
+    account_rows = with_account_details(
+        account_activity(transactions, as_of).select("account_id", RECENCY),
+        accounts.select("account_id", "customer_id"),
+        customers.select("customer_id"),
     )
-    recency = account_activity(transactions, as_of).select("account_id", RECENCY)
-    per_account = materialize(recency.join(holders, "account_id", "left"))
-    rows = with_account_columns(transactions.select("transaction_id", "account_id"), per_account)
-    return _label_at_each(rows, thresholds)
+    ids = transactions.select("transaction_id", "account_id")
+    return _label_at_each(with_account_columns(ids, materialize(account_rows)), thresholds)
 
 
 def class_counts(
@@ -108,17 +109,18 @@ def account_profiles(
     """Condense the labelled rows to one per account and tenure, losing nothing a model could use.
 
     ``rows`` counts the labelled rows that a profile stands for, and ``test_rows`` those of them
-    that are ``held_out``. ``matches`` is how often the joins repeat each of its transactions.
+    that are ``held_out``.
     """
     as_of = as_of or date.today()
-    held_out = is_held_out("transaction_id") if held_out is None else held_out
+    held_out = F.lit(False) if held_out is None else held_out
+    held = accounts.select("account_id", "customer_id")
     customer_rows = (
         clean(customers, CUSTOMERS, "customer_id", "join_date")
         .groupBy("customer_id", days_ago("join_date", as_of).alias(TENURE))
         .count()
     )
     tenures = (
-        salted_join(accounts.select("account_id", "customer_id"), customer_rows, "customer_id", "left")
+        salted_join(held, customer_rows, "customer_id", "left")
         .groupBy("account_id", TENURE)
         .agg(F.sum(F.coalesce("count", F.lit(1))).alias("matches"))
     )
@@ -130,7 +132,6 @@ def account_profiles(
             "account_id",
             RECENCY,
             TENURE,
-            matches.alias("matches"),
             (F.col("transaction_count") * matches).alias("rows"),
             (F.col("held_out") * matches).alias("test_rows"),
         )

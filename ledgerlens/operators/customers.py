@@ -124,7 +124,8 @@ def linked_customers(
     A group is named after its smallest customer id. Its exposure counts each account once.
     """
     known = customers.select("customer_id").dropna().distinct()
-    held = materialize(salted_join(accounts.select("account_id", "customer_id"), known, "customer_id"))
+    listed = accounts.select("account_id", "customer_id")
+    held = materialize(salted_join(listed, known, "customer_id"))
     emails = customers.select("customer_id", ascii_lower(clean_text(F.col("email"))).alias("email"))
     edges = links_by_shared_value(held, "customer_id", "account_id").unionByName(
         links_by_shared_value(emails, "customer_id", "email")

@@ -40,18 +40,26 @@ def account_details(accounts: DataFrame, customers: DataFrame) -> DataFrame:
         declared_columns(customers, CUSTOMERS),
         "customer_id",
         "left",
+        hot_in="either",
     )
 
 
-def with_account_columns(transactions: DataFrame, per_account: DataFrame) -> DataFrame:
-    """Left join cleaned transactions to a table of accounts, with the ledger's columns first.
+def with_account_details(
+    per_account: DataFrame, accounts: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """Left join figures that are aggregated by account to its account and customer rows."""
+    details = account_details(accounts, customers)
+    return salted_join(per_account, details, "account_id", "left", hot_in="lookup")
 
-    The account side is completed and stored first. The transactions then meet one join rather than
-    several, and are not shuffled at all if that side proves small.
+
+def with_account_columns(transactions: DataFrame, account_rows: DataFrame) -> DataFrame:
+    """Left join cleaned transactions to rows about their accounts, the ledger's columns first.
+
+    Callers complete and materialize the account side first. The transactions then meet one join
+    rather than several, and are not shuffled at all if that side proves small.
     """
-    joined = salted_join(
-        declared_columns(transactions, TRANSACTIONS), materialize(per_account), "account_id", "left"
-    )
+    cleaned = declared_columns(transactions, TRANSACTIONS)
+    joined = salted_join(cleaned, account_rows, "account_id", "left", hot_in="either")
     order = [*TRANSACTIONS.columns, *ACCOUNTS.columns, *CUSTOMERS.columns, *joined.columns]
     return joined.select(*sorted(joined.columns, key=order.index))
 
@@ -61,4 +69,4 @@ def enrich(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -
 
     Orphans stay, with nulls. A repeated account or customer repeats the transaction.
     """
-    return with_account_columns(transactions, account_details(accounts, customers))
+    return with_account_columns(transactions, materialize(account_details(accounts, customers)))

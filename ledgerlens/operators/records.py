@@ -65,8 +65,8 @@ def text_columns(
 ) -> DataFrame:
     """Turn the well-formed lines into a text column per header name, followed by provenance."""
     fields = {f"value_{number}": _field(header) for number, header in enumerate(stored_names)}
-    picked = split_lines(lines).where("well_formed").withColumns(fields).select(*fields, *PROVENANCE)
-    values = read_fields(picked, fields, keep_padding=keep_padding)
+    picked = split_lines(lines).where("well_formed").withColumns(fields)
+    values = read_fields(picked.select(*fields, *PROVENANCE), fields, keep_padding=keep_padding)
     named = [
         F.col(value).alias(name, metadata={HEADER: header})
         for value, (header, name) in zip(fields, stored_names.items())

@@ -98,6 +98,28 @@ def customer_averages_direct(transactions: DataFrame, customers: DataFrame) -> D
     return _averages_of_known(per_number, customers)
 
 
+def customer_average_changes(
+    transactions: DataFrame, accounts: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """List the customers whose average differs from the directly matched one, and how."""
+
+    def figures(report: DataFrame, name: str) -> DataFrame:
+        return report.toDF("customer_id", f"{name}_average").withColumn(name, F.lit(True))
+
+    earlier = figures(customer_averages_direct(transactions, customers), "earlier")
+    current = figures(customer_averages(transactions, accounts, customers), "current")
+    change = (
+        F.when(F.col("earlier").isNull(), "added")
+        .when(F.col("current").isNull(), "dropped")
+        .when(~F.col("earlier_average").eqNullSafe(F.col("current_average")), "changed")
+    )
+    return (
+        earlier.join(current, "customer_id", "full")
+        .select("customer_id", "earlier_average", "current_average", change.alias("change"))
+        .where(F.col("change").isNotNull())
+    )
+
+
 def _per_account(transactions: DataFrame) -> DataFrame:
     amounts = clean(transactions, TRANSACTIONS, "account_id", "amount")
     return amounts.groupBy("account_id").agg(*sum_and_count())
@@ -166,10 +188,10 @@ def monthly_type_rollup(transactions: DataFrame, accounts: DataFrame) -> DataFra
         .groupBy("account_id", "account_type")
         .count()
     )
-    weighted = {name: F.col(name) * F.col("count") for name in ("total_amount", "transaction_count")}
     finest = (
         per_account.join(account_rows, "account_id")
-        .withColumns(weighted)
+        .withColumn("total_amount", F.col("total_amount") * F.col("count"))
+        .withColumn("transaction_count", F.col("transaction_count") * F.col("count"))
         .groupBy(*levels)
         .agg(*combined_sum_and_count())
         .dropna(subset=levels)

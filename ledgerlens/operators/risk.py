@@ -49,7 +49,8 @@ def high_risk_exposure(transactions: DataFrame, threshold: Decimal = HIGH_RISK_A
 
 def holder_alerts(large_arrivals: DataFrame, accounts: DataFrame) -> DataFrame:
     """Address each arrival to every holder of its account, or to nobody if there is none."""
-    return salted_join(large_arrivals, holdings(accounts), "account_id", "left").select(
+    alerts = salted_join(large_arrivals, holdings(accounts), "account_id", "left", hot_in="either")
+    return alerts.select(
         "arrival_id", "customer_id", "transaction_id", "account_id", "date", "amount"
     )
 
@@ -102,7 +103,9 @@ def rolling_risk_alerts(
     ).where(F.col("week_amount") > limit)
 
 
-def unusual_transactions(transactions: DataFrame, factor: int = 10, min_rows: int = 10) -> DataFrame:
+def unusual_transactions(
+    transactions: DataFrame, factor: int = 10, min_rows: int = 10
+) -> DataFrame:
     """Flag amounts above ``factor`` times the exact lower median of their own account.
 
     Only positive amounts count, and only accounts with at least ``min_rows`` of them.

@@ -45,7 +45,10 @@ def percentile_exposure(transactions: DataFrame, quantile: float = 0.99) -> Data
     # As a literal, the threshold is the same in every task and reaches the scan as a filter.
     threshold = found[0] if found else Decimal(0)
     return exposure_by_account(transactions, threshold).select(
-        "account_id", F.lit(threshold).cast(AMOUNT).alias("threshold"), "amount", "transaction_count"
+        "account_id",
+        F.lit(threshold).cast(AMOUNT).alias("threshold"),
+        "amount",
+        "transaction_count",
     )
 
 
@@ -93,7 +96,7 @@ def busiest_accounts(transactions: DataFrame, share: float = 0.001) -> DataFrame
     """Find every account with more than ``share`` of the rows, and none with under half of that.
 
     A frequent-items sketch that tracks m accounts is never off by more than 3.5 / m of all rows.
-    It is sized so that this is under a quarter of the share, and the cut-off lies at three quarters.
+    Its size keeps that under a quarter of the share, and the cut-off lies at three quarters.
     """
     tracked, reported = F.lit(round(16 / share)), F.lit(round(2 / share))
     accumulate = F.call_function("approx_top_k_accumulate", F.col("account_id"), tracked)

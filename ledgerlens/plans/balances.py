@@ -8,8 +8,13 @@ from ledgerlens.operators import balances
 from ledgerlens.operators.cleaning import clean
 from ledgerlens.operators.records import PROVENANCE, text_columns
 from ledgerlens.policy import PERIOD_END
-from ledgerlens.schemas import TRANSACTIONS
-from ledgerlens.sources.ledger import read_accounts, read_deliveries, read_transactions
+from ledgerlens.schemas import SOURCE_FILE, SOURCE_ROW, TRANSACTIONS
+from ledgerlens.sources.ledger import (
+    read_accounts,
+    read_deliveries,
+    read_transactions,
+    with_source_order,
+)
 from ledgerlens.sources.scratch import materialize
 from ledgerlens.sources.zone import Zone
 
@@ -41,6 +46,16 @@ def running_balances_file_order(spark: SparkSession, data_dir: str) -> DataFrame
     return balances.running_totals(parsed, PROVENANCE)
 
 
+def running_balances_stored_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give running totals in the order in which the rows are stored: by file, then by position.
+
+    This is what a single-process tool computes when it reads the table and sums down the rows.
+    """
+    transactions = with_source_order(read_transactions(spark, data_dir))
+    totals = balances.running_totals(transactions, (SOURCE_FILE, SOURCE_ROW))
+    return totals.select("transaction_id", "account_id", "amount", "cumulative_balance")
+
+
 def running_balances_signed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each account's true balance after every transaction, in date order."""
     return balances.signed_running_balances(

@@ -55,6 +55,11 @@ parsed AS (
 SELECT *, {running_total("amount", "file_name, line_no")} AS cumulative_balance
 FROM parsed WHERE account_id IS NOT NULL"""
 
+RUNNING_BALANCES_STORED_ORDER = f"""
+SELECT transaction_id, account_id, amount, {running_total("amount", "place")} AS cumulative_balance
+FROM (SELECT *, row_number() OVER () AS place FROM ledger_transactions)
+WHERE account_id IS NOT NULL"""
+
 RUNNING_BALANCES_SIGNED = f"""
 WITH {_MOVEMENTS}
 SELECT transaction_id, account_id, date, signed_amount,

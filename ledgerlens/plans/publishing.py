@@ -56,9 +56,9 @@ def publish_reports(
     ledger = read_ledger(spark, data_dir, source_order=True)
     for name, table in ledger._asdict().items():
         require_columns(table, spec_named(name).columns, name)
+    outputs = _reports(ledger, as_of, threshold, threshold_days)
     with Zone(spark, output_dir).update() as update:
-        controls = map_concurrently(spark, write, _reports(ledger, as_of, threshold, threshold_days))
-        return update.replace("control_totals", union_all(controls))
+        return update.replace("control_totals", union_all(map_concurrently(spark, write, outputs)))
 
 
 def landing_to_reports(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.frames import union_all
 from ledgerlens.operators import audits, cleaning, column_types, profiling, records
 from ledgerlens.plans.loading import stage_deliveries
-from ledgerlens.schemas import LEDGER_TABLES, TRANSACTIONS, TableSpec
+from ledgerlens.schemas import LEDGER_TABLES, TRANSACTIONS, TableSpec, spec_named
 from ledgerlens.session import map_concurrently
 from ledgerlens.sources.landing import Deliveries
 from ledgerlens.sources.ledger import read_deliveries, read_ledger, read_transactions
@@ -39,12 +39,15 @@ def _audit_each_table(
     spark: SparkSession, data_dir: str, audit: Callable[[Deliveries, TableSpec], DataFrame]
 ) -> DataFrame:
     def audited(spec: TableSpec) -> DataFrame:
-        deliveries = read_deliveries(spark, data_dir, spec)
-        return audit(deliveries, spec).select(F.lit(spec.name).alias("table_name"), "*")
+        return _of_table(spec.name, audit(read_deliveries(spark, data_dir, spec), spec))
 
     return union_all(map_concurrently(spark, audited, LEDGER_TABLES))
 
 
+def _of_table(name: str, findings: DataFrame) -> DataFrame:
+    return findings.select(F.lit(name).alias("table_name"), "*")
+
+
 def validate_landing_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = True
 ) -> DataFrame:
@@ -54,8 +57,9 @@ def validate_landing_transactions(
     hold nothing back.
     """
     deliveries = read_deliveries(spark, data_dir, TRANSACTIONS)
+    found = records.faults(deliveries.lines, TRANSACTIONS)
     with Zone(spark, output_dir).update() as update:
-        faults = update.replace("transactions_faults", records.faults(deliveries.lines, TRANSACTIONS))
+        faults = update.replace("transactions_faults", found)
         if strict and not faults.where(F.col("fault") != "missing").isEmpty():
             log.warning("Transactions not staged; see transactions_faults in %s", update.zone.path)
         else:
@@ -74,6 +78,14 @@ def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.dedupe_transactions(read_transactions(spark, data_dir))
 
 
+def unreadable_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the forms of date text that reports leave out, and that a strict report fails on."""
+    return union_all(
+        _of_table(name, audits.unreadable_dates(table, spec_named(name)))
+        for name, table in read_ledger(spark, data_dir)._asdict().items()
+    )
+
+
 def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the repeated and dangling keys that make joins multiply or drop rows."""
     return audits.key_integrity(*read_ledger(spark, data_dir))

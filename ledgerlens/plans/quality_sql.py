@@ -4,6 +4,7 @@ from ledgerlens.plans.shared_sql import (
     ACCOUNTS,
     DECLARED,
     TRANSACTIONS,
+    day_first_date,
     inferred_type,
     integer,
     landing,
@@ -65,6 +66,19 @@ SELECT * FROM transactions JOIN counts USING (transaction_id)
 QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY date DESC NULLS LAST,
     amount DESC NULLS LAST, account_id DESC NULLS LAST, transaction_type DESC NULLS LAST) = 1"""
 
+UNREADABLE_DATES = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{name}' AS column_name,
+        translate({stripped(name)}, '012345678', '999999999') AS pattern, count(*) AS row_count,
+        min({stripped(name)}) AS example
+    FROM ledger_{table} WHERE {stripped(name)} <> '' AND {read(name)} IS NULL GROUP BY pattern"""
+    for table, name, read in (
+        ("customers", "join_date", year_first_date),
+        ("accounts", "created_date", day_first_date),
+        ("transactions", "date", year_first_date),
+    )
+)
+
 KEY_INTEGRITY_AUDIT = """
 SELECT 'repeated_customer' AS problem, customer_id AS key_value, count(*) AS row_count
 FROM ledger_customers GROUP BY customer_id HAVING count(*) > 1

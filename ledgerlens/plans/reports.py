@@ -36,6 +36,11 @@ def customer_averages_direct(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_average_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the customers whose average is added, dropped or changed compared with older reports."""
+    return reports.customer_average_changes(*read_ledger(spark, data_dir))
+
+
 def monthly_summary(
     spark: SparkSession,
     data_dir: str,
@@ -62,7 +67,7 @@ def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_type_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the monthly figures by account and transaction type, with subtotals and a grand total."""
+    """Give the monthly figures by account and transaction type, with subtotals and a total."""
     return reports.monthly_type_rollup(
         read_transactions(spark, data_dir), read_accounts(spark, data_dir)
     )
@@ -95,7 +100,7 @@ def enriched_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_overview(
     spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE
 ) -> DataFrame:
-    """Bring accounts, totals, exposure, last activity and churn together in one row per customer."""
+    """Give accounts, totals, exposure, last activity and churn in one row per customer."""
     return customers.customer_overview(*read_ledger(spark, data_dir), as_of)
 
 

@@ -30,6 +30,15 @@ SELECT customer_id, {mean("amount")} AS average_transaction_amount
 FROM ledger_transactions JOIN ledger_customers ON account_id = customer_id
 GROUP BY customer_id"""
 
+CUSTOMER_AVERAGE_CHANGES = f"""
+SELECT customer_id, earlier.average_transaction_amount AS earlier_average,
+    later.average_transaction_amount AS current_average,
+    CASE WHEN earlier.customer_id IS NULL THEN 'added'
+        WHEN later.customer_id IS NULL THEN 'dropped' ELSE 'changed' END AS change
+FROM ({CUSTOMER_AVERAGES_DIRECT}) AS earlier
+FULL JOIN ({CUSTOMER_AVERAGES}) AS later USING (customer_id)
+WHERE change <> 'changed' OR earlier_average IS DISTINCT FROM current_average"""
+
 MONTHLY_SUMMARY = f"""
 WITH {TRANSACTIONS}
 SELECT {MONTH} AS month, {total("amount")} AS total_amount, {mean("amount")} AS average_amount,

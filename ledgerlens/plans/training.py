@@ -1,6 +1,6 @@
 """Training, saving and applying churn models.
 
-Every job stops with ``SingleClassError``, publishing nothing, if it has only one class to learn from.
+A job that has only one class to learn from stops with ``SingleClassError`` and publishes nothing.
 """
 
 import logging
@@ -61,11 +61,10 @@ def churn_train_and_score(
     seed: int = SEED,
 ) -> DataFrame:
     """Train and save the churn model, and publish every labelled row with its split and score."""
-    ledger = read_ledger(spark, data_dir)
     with Zone(spark, output_dir).update() as update:
-        training = TrainingSet.of(ledger, as_of, seed=seed)
+        training = TrainingSet.of(read_ledger(spark, data_dir), as_of, seed=seed)
         model = train_and_save(update, training, threshold_days)
-        scored = training.score_transactions(model, ledger.transactions, threshold_days)
+        scored = training.score_rows(model, threshold_days)
         return update.replace("churn_scored_transactions", scored)
 
 
@@ -132,8 +131,9 @@ def churn_forecast(
     horizon_days: int = CHURN_DAYS,
 ) -> DataFrame:
     """Predict from earlier history alone which accounts fell silent, and save the model."""
+    cutoff = as_of - timedelta(horizon_days)
     with Zone(spark, output_dir).update() as update:
-        examples = forecast.examples_at(read_ledger(spark, data_dir), as_of - timedelta(horizon_days))
+        examples = forecast.examples_at(read_ledger(spark, data_dir), cutoff)
         model = forecast.fit(examples)
         model.save(update, refresh.MODEL_NAME)
 
@@ -146,6 +146,19 @@ def churn_forecast(
         return update.replace("churn_forecast", model.predict(examples).select(*columns))
 
 
+def churn_forecast_calibration(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, bands: int = 10
+) -> DataFrame:
+    """Check on held-out accounts whether the forecast's probabilities can be taken at face value.
+
+    The zone's published forecast is used. If it has none, one is made first.
+    """
+    zone = Zone(spark, output_dir)
+    if not zone.has("churn_forecast"):
+        churn_forecast(spark, data_dir, zone.path)
+    return forecast.calibration(zone.read("churn_forecast"), bands)
+
+
 def churn_forecast_tuning(
     spark: SparkSession,
     data_dir: str,

@@ -4,6 +4,8 @@ On its first run in a zone, a job starts its table from the ledger. Every run th
 arrivals that the table has not seen, all pending nights at once, and writes only what they change.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from ledgerlens.operators.balances import closing_totals
 from ledgerlens.operators.cleaning import clean
 from ledgerlens.operators.reports import MONTHLY_FIGURES, average_amount
 from ledgerlens.schemas import ACCOUNTS, TRANSACTIONS
+from ledgerlens.session import map_concurrently
 from ledgerlens.sources.ledger import read_accounts, read_incoming, read_transactions
 from ledgerlens.sources.scratch import materialize
 from ledgerlens.sources.zone import Update, Zone
@@ -65,6 +68,14 @@ def account_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     return Zone(spark, output_dir).publish("account_history", history)
 
 
+def holders_at_arrival(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Tell who held the account, and of what type it was, when each transaction arrived."""
+    history = account_history(spark, data_dir, output_dir)
+    return changes.with_holder_at_arrival(read_incoming(spark, data_dir, TRANSACTIONS), history)
+
+
 def refresh_monthly_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -138,7 +149,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_by_month(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, compression: str = "gzip"
 ) -> DataFrame:
-    """Archive the cleaned transactions with one folder per month, and summarize what was written."""
+    """Archive the cleaned transactions, one folder per month, and summarize what was written."""
     rows = clean(read_transactions(spark, data_dir), TRANSACTIONS)
     # Rebalancing gathers each month into few files, and splits a month too large for one task.
     by_month = rows.withColumn("month", month_label("date")).hint("rebalance", "month")
@@ -151,3 +162,11 @@ def archive_by_month(
         F.min("transaction_id").alias("first_transaction_id"),
         F.max("transaction_id").alias("last_transaction_id"),
     )
+
+
+def compact_tables(spark: SparkSession, output_dir: str, tables: Sequence[str]) -> DataFrame:
+    """Rewrite tables of a zone as one Parquet folder each, and list the folders no longer used."""
+    zone = Zone(spark, output_dir)
+    with zone.update() as update:
+        map_concurrently(spark, update.compact, dict.fromkeys(tables))
+    return spark.createDataFrame([(folder,) for folder in zone.unused_folders()], "unused string")

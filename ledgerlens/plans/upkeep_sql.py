@@ -48,6 +48,13 @@ SELECT account_id, row_number() OVER feed::INT AS version_no, customer_id, accou
     received_at AS valid_from, lead(received_at) OVER feed AS valid_to
 FROM versions WINDOW feed AS (PARTITION BY account_id ORDER BY arrival_id NULLS FIRST)"""
 
+HOLDERS_AT_ARRIVAL = f"""
+SELECT arrival_id, received_at, transaction_id, arrived.account_id, amount, version_no,
+    customer_id, account_type
+FROM incoming_transactions AS arrived LEFT JOIN ({ACCOUNT_HISTORY}) AS history
+    ON arrived.account_id = history.account_id AND coalesce(valid_from <= received_at, true)
+QUALIFY row_number() OVER (PARTITION BY arrival_id ORDER BY version_no DESC) = 1"""
+
 REFRESH_MONTHLY_SUMMARY = f"""
 WITH merged AS (SELECT {year_first_date("date")} AS date, amount FROM ({MERGE_TRANSACTIONS})),
 fresh AS (
@@ -77,7 +84,8 @@ changes AS (
         {total("if(until = received_day, amount, 0)")} AS later
     FROM books WHERE account_id IS NOT NULL GROUP BY received_day, account_id),
 ledger AS (SELECT account_id, sum(amount) AS posted FROM ledger_transactions GROUP BY account_id)
-SELECT received_day, account_id, (coalesce(posted, 0) + earlier)::DECIMAL(28, 2) AS previous_balance,
+SELECT received_day, account_id,
+    (coalesce(posted, 0) + earlier)::DECIMAL(28, 2) AS previous_balance,
     (coalesce(posted, 0) + later)::DECIMAL(28, 2) AS closing_balance
 FROM changes LEFT JOIN ledger USING (account_id) WHERE earlier <> later"""
 

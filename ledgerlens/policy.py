@@ -19,7 +19,7 @@ SPELL_GAP_DAYS = 90
 TEST_SHARE = 0.2
 SEED = 42
 
-# The current reporting period. Jobs judge recency and tenure as of the day after its end, and
+# The current reporting period. Jobs measure recency and tenure as of the day after its end, and
 # score accounts again one month later.
 PERIOD_START = date(2018, 1, 1)
 PERIOD_END = date(2023, 12, 31)

@@ -1,6 +1,9 @@
 """Joining many rows to a table that describes their keys."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from typing import Literal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.frames import column
@@ -9,42 +12,86 @@ from ledgerlens.skew.hot_keys import find_hot_keys, shuffle_partitions
 MAX_BROADCAST_BYTES = 512 * 1024**2
 
 # More salts than tasks, so that salts which hash to the same task even out.
-_SALTS_PER_TASK = 4
+_SALTS_PER_TASK = 8
 _SALT = "_salt"
+_MATCHED = "_matched"
+
 
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: Literal["inner", "left"] = "inner",
+    *,
+    hot_in: Literal["rows", "lookup", "either"] = "rows",
+) -> DataFrame:
+    """Give the result of ``rows.join(lookup, key, how)`` without sending a hot key to one task.
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Give the result of ``rows.join(lookup, key, how)``, for an inner or left join.
+    A lookup under Spark's broadcast threshold needs no shuffle, so nothing is skewed. Otherwise a
+    hot key's rows are spread over all tasks, and only that key's rows on the other side are copied.
+    Adaptive execution alone does not do this when one side is an aggregate by the same key.
 
-    A lookup under Spark's broadcast threshold needs no shuffle, so nothing is skewed. Otherwise the
-    rows of each hot key are spread over all tasks, and only those keys' lookup rows are copied.
-    Adaptive execution alone does not do this when the lookup is an aggregate by the same key.
+    ``hot_in`` names the sides on which a key can repeat without bound; only those are sampled.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is inner or left, not {how}")
-    hot_keys = {} if _spark_will_broadcast(lookup) else find_hot_keys(rows, key)
-    if not hot_keys:
+    if _spark_will_broadcast(lookup):
+        return rows.join(lookup, key, how)
+    in_rows = {} if hot_in == "lookup" or _reads_little(rows) else find_hot_keys(rows, key)
+    in_lookup = {} if hot_in == "rows" or _reads_little(lookup) else find_hot_keys(lookup, key)
+    if not in_rows and not in_lookup:
         return rows.join(lookup, key, how)
 
-    salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    is_hot = F.col(key).isin([value for value in hot_keys if value is not None])
-    # The partition id spreads exact copies of a row. Unlike a random number, it is the same when a
-    # lost task is run again.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *map(column, rows.columns)), salts)
-    spread = rows.withColumn(_SALT, F.when(is_hot | F.isnull(key), salt).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return spread.join(copied, [key, _SALT], how).drop(_SALT)
+    # A key that is hot on both sides is spread on the side where it has more rows.
+    lookup_keys = {value for value, size in in_lookup.items() if size > in_rows.get(value, 0)}
+    hot_in_rows, hot_in_lookup = _is_in(key, in_rows.keys() - lookup_keys), _is_in(key, lookup_keys)
+    left = _with_salt(rows, spread=hot_in_rows | F.isnull(key), copy=hot_in_lookup)
+    right = _with_salt(lookup, spread=hot_in_lookup, copy=hot_in_rows)
+    joined = left.join(right.withColumn(_MATCHED, F.lit(True)), [key, _SALT], how)
+    # A copied row has matches, even if none of them got its particular salt.
+    return joined.where(F.col(_MATCHED) | ~hot_in_lookup).drop(_SALT, _MATCHED)
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Mark a stored table for broadcast if its measured, uncompressed size allows it."""
+    if _spark_will_broadcast(lookup):
+        return lookup
     row_bytes = F.octet_length(F.to_json(F.struct("*")))
     size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(lookup) if size <= max_bytes else lookup.hint("merge")
+    return F.broadcast(lookup) if size <= max_bytes else lookup
+
+
+def _with_salt(side: DataFrame, spread: Column, copy: Column) -> DataFrame:
+    """Give a row to spread one of the salts, a row to copy each of them, and other rows salt 0."""
+    salts = _SALTS_PER_TASK * shuffle_partitions(side.sparkSession)
+    # The partition id spreads exact copies of a row. Unlike a random number, it is the same when a
+    # lost task is run again.
+    own_salt = F.pmod(F.hash(F.spark_partition_id(), *map(column, side.columns)), salts)
+    copies = F.explode(F.sequence(F.lit(0), F.when(copy, salts - 1).otherwise(0)))
+    return side.withColumn(_SALT, copies).withColumn(
+        _SALT, F.when(spread, own_salt).otherwise(F.col(_SALT))
+    )
+
+
+def _is_in(key: str, values: Iterable) -> Column:
+    known = [value for value in values if value is not None]
+    return F.col(key).isNotNull() & F.col(key).isin(known)
+
+
+def _spark_will_broadcast(side: DataFrame) -> bool:
+    return _under_broadcast_threshold(side, [_plan(side)])
+
+
+def _reads_little(side: DataFrame) -> bool:
+    """Tell whether all the input behind a side is too small for its skew to matter."""
+    sources = _plan(side).collectLeaves()
+    return _under_broadcast_threshold(side, map(sources.apply, range(sources.size())))
+
+
+def _plan(side: DataFrame):
+    return side._jdf.queryExecution().optimizedPlan()
 
 
-def _spark_will_broadcast(lookup: DataFrame) -> bool:
-    planned_bytes = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    threshold = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(planned_bytes)) <= threshold
+def _under_broadcast_threshold(side: DataFrame, plans: Iterable) -> bool:
+    planned_bytes = sum(int(str(plan.stats().sizeInBytes())) for plan in plans)
+    return planned_bytes <= side.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -41,12 +41,12 @@ class Term:
 
 def running_sum(value: Column) -> Term:
     """Sum a value up to and including the row. Tied rows are added one after another."""
-    return Term(
-        lambda rows: F.sum(value).over(rows.rowsBetween(Window.unboundedPreceding, 0)),
-        lambda position: F.sum(value),
-        lambda sums, slices: F.sum(sums).over(slices.rowsBetween(Window.unboundedPreceding, -1)),
-        lambda own, earlier: F.coalesce(own + earlier, own, earlier),
-    )
+    return _running(F.sum, value, lambda own, earlier: F.coalesce(own + earlier, own, earlier))
+
+
+def running_max(value: Column) -> Term:
+    """Give the greatest non-null value up to and including the row."""
+    return _running(F.max, value, F.greatest)
 
 
 def overall(aggregate: Callable[[Column], Column], value: Column) -> Term:
@@ -70,6 +70,16 @@ def next_row(*columns: str) -> Term:
     return _neighbour(F.struct(*columns), F.lead, F.min_by)
 
 
+def _running(aggregate: Callable, value: Column, combine: Callable) -> Term:
+    start = Window.unboundedPreceding
+    return Term(
+        lambda rows: aggregate(value).over(rows.rowsBetween(start, 0)),
+        lambda position: aggregate(value),
+        lambda parts, slices: aggregate(parts).over(slices.rowsBetween(start, -1)),
+        combine,
+    )
+
+
 def _neighbour(row: Column, shift: Callable, edge_of_slice: Callable) -> Term:
     return Term(
         lambda rows: shift(row).over(rows),

@@ -41,13 +41,11 @@ def usable_names(header: Column) -> Column:
     return F.when(F.size(F.array_distinct(names)) == F.size(header), names)
 
 
-def require_files(spark: SparkSession, folder: str, names: Sequence[str]) -> list[str]:
-    """Return the paths of files in a folder, or raise an error that names the missing ones."""
-    paths = [filesystem.join(folder, name) for name in names]
-    absent = [path for path in paths if not filesystem.exists(spark, path)]
+def require_files(spark: SparkSession, folder: str, names: Sequence[str]) -> None:
+    """Raise an error that names each of the files that a folder lacks."""
+    absent = [name for name in names if not filesystem.exists(spark, filesystem.join(folder, name))]
     if absent:
-        raise MissingInputError(f"Missing files: {', '.join(absent)}")
-    return paths
+        raise MissingInputError(f"Missing from {folder}: {', '.join(absent)}")
 
 
 class LandingTable:
@@ -86,7 +84,7 @@ class LandingTable:
         if file_names is None:
             scan = self._scan([self.path])
         else:
-            scan = self._scan(require_files(self.spark, self._folder, file_names))
+            scan = self._scan([filesystem.join(self._folder, name) for name in file_names])
         splits = materialize(self._index_splits(scan))
         lookup = splits.select(
             *_SPLIT,

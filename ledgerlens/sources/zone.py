@@ -13,6 +13,7 @@ A job that stops early has changed nothing that a reader can see. Nothing is eve
 """
 
 import json
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -29,6 +30,8 @@ from ledgerlens.sources import filesystem
 from ledgerlens.sources.filesystem import escape_glob, join
 from ledgerlens.sources.scratch import scratch_scope, shared_folder
 
+log = logging.getLogger(__name__)
+
 _MANIFESTS = "_manifest"
 
 # Upserts are written beside a table and applied when it is read. Beyond this many they are folded
@@ -100,14 +103,15 @@ class Zone:
         return self._manifest().batches.get(stream, -1)
 
     def unused_folders(self) -> list[str]:
-        """List the folders that later versions have superseded, or that a stopped job left."""
-        manifest = self._manifest()
+        """List the folders that later versions have superseded, or that a stopped job left.
+
+        Ask while no job is writing, since its unpublished folders look the same.
+        """
         return [
             join(self.path, name, version)
-            for name, table in manifest.tables.items()
+            for name, table in self._manifest().tables.items()
             for version in filesystem.list_names(self.spark, join(self.path, name))
             if join(name, version) not in table.folders + table.upserts
-            and version < _version(manifest.number + 1)
         ]
 
     def publish(self, name: str, rows: DataFrame, **layout) -> DataFrame:
@@ -130,6 +134,7 @@ class Zone:
             yield update
         if update.tables or update.batches:
             self._commit(update)
+            log.info("Published %s in %s", sorted(update.tables), self.path)
 
     def _commit(self, update: "Update") -> None:
         with _commit_lock:

@@ -66,7 +66,7 @@ def stream_customer_type_totals(
     *,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep the totals by customer, account type and transaction type current as the ledger grows."""
+    """Keep the totals by customer, account and transaction type current as the ledger grows."""
     zone = Zone(spark, output_dir)
     transactions = _feed(spark, data_dir, "ledger_transactions", files_per_batch)
     accounts, customers = read_accounts(spark, data_dir), read_customers(spark, data_dir)

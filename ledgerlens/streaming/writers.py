@@ -195,7 +195,8 @@ def continue_running_balances(
 
 def _require_later_arrivals(batch: DataFrame, totals: DataFrame) -> None:
     earliest = batch.groupBy("account_id").agg(F.min("arrival_id").alias("earliest"))
-    late = earliest.join(totals, "account_id").where(F.col("earliest") <= F.col("arrival_id")).first()
+    overtaken = F.col("earliest") <= F.col("arrival_id")
+    late = earliest.join(totals, "account_id").where(overtaken).first()
     if late:
         raise OutOfOrderError(f"Arrival {late.earliest} came after arrival {late.arrival_id}")
 

@@ -1,7 +1,7 @@
 """A small ledger in which every kind of odd row is common.
 
-All names, addresses and corrupted lines are made up for the tests. One account, one customer and one
-transaction id each hold about a third of the rows that refer to them.
+All names, addresses and corrupted lines are made up for the tests. One account, one customer and
+one transaction id each hold about a third of the rows that refer to them.
 """
 
 from datetime import date, datetime, timedelta
@@ -27,7 +27,7 @@ _ODD_NUMBERS = [
     "10000000000000000.00", "9223372036854775807", "\N{ARABIC-INDIC DIGIT THREE}", "1 2",
 ]
 _TEXTS = {
-    "name": ["Ada", "ada", 'Bo "B", Jr.', "\N{GOTHIC LETTER AHSA}", "\N{FULLWIDTH TILDE}", "x" * 9000],
+    "name": ["Ada", "ada", 'Bo "B", Jr.', chr(0x10330), chr(0xFF5E), "x" * 9000],
     "account_type": ["checking", "checking", "savings", "savings", "Savings"],
     "transaction_type": ["debit", "debit", "credit", "credit", "DEBIT", "fee", "de bit"],
 }
@@ -40,7 +40,8 @@ def odd_tables(seed: int = 1) -> dict[str, pa.Table]:
     for spec in LEDGER_TABLES:
         count = _ROWS[spec.name]
         tables[f"ledger_{spec.name}"] = _table(spec, _rows(random, spec, count))
-        tables[f"incoming_{spec.name}"] = _feed(random, _table(spec, _rows(random, spec, count // 2)))
+        arrivals = _table(spec, _rows(random, spec, count // 2))
+        tables[f"incoming_{spec.name}"] = _feed(random, arrivals)
         tables[f"landing_{spec.name}"] = _landing(random, spec, count // 3)
     return tables
 
@@ -110,10 +111,10 @@ def _landing(random: Random, spec: TableSpec, count: int) -> pa.Table:
         "d.csv": [*names, f"{names[0]} "],
         "e/\N{GOTHIC LETTER AHSA}.csv": names[1:],
     }
-    files = {
-        name: [_record(random, header), *(_line(random, header, row) for row in _rows(random, spec, count))]
-        for name, header in headers.items()
-    }
+    files = {}
+    for name, header in headers.items():
+        files[name] = [_record(random, header)]
+        files[name] += [_line(random, header, row) for row in _rows(random, spec, count)]
     files["a.csv"].append(files["a.csv"][0])
     files["header_only.csv"] = ["unused,names"]
     files["no_good_line.csv"] = ["other,names", "1,2,3"]

@@ -22,8 +22,9 @@ from tests.support import assert_rows, frame
 
 # Python also counts the four separators U+001C to U+001F as space; Unicode does not.
 SPACES = "".join(
-    char for char in map(chr, range(sys.maxunicode)) if char.isspace() and char not in "\x1c\x1d\x1e\x1f"
+    chr(code) for code in range(sys.maxunicode) if chr(code).isspace() and not 0x1C <= code <= 0x1F
 )
+NOT_SPACES = "ab\x00\x1c\N{ZERO WIDTH SPACE}\xe9\N{GOTHIC LETTER AHSA}"
 
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
@@ -38,7 +39,7 @@ def assert_maps(spark, function, expected):
 
 
 @few_examples
-@given(st.lists(st.text(SPACES + "ab\x00\x1c​é𐌰", max_size=6), min_size=50, max_size=100))
+@given(st.lists(st.text(SPACES + NOT_SPACES, max_size=6), min_size=50, max_size=100))
 def test_strip_removes_exactly_unicode_white_space(spark, texts):
     assert applied(spark, strip, texts) == [text.strip(SPACES) for text in texts]
 
@@ -116,7 +117,8 @@ def test_written_records_are_read_back(spark, records, quoting):
 
 
 def test_broken_records_are_not_repaired(spark):
-    assert_maps(spark, split_record, dict.fromkeys(['"a","b', '"a"b,c', 'a"b', ' "a"', '"a" ,b', '"']))
+    broken = ['"a","b', '"a"b,c', 'a"b', ' "a"', '"a" ,b', '"']
+    assert_maps(spark, split_record, dict.fromkeys(broken))
 
 
 def test_a_very_long_field_full_of_quotes_is_read_whole(spark):

@@ -32,7 +32,8 @@ STREAMS_IN_ARRIVAL_ORDER = [
 
 
 def each(cases):
-    return pytest.mark.parametrize(("job", "feed", "sql"), cases, ids=[c[0].__name__ for c in cases])
+    names = [job.__name__ for job, _, _ in cases]
+    return pytest.mark.parametrize(("job", "feed", "sql"), cases, ids=names)
 
 
 @each(BATCH_JOBS)

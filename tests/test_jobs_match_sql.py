@@ -14,9 +14,10 @@ from ledgerlens.plans import (
 )
 from tests.support import assert_matches_sql, physical_plan
 
+MODULES = (balances_sql, churn_sql, publishing_sql, quality_sql, reports_sql, risk_sql, upkeep_sql)
 STATEMENTS = {
     name.lower(): sql
-    for module in (balances_sql, churn_sql, publishing_sql, quality_sql, reports_sql, risk_sql, upkeep_sql)
+    for module in MODULES
     for name, sql in vars(module).items()
     if name.lower() in jobs()
 }

@@ -137,7 +137,8 @@ def test_a_loaded_model_scores_as_the_trained_one_and_knows_the_mean_tenure(spar
     trained = training_set.fit()
     with zone.update() as update:
         trained.save(update, "model")
-    rows = frame(spark, f"{RECENCY} int, {TENURE} double", (400, None), (400, training_set.mean_tenure))
+    features = [(400, None), (400, training_set.mean_tenure)]
+    rows = frame(spark, f"{RECENCY} int, {TENURE} double", *features)
     missing, mean = ChurnClassifier.load(zone, "model").predict(rows).collect()
     assert [missing, mean] == trained.predict(rows).collect()
     assert missing.log_odds == mean.log_odds
@@ -147,7 +148,8 @@ def test_accounts_are_scored_later_without_training_again(spark, sample_dir, zon
     training.churn_train_and_score(spark, sample_dir, zone.path)
     saved = zone.folders(MODEL_NAME)
     scores = training.churn_score_saved_model(spark, sample_dir, zone.path)
-    features = training_sql.account_features(RESCORING_DATE, "ledger_transactions", "incoming_transactions")
+    tables = ("ledger_transactions", "incoming_transactions")
+    features = training_sql.account_features(RESCORING_DATE, *tables)
     assert_matches_sql(scores.drop("probability", "prediction"), features, sample_dir)
     assert zone.folders(MODEL_NAME) == saved
     rows = scores.toPandas()
@@ -183,10 +185,21 @@ def test_the_forecast_ranks_held_out_accounts_at_least_as_well_as_idleness(spark
     assert zone.has(refresh.MODEL_NAME)
 
 
+def test_calibration_bands_summarize_the_held_out_accounts(spark, odd_dir, zone):
+    bands = training.churn_forecast_calibration(spark, odd_dir, zone.path, bands=4)
+    test = zone.read("churn_forecast").where("split = 'test'").toPandas()
+    expected = [
+        (start, len(rows), float(rows.probability.mean()), float(rows.churn.mean()))
+        for start, rows in test.groupby((test.probability // 0.25).clip(upper=3) / 4)
+    ]
+    assert_rows(bands, *expected)
+
+
 def test_forecast_features_ignore_everything_from_the_cutoff_on(spark, odd_dir):
     transactions = dated(read_ledger(spark, odd_dir).transactions, "account_id")
     blind = forecast.history_before(transactions.where(F.col("date") < CUTOFF), CUTOFF)
-    assert_rows(forecast.history_before(transactions, CUTOFF).drop("churn"), *blind.drop("churn").collect())
+    informed = forecast.history_before(transactions, CUTOFF)
+    assert_rows(informed.drop("churn"), *blind.drop("churn").collect())
 
 
 def test_cross_validated_losses_equal_those_of_exact_fits(spark, data_dir, zone):
@@ -199,27 +212,30 @@ def test_cross_validated_losses_equal_those_of_exact_fits(spark, data_dir, zone)
         held_out = folds == row.fold
         best = exact_fit(x[~held_out], y[~held_out], 10.0**row.c_exponent)
         assert row.accounts == held_out.sum()
-        assert row.log_loss == pytest.approx(losses(x[held_out], y[held_out], best).mean(), rel=1e-7)
+        assert row.log_loss == pytest.approx(losses(x, y, best)[held_out].mean(), rel=1e-7)
     lowest = results.groupby("c_exponent").log_loss.mean().idxmin()
     assert zone.read("churn_forecast_best_penalty").first().c_exponent == lowest
 
 
 def test_a_refresh_replaces_a_worse_model_and_keeps_an_equal_one(spark, sample_dir, zone):
+    def decisions(models: Zone) -> list:
+        dates = {"refresh_dates": [REPORTING_DATE]}
+        return training.churn_model_refresh(spark, sample_dir, models.path, **dates).collect()
+
     ledger = read_ledger(spark, sample_dir)
     backwards = forecast.examples_at(ledger, CUTOFF).withColumn("churn", 1 - F.col("churn"))
     with zone.update() as update:
         forecast.fit(backwards).save(update, refresh.MODEL_NAME)
-    dates = [REPORTING_DATE]
-    (first,) = training.churn_model_refresh(spark, sample_dir, zone.path, refresh_dates=dates).collect()
+    (first,) = decisions(zone)
     assert first.replaced and first.candidate_log_loss < first.saved_log_loss
     assert first.training_cutoff < first.test_cutoff
-    assert_rows(training.churn_model_refresh(spark, sample_dir, zone.path, refresh_dates=dates), first)
+    assert decisions(zone) == [first]
 
     other = Zone(spark)
     with other.update() as update:
         ChurnClassifier.load(zone, refresh.MODEL_NAME).save(update, refresh.MODEL_NAME)
     saved = other.folders(refresh.MODEL_NAME)
-    (second,) = training.churn_model_refresh(spark, sample_dir, other.path, refresh_dates=dates).collect()
+    (second,) = decisions(other)
     assert not second.replaced and other.folders(refresh.MODEL_NAME) == saved
 
 
@@ -248,7 +264,8 @@ def test_segments_are_compact_and_stable(spark, data_dir):
     assert_matches_sql(result.drop("segment"), reports_sql.RECENCY_FREQUENCY_VALUE, data_dir)
 
     rows = result.toPandas()
-    x = np.column_stack([rows.days_idle, np.log(rows[["transaction_count", "total_amount"]].astype(float))])
+    volumes = rows[["transaction_count", "total_amount"]].astype(float)
+    x = np.column_stack([rows.days_idle, np.log(volumes)])
     x = (x - x.mean(axis=0)) / x.std(axis=0)
     centres = np.array([x[rows.segment == segment].mean(axis=0) for segment in range(5)])
     distances = ((x[:, None] - centres) ** 2).sum(axis=2)
@@ -259,4 +276,5 @@ def test_segments_are_compact_and_stable(spark, data_dir):
 @pytest.mark.parametrize("count", [0, 3])
 def test_identical_customers_share_one_segment(spark, count):
     schema = "days_idle int, transaction_count long, total_amount long"
-    assert_rows(segment_customers(frame(spark, schema, *[(1, 2, 3)] * count)), *[(1, 2, 3, 0)] * count)
+    customers = frame(spark, schema, *[(1, 2, 3)] * count)
+    assert_rows(segment_customers(customers), *[(1, 2, 3, 0)] * count)

@@ -16,7 +16,9 @@ from tests.support import assert_rows, frame
 
 AS_OF = date(2024, 3, 1)
 AMOUNTS = "transaction_id long, account_id long, amount decimal(18,2)"
-MOVEMENTS = "transaction_id long, account_id long, date string, amount long, transaction_type string"
+MOVEMENTS = "transaction_id long, account_id long, date string, amount int, transaction_type string"
+ACCOUNTS = "account_id long, customer_id long, account_type string, balance long"
+CUSTOMERS = "customer_id long, join_date string"
 
 
 @pytest.fixture(scope="module")
@@ -30,8 +32,8 @@ def ledger(spark) -> Ledger:
     accounts = [(n, 100 + n, ["savings", "checking"][n % 2], 500 * n) for n in months]
     return Ledger(
         frame(spark, MOVEMENTS, *rows),
-        frame(spark, "account_id long, customer_id long, account_type string, balance long", *accounts),
-        frame(spark, "customer_id long, join_date string", *[(100 + n, f"2020-{n}-1") for n in months]),
+        frame(spark, ACCOUNTS, *accounts),
+        frame(spark, CUSTOMERS, *[(100 + n, f"2020-{n}-1") for n in months]),
     )
 
 
@@ -39,7 +41,9 @@ def test_totals_by_customer_and_type(ledger):
     totals = reports.customer_type_totals(*ledger)
     assert totals.count() == 8
     assert_rows(
-        totals.where("customer_id = 102"), (102, "savings", "debit", 150), (102, "savings", "credit", 250)
+        totals.where("customer_id = 102"),
+        (102, "savings", "debit", 150),
+        (102, "savings", "credit", 250),
     )
 
 
@@ -54,7 +58,8 @@ def test_the_threshold_is_strict_and_applies_to_single_amounts(spark):
 
 
 def test_closing_totals(ledger):
-    assert_rows(balances.closing_totals(ledger.transactions), (1, 300), (2, 400), (3, 700), (4, 1100))
+    closing = balances.closing_totals(ledger.transactions)
+    assert_rows(closing, (1, 300), (2, 400), (3, 700), (4, 1100))
 
 
 def test_a_total_reached_twice_is_listed_once_and_still_closes_the_account(spark):
@@ -64,7 +69,8 @@ def test_a_total_reached_twice_is_listed_once_and_still_closes_the_account(spark
 
 
 def test_a_missing_amount_blanks_only_its_own_total_and_copies_add_up(spark):
-    transactions = frame(spark, AMOUNTS, (1, 9, 10), (2, 9, None), (3, 9, 5), (3, 9, 5), (4, None, 1))
+    rows = [(1, 9, 10), (2, 9, None), (3, 9, 5), (3, 9, 5), (4, None, 1)]
+    transactions = frame(spark, AMOUNTS, *rows)
     totals = balances.running_totals(transactions).select("transaction_id", "cumulative_balance")
     assert_rows(totals, (1, 10), (2, None), (3, 15), (3, 20))
 
@@ -133,7 +139,7 @@ def test_recency_is_measured_from_today_by_default(ledger):
 
 def test_missing_tenure_takes_the_unrounded_mean_over_transactions(spark, ledger):
     transactions = ledger.transactions.where("transaction_id IN (2, 3, 4, 6)")
-    customers = frame(spark, "customer_id long, join_date date", (101, "2024-02-20"), (102, "2024-01-20"))
+    customers = frame(spark, CUSTOMERS, (101, "2024-02-20"), (102, "2024-01-20"))
     labelled = churn.labelled_transactions(transactions, ledger.accounts, customers, AS_OF)
     assert_rows(labelled.select(churn.TENURE), (10,), (10,), (41,), (61 / 3,))
 
@@ -148,7 +154,8 @@ def test_training_stops_on_the_day_the_last_account_churns(ledger):
 def test_an_account_that_lapses_again_within_a_month_is_not_won_back(spark):
     days = ["2020-01-02", "2020-02-03", "2020-03-30"]
     transactions = frame(spark, "account_id long, date date", *[(1, day) for day in days])
-    snapshots = activity.monthly_churn_snapshots(transactions, date(2020, 1, 1), date(2020, 3, 1), 10)
+    period = (date(2020, 1, 1), date(2020, 3, 1))
+    snapshots = activity.monthly_churn_snapshots(transactions, *period, threshold_days=10)
     assert_rows(snapshots.drop("as_of"), (1, 1, 1, 0), (1, 1, 0, 0), (1, 0, 0, 1))
 
 

@@ -45,7 +45,7 @@ def test_monthly_quantiles(spark, data_dir):
 def test_exposure_is_exact_for_an_estimated_threshold(spark, data_dir):
     result = risk.approx_percentile_exposure(spark, data_dir)
     sql = "SELECT list(amount ORDER BY amount) FROM ledger_transactions WHERE amount IS NOT NULL"
-    (amounts,) = run_sql(sql, data_dir).fetchone()
+    [(amounts,)] = run_sql(sql, data_dir).fetchall()
     # An empty result claims that the greatest amount is the threshold.
     (threshold,) = {row.threshold for row in result.collect()} or {amounts[-1]}
     assert_is_quantile(threshold, amounts, 0.99)
@@ -62,7 +62,8 @@ def test_active_customers(spark, data_dir):
 
 
 def test_busiest_accounts(spark, data_dir):
-    sql = "SELECT account_id, count(*) FROM ledger_transactions WHERE account_id NOT NULL GROUP BY 1"
+    sql = """SELECT account_id, count(*) FROM ledger_transactions
+        WHERE account_id IS NOT NULL GROUP BY account_id"""
     found = reports.approx_busiest_accounts(spark, data_dir).collect()
     assert_are_busiest(found, dict(run_sql(sql, data_dir).fetchall()))
 

@@ -44,6 +44,26 @@ def test_a_salted_join_equals_a_plain_one_and_is_balanced(spark, skewed, how):
     assert largest_task_share(joined) < 0.3 < largest_task_share(skewed.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_hot_key_in_the_lookup_is_spread_too(spark, skewed, how):
+    rows = frame(spark, "key long", (None,), (-1,), *[(key,) for key in range(600)])
+    joined = salted_join(rows, skewed, "key", how, hot_in="lookup")
+    assert_rows(joined, *rows.join(skewed, "key", how).collect())
+    assert largest_task_share(joined) < 0.3 < largest_task_share(rows.join(skewed, "key", how))
+
+
+def test_keys_hot_on_either_side_on_both_or_without_a_match(spark, configure):
+    configure(HOT_KEY_ROWS, 5)
+    sizes = {1: (20, 1), 2: (1, 20), 3: (10, 30), 4: (30, 10), 5: (9, 0), 6: (0, 9), None: (8, 12)}
+    rows, lookup = (
+        frame(spark, "key long", *[(key,) for key in sizes for _ in range(sizes[key][side])])
+        for side in (0, 1)
+    )
+    lookup = lookup.withColumn("found", F.lit(True))
+    joined = salted_join(rows, lookup, "key", "left", hot_in="either")
+    assert_rows(joined, *rows.join(lookup, "key", "left").collect())
+
+
 def test_a_salted_join_spreads_exact_copies(spark):
     copies = spark.range(0, 20_000, 1, 32).select(F.lit(1).cast("long").alias("key"))
     joined = salted_join(copies, spark.range(5).withColumnRenamed("id", "key"), "key")
@@ -95,7 +115,8 @@ def test_distinct_values_are_merged_across_slices(skewed):
 
 def test_a_shared_value_gives_a_star_rather_than_all_pairs(spark):
     rows = spark.range(1000).withColumn("email", F.when(F.col("id") >= 10, "same"))
-    assert_rows(links_by_shared_value(rows, "id", "email"), *[(node, 10) for node in range(11, 1000)])
+    links = links_by_shared_value(rows, "id", "email")
+    assert_rows(links, *[(node, 10) for node in range(11, 1000)])
 
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark, configure):

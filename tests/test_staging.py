@@ -23,7 +23,8 @@ FILES = {
     "customers.csv": '"customer_id","name","email"\n" 1 "," Ann ""A"", Jr. ","NA"\n',
     "accounts/all.csv": "account_id,customer_id,account_type,balance,created_date\n"
     "12,1, savings,-3,9/3/2021\n",
-    "transactions/a.csv": f'{HEADER}\n"  7 ","12   "," 2021-03-09  ","   250.5"," credit "\n\n"8","1\n',
+    "transactions/a.csv": f"{HEADER}\n"
+    '"  7 ","12   "," 2021-03-09  ","   250.5"," credit "\n\n"8","1\n',
     "transactions/b 100%+[x].csv": '" amount ",transaction_id,branch\n"1,204.50",9,4\n1,2\n',
     "transactions/c.csv": "amount,amount \n1,2\n",
     "transactions/d.csv": f"{HEADER}\n",
@@ -45,6 +46,10 @@ def zone(spark, tmp_path) -> Zone:
     return Zone(spark, tmp_path / "staging")
 
 
+def types_of(table) -> list[str]:
+    return [sql_type for _, sql_type in table.dtypes]
+
+
 def test_each_file_is_read_by_its_own_header_and_bad_lines_are_quarantined(spark, landing, zone):
     assert_rows(
         staging.landing_to_staging(spark, landing, zone.path),
@@ -85,8 +90,8 @@ def test_a_load_that_loses_rows_is_not_published(spark, landing, zone, monkeypat
 def test_lines_are_numbered_across_splits_and_parts_without_a_shuffle(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 300)
     configure("spark.sql.files.openCostInBytes", 1)
-    numbers = "".join(f"{number}\n" for number in range(2, 500))
-    files = {"t/whole.csv": f"n\n{numbers}", "t/cut.csv/part-0": f"n\n{numbers}", "t/cut.csv/part-1": "500"}
+    numbers = "n\n" + "".join(f"{number}\n" for number in range(2, 500))
+    files = {"t/whole.csv": numbers, "t/cut.csv/part-0": numbers, "t/cut.csv/part-1": "500"}
     deliveries = LandingTable(spark, write_files(tmp_path, files), "t").read()
     assert_rows(deliveries.files.drop("header"), ("whole.csv", 498), ("cut.csv", 499))
     assert deliveries.lines.where(F.col("line") == F.col("line_no").cast("string")).count() == 997
@@ -94,7 +99,7 @@ def test_lines_are_numbered_across_splits_and_parts_without_a_shuffle(spark, tmp
 
 
 def test_windows_line_ends_byte_order_marks_and_gzip_are_read(spark, tmp_path):
-    landing = write_files(tmp_path, {"customers/a.csv": '﻿"customer_id"\r\n"1"\r\n\r\n'})
+    landing = write_files(tmp_path, {"customers/a.csv": '\N{BOM}"customer_id"\r\n"1"\r\n\r\n'})
     (tmp_path / "customers/b.csv.gz").write_bytes(gzip.compress(b"customer_id\n2\ncustomer_id\n"))
     staged = staging.stage_table(spark, landing, "customers")
     assert_rows(staged.select("customer_id"), (1,), (2,), (None,))
@@ -115,14 +120,14 @@ def test_conversion_skips_a_missing_table_without_mislabelling_the_next(spark, l
 def test_one_value_decides_an_inferred_type(spark):
     rows = [(" 1", "1", "1", "1", None), ("-2 ", "1.5", "9" * 20, "1e3", None)]
     inferred = infer_types(frame(spark, "a string, b string, c string, d string, e string", *rows))
-    assert [kind for _, kind in inferred.dtypes] == ["bigint", "double", "double", "string", "double"]
+    assert types_of(inferred) == ["bigint", "double", "double", "string", "double"]
 
 
 def test_narrowing_loses_nothing_unless_allowed_to(spark):
     rows = [(-128, 128, -32769, 2**31, 0.25, 262144.01), (127, 0, 0, 0, None, 1.0)]
     table = frame(spark, "a long, b long, c long, d long, e double, f double", *rows)
     narrowed = narrow_types(table)
-    assert [kind for _, kind in narrowed.dtypes] == "tinyint smallint int bigint float double".split()
+    assert types_of(narrowed) == ["tinyint", "smallint", "int", "bigint", "float", "double"]
     assert_rows(narrowed, *rows)
     assert dict(narrow_types(table, tolerance=0.02).dtypes)["f"] == "float"
 
@@ -137,7 +142,7 @@ def test_narrowed_tables_are_stored_with_the_types_listed(spark, landing, zone):
 def test_narrowing_fails_on_a_missing_file_or_a_changed_value(spark, landing, zone, monkeypatch):
     with pytest.raises(MissingInputError, match="gone.csv"):
         staging.stage_narrowed_tables(spark, landing, required_files=["accounts/gone.csv"])
-    monkeypatch.setattr(staging, "narrow_types", lambda rows, leave: rows.withColumn("balance", F.lit(0)))
+    monkeypatch.setattr(staging, "narrow_types", lambda rows, leave: rows.replace(-3, 0))
     with pytest.raises(ReconciliationError):
         staging.stage_narrowed_tables(spark, landing, zone.path, tables=["accounts"])
     assert zone.names() == []
@@ -147,7 +152,8 @@ def test_resumed_staging_holds_each_file_once(spark, landing, zone):
     with stopped_at_commit(4):
         staging.stage_new_files(spark, landing, zone.path, files_per_commit=1)
     record = staging.stage_new_files(spark, landing, zone.path)
-    assert_rows(record.agg(F.count("*"), F.sum("staged_rows"), F.sum("quarantined_rows")), (6, 4, 3))
+    totals = record.agg(F.count("*"), F.sum("staged_rows"), F.sum("quarantined_rows"))
+    assert_rows(totals, (6, 4, 3))
     assert_rows(zone.read("transactions").select(STAGED_COLUMNS), *STAGED)
     assert zone.read("transactions_quarantine").count() == 3
 

@@ -2,10 +2,12 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from ledgerlens.errors import ConcurrentUpdateError, LedgerError, MissingInputError, SchemaError
+from ledgerlens.plans.upkeep import compact_tables
 from ledgerlens.sources import zone as zones
 from ledgerlens.sources.scratch import materialize, scratch_scope, shared_folder
 from ledgerlens.sources.zone import Zone
@@ -65,7 +67,9 @@ def test_appends_keep_the_layout_of_a_partitioned_table(zone, pairs):
 
 
 @pytest.mark.parametrize("rewrite_share", [0, 100])
-def test_upserts_replace_all_rows_of_a_key_however_they_are_folded(zone, pairs, monkeypatch, rewrite_share):
+def test_upserts_replace_all_rows_of_a_key_however_they_are_folded(
+    zone, pairs, monkeypatch, rewrite_share
+):
     monkeypatch.setattr(zones, "MAX_PENDING_UPSERTS", 2)
     monkeypatch.setattr(zones, "REWRITE_SHARE", rewrite_share)
     expected = [(0, "a"), (0, "a"), (1, "b"), (9, "kept"), (9, "kept")]
@@ -79,9 +83,9 @@ def test_upserts_replace_all_rows_of_a_key_however_they_are_folded(zone, pairs,
 
     with pytest.raises(SchemaError, match="compact"):
         zone.folders("table")
-    with zone.update() as update:
-        update.compact("table")
-    assert len(zone.folders("table")) == 1
+    unused = [row.unused for row in compact_tables(zone.spark, zone.path, ["table"]).collect()]
+    (folder,) = zone.folders("table")
+    assert {*unused, folder} == set(map(str, Path(folder).parent.iterdir())) != set(unused)
     assert_rows(zone.read("table"), *expected)
 
 
@@ -96,14 +100,15 @@ def test_overlapping_updates_merge_unless_they_change_the_same_table(zone, pairs
     assert_rows(zone.read("first"), (1, "fast"))
 
 
-def test_scratch_tables_go_to_the_shared_folder_and_only_they_are_removed(spark, configure, tmp_path):
-    configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    configure("spark.checkpoint.dir", tmp_path)
-    (tmp_path / "of another job").mkdir()
+def test_scratch_tables_go_to_the_shared_folder_and_a_scope_removes_only_its_own(spark):
+    def folder_of(table) -> Path:
+        return Path(urlparse(table.inputFiles()[0]).path).parent
+
+    lasting = folder_of(materialize(spark.range(3)))
     with scratch_scope():
-        assert materialize(spark.range(3)).count() == 3
-        assert len(list(tmp_path.iterdir())) == 2
-    assert [path.name for path in tmp_path.iterdir()] == ["of another job"]
+        passing = folder_of(materialize(spark.range(3)))
+    assert passing.parent == lasting.parent == Path(urlparse(shared_folder(spark)).path)
+    assert lasting.exists() and not passing.exists()
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
