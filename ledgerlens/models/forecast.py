@@ -11,11 +11,11 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.dates import days_ago
 from ledgerlens.functions.holdout import TEST, TRAIN, split_label
 from ledgerlens.models.classifier import LABEL, ChurnClassifier, log_loss
-from ledgerlens.operators.churn import TENURE, account_tenures, mean_tenure
+from ledgerlens.operators.churn import TENURE, mean_tenure
 from ledgerlens.operators.cleaning import dated
+from ledgerlens.operators.holders import account_join_dates
 from ledgerlens.sources.ledger import Ledger
 from ledgerlens.sources.scratch import materialize
 
@@ -43,19 +43,26 @@ class Quality(NamedTuple):
 QUALITY_SCHEMA = "test_accounts bigint, log_loss double, accuracy double, area_under_roc double"
 
 
-def history_before(transactions: DataFrame, cutoff: date) -> DataFrame:
-    """Give the label and the activity features of each account with a row before the cutoff."""
-    age = days_ago("date", cutoff)
+def history_before(
+    transactions: DataFrame, *cutoffs: date, horizon_days: int | None = None
+) -> DataFrame:
+    """Give the label and activity features of each account with a row before a ``cutoff``.
+
+    With ``horizon_days``, transactions that long or longer after the cutoff are not known yet.
+    """
+    age = F.datediff("cutoff", "date")
     earlier_age = F.when(age > 0, age)
     rows, days_idle = F.count(earlier_age), F.min(earlier_age)
+    is_known = F.lit(True) if horizon_days is None else age > -horizon_days
 
     def log_rows_within(days: int) -> Column:
         return F.log1p(F.count_if(age.between(1, days)))
 
     return (
         dated(transactions, "account_id")
-        .where(F.col("account_id").isNotNull())
-        .groupBy("account_id")
+        .withColumn("cutoff", F.explode(F.lit(sorted(set(cutoffs)))))
+        .where(F.col("account_id").isNotNull() & is_known)
+        .groupBy("account_id", "cutoff")
         .agg(
             days_idle.alias("days_idle"),
             (F.min(age) > 0).cast("int").alias(LABEL),
@@ -69,11 +76,14 @@ def history_before(transactions: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def examples_at(ledger: Ledger, cutoff: date) -> DataFrame:
-    """Store one example per account. An account is on the same side of the split at any cutoff."""
-    tenures = account_tenures(ledger.accounts, ledger.customers, cutoff)
-    examples = history_before(ledger.transactions, cutoff).join(tenures, "account_id", "left")
-    return materialize(examples.withColumn("split", split_label("account_id")))
+def examples_at(ledger: Ledger, *cutoffs: date, horizon_days: int | None = None) -> DataFrame:
+    """Store one example per account and cutoff. An account is always on one side of the split."""
+    return materialize(
+        history_before(ledger.transactions, *cutoffs, horizon_days=horizon_days)
+        .join(account_join_dates(ledger.accounts, ledger.customers), "account_id", "left")
+        .withColumn(TENURE, F.datediff("cutoff", "join_date"))
+        .withColumn("split", split_label("account_id"))
+    )
 
 
 def fit(examples: DataFrame, c: float = 1.0) -> ChurnClassifier:

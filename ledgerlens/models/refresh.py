@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.frames import literal_frame
 from ledgerlens.models import forecast
 from ledgerlens.models.classifier import ChurnClassifier
-from ledgerlens.operators.cleaning import dated
 from ledgerlens.policy import CHURN_DAYS
-from ledgerlens.session import map_concurrently
 from ledgerlens.sources.ledger import Ledger
 from ledgerlens.sources.zone import Zone
 
@@ -29,21 +27,16 @@ def refresh_model(
     """Train a candidate, compare it with the saved model, and record the decision.
 
     The candidate sees the ledger as it was ``lead_days`` before ``as_of``. Both models are then
-    judged by log loss at the latest cutoff whose outcome is known, on accounts that no model is
+    compared by log loss at the latest cutoff whose outcome is known, on accounts that no model is
     ever trained on. Nothing happens unless ``as_of`` is later than the last decision.
     """
     if zone.has(DECISIONS) and not zone.read(DECISIONS).where(F.col("as_of") >= as_of).isEmpty():
         return
 
-    def examples_at(cutoff: date):
-        activity = dated(ledger.transactions, "account_id")
-        known = activity.where(F.col("date") < cutoff + timedelta(horizon_days))
-        return forecast.examples_at(ledger._replace(transactions=known), cutoff)
-
-    test_cutoff = as_of - timedelta(horizon_days)
-    training_cutoff = test_cutoff - timedelta(lead_days)
+    cutoffs = (as_of - timedelta(horizon_days + lead_days), as_of - timedelta(horizon_days))
     with zone.update() as update:
-        earlier, later = map_concurrently(zone.spark, examples_at, (training_cutoff, test_cutoff))
+        examples = forecast.examples_at(ledger, *cutoffs, horizon_days=horizon_days)
+        earlier, later = (examples.where(F.col("cutoff") == cutoff) for cutoff in cutoffs)
         candidate = forecast.fit(earlier)
         new = forecast.held_out_quality(candidate, later)
         if zone.has(MODEL_NAME):
@@ -53,8 +46,6 @@ def refresh_model(
             old, replaced = forecast.Quality(0, None, None, None), True
         if replaced:
             candidate.save(update, MODEL_NAME)
-        decision = (
-            *(as_of, training_cutoff, test_cutoff, new.test_accounts),
-            *(old.log_loss, new.log_loss, old.area_under_roc, new.area_under_roc, replaced),
-        )
+        measures = (old.log_loss, new.log_loss, old.area_under_roc, new.area_under_roc)
+        decision = (as_of, *cutoffs, new.test_accounts, *measures, replaced)
         update.append(DECISIONS, literal_frame(zone.spark, [decision], _DECISION_SCHEMA))

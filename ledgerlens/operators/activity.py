@@ -62,7 +62,7 @@ def monthly_churn_snapshots(
     """Count the accounts seen, churned, newly churned and won back at each past month end.
 
     An account's status changes only at a few month ends, so those changes are counted and then
-    accumulated, instead of judging every account at every month end.
+    accumulated, instead of looking at every account at every month end.
     """
     by_month = Window.partitionBy("account_id").orderBy("month_end")
     active_months = (

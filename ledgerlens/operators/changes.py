@@ -2,6 +2,8 @@
 
 Of the rows with one key, the one with the greatest ``arrival_id`` counts. Stored rows remember the
 arrival they came from, so a batch that is applied twice, or after a newer one, changes nothing.
+
+Where a function takes stored rows, those of the arriving keys are enough; see ``Zone.look_up``.
 """
 
 from collections.abc import Sequence
@@ -13,7 +15,7 @@ from ledgerlens.functions.frames import union_all
 from ledgerlens.functions.ordering import first_row
 from ledgerlens.operators.cleaning import clean
 from ledgerlens.schemas import ACCOUNTS, CUSTOMERS, TRANSACTIONS
-from ledgerlens.skew.joins import salted_join
+from ledgerlens.skew.joins import with_keys_in, with_keys_not_in
 from ledgerlens.skew.windows import SlicedWindow, next_row, previous_row, running_max, running_sum
 
 _CUSTOMER_DETAILS = ("name", "email", "join_date")
@@ -26,11 +28,13 @@ def latest_arrivals(arrivals: DataFrame, *key: str) -> DataFrame:
     return latest.select(*key, "row.*").select(*arrivals.columns)
 
 
-def rows_touched(stored: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
-    """Keep the stored rows whose key is in a batch. A small batch spares the table a shuffle."""
-    keys = batch.select(*key).distinct()
-    touched = salted_join(stored, keys, *key) if len(key) == 1 else stored.join(keys, list(key))
-    return touched.select(*stored.columns)
+def within_id_range(transactions: DataFrame, batch: DataFrame) -> DataFrame:
+    """Keep the transactions between a batch's smallest and greatest id.
+
+    Ids rise in posting order, so this filter lets a scan skip most of a long history.
+    """
+    smallest, greatest = batch.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+    return transactions.where(F.col("transaction_id").between(smallest, greatest))
 
 
 def newer_arrivals(arrivals: DataFrame, stored: DataFrame, key: str, *more: Column) -> DataFrame:
@@ -38,19 +42,19 @@ def newer_arrivals(arrivals: DataFrame, stored: DataFrame, key: str, *more: Colu
 
     ``more`` are aggregates over the key's stored rows to add; they are null for a new key.
     """
-    known = rows_touched(stored, arrivals, key).groupBy(key)
+    known = stored.groupBy(key).agg(F.max("arrival_id").alias("applied"), *more)
     return (
         latest_arrivals(arrivals, key)
-        .join(known.agg(F.max("arrival_id").alias("applied"), *more), key, "left")
+        .join(known, key, "left")
         .where(F.col("applied").isNull() | (F.col("arrival_id") > F.col("applied")))
         .drop("applied")
     )
 
 
 def add_to_totals(stored: DataFrame, differences: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Return the new totals of the keys that have differences. All other columns are summed."""
+    """Add differences to the stored totals of their keys. All other columns are summed."""
     sums = [F.sum(name).cast(sql_type).alias(name) for name, sql_type in stored.drop(*key).dtypes]
-    return rows_touched(stored, differences, *key).unionByName(differences).groupBy(*key).agg(*sums)
+    return stored.unionByName(differences).groupBy(*key).agg(*sums)
 
 
 def as_merge_target(transactions: DataFrame) -> DataFrame:
@@ -79,7 +83,7 @@ def transactions_to_merge(target: DataFrame, arrivals: DataFrame) -> DataFrame:
 def books_after(transactions: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Return the ledger with each arrived id's latest row in place of its own, storing nothing."""
     latest = latest_arrivals(typed_like(arrivals, transactions), "transaction_id")
-    untouched = transactions.join(arrivals.select("transaction_id"), "transaction_id", "left_anti")
+    untouched = with_keys_not_in(transactions, arrivals, "transaction_id")
     return union_all(part.select(*TRANSACTIONS.columns) for part in (untouched, latest))
 
 
@@ -92,7 +96,8 @@ def typed_like(arrivals: DataFrame, history: DataFrame) -> DataFrame:
 def first_sightings(arrivals: DataFrame, seen: DataFrame) -> DataFrame:
     """Keep the earliest arrival of each transaction id that ``seen`` does not hold."""
     values = [name for name in arrivals.columns if name != "transaction_id"]
-    resent = rows_touched(seen.select("transaction_id"), arrivals, "transaction_id")
+    candidates = within_id_range(seen.select("transaction_id"), arrivals)
+    resent = with_keys_in(candidates, arrivals, "transaction_id")
     # Seen ids join the grouping as rows without an arrival, which saves a join after it.
     return (
         arrivals.unionByName(resent, allowMissingColumns=True)
@@ -201,8 +206,6 @@ def latest_customer_details(arrivals: DataFrame) -> DataFrame:
 
 def fill_customer_details(changed: DataFrame, current: DataFrame) -> DataFrame:
     """Fill the details that no arrival has given from the customers' current rows."""
-    known = rows_touched(current, changed, "customer_id").select(
-        "customer_id", F.struct(*_CUSTOMER_DETAILS).alias("known")
-    )
+    known = current.select("customer_id", F.struct(*_CUSTOMER_DETAILS).alias("known"))
     filled = {name: F.coalesce(name, f"known.{name}") for name in _CUSTOMER_DETAILS}
     return changed.join(known, "customer_id", "left").withColumns(filled).drop("known")

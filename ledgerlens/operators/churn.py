@@ -17,7 +17,7 @@ from ledgerlens.functions.holdout import split_label
 from ledgerlens.operators.activity import account_activity, churn_label
 from ledgerlens.operators.cleaning import clean
 from ledgerlens.operators.holders import (
-    first_join_dates,
+    account_join_dates,
     with_account_columns,
     with_account_details,
 )
@@ -153,12 +153,8 @@ def filled_tenure(mean: float | None) -> Column:
 
 def account_tenures(accounts: DataFrame, customers: DataFrame, as_of: date | None) -> DataFrame:
     """Give each account the tenure of its longest-standing holder, if any has a join date."""
-    held = accounts.select("account_id", "customer_id")
-    return (
-        salted_join(held, first_join_dates(customers), "customer_id")
-        .groupBy("account_id")
-        .agg(days_ago(F.min("join_date"), as_of).alias(TENURE))
-    )
+    joined = account_join_dates(accounts, customers)
+    return joined.select("account_id", days_ago("join_date", as_of).alias(TENURE))
 
 
 def account_recency(transactions: DataFrame, as_of: date | None) -> DataFrame:

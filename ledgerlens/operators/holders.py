@@ -28,6 +28,13 @@ def first_join_dates(customers: DataFrame) -> DataFrame:
     return cleaned.groupBy("customer_id").agg(F.min("join_date").alias("join_date")).dropna()
 
 
+def account_join_dates(accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Return the earliest ``join_date`` among each account's holders, if any has one."""
+    held = accounts.select("account_id", "customer_id")
+    joined = salted_join(held, first_join_dates(customers), "customer_id")
+    return joined.groupBy("account_id").agg(F.min("join_date").alias("join_date"))
+
+
 def declared_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Clean a table and drop what is not declared, such as its provenance."""
     return clean(rows, spec, *(name for name in spec.columns if name in rows.columns))

@@ -4,13 +4,15 @@ Sums and counts can then be brought up to date from the postings alone, without
 again or rewriting it.
 """
 
-from pyspark.sql import DataFrame, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import month_label, month_start
 from ledgerlens.functions.frames import union_all
 from ledgerlens.functions.money import TOTAL, as_total, total
-from ledgerlens.operators.changes import latest_arrivals, rows_touched
+from ledgerlens.operators.changes import latest_arrivals, within_id_range
 from ledgerlens.operators.cleaning import clean, dated
 from ledgerlens.operators.risk import above
 from ledgerlens.schemas import TRANSACTIONS
@@ -33,9 +35,7 @@ def effective_versions(versions: DataFrame, applied: DataFrame) -> DataFrame:
     transaction's first arrival. The window holds at most one row per day.
     """
     version = F.struct("arrival_id", *ENTRY)
-    standing = rows_touched(applied, versions, "transaction_id").select(
-        "transaction_id", version.alias("standing")
-    )
+    standing = applied.select("transaction_id", version.alias("standing"))
     earlier_days = (
         Window.partitionBy("transaction_id")
         .orderBy("received_day")
@@ -68,7 +68,8 @@ def postings(effective: DataFrame, ledger: DataFrame | None = None) -> DataFrame
     ]
     if ledger is not None:
         first = effective.where(F.col("replaces").isNull()).select("transaction_id", "received_day")
-        replaced = salted_join(ledger.select("transaction_id", *ENTRY), first, "transaction_id")
+        candidates = within_id_range(ledger, first).select("transaction_id", *ENTRY)
+        replaced = salted_join(candidates, first, "transaction_id")
         parts.append(clean(replaced, TRANSACTIONS).select("received_day", *ENTRY, reversed_))
     return union_all(parts)
 
@@ -88,7 +89,7 @@ def monthly_differences(signed_entries: DataFrame) -> DataFrame:
     )
 
 
-def exposure_differences(signed_entries: DataFrame, threshold) -> DataFrame:
+def exposure_differences(signed_entries: DataFrame, threshold: Decimal) -> DataFrame:
     """Sum and count each account's entries above the threshold, by their sign."""
     return (
         above(signed_entries, threshold)
@@ -132,5 +133,5 @@ def late_arrivals(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def _signed_amount():
+def _signed_amount() -> Column:
     return F.when(F.col("sign") < 0, -F.col("amount")).otherwise(F.col("amount"))

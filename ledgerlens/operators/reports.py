@@ -56,21 +56,28 @@ def customer_type_totals(
     Rows without either type are left out. Repeated account and customer rows multiply the amounts,
     as they do in a join; ``audits.reconcile_totals`` shows by how much.
     """
+    return weighted_totals(transactions, account_weights(accounts, customers))
+
+
+def account_weights(accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Give the typed account rows of known customers a ``weight``: their customer's row count."""
+    typed = clean(accounts, ACCOUNTS, "account_id", "customer_id", "account_type").dropna()
+    customer_rows = customers.groupBy("customer_id").agg(F.count("*").alias("weight"))
+    return salted_join(typed, customer_rows, "customer_id")
+
+
+def weighted_totals(transactions: DataFrame, weights: DataFrame) -> DataFrame:
+    """Give the customer type totals of some transactions, from prepared account weights."""
     per_account = (
         clean(transactions, TRANSACTIONS, "account_id", "transaction_type", "amount")
         .groupBy("account_id", "transaction_type")
         .agg(F.sum("amount").alias("amount"))
+        .where(F.col("transaction_type").isNotNull())
     )
-    typed_accounts = clean(accounts, ACCOUNTS, "account_id", "customer_id", "account_type")
-    per_customer = (
-        salted_join(typed_accounts, per_account, "account_id")
+    return (
+        salted_join(weights, per_account, "account_id")
         .groupBy(*TOTALS_KEY)
-        .agg(F.sum("amount").alias("amount"))
-        .dropna(subset=TOTALS_KEY)
-    )
-    customer_rows = customers.groupBy("customer_id").count()
-    return per_customer.join(customer_rows, "customer_id").select(
-        *TOTALS_KEY, as_total(F.col("amount") * F.col("count")).alias("amount")
+        .agg(total(F.col("amount") * F.col("weight")).alias("amount"))
     )
 
 

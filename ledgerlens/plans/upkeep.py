@@ -17,6 +17,7 @@ from ledgerlens.operators.cleaning import clean
 from ledgerlens.operators.reports import MONTHLY_FIGURES, average_amount
 from ledgerlens.schemas import ACCOUNTS, TRANSACTIONS
 from ledgerlens.session import map_concurrently
+from ledgerlens.skew.joins import with_keys_not_in
 from ledgerlens.sources.ledger import read_accounts, read_incoming, read_transactions
 from ledgerlens.sources.scratch import materialize
 from ledgerlens.sources.zone import Update, Zone
@@ -25,10 +26,11 @@ from ledgerlens.sources.zone import Update, Zone
 def append_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append arriving transactions to the history as they are, aligning columns by name."""
     zone, table = Zone(spark, output_dir), "appended_transactions"
-    history = zone.read_or_publish(table, lambda: read_transactions(spark, data_dir))
+    zone.publish_if_absent(table, lambda: read_transactions(spark, data_dir))
+    history = zone.read(table)
     arrivals = changes.typed_like(read_incoming(spark, data_dir, TRANSACTIONS), history)
     if "arrival_id" in history.columns:
-        arrivals = arrivals.join(history, "arrival_id", "left_anti")
+        arrivals = with_keys_not_in(arrivals, history.dropna(subset="arrival_id"), "arrival_id")
     with zone.update() as update:
         update.append(table, arrivals)
     return zone.read(table)
@@ -38,25 +40,24 @@ def merge_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge new and corrected transactions into the stored ledger, marking each row's origin."""
-    zone, table = Zone(spark, output_dir), "merged_transactions"
-    target = zone.read_or_publish(
-        table, lambda: changes.as_merge_target(read_transactions(spark, data_dir))
-    )
+    zone, table, key = Zone(spark, output_dir), "merged_transactions", "transaction_id"
+    ledger = read_transactions(spark, data_dir)
+    zone.publish_if_absent(table, lambda: changes.as_merge_target(ledger))
     arrivals = read_incoming(spark, data_dir, TRANSACTIONS)
     with zone.update() as update:
-        update.upsert(table, changes.transactions_to_merge(target, arrivals), ["transaction_id"])
+        stored = zone.look_up(table, arrivals, key)
+        update.upsert(table, changes.transactions_to_merge(stored, arrivals), [key])
     return zone.read(table).drop("arrival_id")
 
 
 def upsert_accounts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep one current, cleaned row per account, from the staged accounts and their feed."""
-    zone, table = Zone(spark, output_dir), "current_accounts"
-    current = zone.read_or_publish(
-        table, lambda: changes.current_accounts(read_accounts(spark, data_dir))
-    )
+    zone, table, key = Zone(spark, output_dir), "current_accounts", "account_id"
+    zone.publish_if_absent(table, lambda: changes.current_accounts(read_accounts(spark, data_dir)))
     arrivals = read_incoming(spark, data_dir, ACCOUNTS)
     with zone.update() as update:
-        update.upsert(table, changes.accounts_to_upsert(current, arrivals), ["account_id"])
+        stored = zone.look_up(table, arrivals, key)
+        update.upsert(table, changes.accounts_to_upsert(stored, arrivals), [key])
     return zone.read(table)
 
 
@@ -82,14 +83,14 @@ def refresh_monthly_summary(
     """Bring the monthly summary up to date, and mark the months that differ from the first one."""
     zone, first_table, table = Zone(spark, output_dir), "first_summary", "refreshed_summary"
     ledger = read_transactions(spark, data_dir)
-    first = zone.read_or_publish(
-        first_table,
-        lambda: _with_average(postings.monthly_differences(ledger.withColumn("sign", F.lit(1)))),
-    )
-    stored = zone.read_or_publish(table, lambda: first).drop("average_amount")
+    all_entered = postings.monthly_differences(ledger.withColumn("sign", F.lit(1)))
+    zone.publish_if_absent(first_table, lambda: _with_average(all_entered))
+    first = zone.read(first_table)
+    zone.publish_if_absent(table, lambda: first)
     with zone.update() as update:
         entries = post_arrivals(update, table, read_incoming(spark, data_dir, TRANSACTIONS), ledger)
         differences = materialize(postings.monthly_differences(entries))
+        stored = zone.look_up(table, differences, "month").drop("average_amount")
         affected = changes.add_to_totals(stored, differences, ["month"])
         update.upsert(table, _with_average(affected), ["month"])
 
@@ -115,12 +116,14 @@ def roll_forward_balances(
     """
     zone, table = Zone(spark, output_dir), "closing_totals"
     ledger = read_transactions(spark, data_dir)
-    closing = zone.read_or_publish(
+    zone.publish_if_absent(
         table,
         lambda: closing_totals(ledger).withColumn("closing_balance", as_total("closing_balance")),
     )
     with zone.update() as update:
-        entries = post_arrivals(update, table, read_incoming(spark, data_dir, TRANSACTIONS), ledger)
+        arrivals = read_incoming(spark, data_dir, TRANSACTIONS)
+        entries = materialize(post_arrivals(update, table, arrivals, ledger).drop("date"))
+        closing = zone.look_up(table, entries, "account_id")
         movements = update.append("balance_movements", postings.daily_movements(entries, closing))
         latest = F.max_by("closing_balance", "received_day").alias("closing_balance")
         update.upsert(table, movements.groupBy("account_id").agg(latest), ["account_id"])
@@ -135,7 +138,8 @@ def post_arrivals(
     The version of each transaction that then stands is kept in ``<table>_applied``.
     """
     versions, record = postings.as_versions(arrivals), f"{table}_applied"
-    applied = update.zone.read(record, or_empty=versions.select(*postings.VERSION).schema)
+    schema = versions.select(*postings.VERSION).schema
+    applied = update.zone.look_up(record, versions, "transaction_id", or_empty=schema)
     effective = materialize(postings.effective_versions(versions, applied))
     update.upsert(record, postings.standing_versions(effective), ["transaction_id"])
     return postings.postings(effective, ledger)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The session setting for the number of rows from which a key is hot, and its default.
+# The session setting for the fewest rows that a hot key has, and its default.
 HOT_KEY_ROWS = "spark.ledgerlens.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
@@ -14,7 +14,7 @@ _SAMPLED_ROWS_PER_HOT_KEY = 50
 
 
 def hot_key_rows(spark: SparkSession) -> int:
-    """Return the number of rows from which a key is hot."""
+    """Return the fewest rows that a hot key has."""
     return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
 
 
@@ -25,16 +25,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> dict:
-    """Estimate the row counts of the hot keys, null among them, from a sample of the key column."""
-    threshold = hot_key_rows(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
+    """Estimate the row counts of the hot keys, null among them, from a sample of the key column.
+
+    A key is hot if it reaches the configured number of rows, and half of a task's even share.
+    """
+    spark = rows.sparkSession
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows(spark))
     largest = (
         rows.select(key)
         .sample(fraction, seed=0)
-        .groupBy(key)
-        .agg((F.count("*") / fraction).alias("_rows"))
-        .where(F.col("_rows") >= threshold)
-        .orderBy(F.desc("_rows"))
-        .limit(MAX_HOT_KEYS)
+        .rollup(key)
+        .agg((F.count("*") / fraction).alias("_rows"), F.grouping(key).alias("_is_total"))
+        .where(F.col("_rows") >= hot_key_rows(spark))
+        .orderBy(F.desc("_is_total"), F.desc("_rows"))
+        .take(1 + MAX_HOT_KEYS)
     )
-    return {value: round(estimate) for value, estimate in largest.collect()}
+    if not largest:
+        return {}
+    even_share = largest[0]["_rows"] / shuffle_partitions(spark)
+    return {value: round(size) for value, size, _ in largest[1:] if size >= even_share / 2}

@@ -1,6 +1,7 @@
 """Joining many rows to a table that describes their keys."""
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -21,20 +22,20 @@ def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     key: str,
-    how: Literal["inner", "left"] = "inner",
+    how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
     *,
     hot_in: Literal["rows", "lookup", "either"] = "rows",
 ) -> DataFrame:
     """Give the result of ``rows.join(lookup, key, how)`` without sending a hot key to one task.
 
     A lookup under Spark's broadcast threshold needs no shuffle, so nothing is skewed. Otherwise a
-    hot key's rows are spread over all tasks, and only that key's rows on the other side are copied.
-    Adaptive execution alone does not do this when one side is an aggregate by the same key.
+    hot key's rows are spread over many tasks, and only that key's rows on the other side are
+    copied. Adaptive execution alone does not do this when one side is an aggregate by the same key.
 
     ``hot_in`` names the sides on which a key can repeat without bound; only those are sampled.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"A salted join is inner or left, not {how}")
+    if how not in ("inner", "left", *(("left_semi", "left_anti") if hot_in == "rows" else ())):
+        raise ValueError(f"A {how} join cannot be salted for keys that are hot in {hot_in}")
     if _spark_will_broadcast(lookup):
         return rows.join(lookup, key, how)
     in_rows = {} if hot_in == "lookup" or _reads_little(rows) else find_hot_keys(rows, key)
@@ -42,14 +43,31 @@ def salted_join(
     if not in_rows and not in_lookup:
         return rows.join(lookup, key, how)
 
-    # A key that is hot on both sides is spread on the side where it has more rows.
-    lookup_keys = {value for value, size in in_lookup.items() if size > in_rows.get(value, 0)}
-    hot_in_rows, hot_in_lookup = _is_in(key, in_rows.keys() - lookup_keys), _is_in(key, lookup_keys)
-    left = _with_salt(rows, spread=hot_in_rows | F.isnull(key), copy=hot_in_lookup)
-    right = _with_salt(lookup, spread=hot_in_lookup, copy=hot_in_rows)
-    joined = left.join(right.withColumn(_MATCHED, F.lit(True)), [key, _SALT], how)
+    # A key that is hot on both sides is spread on the side where it has more rows. Null matches
+    # nothing, so it needs no copies, and the join drops it from the lookup before the shuffle.
+    in_lookup = {k: size for k, size in in_lookup.items() if size > in_rows.get(k, 0)}
+    in_lookup.pop(None, None)
+    in_rows = {k: size for k, size in in_rows.items() if k not in in_lookup}
+    salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    row_salts, lookup_salts = (_salt_count(key, sizes, salts) for sizes in (in_rows, in_lookup))
+    left = _with_salt(rows, spread_over=row_salts, copy_to=lookup_salts)
+    right = _with_salt(lookup.dropna(subset=key), spread_over=lookup_salts, copy_to=row_salts)
+    if not in_lookup:
+        return left.join(right, [key, _SALT], how).drop(_SALT)
+
     # A copied row has matches, even if none of them got its particular salt.
-    return joined.where(F.col(_MATCHED) | ~hot_in_lookup).drop(_SALT, _MATCHED)
+    joined = left.join(right.withColumn(_MATCHED, F.lit(True)), [key, _SALT], how)
+    return joined.where(F.col(_MATCHED) | (lookup_salts == 1)).drop(_SALT, _MATCHED)
+
+
+def with_keys_in(rows: DataFrame, other: DataFrame, *key: str) -> DataFrame:
+    """Keep the rows whose key occurs in another table. If that is small, nothing is shuffled."""
+    return _filter_by_keys(rows, other, key, "left_semi")
+
+
+def with_keys_not_in(rows: DataFrame, other: DataFrame, *key: str) -> DataFrame:
+    """Keep the rows whose key is null or does not occur in another table."""
+    return _filter_by_keys(rows, other, key, "left_anti")
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -61,23 +79,35 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
     return F.broadcast(lookup) if size <= max_bytes else lookup
 
 
-def _with_salt(side: DataFrame, spread: Column, copy: Column) -> DataFrame:
-    """Give a row to spread one of the salts, a row to copy each of them, and other rows salt 0."""
-    salts = _SALTS_PER_TASK * shuffle_partitions(side.sparkSession)
+def _filter_by_keys(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    keys = other.select(*key).distinct()
+    kept = salted_join(rows, keys, *key, how) if len(key) == 1 else rows.join(keys, list(key), how)
+    return kept.select(*map(column, rows.columns))
+
+
+def _salt_count(key: str, sizes: Mapping, salts: int) -> Column:
+    """Share out salts among hot keys by their size, in powers of two. Any other key has one."""
+    all_rows = sum(sizes.values())
+    keys_by_count = defaultdict(list)
+    for value, size in sizes.items():
+        keys_by_count[2 ** ((salts * size - 1) // all_rows).bit_length()].append(value)
+    count = F.lit(1)
+    for number, values in keys_by_count.items():
+        among = F.col(key).isin(values) | (F.isnull(key) & F.lit(None in values))
+        count = F.when(among, number).otherwise(count)
+    return count
+
+
+def _with_salt(side: DataFrame, spread_over: Column, copy_to: Column) -> DataFrame:
+    """Give a row one of ``spread_over`` salts, or repeat it with each of ``copy_to`` salts."""
     # The partition id spreads exact copies of a row. Unlike a random number, it is the same when a
     # lost task is run again.
-    own_salt = F.pmod(F.hash(F.spark_partition_id(), *map(column, side.columns)), salts)
-    copies = F.explode(F.sequence(F.lit(0), F.when(copy, salts - 1).otherwise(0)))
-    return side.withColumn(_SALT, copies).withColumn(
-        _SALT, F.when(spread, own_salt).otherwise(F.col(_SALT))
+    own_salt = F.pmod(F.hash(F.spark_partition_id(), *map(column, side.columns)), spread_over)
+    return side.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copy_to - 1))).withColumn(
+        _SALT, F.when(spread_over > 1, own_salt).otherwise(F.col(_SALT))
     )
 
 
-def _is_in(key: str, values: Iterable) -> Column:
-    known = [value for value in values if value is not None]
-    return F.col(key).isNotNull() & F.col(key).isin(known)
-
-
 def _spark_will_broadcast(side: DataFrame) -> bool:
     return _under_broadcast_threshold(side, [_plan(side)])
 

@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from ledgerlens.errors import ConcurrentUpdateError, MissingInputError, SchemaError
 from ledgerlens.functions.frames import column, union_all
+from ledgerlens.skew.joins import with_keys_in, with_keys_not_in
 from ledgerlens.sources import filesystem
 from ledgerlens.sources.filesystem import escape_glob, join
 from ledgerlens.sources.scratch import scratch_scope, shared_folder
@@ -39,6 +40,8 @@ _MANIFESTS = "_manifest"
 MAX_PENDING_UPSERTS = 8
 REWRITE_SHARE = 0.25
 
+_Filter = Callable[[DataFrame], DataFrame]
+
 _commit_lock = Lock()
 
 
@@ -87,6 +90,19 @@ class Zone:
             return self.spark.createDataFrame([], or_empty).limit(0)
         return self._read(self._table(name))
 
+    def look_up(
+        self, name: str, batch: DataFrame, *key: str, or_empty: StructType | str | None = None
+    ) -> DataFrame:
+        """Read the rows of a table whose key occurs in a batch.
+
+        Rows are picked before upserts are applied, so a small batch costs a scan and no shuffle.
+        """
+        if not self.has(name):
+            return self.read(name, or_empty=or_empty)
+        table = self._table(name)
+        _require_key(name, table, key)
+        return self._read(table, lambda rows: with_keys_in(rows, batch, *key))
+
     def folders(self, name: str) -> list[str]:
         """Return the folders that hold a table or model, for tools that read them directly."""
         table = self._table(name)
@@ -119,9 +135,10 @@ class Zone:
         with self.update() as update:
             return update.replace(name, rows, **layout)
 
-    def read_or_publish(self, name: str, initial_rows: Callable[[], DataFrame]) -> DataFrame:
-        """Read a table, first publishing its initial rows if it does not exist yet."""
-        return self.read(name) if self.has(name) else self.publish(name, initial_rows())
+    def publish_if_absent(self, name: str, initial_rows: Callable[[], DataFrame]) -> None:
+        """Start a table with its initial rows, unless an earlier run has."""
+        if not self.has(name):
+            self.publish(name, initial_rows())
 
     @contextmanager
     def update(self) -> Iterator["Update"]:
@@ -167,24 +184,23 @@ class Zone:
             raise MissingInputError(f"There is no {name} in {self.path}")
         return table
 
-    def _read(self, table: _Table) -> DataFrame:
-        rows = self._scan(table, table.folders)
+    def _read(self, table: _Table, pick: _Filter = lambda rows: rows) -> DataFrame:
+        rows = pick(self._scan(table, table.folders))
         if not table.upserts:
             return rows
-        changed_keys = self._scan(table, table.upserts).select(*table.key)
-        untouched = rows.join(changed_keys, table.key, "left_anti")
-        return self._read_upserts(table).unionByName(untouched)
+        untouched = with_keys_not_in(rows, pick(self._scan(table, table.upserts)), *table.key)
+        return self._read_upserts(table, pick).unionByName(untouched)
 
-    def _read_upserts(self, table: _Table) -> DataFrame:
+    def _read_upserts(self, table: _Table, pick: _Filter = lambda rows: rows) -> DataFrame:
         """Return, for each upserted key, its rows in the latest upsert that has it."""
         if len(table.upserts) == 1:
-            return self._scan(table, table.upserts)
+            return pick(self._scan(table, table.upserts))
         stacked = union_all(
             self._scan(table, [folder]).withColumn("_upsert", F.lit(number))
             for number, folder in enumerate(table.upserts)
         )
         newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_upsert"))
-        ranked = stacked.withColumn("_rank", F.rank().over(newest_first))
+        ranked = pick(stacked).withColumn("_rank", F.rank().over(newest_first))
         return ranked.where(F.col("_rank") == 1).drop("_upsert", "_rank")
 
     def _scan(self, table: _Table, folders: Sequence[str]) -> DataFrame:
@@ -235,8 +251,7 @@ class Update:
         table = self._current(name)
         if table is None:
             return self.replace(name, rows)
-        if table.upserts and table.key != list(key):
-            raise SchemaError(f"Table {name} is upserted by {', '.join(table.key)}")
+        _require_key(name, table, key)
         if len(table.upserts) >= MAX_PENDING_UPSERTS:
             table = self._fold_upserts(name, table)
         table = replace(table, schema=_widen(name, table, rows), key=list(key))
@@ -292,6 +307,11 @@ def _version(number: int) -> str:
     return f"{number:010d}"
 
 
+def _require_key(name: str, table: _Table, key: Sequence[str]) -> None:
+    if table.upserts and table.key != list(key):
+        raise SchemaError(f"Table {name} is upserted by {', '.join(table.key)}")
+
+
 def _widen(name: str, table: _Table, rows: DataFrame) -> dict:
     """Add the new columns of ``rows`` to a table's schema. Known ones must keep their type."""
     schema = StructType.fromJson(table.schema)

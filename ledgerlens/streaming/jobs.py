@@ -27,7 +27,7 @@ from ledgerlens.sources.ledger import (
 )
 from ledgerlens.sources.scratch import materialize
 from ledgerlens.sources.zone import Zone
-from ledgerlens.streaming import writers
+from ledgerlens.streaming import tables, writers
 from ledgerlens.streaming.runner import catch_up, read_feed
 
 
@@ -56,7 +56,7 @@ def stream_monthly_summary(
     zone = Zone(spark, output_dir)
     transactions = _feed(spark, data_dir, "ledger_transactions", files_per_batch)
     catch_up(writers.keep_monthly_summary(transactions, zone))
-    return writers.MONTHLY_SUMMARY.read(zone)
+    return tables.MONTHLY_SUMMARY.read(zone)
 
 
 def stream_customer_type_totals(
@@ -71,7 +71,7 @@ def stream_customer_type_totals(
     transactions = _feed(spark, data_dir, "ledger_transactions", files_per_batch)
     accounts, customers = read_accounts(spark, data_dir), read_customers(spark, data_dir)
     catch_up(writers.keep_customer_type_totals(transactions, accounts, customers, zone))
-    return writers.CUSTOMER_TYPE_TOTALS.read(zone)
+    return tables.CUSTOMER_TYPE_TOTALS.read(zone)
 
 
 def stream_high_risk_alerts(
@@ -87,7 +87,7 @@ def stream_high_risk_alerts(
     arrivals = _feed(spark, data_dir, "incoming_transactions", files_per_batch)
     accounts = read_accounts(spark, data_dir)
     catch_up(writers.raise_high_risk_alerts(arrivals, accounts, zone, threshold))
-    return writers.ALERTS.read(zone)
+    return tables.ALERTS.read(zone)
 
 
 def stream_high_risk_exposure(
@@ -102,7 +102,7 @@ def stream_high_risk_exposure(
     zone = Zone(spark, output_dir)
     arrivals = _feed(spark, data_dir, "incoming_transactions", files_per_batch)
     catch_up(writers.keep_high_risk_exposure(arrivals, zone, threshold))
-    return writers.EXPOSURE.read(zone).where(F.col("transaction_count") > 0)
+    return tables.EXPOSURE.read(zone).where(F.col("transaction_count") > 0)
 
 
 def stream_running_balances(
@@ -116,7 +116,7 @@ def stream_running_balances(
     zone = Zone(spark, output_dir)
     arrivals = _feed(spark, data_dir, "incoming_transactions", files_per_batch)
     catch_up(writers.continue_running_balances(arrivals, read_transactions(spark, data_dir), zone))
-    return writers.RUNNING_BALANCES.read(zone)
+    return tables.RUNNING_BALANCES.read(zone)
 
 
 def stream_new_transactions(
@@ -130,7 +130,7 @@ def stream_new_transactions(
     zone = Zone(spark, output_dir)
     arrivals = _feed(spark, data_dir, "incoming_transactions", files_per_batch)
     catch_up(writers.pass_new_transactions(arrivals, read_transactions(spark, data_dir), zone))
-    return writers.NEW_TRANSACTIONS.read(zone)
+    return tables.NEW_TRANSACTIONS.read(zone)
 
 
 def stream_upsert_customers(
@@ -144,7 +144,7 @@ def stream_upsert_customers(
     zone = Zone(spark, output_dir)
     arrivals = _feed(spark, data_dir, "incoming_customers", files_per_batch)
     catch_up(writers.keep_customers(arrivals, read_customers(spark, data_dir), zone))
-    return writers.CUSTOMERS.read(zone)
+    return tables.CUSTOMERS.read(zone)
 
 
 def stream_activity_spells(
@@ -159,7 +159,7 @@ def stream_activity_spells(
     zone = Zone(spark, output_dir)
     transactions = _feed(spark, data_dir, "ledger_transactions", files_per_batch)
     catch_up(writers.keep_activity_spells(transactions, zone, max_gap_days))
-    return writers.SPELLS.read(zone)
+    return tables.SPELLS.read(zone)
 
 
 def stream_churn_scores(
@@ -176,7 +176,7 @@ def stream_churn_scores(
     tenures = materialize(account_tenures(ledger.accounts, ledger.customers, as_of))
     transactions = _feed(spark, data_dir, "ledger_transactions", files_per_batch)
     catch_up(writers.keep_churn_scores(transactions, tenures, model, zone, as_of))
-    return writers.CHURN_SCORES.read(zone)
+    return tables.CHURN_SCORES.read(zone)
 
 
 def _feed(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None) -> DataFrame:

@@ -7,7 +7,6 @@ per-key state functions, these spread a hot account over many tasks.
 
 from datetime import date
 from decimal import Decimal
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,66 +24,14 @@ from ledgerlens.plans.staging import FILES_PER_COMMIT
 from ledgerlens.plans.upkeep import post_arrivals
 from ledgerlens.policy import HIGH_RISK_AMOUNT, SPELL_GAP_DAYS
 from ledgerlens.schemas import TRANSACTIONS, spec_named
+from ledgerlens.skew.joins import with_keys_in
 from ledgerlens.sources.landing import LandingTable
 from ledgerlens.sources.scratch import materialize
 from ledgerlens.sources.zone import Update, Zone
+from ledgerlens.streaming import tables
 from ledgerlens.streaming.runner import FOREVER, into_zone, stream_source_path
 
 
-class LiveTable(NamedTuple):
-    """A table that a stream keeps. Until the first batch it reads as empty."""
-
-    name: str
-    schema: str
-
-    def read(self, zone: Zone) -> DataFrame:
-        """Read the table as of the last batch."""
-        return zone.read(self.name, or_empty=self.schema)
-
-
-MONTHLY_SUMMARY = LiveTable(
-    "live_monthly_summary",
-    "month string, total_amount decimal(28,2), average_amount decimal(18,2), "
-    "transaction_count bigint",
-)
-CUSTOMER_TYPE_TOTALS = LiveTable(
-    "live_customer_type_totals",
-    "customer_id bigint, account_type string, transaction_type string, amount decimal(28,2)",
-)
-ALERTS = LiveTable(
-    "live_high_risk_alerts",
-    "arrival_id bigint, customer_id bigint, transaction_id bigint, account_id bigint, date date, "
-    "amount decimal(18,2)",
-)
-EXPOSURE = LiveTable(
-    "live_high_risk_exposure", "account_id bigint, amount decimal(28,2), transaction_count bigint"
-)
-RUNNING_BALANCES = LiveTable(
-    "live_running_balances",
-    "arrival_id bigint, transaction_id bigint, account_id bigint, amount decimal(18,2), "
-    "cumulative_balance decimal(28,2)",
-)
-NEW_TRANSACTIONS = LiveTable(
-    "live_new_transactions",
-    "transaction_id bigint, arrival_id bigint, account_id bigint, date date, "
-    "amount decimal(18,2), transaction_type string",
-)
-CUSTOMERS = LiveTable(
-    "live_customers",
-    "customer_id bigint, name string, email string, join_date date, arrival_count bigint",
-)
-SPELLS = LiveTable(
-    "live_activity_spells",
-    "account_id bigint, first_date date, last_date date, row_count bigint, "
-    "total_amount decimal(28,2)",
-)
-CHURN_SCORES = LiveTable(
-    "live_churn_scores",
-    "account_id bigint, last_transaction_days_ago int, join_days_ago int, probability double, "
-    "prediction int",
-)
-
-
 def keep_staged(
     table: LandingTable, zone: Zone, files_per_batch: int = FILES_PER_COMMIT
 ) -> DataStreamWriter:
@@ -113,23 +60,19 @@ def keep_staged(
 
 def keep_monthly_summary(transactions: DataFrame, zone: Zone) -> DataStreamWriter:
     """Keep each month's total, average and count current, however late its transactions come."""
-
-    def store(update: Update, months: DataFrame) -> None:
-        update.upsert(MONTHLY_SUMMARY.name, months, ["month"])
-
-    summary = reports.monthly_summary(transactions)
-    return into_zone(summary, zone, MONTHLY_SUMMARY.name, store, aggregated=True)
+    table, summary = tables.MONTHLY_SUMMARY, reports.monthly_summary(transactions)
+    return into_zone(summary, zone, table.name, table.write, aggregated=True)
 
 
 def keep_customer_type_totals(
     transactions: DataFrame, accounts: DataFrame, customers: DataFrame, zone: Zone
 ) -> DataStreamWriter:
     """Add each batch's totals by customer, account type and transaction type to the stored ones."""
-    table, key = CUSTOMER_TYPE_TOTALS, reports.TOTALS_KEY
+    table = tables.CUSTOMER_TYPE_TOTALS
+    weights = materialize(reports.account_weights(accounts, customers))
 
     def add(update: Update, batch: DataFrame) -> None:
-        added = materialize(reports.customer_type_totals(batch, accounts, customers))
-        update.upsert(table.name, changes.add_to_totals(table.read(zone), added, key), key)
+        table.add(update, reports.weighted_totals(batch, weights))
 
     needed = transactions.select("account_id", "transaction_type", "amount")
     return into_zone(needed, zone, table.name, add)
@@ -139,11 +82,12 @@ def raise_high_risk_alerts(
     arrivals: DataFrame, accounts: DataFrame, zone: Zone, threshold: Decimal = HIGH_RISK_AMOUNT
 ) -> DataStreamWriter:
     """Append an alert for each holder whenever an amount above the threshold arrives."""
+    table = tables.ALERTS
 
     def alert(update: Update, batch: DataFrame) -> None:
-        update.append(ALERTS.name, risk.holder_alerts(batch, accounts))
+        table.write(update, risk.holder_alerts(batch, with_keys_in(accounts, batch, "account_id")))
 
-    return into_zone(risk.above(arrivals, threshold), zone, ALERTS.name, alert)
+    return into_zone(risk.above(arrivals, threshold), zone, table.name, alert)
 
 
 def keep_high_risk_exposure(
@@ -153,14 +97,13 @@ def keep_high_risk_exposure(
 
     An account whose large amounts were all withdrawn stays in the table with a count of 0.
     """
+    table = tables.EXPOSURE
 
     def adjust(update: Update, batch: DataFrame) -> None:
-        entries = post_arrivals(update, EXPOSURE.name, batch)
-        differences = materialize(postings.exposure_differences(entries, threshold))
-        adjusted = changes.add_to_totals(EXPOSURE.read(zone), differences, ["account_id"])
-        update.upsert(EXPOSURE.name, adjusted, ["account_id"])
+        entries = post_arrivals(update, table.name, batch)
+        table.add(update, postings.exposure_differences(entries, threshold))
 
-    return into_zone(arrivals.drop("transaction_type"), zone, EXPOSURE.name, adjust)
+    return into_zone(arrivals.drop("transaction_type"), zone, table.name, adjust)
 
 
 def continue_running_balances(
@@ -171,82 +114,84 @@ def continue_running_balances(
     Appended totals cannot be taken back, so the stream fails if an account's arrivals are out of
     order between batches. Within a batch, their order does not matter.
     """
-    totals_table = f"{RUNNING_BALANCES.name}_totals"
-
-    def close(rows: DataFrame) -> DataFrame:
-        return (
-            rows.where(F.col("account_id").isNotNull())
-            .groupBy("account_id")
-            .agg(total("amount").alias("closing_balance"), F.max("arrival_id").alias("arrival_id"))
-        )
+    table, totals = tables.RUNNING_BALANCES, tables.CLOSING_TOTALS
 
     def extend(update: Update, batch: DataFrame) -> None:
-        totals = materialize(changes.rows_touched(zone.read(totals_table), batch, "account_id"))
-        _require_later_arrivals(batch, totals)
-        update.append(RUNNING_BALANCES.name, balances.continue_running_totals(batch, totals))
-        carried = totals.withColumnRenamed("closing_balance", "amount")
-        update.upsert(totals_table, close(union_all([carried, batch])), ["account_id"])
+        closing = materialize(totals.look_up(zone, batch))
+        _require_later_arrivals(batch, closing)
+        table.write(update, balances.continue_running_totals(batch, closing))
+        carried = closing.withColumnRenamed("closing_balance", "amount")
+        totals.write(update, _close(union_all([carried, batch])))
 
     posted = clean(history, TRANSACTIONS).withColumn("arrival_id", F.lit(None).cast("bigint"))
-    zone.read_or_publish(totals_table, lambda: close(posted))
+    zone.publish_if_absent(totals.name, lambda: _close(posted))
     needed = clean(arrivals, TRANSACTIONS, "arrival_id", "transaction_id", "account_id", "amount")
-    return into_zone(needed, zone, RUNNING_BALANCES.name, extend)
+    return into_zone(needed, zone, table.name, extend)
+
+
+def _close(entries: DataFrame) -> DataFrame:
+    return (
+        entries.where(F.col("account_id").isNotNull())
+        .groupBy("account_id")
+        .agg(total("amount").alias("closing_balance"), F.max("arrival_id").alias("arrival_id"))
+    )
 
 
-def _require_later_arrivals(batch: DataFrame, totals: DataFrame) -> None:
+def _require_later_arrivals(batch: DataFrame, closing: DataFrame) -> None:
     earliest = batch.groupBy("account_id").agg(F.min("arrival_id").alias("earliest"))
     overtaken = F.col("earliest") <= F.col("arrival_id")
-    late = earliest.join(totals, "account_id").where(overtaken).first()
+    late = earliest.join(closing, "account_id").where(overtaken).first()
     if late:
         raise OutOfOrderError(f"Arrival {late.earliest} came after arrival {late.arrival_id}")
 
 
 def pass_new_transactions(arrivals: DataFrame, history: DataFrame, zone: Zone) -> DataStreamWriter:
     """Append the first arrival of each transaction that the history lacks, and drop its resends."""
+    table = tables.NEW_TRANSACTIONS
 
     def append_unseen(update: Update, batch: DataFrame) -> None:
-        tables = (history, NEW_TRANSACTIONS.read(zone))
-        seen = union_all(table.select("transaction_id") for table in tables)
-        first = changes.first_sightings(batch, seen)
-        update.append(NEW_TRANSACTIONS.name, clean(first, TRANSACTIONS))
+        seen = union_all(rows.select("transaction_id") for rows in (history, table.read(zone)))
+        table.write(update, clean(changes.first_sightings(batch, seen), TRANSACTIONS))
 
     needed = arrivals.select("arrival_id", *TRANSACTIONS.columns)
-    return into_zone(needed, zone, NEW_TRANSACTIONS.name, append_unseen)
+    return into_zone(needed, zone, table.name, append_unseen)
 
 
 def keep_customers(arrivals: DataFrame, customers: DataFrame, zone: Zone) -> DataStreamWriter:
     """Keep one current row per customer. A missing detail never erases a known one."""
+    table = tables.CUSTOMERS
 
     def store(update: Update, changed: DataFrame) -> None:
-        filled = changes.fill_customer_details(changed, CUSTOMERS.read(zone))
-        update.upsert(CUSTOMERS.name, filled, ["customer_id"])
+        table.write(update, changes.fill_customer_details(changed, table.look_up(zone, changed)))
 
-    zone.read_or_publish(CUSTOMERS.name, lambda: changes.current_customers(customers))
+    zone.publish_if_absent(table.name, lambda: changes.current_customers(customers))
     details = changes.latest_customer_details(arrivals)
-    return into_zone(details, zone, CUSTOMERS.name, store, aggregated=True)
+    return into_zone(details, zone, table.name, store, aggregated=True)
 
 
 def keep_activity_spells(
     transactions: DataFrame, zone: Zone, max_gap_days: int = SPELL_GAP_DAYS
 ) -> DataStreamWriter:
     """Keep each account's spells of activity. A late transaction can join two of them."""
+    table = tables.SPELLS
 
     def merge(update: Update, batch: DataFrame) -> None:
         arrived = materialize(activity.merge_spells(activity.active_days(batch), max_gap_days))
-        stored = changes.rows_touched(SPELLS.read(zone), arrived, "account_id")
-        merged = activity.merge_spells(stored.unionByName(arrived), max_gap_days)
-        update.upsert(SPELLS.name, merged, ["account_id"])
+        spells = table.look_up(zone, arrived).unionByName(arrived)
+        table.write(update, activity.merge_spells(spells, max_gap_days))
 
-    return into_zone(transactions.select("account_id", "date", "amount"), zone, SPELLS.name, merge)
+    return into_zone(transactions.select("account_id", "date", "amount"), zone, table.name, merge)
 
 
 def keep_churn_scores(
     transactions: DataFrame, tenures: DataFrame, model: ChurnClassifier, zone: Zone, as_of: date
 ) -> DataStreamWriter:
     """Score again the accounts that each batch has transactions for."""
+    table = tables.CHURN_SCORES
 
     def score(update: Update, recency: DataFrame) -> None:
-        update.upsert(CHURN_SCORES.name, score_accounts(model, recency, tenures), ["account_id"])
+        known = with_keys_in(tenures, recency, "account_id")
+        table.write(update, score_accounts(model, recency, known))
 
     recency = churn.account_recency(transactions, as_of)
-    return into_zone(recency, zone, CHURN_SCORES.name, score, aggregated=True)
+    return into_zone(recency, zone, table.name, score, aggregated=True)

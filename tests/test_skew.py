@@ -36,7 +36,7 @@ def test_hot_keys_are_found_with_their_sizes(skewed):
     assert find_hot_keys(skewed, "key") == pytest.approx({0: 10_000, None: 5_000}, rel=0.15)
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one_and_is_balanced(spark, skewed, how):
     lookup = spark.range(600).select((F.col("id") % 500).alias("key"), F.col("id").alias("label"))
     joined = salted_join(skewed, lookup, "key", how)
@@ -71,7 +71,7 @@ def test_a_salted_join_spreads_exact_copies(spark):
 
 
 def test_a_salted_join_refuses_to_keep_unmatched_lookup_rows(skewed):
-    with pytest.raises(ValueError, match="inner or left"):
+    with pytest.raises(ValueError, match="cannot be salted"):
         salted_join(skewed, skewed, "key", "full")
 
 
