@@ -13,6 +13,10 @@ class SchemaError(LedgerError, ValueError):
     """A table's columns cannot be used as they are."""
 
 
+class MalformedInputError(LedgerError, ValueError):
+    """A CSV line cannot be read, and there is no quarantine to put it in."""
+
+
 class ReconciliationError(LedgerError):
     """What was written does not add up to what was read, so it was not published."""
 

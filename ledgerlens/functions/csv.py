@@ -8,6 +8,8 @@ as text and splits them with these expressions.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.text import strip
+
 # A field and the comma after it, starting exactly where the previous match ended.
 _NEXT_FIELD = r'\G((?:"[^"]*+")++|[^",]*+),'
 
@@ -24,13 +26,17 @@ def covers_line(fields: Column, line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Remove a field's enclosing quotes and undouble those inside."""
-    inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(
-        field
-    )
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
 
 
 def split_record(line: Column) -> Column:
     """Return a line's unquoted values, or null if it is not a valid record."""
     fields = leading_fields(line)
     return F.when(covers_line(fields, line), F.transform(fields, unquote))
+
+
+def usable_names(header: Column) -> Column:
+    """Strip a header's names. Null if two are then equal, as no field could be told apart."""
+    names = F.transform(header, strip)
+    return F.when(F.size(F.array_distinct(names)) == F.size(header), names)

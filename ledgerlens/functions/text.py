@@ -6,11 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters with the Unicode property White_Space, and a pattern for a run of them.
-_WHITE_SPACE_CODES = (
-    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
-    0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+WHITE_SPACE = (
+    "\t\n\v\f\r \N{NEXT LINE}\N{NO-BREAK SPACE}\N{OGHAM SPACE MARK}"
+    + "".join(map(chr, range(ord("\N{EN QUAD}"), ord("\N{HAIR SPACE}") + 1)))
+    + "\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}\N{NARROW NO-BREAK SPACE}"
+    + "\N{MEDIUM MATHEMATICAL SPACE}\N{IDEOGRAPHIC SPACE}"
 )
-WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 PADDING = r"\p{IsWhite_Space}*+"
 
 # The ways in which a CSV export writes a missing value.
@@ -21,10 +22,11 @@ def strip(text: Column) -> Column:
     """Remove Unicode white space from both ends.
 
     Trimming a set of characters is several times slower than trimming spaces, so it is kept for
-    the values that do not then start and end with visible ASCII.
+    the values that are not ASCII, or that still start or end with a control character.
     """
     trimmed = F.trim(text)
-    done = _starts_visibly(trimmed) & _starts_visibly(F.substring(trimmed, -1, 1))
+    is_ascii = F.length(trimmed) == F.octet_length(trimmed)
+    done = (trimmed > " ") & is_ascii & (F.substring(trimmed, -1, 1) > " ")
     return F.when(done, trimmed).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
@@ -41,7 +43,3 @@ def is_missing_marker(stripped: Column) -> Column:
 def ascii_lower(text: Column) -> Column:
     """Lower the case of A to Z and of no other letter."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
-def _starts_visibly(text: Column) -> Column:
-    return F.ascii(text).between(ord("!"), ord("~"))

@@ -5,6 +5,7 @@ a smooth score, and its accuracy says nothing about who will leave; ``forecast``
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -70,14 +71,20 @@ class TrainingSet:
         """Return the profiles with their label."""
         return self.profiles.withColumn(LABEL, churn_label(F.col(RECENCY), threshold_days))
 
-    def fit(self, threshold_days: int = CHURN_DAYS, c: float = 1.0) -> ChurnClassifier:
-        """Fit a model to the rows that are not held out."""
+    def fit(
+        self,
+        threshold_days: int = CHURN_DAYS,
+        *,
+        features: Sequence[str] = (RECENCY, TENURE),
+        c: float = 1.0,
+    ) -> ChurnClassifier:
+        """Fit a model on one or both features to the rows that are not held out."""
         labelled = self.labelled(threshold_days)
         classes = require_both_classes(labelled, F.col("rows"), f"labels at {threshold_days} days")
         log.info("Rows per churn class at %d days: %s", threshold_days, classes)
         return ChurnClassifier.fit(
             labelled,
-            [RECENCY, TENURE],
+            features,
             weight=F.col("rows") - F.col("test_rows"),
             c=c,
             fill={TENURE: self.mean_tenure or 0.0},

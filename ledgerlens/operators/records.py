@@ -10,7 +10,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.csv import covers_line, leading_fields, unquote
+from ledgerlens.errors import SchemaError
+from ledgerlens.functions.csv import covers_line, leading_fields, unquote, usable_names
 from ledgerlens.functions.frames import column, computed_here, with_column_once
 from ledgerlens.functions.text import is_missing_marker, strip
 from ledgerlens.operators.cleaning import SQL_TYPES, from_text
@@ -21,6 +22,9 @@ PROVENANCE = ("file_name", "line_no")
 # The key in a column's metadata under which its header name is kept.
 HEADER = "header"
 
+# More distinct header names than this mean that files have come without their header.
+MAX_COLUMNS = 10_000
+
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add each data line's ``fields``, and whether it is ``well_formed``."""
@@ -90,6 +94,20 @@ def staged_schema(spec: TableSpec) -> str:
     return ", ".join([*declared, "file_name string", "line_no bigint"])
 
 
+def header_names(files: DataFrame) -> list[str]:
+    """List the distinct stripped header names, roughly in the order the files have them."""
+    found = (
+        files.select(F.posexplode(usable_names(F.col("header"))).alias("index", "name"))
+        .groupBy("name")
+        .agg(F.avg("index").alias("place"))
+        .orderBy("place", "name")
+        .take(MAX_COLUMNS + 1)
+    )
+    if len(found) > MAX_COLUMNS:
+        raise SchemaError(f"The files name more than {MAX_COLUMNS} columns")
+    return [row["name"] for row in found]
+
+
 def choose_stored_names(headers: Iterable[str], taken: Mapping[str, str]) -> dict[str, str]:
     """Extend a mapping from header names to column names.
 

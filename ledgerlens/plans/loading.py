@@ -15,18 +15,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.errors import ReconciliationError, SchemaError
+from ledgerlens.errors import ReconciliationError
 from ledgerlens.operators import records
 from ledgerlens.operators.audits import Shape
 from ledgerlens.schemas import TableSpec
-from ledgerlens.sources.landing import Deliveries, usable_names
+from ledgerlens.sources.landing import Deliveries
 from ledgerlens.sources.zone import Update, Zone
 
 log = logging.getLogger(__name__)
 
-# More distinct header names than this mean that files have come without their header.
-MAX_COLUMNS = 10_000
-
 _FILES_SCHEMA = (
     "file_name string, header array<string>, data_lines bigint, "
     "quarantined_rows bigint, staged_rows bigint"
@@ -68,7 +65,7 @@ class Loader:
         quarantined = write(f"{table}_quarantine", records.malformed_lines(deliveries.lines))
         files = _with_row_counts(deliveries.files, quarantined, "quarantined_rows")
         with_data = files.where(F.col("data_lines") > F.col("quarantined_rows"))
-        return cls(write, table, deliveries.lines, files, _header_names(with_data, table))
+        return cls(write, table, deliveries.lines, files, records.header_names(with_data))
 
     def text(
         self, known_columns: Mapping[str, str] | None = None, *, keep_padding: bool = False
@@ -130,17 +127,3 @@ def unstaged_files(zone: Zone, table: str, listing: DataFrame, limit: int) -> li
 def _with_row_counts(files: DataFrame, written: DataFrame, name: str) -> DataFrame:
     counts = written.groupBy("file_name").agg(F.count("*").alias(name))
     return files.join(counts, "file_name", "left").fillna({name: 0})
-
-
-def _header_names(files: DataFrame, table: str) -> list[str]:
-    """List the distinct stripped header names, roughly in the order the files have them."""
-    found = (
-        files.select(F.posexplode(usable_names(F.col("header"))).alias("index", "name"))
-        .groupBy("name")
-        .agg(F.avg("index").alias("place"))
-        .orderBy("place", "name")
-        .take(MAX_COLUMNS + 1)
-    )
-    if len(found) > MAX_COLUMNS:
-        raise SchemaError(f"The files of {table} name more than {MAX_COLUMNS} columns")
-    return [row["name"] for row in found]

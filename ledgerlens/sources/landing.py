@@ -11,9 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.errors import MissingInputError
-from ledgerlens.functions.csv import split_record
-from ledgerlens.functions.text import strip
+from ledgerlens.errors import LedgerError, MissingInputError
+from ledgerlens.functions.csv import split_record, usable_names
 from ledgerlens.skew.joins import broadcast_if_small, salted_join
 from ledgerlens.sources import filesystem
 from ledgerlens.sources.scratch import materialize
@@ -27,20 +26,14 @@ class Deliveries(NamedTuple):
     ``files`` has one row per file: ``file_name``, ``header`` (its names as written, null unless the
     first line is a valid record) and ``data_lines`` (the number of its other nonempty lines).
 
-    ``lines`` has one row per data line: ``file_name``, ``line_no``, ``line`` and ``names`` (see
-    ``usable_names``).
+    ``lines`` has one row per data line: ``file_name``, ``line_no``, ``line`` and ``names`` (the
+    header's stripped names, null unless they are usable).
     """
 
     files: DataFrame
     lines: DataFrame
 
 
-def usable_names(header: Column) -> Column:
-    """Strip a header's names. Null if two are then equal, as no field could be told apart."""
-    names = F.transform(header, strip)
-    return F.when(F.size(F.array_distinct(names)) == F.size(header), names)
-
-
 def require_files(spark: SparkSession, folder: str, names: Sequence[str]) -> None:
     """Raise an error that names each of the files that a folder lacks."""
     absent = [name for name in names if not filesystem.exists(spark, filesystem.join(folder, name))]
@@ -52,13 +45,14 @@ class LandingTable:
     """The place of one table in a landing folder."""
 
     def __init__(self, spark: SparkSession, landing_dir: str, name: str):
-        self.spark = spark
-        self.name = name
-        self._folder = self.path = filesystem.join(landing_dir, name)
-        if not filesystem.exists(spark, self.path):
-            self._folder, self.path = str(landing_dir), f"{self.path}.csv"
-        if not filesystem.exists(spark, self.path):
+        candidates = [filesystem.join(landing_dir, entry) for entry in (name, f"{name}.csv")]
+        found = [path for path in candidates if filesystem.exists(spark, path)]
+        if not found:
             raise MissingInputError(f"There is no table {name} in {landing_dir}")
+        if len(found) > 1:
+            raise LedgerError(f"Table {name} is both a file and a folder in {landing_dir}")
+        self.spark, self.name, self.path = spark, name, found[0]
+        self._folder = str(landing_dir) if filesystem.is_file(spark, self.path) else self.path
         self._depth = filesystem.depth(spark, self._folder)
 
     def file_name(self, uri: Column) -> Column:

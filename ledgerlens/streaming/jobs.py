@@ -1,8 +1,9 @@
 """Streaming jobs that catch up with their feed and return the live table.
 
 Run one again with the same ``output_dir`` and it resumes with the files that have come since,
-wherever it had stopped. ``files_per_batch`` limits the size of a batch; by default a batch takes
-all the files that are waiting.
+wherever it had stopped. ``files_per_batch`` limits the size of a batch, so that a long backlog is
+published in steps. The two jobs that depend on arrival order take all waiting files at once unless
+told otherwise, because files that were written together are in no particular order.
 """
 
 from datetime import date
@@ -30,6 +31,8 @@ from ledgerlens.sources.zone import Zone
 from ledgerlens.streaming import tables, writers
 from ledgerlens.streaming.runner import catch_up, read_feed
 
+FILES_PER_BATCH = 1000
+
 
 def stream_stage_table(
     spark: SparkSession,
@@ -50,7 +53,7 @@ def stream_monthly_summary(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the monthly total, average and count current as the ledger grows."""
     zone = Zone(spark, output_dir)
@@ -64,7 +67,7 @@ def stream_customer_type_totals(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the totals by customer, account and transaction type current as the ledger grows."""
     zone = Zone(spark, output_dir)
@@ -80,7 +83,7 @@ def stream_high_risk_alerts(
     output_dir: str | None = None,
     *,
     threshold: Decimal = HIGH_RISK_AMOUNT,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Alert an account's holders whenever a transaction above the threshold arrives."""
     zone = Zone(spark, output_dir)
@@ -96,7 +99,7 @@ def stream_high_risk_exposure(
     output_dir: str | None = None,
     *,
     threshold: Decimal = HIGH_RISK_AMOUNT,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each account's exposure current over a feed in which corrections withdraw amounts."""
     zone = Zone(spark, output_dir)
@@ -138,7 +141,7 @@ def stream_upsert_customers(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep a current customer table from the feed of changes."""
     zone = Zone(spark, output_dir)
@@ -153,7 +156,7 @@ def stream_activity_spells(
     output_dir: str | None = None,
     *,
     max_gap_days: int = SPELL_GAP_DAYS,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Follow each account's spells of activity, each of which ends with a long silence."""
     zone = Zone(spark, output_dir)
@@ -168,7 +171,7 @@ def stream_churn_scores(
     output_dir: str | None = None,
     *,
     as_of: date = REPORTING_DATE,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep every account's churn score current with the saved model as the ledger grows."""
     zone, ledger = Zone(spark, output_dir), read_ledger(spark, data_dir)

@@ -8,10 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.errors import MissingInputError, ReconciliationError
+from ledgerlens.errors import MalformedInputError, MissingInputError, ReconciliationError
 from ledgerlens.operators import records
 from ledgerlens.operators.column_types import infer_types, narrow_types
 from ledgerlens.plans import quality, staging
+from ledgerlens.sources.csv_tables import read_csv, read_csv_tables
 from ledgerlens.sources.landing import LandingTable
 from ledgerlens.sources.zone import Zone
 from ledgerlens.streaming.jobs import stream_stage_table
@@ -117,6 +118,18 @@ def test_conversion_skips_a_missing_table_without_mislabelling_the_next(spark, l
     assert_rows(zone.read("customers"), (1, ' Ann "A", Jr. ', None, "customers.csv", 2))
 
 
+def test_csv_tables_can_be_read_without_staging(spark, landing):
+    paths = [f"{landing}/accounts", f"{landing}/gone.csv", f"{landing}/customers.csv"]
+    with pytest.raises(FileNotFoundError, match="gone.csv"):
+        read_csv_tables(spark, paths)
+    tables = read_csv_tables(spark, paths, skip_missing=True)
+    assert list(tables) == paths[::2]
+    assert_rows(tables[paths[0]], (12, 1, "savings", -3, "9/3/2021"))
+    assert_rows(tables[paths[2]], (1, 'Ann "A", Jr.', None))
+    with pytest.raises(MalformedInputError, match="Line 4 of a.csv: broken quoting"):
+        read_csv(spark, f"{landing}/transactions/a.csv")
+
+
 def test_one_value_decides_an_inferred_type(spark):
     rows = [(" 1", "1", "1", "1", None), ("-2 ", "1.5", "9" * 20, "1e3", None)]
     inferred = infer_types(frame(spark, "a string, b string, c string, d string, e string", *rows))
