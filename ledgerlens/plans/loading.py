@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from ledgerlens.errors import ReconciliationError
 from ledgerlens.operators import records
 from ledgerlens.operators.audits import Shape
-from ledgerlens.schemas import TableSpec
-from ledgerlens.sources.landing import Deliveries
+from ledgerlens.schemas import TableSpec, spec_named
+from ledgerlens.sources.landing import Deliveries, LandingTable
 from ledgerlens.sources.zone import Update, Zone
 
 log = logging.getLogger(__name__)
@@ -118,10 +118,16 @@ def finished_files(zone: Zone, table: str) -> DataFrame:
     return zone.read(f"{table}_files", or_empty=_FILES_SCHEMA)
 
 
-def unstaged_files(zone: Zone, table: str, listing: DataFrame, limit: int) -> list[str]:
-    """Return the first ``limit`` names of a listing that the staged table does not hold yet."""
-    pending = listing.join(finished_files(zone, table), "file_name", "left_anti")
-    return [row.file_name for row in pending.orderBy("file_name").take(limit)]
+def stage_unseen(update: Update, table: LandingTable, listing: DataFrame, limit: int) -> list[str]:
+    """Append the first ``limit`` listed files that are not staged yet, and return their names.
+
+    They are chosen within the update, so if another run stages them meanwhile, this one fails.
+    """
+    pending = listing.join(finished_files(update.zone, table.name), "file_name", "left_anti")
+    names = [row.file_name for row in pending.orderBy("file_name").take(limit)]
+    if names:
+        stage_deliveries(update, table.read(names), spec_named(table.name), append=True)
+    return names
 
 
 def _with_row_counts(files: DataFrame, written: DataFrame, name: str) -> DataFrame:

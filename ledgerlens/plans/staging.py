@@ -11,7 +11,7 @@ from ledgerlens.functions.frames import column, literal_frame, union_all
 from ledgerlens.operators.audits import Fingerprint
 from ledgerlens.operators.column_types import infer_types, narrow_types
 from ledgerlens.operators.records import PROVENANCE, stored_names_of
-from ledgerlens.plans.loading import Loader, finished_files, stage_deliveries, unstaged_files
+from ledgerlens.plans.loading import Loader, finished_files, stage_deliveries, stage_unseen
 from ledgerlens.schemas import LEDGER_TABLES, spec_named
 from ledgerlens.session import map_concurrently
 from ledgerlens.sources.landing import Deliveries, LandingTable, require_files
@@ -81,9 +81,9 @@ def stage_new_files(
 
     def catch_up(table: LandingTable) -> DataFrame:
         listing = remaining = table.list_files()
-        while names := unstaged_files(zone, table.name, remaining, files_per_commit):
+        while True:
             with zone.update() as update:
-                stage_deliveries(update, table.read(names), spec_named(table.name), append=True)
+                names = stage_unseen(update, table, remaining, files_per_commit)
             if len(names) < files_per_commit:
                 break
             remaining = listing.where(F.col("file_name") > names[-1])

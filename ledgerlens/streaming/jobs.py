@@ -1,9 +1,11 @@
 """Streaming jobs that catch up with their feed and return the live table.
 
-Run one again with the same ``output_dir`` and it resumes with the files that have come since,
-wherever it had stopped. ``files_per_batch`` limits the size of a batch, so that a long backlog is
-published in steps. The two jobs that depend on arrival order take all waiting files at once unless
-told otherwise, because files that were written together are in no particular order.
+Run one again with the same arguments and it resumes with the files that have come since, wherever
+it had stopped. Another threshold or date needs a new ``output_dir``.
+
+``files_per_batch`` limits the size of a batch, so that a long backlog is published in steps. The
+two jobs that depend on arrival order take all waiting files at once unless told otherwise, because
+files that were written together are in no particular order.
 """
 
 from datetime import date

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from ledgerlens.errors import MissingInputError
 from ledgerlens.sources import filesystem
 from ledgerlens.sources.ledger import read_parquet
 from ledgerlens.sources.scratch import materialize
@@ -54,10 +55,13 @@ def into_zone(
                 apply_batch(update, batch)
                 update.record_batch(name, batch_id)
 
+    checkpoint = filesystem.join(zone.path, "_checkpoints", name)
+    if zone.last_batch(name) >= 0 and not filesystem.exists(zone.spark, checkpoint):
+        raise MissingInputError(f"{checkpoint} is gone, so {name} cannot tell what it has applied")
     return (
         stream.writeStream.foreachBatch(apply_once)
         .outputMode("update" if aggregated else "append")
-        .option("checkpointLocation", filesystem.join(zone.path, "_checkpoints", name))
+        .option("checkpointLocation", checkpoint)
     )
 
 

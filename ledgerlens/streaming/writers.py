@@ -19,11 +19,11 @@ from ledgerlens.models.classifier import ChurnClassifier
 from ledgerlens.models.recency import score_accounts
 from ledgerlens.operators import activity, balances, changes, churn, postings, reports, risk
 from ledgerlens.operators.cleaning import clean
-from ledgerlens.plans.loading import stage_deliveries, unstaged_files
+from ledgerlens.plans.loading import stage_unseen
 from ledgerlens.plans.staging import FILES_PER_COMMIT
 from ledgerlens.plans.upkeep import post_arrivals
 from ledgerlens.policy import HIGH_RISK_AMOUNT, SPELL_GAP_DAYS
-from ledgerlens.schemas import TRANSACTIONS, spec_named
+from ledgerlens.schemas import TRANSACTIONS
 from ledgerlens.skew.joins import with_keys_in
 from ledgerlens.sources.landing import LandingTable
 from ledgerlens.sources.scratch import materialize
@@ -42,9 +42,7 @@ def keep_staged(
     """
 
     def stage(update: Update, listing: DataFrame) -> None:
-        names = unstaged_files(zone, table.name, listing.distinct(), files_per_batch)
-        if names:
-            stage_deliveries(update, table.read(names), spec_named(table.name), append=True)
+        stage_unseen(update, table, listing.distinct(), files_per_batch)
 
     files = zone.spark.readStream.load(
         stream_source_path(zone.spark, table.path),

@@ -60,9 +60,10 @@ def write_tables(folder: Path, tables: Mapping[str, pa.Table], parts: int = 1) -
         target.mkdir(parents=True, exist_ok=True)
         for part in cut(table, parts):
             number = len(list(target.iterdir()))
-            path = target / f"part-{number:03d}.parquet"
-            pq.write_table(part, path)
-            os.utime(path, (number + 1, number + 1))
+            hidden = target / "_unfinished"
+            pq.write_table(part, hidden)
+            os.utime(hidden, (number + 1, number + 1))
+            hidden.rename(target / f"part-{number:03d}.parquet")
     return str(folder)
 
 

@@ -3,9 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.errors import MissingInputError
 from ledgerlens.plans import reports_sql, upkeep, upkeep_sql
 from ledgerlens.sources.zone import Zone
-from ledgerlens.streaming import jobs, jobs_sql
+from ledgerlens.streaming import jobs, jobs_sql, writers
+from ledgerlens.streaming.runner import read_feed
+from ledgerlens.streaming.tables import MONTHLY_SUMMARY
 from tests.odd_ledger import odd_tables
 from tests.support import assert_matches_sql, assert_rows, cut, stopped_at_commit, write_tables
 
@@ -97,3 +100,26 @@ def test_running_balances_refuse_arrivals_out_of_order(spark, tmp_path):
     data_dir = write_tables(tmp_path, {TRANSACTION_FEED: older})
     with pytest.raises(Exception, match="came after arrival"):
         jobs.stream_running_balances(spark, data_dir, files_per_batch=1)
+
+
+def test_a_running_stream_publishes_after_every_batch(spark, tmp_path):
+    zone, feed = Zone(spark, tmp_path / "output"), "ledger_transactions"
+    first, *later = cut(odd_tables()[feed], 3)
+    data_dir = write_tables(tmp_path, {feed: first})
+    writer = writers.keep_monthly_summary(read_feed(spark, f"{data_dir}/{feed}.parquet"), zone)
+    query = writer.start()
+    try:
+        for batch in later:
+            write_tables(tmp_path, {feed: batch})
+            query.processAllAvailable()
+            assert_matches_sql(MONTHLY_SUMMARY.read(zone), reports_sql.MONTHLY_SUMMARY, data_dir)
+    finally:
+        query.stop()
+
+
+def test_a_stream_without_its_checkpoint_refuses_to_resume(spark, odd_dir, tmp_path):
+    zone = Zone(spark, tmp_path)
+    with zone.update() as update:
+        update.record_batch(MONTHLY_SUMMARY.name, 0)
+    with pytest.raises(MissingInputError, match="is gone"):
+        jobs.stream_monthly_summary(spark, odd_dir, zone.path)
