@@ -31,6 +31,7 @@ from tests.support import (
 )
 
 CUTOFF = date(2022, 11, 27)
+LABELLED_ACCOUNTS = f"SELECT * EXCLUDE (earlier_rows) FROM ({training_sql.HISTORY_BEFORE_CUTOFF})"
 
 
 @pytest.fixture(params=["sf0.001", "sf0.01", "odd rows"])
@@ -75,10 +76,10 @@ def assert_about_a_fifth(split: pd.Series) -> None:
     assert abs((split == "test").sum() - len(split) / 5) <= 2 * len(split) ** 0.5
 
 
-def test_the_split_takes_a_fifth_of_low_and_of_high_ids(spark, sample_dir):
-    rows = churn.churn_split(spark, sample_dir)
+def test_the_split_takes_a_fifth_of_low_and_of_high_ids(spark, data_dir):
+    rows = churn.churn_split(spark, data_dir)
     assert_matches_sql(
-        rows.drop("split"), "SELECT transaction_id, account_id FROM ledger_transactions", sample_dir
+        rows.drop("split"), "SELECT transaction_id, account_id FROM ledger_transactions", data_dir
     )
     ids = rows.select("transaction_id", "split").distinct().orderBy("transaction_id").toPandas()
     assert ids.transaction_id.is_unique
@@ -120,9 +121,9 @@ def test_every_row_is_scored_by_the_saved_model_of_the_training_rows(spark, data
     assert accuracy >= 0.97
 
 
-def test_one_model_per_threshold_on_the_same_held_out_rows(spark, sample_dir, zone):
-    recency = run_sql(training_sql.LABELLED_ROWS, sample_dir).df()[RECENCY]
-    results = training.churn_models_by_threshold(spark, sample_dir, zone.path).collect()
+def test_one_model_per_threshold_on_the_same_held_out_rows(spark, data_dir, zone):
+    recency = run_sql(training_sql.LABELLED_ROWS, data_dir).df()[RECENCY]
+    results = training.churn_models_by_threshold(spark, data_dir, zone.path).collect()
     assert sorted(row.threshold_days for row in results) == [30, 60, 90]
     for row in results:
         assert row.labelled_rows == len(recency)
@@ -144,21 +145,23 @@ def test_a_loaded_model_scores_as_the_trained_one_and_knows_the_mean_tenure(spar
     assert missing.log_odds == mean.log_odds
 
 
-def test_accounts_are_scored_later_without_training_again(spark, sample_dir, zone):
-    training.churn_train_and_score(spark, sample_dir, zone.path)
+def test_accounts_are_scored_later_without_training_again(spark, data_dir, zone):
+    training.churn_train_and_score(spark, data_dir, zone.path)
     saved = zone.folders(MODEL_NAME)
-    scores = training.churn_score_saved_model(spark, sample_dir, zone.path)
+    scores = training.churn_score_saved_model(spark, data_dir, zone.path)
     tables = ("ledger_transactions", "incoming_transactions")
     features = training_sql.account_features(RESCORING_DATE, *tables)
-    assert_matches_sql(scores.drop("probability", "prediction"), features, sample_dir)
+    assert_matches_sql(scores.drop("probability", "prediction"), features, data_dir)
     assert zone.folders(MODEL_NAME) == saved
     rows = scores.toPandas()
     assert (rows.prediction == (rows[RECENCY] > 400)).mean() >= 0.95
 
 
-def test_streamed_scores_survive_a_stop_and_keep_their_model(spark, sample_dir, tmp_path, zone):
+@pytest.mark.parametrize("source", ["sample_dir", "odd_dir"])
+def test_streamed_scores_survive_a_stop_and_keep_the_model(spark, request, source, tmp_path, zone):
     names = ("ledger_transactions", "ledger_accounts", "ledger_customers")
-    tables = {name: pq.read_table(f"{sample_dir}/{name}.parquet") for name in names}
+    folder = request.getfixturevalue(source)
+    tables = {name: pq.read_table(f"{folder}/{name}.parquet") for name in names}
     data_dir = write_tables(tmp_path, tables, parts=3)
     with stopped_at_commit(3):
         stream_churn_scores(spark, data_dir, zone.path, files_per_batch=1)
@@ -173,8 +176,7 @@ def test_streamed_scores_survive_a_stop_and_keep_their_model(spark, sample_dir,
 
 def test_the_forecast_ranks_held_out_accounts_at_least_as_well_as_idleness(spark, sample_dir, zone):
     result = training.churn_forecast(spark, sample_dir, zone.path)
-    history = f"SELECT * EXCLUDE (earlier_rows) FROM ({training_sql.HISTORY_BEFORE_CUTOFF})"
-    assert_matches_sql(result.drop("split", "probability"), history, sample_dir)
+    assert_matches_sql(result.drop("split", "probability"), LABELLED_ACCOUNTS, sample_dir)
 
     rows = result.toPandas()
     assert_about_a_fifth(rows.split)
@@ -185,6 +187,15 @@ def test_the_forecast_ranks_held_out_accounts_at_least_as_well_as_idleness(spark
     assert zone.has(refresh.MODEL_NAME)
 
 
+def test_the_forecast_of_odd_rows_learns_nothing_from_test_accounts(spark, odd_dir):
+    result = training.churn_forecast(spark, odd_dir)
+    assert_matches_sql(result.drop("split", "probability"), LABELLED_ACCOUNTS, odd_dir)
+
+    examples = forecast.examples_at(read_ledger(spark, odd_dir), CUTOFF)
+    blind = forecast.fit(examples.where("split = 'train'"))
+    assert_rows(result, *blind.predict(examples).select(*result.columns).collect())
+
+
 def test_calibration_bands_summarize_the_held_out_accounts(spark, odd_dir, zone):
     bands = training.churn_forecast_calibration(spark, odd_dir, zone.path, bands=4)
     test = zone.read("churn_forecast").where("split = 'test'").toPandas()
@@ -202,6 +213,14 @@ def test_forecast_features_ignore_everything_from_the_cutoff_on(spark, odd_dir):
     assert_rows(informed.drop("churn"), *blind.drop("churn").collect())
 
 
+def test_a_return_beyond_the_horizon_is_not_known_yet(spark):
+    days = {1: "2022-11-27", 2: "2022-12-06", 3: "2022-12-07"}
+    rows = [(account, day) for account in days for day in ("2022-11-26", days[account])]
+    transactions = frame(spark, "account_id long, date date", *rows)
+    history = forecast.history_before(transactions, CUTOFF, horizon_days=10)
+    assert_rows(history.select("account_id", "days_idle", "churn"), (1, 1, 0), (2, 1, 0), (3, 1, 1))
+
+
 def test_cross_validated_losses_equal_those_of_exact_fits(spark, data_dir, zone):
     accounts = run_sql(training_sql.HISTORY_BEFORE_CUTOFF, data_dir).df()
     x = np.column_stack([accounts.days_idle, np.log(accounts.earlier_rows)])
@@ -217,6 +236,12 @@ def test_cross_validated_losses_equal_those_of_exact_fits(spark, data_dir, zone)
     assert zone.read("churn_forecast_best_penalty").first().c_exponent == lowest
 
 
+def test_refreshes_of_odd_rows_start_with_a_model_and_then_follow_the_loss(spark, odd_dir):
+    first, second = sorted(training.churn_model_refresh(spark, odd_dir).collect())
+    assert (first.as_of, first.saved_log_loss, first.replaced) == (REPORTING_DATE, None, True)
+    assert second.replaced == (second.candidate_log_loss < second.saved_log_loss)
+
+
 def test_a_refresh_replaces_a_worse_model_and_keeps_an_equal_one(spark, sample_dir, zone):
     def decisions(models: Zone) -> list:
         dates = {"refresh_dates": [REPORTING_DATE]}
