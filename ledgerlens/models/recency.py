@@ -30,15 +30,16 @@ MODEL_NAME = "churn_model"
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """A ledger's labelled rows, condensed to weighted account profiles and split by a key.
+    """A ledger's labelled rows, split by a key and counted by their features.
 
-    The fit is exactly that on the transactions themselves, but each solver step reads one row per
-    account rather than one per transaction.
+    A fit to these weighted ``cases`` is exactly that to the transactions themselves. But each
+    solver step reads one row per pair of recency and tenure, a number that the calendar bounds.
     """
 
     ledger: Ledger
     as_of: date
-    profiles: DataFrame
+    recency: DataFrame
+    cases: DataFrame
     mean_tenure: float | None
     split: Column
 
@@ -52,24 +53,27 @@ class TrainingSet:
         seed: int = SEED,
         split_key: str = "transaction_id",
     ) -> "TrainingSet":
-        """Build and store the profiles. Rows without a recency count only for the mean tenure.
+        """Count and store the cases. Rows without a recency count only for the mean tenure.
 
         With ``account_id`` as the split key, no account is on both sides of the split.
         """
         as_of = as_of or date.today()
         held_out = is_held_out(split_key, test_share, seed)
         profiles = materialize(account_profiles(*ledger, as_of, held_out))
+        counts = [F.sum(name).alias(name) for name in ("rows", "test_rows")]
+        cases = materialize(profiles.groupBy(RECENCY, TENURE).agg(*counts))
         return cls(
             ledger,
             as_of,
-            profiles.where(F.col(RECENCY).isNotNull()),
-            mean_tenure(profiles, F.col("rows")),
+            profiles.select("account_id", RECENCY).dropna().distinct(),
+            cases.dropna(subset=RECENCY),
+            mean_tenure(cases, F.col("rows")),
             split_label(split_key, test_share, seed),
         )
 
     def labelled(self, threshold_days: int) -> DataFrame:
-        """Return the profiles with their label."""
-        return self.profiles.withColumn(LABEL, churn_label(F.col(RECENCY), threshold_days))
+        """Return the cases with their label."""
+        return self.cases.withColumn(LABEL, churn_label(F.col(RECENCY), threshold_days))
 
     def fit(
         self,
@@ -127,7 +131,7 @@ class TrainingSet:
         """List the labelled rows with their split and score. Scoring precedes the large join."""
         transactions, accounts, customers = self.ledger
         account_rows = with_account_details(
-            self.labelled(threshold_days).select("account_id", RECENCY, LABEL).distinct(),
+            self.recency.withColumn(LABEL, churn_label(F.col(RECENCY), threshold_days)),
             accounts.select("account_id", "customer_id"),
             customers.select("customer_id", "join_date"),
         )

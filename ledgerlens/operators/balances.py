@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import month_label, month_start
+from ledgerlens.functions.frames import union_all
 from ledgerlens.functions.money import (
     AMOUNT,
     TOTAL,
@@ -25,7 +26,6 @@ from ledgerlens.functions.money import (
 )
 from ledgerlens.operators.cleaning import clean, dated
 from ledgerlens.schemas import ACCOUNTS, TRANSACTIONS
-from ledgerlens.skew.joins import salted_join
 from ledgerlens.skew.windows import SlicedWindow, running_sum
 
 POSTING_ORDER = ("transaction_id", "amount")
@@ -52,7 +52,7 @@ def _with_sums(transactions: DataFrame, order: Sequence[str]) -> SlicedWindow:
 
 
 def _cumulative_balance() -> Column:
-    return F.when(F.col("amount").isNotNull(), F.col("_sum")).alias("cumulative_balance")
+    return F.when(F.isnotnull("amount"), F.col("_sum")).cast(TOTAL).alias("cumulative_balance")
 
 
 def closing_totals(transactions: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def signed_running_balances(transactions: DataFrame, accounts: DataFrame) -> Dat
     )
     # The opening balance enters as an undated movement. It sorts first, so no join is needed.
     openings = opening_balances(accounts).withColumnRenamed("opening", "signed_amount")
-    rows = movements.unionByName(openings, allowMissingColumns=True)
+    rows = union_all([movements, openings])
     balance = F.when(F.col("signed_amount").isNotNull(), F.col("_sum")).alias("running_balance")
     return (
         SlicedWindow.over(rows, "account_id", ["date", "transaction_id", "signed_amount"])
@@ -94,12 +94,14 @@ def signed_running_balances(transactions: DataFrame, accounts: DataFrame) -> Dat
 
 def continue_running_totals(arrivals: DataFrame, closing: DataFrame) -> DataFrame:
     """Run the totals on through arrivals, in their order, from each account's closing total."""
-    started = salted_join(
-        arrivals, closing.select("account_id", "closing_balance"), "account_id", "left"
-    )
-    continued = F.col("cumulative_balance") + as_total("closing_balance")
-    return running_totals(started, ["arrival_id"]).select(
-        *arrivals.columns, continued.cast(TOTAL).alias("cumulative_balance")
+    # The closing total enters as a row without an arrival id, which sorts first.
+    carried = closing.select("account_id", F.col("closing_balance").alias("_added"))
+    rows = union_all([arrivals.withColumn("_added", F.col("amount")), carried])
+    return (
+        SlicedWindow.over(rows, "account_id", ["arrival_id"])
+        .with_columns(_sum=running_sum(F.col("_added")))
+        .where(F.col("arrival_id").isNotNull())
+        .select(*arrivals.columns, _cumulative_balance())
     )
 
 

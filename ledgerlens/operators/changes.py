@@ -17,6 +17,7 @@ from ledgerlens.operators.cleaning import clean
 from ledgerlens.schemas import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from ledgerlens.skew.joins import with_keys_in, with_keys_not_in
 from ledgerlens.skew.windows import SlicedWindow, next_row, previous_row, running_max, running_sum
+from ledgerlens.sources.scratch import materialize
 
 _CUSTOMER_DETAILS = ("name", "email", "join_date")
 
@@ -28,15 +29,6 @@ def latest_arrivals(arrivals: DataFrame, *key: str) -> DataFrame:
     return latest.select(*key, "row.*").select(*arrivals.columns)
 
 
-def within_id_range(transactions: DataFrame, batch: DataFrame) -> DataFrame:
-    """Keep the transactions between a batch's smallest and greatest id.
-
-    Ids rise in posting order, so this filter lets a scan skip most of a long history.
-    """
-    smallest, greatest = batch.agg(F.min("transaction_id"), F.max("transaction_id")).first()
-    return transactions.where(F.col("transaction_id").between(smallest, greatest))
-
-
 def newer_arrivals(arrivals: DataFrame, stored: DataFrame, key: str, *more: Column) -> DataFrame:
     """Keep each key's latest arrival, unless the stored table has that one or a later one.
 
@@ -96,8 +88,7 @@ def typed_like(arrivals: DataFrame, history: DataFrame) -> DataFrame:
 def first_sightings(arrivals: DataFrame, seen: DataFrame) -> DataFrame:
     """Keep the earliest arrival of each transaction id that ``seen`` does not hold."""
     values = [name for name in arrivals.columns if name != "transaction_id"]
-    candidates = within_id_range(seen.select("transaction_id"), arrivals)
-    resent = with_keys_in(candidates, arrivals, "transaction_id")
+    resent = with_keys_in(seen.select("transaction_id"), arrivals, "transaction_id")
     # Seen ids join the grouping as rows without an arrival, which saves a join after it.
     return (
         arrivals.unionByName(resent, allowMissingColumns=True)
@@ -141,7 +132,7 @@ def account_history(accounts: DataFrame, arrivals: DataFrame) -> DataFrame:
     staged = current_accounts(accounts).select("account_id", *state)
     arrived = clean(arrivals, ACCOUNTS, "account_id", *state, "arrival_id", "received_at")
     return (
-        SlicedWindow.over(union_all([staged, arrived]), "account_id", ["arrival_id"])
+        SlicedWindow.over(materialize(union_all([staged, arrived])), "account_id", ["arrival_id"])
         .with_columns(before=previous_row(*state))
         .where(~F.col("before").eqNullSafe(F.struct(*state)))
         .with_columns(version=running_sum(F.lit(1)), after=next_row("received_at"))

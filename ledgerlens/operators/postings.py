@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.dates import month_label, month_start
 from ledgerlens.functions.frames import union_all
 from ledgerlens.functions.money import TOTAL, as_total, total
-from ledgerlens.operators.changes import latest_arrivals, within_id_range
+from ledgerlens.operators.changes import latest_arrivals
 from ledgerlens.operators.cleaning import clean, dated
 from ledgerlens.operators.risk import above
 from ledgerlens.schemas import TRANSACTIONS
-from ledgerlens.skew.joins import salted_join
+from ledgerlens.skew.joins import could_match, salted_join
 
 ENTRY = ("account_id", "date", "amount")
 VERSION = ("transaction_id", "arrival_id", *ENTRY)
@@ -68,8 +68,8 @@ def postings(effective: DataFrame, ledger: DataFrame | None = None) -> DataFrame
     ]
     if ledger is not None:
         first = effective.where(F.col("replaces").isNull()).select("transaction_id", "received_day")
-        candidates = within_id_range(ledger, first).select("transaction_id", *ENTRY)
-        replaced = salted_join(candidates, first, "transaction_id")
+        recent = ledger.where(could_match(ledger, first, "transaction_id"))
+        replaced = salted_join(recent.select("transaction_id", *ENTRY), first, "transaction_id")
         parts.append(clean(replaced, TRANSACTIONS).select("received_day", *ENTRY, reversed_))
     return union_all(parts)
 

@@ -46,7 +46,7 @@ def saved_model(zone: Zone, ledger: Ledger, as_of: date) -> ChurnClassifier:
         training = TrainingSet.of(ledger, as_of, test_share=0)
         trained = training.fit()
         loaded = ChurnClassifier.from_folder(zone.spark, trained.save(update, MODEL_NAME))
-        if not loaded.scores_like(trained, training.profiles):
+        if not loaded.scores_like(trained, training.cases):
             raise ReconciliationError("The saved churn model does not score as the trained one")
         return loaded
 

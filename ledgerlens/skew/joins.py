@@ -62,12 +62,28 @@ def salted_join(
 
 def with_keys_in(rows: DataFrame, other: DataFrame, *key: str) -> DataFrame:
     """Keep the rows whose key occurs in another table. If that is small, nothing is shuffled."""
-    return _filter_by_keys(rows, other, key, "left_semi")
+    return _filter_by_keys(rows.where(could_match(rows, other, key[0])), other, key, "left_semi")
 
 
 def with_keys_not_in(rows: DataFrame, other: DataFrame, *key: str) -> DataFrame:
     """Keep the rows whose key is null or does not occur in another table."""
-    return _filter_by_keys(rows, other, key, "left_anti")
+    if _spark_will_broadcast(other.select(*key)):
+        return _filter_by_keys(rows, other, key, "left_anti")
+    near = could_match(rows, other, key[0])
+    unmatched = _filter_by_keys(rows.where(near), other, key, "left_anti")
+    return rows.where(~near | F.isnull(key[0])).unionByName(unmatched)
+
+
+def could_match(rows: DataFrame, other: DataFrame, key: str) -> Column:
+    """Return a condition that all rows with a match meet: their key is within the other's range.
+
+    Ids rise in posting order and a batch holds recent ones, so this lets a scan skip most of a long
+    history, and keeps those rows out of a shuffle.
+    """
+    if _reads_little(rows):
+        return F.lit(True)
+    smallest, greatest = other.agg(F.min(key), F.max(key)).first()
+    return F.lit(False) if smallest is None else F.col(key).between(smallest, greatest)
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

@@ -93,7 +93,7 @@ def test_the_split_follows_the_seed_and_not_the_partitioning(spark):
     assert split_transactions(ids, seed=1).collect() != split_transactions(ids).collect()
 
 
-def test_the_fit_on_profiles_reaches_the_optimum_of_all_rows(spark, data_dir):
+def test_the_fit_to_weighted_cases_reaches_the_optimum_of_all_rows(spark, data_dir):
     rows = run_sql(training_sql.LABELLED_ROWS, data_dir).df()
     x, y = rows[[RECENCY, TENURE]].to_numpy(), rows.churn.to_numpy()
     (fit,) = training.churn_model_coefficients(spark, data_dir).collect()

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from ledgerlens.operators import balances, reports, risk
+from ledgerlens.skew.joins import with_keys_in
 from ledgerlens.sources.ledger import Ledger, read_ledger
 from tests.support import physical_plan
 
@@ -58,3 +59,9 @@ def test_a_ranking_is_cut_on_each_task_before_its_shuffle(ledger):
     plan = physical_plan(risk.top_risk_customers_monthly(ledger.transactions, ledger.accounts))
     assert "row_number(), 10, Partial" in plan
     assert "GreaterThan(amount,10000.00)" in plan
+
+
+def test_the_id_range_of_a_batch_reaches_the_scan_of_the_history(spark, ledger):
+    batch = spark.range(70, 100).withColumnRenamed("id", "transaction_id")
+    plan = physical_plan(with_keys_in(ledger.transactions, batch, "transaction_id"))
+    assert "GreaterThanOrEqual(transaction_id,70), LessThanOrEqual(transaction_id,99)" in plan

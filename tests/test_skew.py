@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.graph import connected_components, links_by_shared_value
 from ledgerlens.schemas import SOURCE_ROW
 from ledgerlens.skew.hot_keys import HOT_KEY_ROWS, find_hot_keys
-from ledgerlens.skew.joins import broadcast_if_small, salted_join
+from ledgerlens.skew.joins import broadcast_if_small, salted_join, with_keys_in, with_keys_not_in
 from ledgerlens.skew.windows import SlicedWindow, next_row, overall, previous_row, running_sum
 from tests.support import assert_rows, frame, physical_plan
 
@@ -75,6 +75,14 @@ def test_a_salted_join_refuses_to_keep_unmatched_lookup_rows(skewed):
         salted_join(skewed, skewed, "key", "full")
 
 
+@pytest.mark.parametrize("keys", [[0, 0, 5, None], [300, 400], []])
+def test_rows_are_kept_or_dropped_by_the_keys_of_another_table(spark, skewed, keys):
+    other = frame(spark, "key long", *[(key,) for key in keys])
+    for keep, how in ((with_keys_in, "left_semi"), (with_keys_not_in, "left_anti")):
+        expected = skewed.join(other, "key", how).select(*skewed.columns)
+        assert_rows(keep(skewed, other, "key"), *expected.collect())
+
+
 def test_broadcast_depends_on_the_measured_size(spark, skewed):
     lookup = spark.range(100).select(F.col("id").alias("key"), F.lit("x" * 100).alias("text"))
     assert "Broadcast" in physical_plan(skewed.join(broadcast_if_small(lookup, 20_000), "key"))
