@@ -116,6 +116,8 @@ def convert_available_tables(
         loader = Loader.begin(update, deliveries, table)
         text = materialize(loader.text(keep_padding=True))
         load = loader.finish(infer_types(text, leave=PROVENANCE))
+        if not load.consistent:
+            log.warning("Table %s was %s and is now %s", table, load.source, load.staged)
         return table, "converted", *load.staged, ",".join(sorted(loader.headers))
 
     with Zone(spark, staging_dir).update() as update:

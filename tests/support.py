@@ -27,7 +27,6 @@ def local_session() -> SparkSession:
     settings = {
         "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
     }
     spark = build_session("local[*]", settings)
