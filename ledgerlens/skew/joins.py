@@ -1,7 +1,7 @@
 """Joining many rows to a table that describes their keys."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.frames import column
 from ledgerlens.skew.hot_keys import find_hot_keys, shuffle_partitions
-
-MAX_BROADCAST_BYTES = 512 * 1024**2
+from ledgerlens.skew.sizes import reads_little, spark_will_broadcast
 
 # More salts than tasks, so that salts which hash to the same task even out.
 _SALTS_PER_TASK = 8
@@ -34,17 +33,18 @@ def salted_join(
 
     ``hot_in`` names the sides on which a key can repeat without bound; only those are sampled.
     """
-    if how not in ("inner", "left", *(("left_semi", "left_anti") if hot_in == "rows" else ())):
+    only_filters = how in ("left_semi", "left_anti") and hot_in == "rows"
+    if how not in ("inner", "left") and not only_filters:
         raise ValueError(f"A {how} join cannot be salted for keys that are hot in {hot_in}")
-    if _spark_will_broadcast(lookup):
+    if spark_will_broadcast(lookup):
         return rows.join(lookup, key, how)
-    in_rows = {} if hot_in == "lookup" or _reads_little(rows) else find_hot_keys(rows, key)
-    in_lookup = {} if hot_in == "rows" or _reads_little(lookup) else find_hot_keys(lookup, key)
+    in_rows = {} if hot_in == "lookup" or reads_little(rows) else find_hot_keys(rows, key)
+    in_lookup = {} if hot_in == "rows" or reads_little(lookup) else find_hot_keys(lookup, key)
     if not in_rows and not in_lookup:
         return rows.join(lookup, key, how)
 
     # A key that is hot on both sides is spread on the side where it has more rows. Null matches
-    # nothing, so it needs no copies, and the join drops it from the lookup before the shuffle.
+    # nothing, so it is dropped from the lookup rather than spread or copied.
     in_lookup = {k: size for k, size in in_lookup.items() if size > in_rows.get(k, 0)}
     in_lookup.pop(None, None)
     in_rows = {k: size for k, size in in_rows.items() if k not in in_lookup}
@@ -67,7 +67,7 @@ def with_keys_in(rows: DataFrame, other: DataFrame, *key: str) -> DataFrame:
 
 def with_keys_not_in(rows: DataFrame, other: DataFrame, *key: str) -> DataFrame:
     """Keep the rows whose key is null or does not occur in another table."""
-    if _spark_will_broadcast(other.select(*key)):
+    if spark_will_broadcast(other.select(*key)):
         return _filter_by_keys(rows, other, key, "left_anti")
     near = could_match(rows, other, key[0])
     unmatched = _filter_by_keys(rows.where(near), other, key, "left_anti")
@@ -80,21 +80,12 @@ def could_match(rows: DataFrame, other: DataFrame, key: str) -> Column:
     Ids rise in posting order and a batch holds recent ones, so this lets a scan skip most of a long
     history, and keeps those rows out of a shuffle.
     """
-    if _reads_little(rows):
+    if reads_little(rows):
         return F.lit(True)
     smallest, greatest = other.agg(F.min(key), F.max(key)).first()
     return F.lit(False) if smallest is None else F.col(key).between(smallest, greatest)
 
 
-def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark a stored table for broadcast if its measured, uncompressed size allows it."""
-    if _spark_will_broadcast(lookup):
-        return lookup
-    row_bytes = F.octet_length(F.to_json(F.struct("*")))
-    size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(lookup) if size <= max_bytes else lookup
-
-
 def _filter_by_keys(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     keys = other.select(*key).distinct()
     kept = salted_join(rows, keys, *key, how) if len(key) == 1 else rows.join(keys, list(key), how)
@@ -122,22 +113,3 @@ def _with_salt(side: DataFrame, spread_over: Column, copy_to: Column) -> DataFra
     return side.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copy_to - 1))).withColumn(
         _SALT, F.when(spread_over > 1, own_salt).otherwise(F.col(_SALT))
     )
-
-
-def _spark_will_broadcast(side: DataFrame) -> bool:
-    return _under_broadcast_threshold(side, [_plan(side)])
-
-
-def _reads_little(side: DataFrame) -> bool:
-    """Tell whether all the input behind a side is too small for its skew to matter."""
-    sources = _plan(side).collectLeaves()
-    return _under_broadcast_threshold(side, map(sources.apply, range(sources.size())))
-
-
-def _plan(side: DataFrame):
-    return side._jdf.queryExecution().optimizedPlan()
-
-
-def _under_broadcast_threshold(side: DataFrame, plans: Iterable) -> bool:
-    planned_bytes = sum(int(str(plan.stats().sizeInBytes())) for plan in plans)
-    return planned_bytes <= side.sparkSession._jconf.autoBroadcastJoinThreshold()

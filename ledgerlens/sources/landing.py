@@ -1,8 +1,9 @@
 """Delivered CSV files as numbered lines, each with the header of its own file.
 
-A landing folder holds a table as ``<table>.csv`` or as any number of files in ``<table>/``. A very
-large file may come as a folder of parts, which are its lines in the order of the parts' names. A
-delivery must appear whole, by being moved into place, and must not change afterwards.
+A landing folder holds a table as ``<table>.csv`` or as any number of files below ``<table>/``. A
+very large file may come as a folder that is itself named ``*.csv``; its parts are then one file's
+lines, in the order of their names. A delivery must appear whole, by being moved into place, and
+must not change afterwards.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.errors import LedgerError, MissingInputError
 from ledgerlens.functions.csv import split_record, usable_names
-from ledgerlens.skew.joins import broadcast_if_small, salted_join
+from ledgerlens.skew.joins import salted_join
+from ledgerlens.skew.sizes import broadcast_if_small
 from ledgerlens.sources import filesystem
 from ledgerlens.sources.scratch import materialize
 
@@ -56,9 +58,9 @@ class LandingTable:
         self._depth = filesystem.depth(spark, self._folder)
 
     def file_name(self, uri: Column) -> Column:
-        """Name the delivery that the file at a URI is, or is a part of."""
-        path = F.regexp_replace(uri, r"\A[^/]*(//[^/]*)?/", "")
-        encoded = F.split(path, "/")[self._depth]
+        """Give the relative path of the delivery that the file at a URI is, or is a part of."""
+        scheme_and_folder = rf"\A[^/]*(?://[^/]*)?/(?:[^/]+/){{{self._depth}}}"
+        encoded = F.regexp_extract(uri, scheme_and_folder + r"(.*?\.csv(?=/)|.*)", 1)
         return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
     def list_files(self) -> DataFrame:

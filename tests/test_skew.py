@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.graph import connected_components, links_by_shared_value
 from ledgerlens.schemas import SOURCE_ROW
 from ledgerlens.skew.hot_keys import HOT_KEY_ROWS, find_hot_keys
-from ledgerlens.skew.joins import broadcast_if_small, salted_join, with_keys_in, with_keys_not_in
+from ledgerlens.skew.joins import salted_join, with_keys_in, with_keys_not_in
+from ledgerlens.skew.sizes import broadcast_if_small
 from ledgerlens.skew.windows import SlicedWindow, next_row, overall, previous_row, running_sum
 from tests.support import assert_rows, frame, physical_plan
 

@@ -99,6 +99,15 @@ def test_lines_are_numbered_across_splits_and_parts_without_a_shuffle(spark, tmp
     assert ") Exchange" not in physical_plan(deliveries.lines)
 
 
+def test_files_in_dated_subfolders_each_have_their_own_header(spark, tmp_path):
+    files = {
+        "customers/day=1/a.csv": "customer_id,name\n1,x\n",
+        "customers/day=1/b.csv": "name,customer_id\ny,2\n",
+    }
+    staged = stream_stage_table(spark, write_files(tmp_path / "all.csv", files), "customers")
+    assert_rows(staged.select("customer_id", "file_name"), (1, "day=1/a.csv"), (2, "day=1/b.csv"))
+
+
 def test_windows_line_ends_byte_order_marks_and_gzip_are_read(spark, tmp_path):
     landing = write_files(tmp_path, {"customers/a.csv": '\N{BOM}"customer_id"\r\n"1"\r\n\r\n'})
     (tmp_path / "customers/b.csv.gz").write_bytes(gzip.compress(b"customer_id\n2\ncustomer_id\n"))
