@@ -130,7 +130,7 @@ def monthly_statements(transactions: DataFrame, accounts: DataFrame) -> DataFram
 
 
 def end_of_day_balances(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Give ``account_id``, ``date`` and ``balance`` for each day on which money moved."""
+    """Give an account's ``balance`` on each ``date`` that money moved, and the ``next_date``."""
     net = F.sum(signed_amount(F.col("amount"), F.col("transaction_type")))
     daily = _movements(transactions).groupBy("account_id", "date").agg(net.alias("net"))
     return _with_balance(daily, accounts, "date", F.col("net")).drop("net")
@@ -142,7 +142,6 @@ def average_daily_balances(transactions: DataFrame, accounts: DataFrame, until:
     Quiet days keep the previous balance. They are counted as the weight of that balance rather than
     generated as rows.
     """
-    next_date = F.lead("date").over(Window.partitionBy("account_id").orderBy("date"))
     year_start = F.make_date("year", F.lit(1), F.lit(1))
     year_end = F.make_date("year", F.lit(12), F.lit(31))
     days = F.datediff(F.least("held_until", year_end), F.greatest("date", year_start)) + 1
@@ -150,7 +149,7 @@ def average_daily_balances(transactions: DataFrame, accounts: DataFrame, until:
     return (
         end_of_day_balances(transactions, accounts)
         .where(F.col("date") <= until)
-        .withColumn("held_until", F.least(F.date_sub(next_date, 1), F.lit(until)))
+        .withColumn("held_until", F.least(F.date_sub("next_date", 1), F.lit(until)))
         .withColumn("year", F.explode(F.sequence(F.year("date"), F.year("held_until"))))
         .withColumn("days", days)
         .groupBy("account_id", "year")
@@ -189,8 +188,8 @@ def _movements(transactions: DataFrame) -> DataFrame:
 def _with_balance(periods: DataFrame, accounts: DataFrame, period: str, net: Column) -> DataFrame:
     so_far = Window.partitionBy("account_id").orderBy(period)
     moved = F.sum(net).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-    return (
-        periods.join(opening_balances(accounts), "account_id", "left")
-        .withColumn("balance", (as_total("opening") + moved).cast(TOTAL))
-        .drop("opening")
+    return periods.join(opening_balances(accounts), "account_id", "left").select(
+        *periods.columns,
+        (as_total("opening") + moved).cast(TOTAL).alias("balance"),
+        F.lead(period).over(so_far).alias(f"next_{period}"),
     )

@@ -9,6 +9,7 @@ from ledgerlens.functions.money import AMOUNT
 from ledgerlens.functions.numbers import parse_integer, parse_money
 from ledgerlens.functions.text import clean_text, strip
 from ledgerlens.schemas import TRANSACTIONS, Kind, TableSpec
+from ledgerlens.skew.windows import SlicedWindow, next_row, running_sum
 
 SQL_TYPES = {
     Kind.ID: "bigint",
@@ -59,17 +60,19 @@ def dedupe_transactions(transactions: DataFrame) -> DataFrame:
     """Reduce the ledger to one cleaned row per transaction id.
 
     ``copies`` counts the id's rows and ``versions`` its distinct cleaned rows, which tells a resend
-    from a conflict. The version kept is the greatest by date, amount, account and type.
+    from a conflict. The version kept is the greatest by date, amount, account and type. A row
+    without an id is no copy of any other.
     """
     columns = list(TRANSACTIONS.columns)
-    versions = clean(transactions, TRANSACTIONS, *columns).groupBy(*columns).count()
-    return (
-        versions.groupBy("transaction_id")
-        .agg(
-            F.max(F.struct("date", "amount", "account_id", "transaction_type")).alias("kept"),
-            F.sum("count").alias("copies"),
-            F.count("*").alias("versions"),
-        )
-        .select("transaction_id", "kept.*", "copies", "versions")
+    version = ["date", "amount", "account_id", "transaction_type"]
+    rows, one = clean(transactions, TRANSACTIONS), F.lit(1).cast("bigint")
+    # In version order, keep the last row of each version, and then the last version of each id.
+    identified = (
+        SlicedWindow.over(rows, "transaction_id", version)
+        .with_columns(copies=running_sum(one), following=next_row(*version))
+        .where(~F.col("following").eqNullSafe(F.struct(*version)))
+        .with_columns(versions=running_sum(one))
+        .where(F.col("following").isNull())
         .select(*columns, "copies", "versions")
     )
+    return identified.union(rows.where(F.isnull("transaction_id")).select(*columns, one, one))

@@ -110,12 +110,12 @@ def unusual_transactions(
 
     Only positive amounts count, and only accounts with at least ``min_rows`` of them.
     """
-    is_median = F.col("rank") == F.ceil(F.col("rows") / 2)
-    median = overall(F.max, F.when(is_median, F.col("amount")))
+    # The median is the least amount of the upper half, and only that half can be unusual.
     return (
         SlicedWindow.over(above(transactions, Decimal(0)), "account_id", ["amount"])
         .with_columns(rank=running_sum(F.lit(1)), rows=overall(F.sum, F.lit(1)))
-        .with_columns(median_amount=median)
-        .where((F.col("rows") >= min_rows) & (F.col("amount") > F.col("median_amount") * factor))
+        .where((F.col("rows") >= min_rows) & (F.col("rank") * 2 >= F.col("rows")))
+        .with_columns(median_amount=overall(F.min, F.col("amount")))
+        .where(F.col("amount") > F.col("median_amount") * factor)
         .select("transaction_id", "account_id", "amount", "median_amount")
     )

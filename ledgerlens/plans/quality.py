@@ -75,7 +75,7 @@ def preview_transactions(spark: SparkSession, data_dir: str, *, rows: int = 5) -
 
 def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the ledger to one cleaned row per transaction id, counting copies and versions."""
-    return cleaning.dedupe_transactions(read_transactions(spark, data_dir))
+    return cleaning.dedupe_transactions(read_transactions(spark, data_dir, source_order=True))
 
 
 def unreadable_dates(spark: SparkSession, data_dir: str) -> DataFrame:

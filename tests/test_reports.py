@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlens.errors import SingleClassError
 from ledgerlens.models.recency import TrainingSet
 from ledgerlens.operators import activity, audits, balances, churn, reports, risk
-from ledgerlens.operators.cleaning import clean
+from ledgerlens.operators.cleaning import clean, dedupe_transactions
 from ledgerlens.schemas import SOURCE_FILE, SOURCE_ROW, TRANSACTIONS
 from ledgerlens.sources.ledger import Ledger, read_transactions, with_source_order
 from tests.support import assert_rows, frame
@@ -159,6 +159,17 @@ def test_an_account_that_lapses_again_within_a_month_is_not_won_back(spark):
     assert_rows(snapshots.drop("as_of"), (1, 1, 1, 0), (1, 1, 0, 0), (1, 0, 0, 1))
 
 
+def test_copies_are_told_from_conflicts_and_rows_without_an_id_stay_apart(spark):
+    same = [(1, 9, "2020-1-2", 5, "debit"), (1, 9, " 2020-01-02", 5, "debit\t")]
+    unidentified = [(None, 9, None, 7, None)] * 2
+    transactions = frame(spark, MOVEMENTS, *same, (1, 9, None, 6, "debit"), *unidentified)
+    assert_rows(
+        dedupe_transactions(transactions),
+        (1, 9, date(2020, 1, 2), 5, "debit", 3, 2),
+        *[(*row, 1, 1) for row in unidentified],
+    )
+
+
 def test_shapes_compare_only_counts(ledger):
     rows = ledger.transactions
     assert audits.same_shape(rows, rows.withColumn("amount", F.lit("other")))
