@@ -3,7 +3,7 @@
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.skew.joins import salted_join
@@ -28,9 +28,9 @@ def links_by_shared_value(rows: DataFrame, node: str, value: str) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` on an edge a ``component``: the id of one member, the same for all.
 
-    In each pass every node takes the name of its neighbour with the smallest hash, and nodes with
-    the same name merge. The graph shrinks by a constant factor, so even a long chain takes a
-    logarithmic number of passes. Each pass is stored, which bounds the lineage.
+    In each pass every node takes the first name among its own and its neighbours', and nodes with
+    the same name merge. Under a random order the graph shrinks by a constant factor, so even a long
+    chain takes a logarithmic number of passes. Each pass is stored, which bounds the lineage.
     """
     edges = materialize(edges.select("node", "other"))
     renamings = []
@@ -50,8 +50,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_names(edges: DataFrame, pass_no: int) -> DataFrame:
-    def priority(node: str):
-        return F.xxhash64(F.lit(pass_no), node)
+    # Two passes in one order collapse a star of any size. The first order is that of the ids, in
+    # which the stars around shared values already have their hub first.
+    def priority(node: str) -> Column:
+        return F.col(node) if pass_no < 2 else F.xxhash64(F.lit(pass_no // 2), node)
 
     winner = F.when(priority("node") < priority("other"), F.col("node")).otherwise(F.col("other"))
     return (

@@ -1,5 +1,7 @@
 """Hot keys are spread over tasks, and the results equal those of plain joins and windows."""
 
+from random import Random
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -136,3 +138,17 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark, configure):
     components = connected_components(frame(spark, "node long, other long", *chain, *star, *cycle))
     spans = components.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
     assert_rows(spans.drop("component"), (0, 1500, 1501), (2000, 2999, 1000), (-3, -1, 3))
+
+
+def test_components_of_a_random_graph_equal_those_found_by_merging_sets(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    random = Random(0)
+    edges = [(random.randrange(800), random.randrange(800)) for _ in range(450)]
+    groups = {node: {node} for edge in edges for node in edge}
+    for one, other in edges:
+        merged = groups[one] | groups[other]
+        groups.update(dict.fromkeys(merged, merged))
+
+    components = connected_components(frame(spark, "node long, other long", *edges))
+    smallest = F.min("node").over(Window.partitionBy("component"))
+    assert_rows(components.select("node", smallest), *[(n, min(groups[n])) for n in groups])
