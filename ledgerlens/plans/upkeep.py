@@ -2,6 +2,8 @@
 
 On its first run in a zone, a job starts its table from the ledger. Every run then applies the
 arrivals that the table has not seen, all pending nights at once, and writes only what they change.
+The ledger itself must stay as it was at the first run; changes come through the feed. The account
+history and the archive are the exceptions: each run rebuilds them.
 """
 
 from collections.abc import Sequence

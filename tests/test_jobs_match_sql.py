@@ -1,8 +1,10 @@
 """Every job with an exact result returns what its SQL statement does, on any kind of data."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.cli import jobs
+from ledgerlens.operators.cleaning import clean
 from ledgerlens.plans import (
     balances_sql,
     churn_sql,
@@ -12,7 +14,11 @@ from ledgerlens.plans import (
     risk_sql,
     upkeep_sql,
 )
-from tests.support import assert_matches_sql, physical_plan
+from ledgerlens.schemas import LEDGER_TABLES, TRANSACTIONS
+from ledgerlens.sources.ledger import read_staged
+from ledgerlens.sources.zone import Zone
+from tests.odd_ledger import odd_tables
+from tests.support import assert_matches_sql, assert_rows, physical_plan, write_tables
 
 MODULES = (balances_sql, churn_sql, publishing_sql, quality_sql, reports_sql, risk_sql, upkeep_sql)
 STATEMENTS = {
@@ -48,3 +54,36 @@ def test_on_odd_rows_with_hot_keys_split(spark, odd_dir, as_if_large, name):
 @every_job
 def test_on_empty_tables(spark, empty_dir, name):
     assert_matches_sql(jobs()[name](spark, empty_dir), STATEMENTS[name], empty_dir)
+
+
+@pytest.fixture(scope="module")
+def typed_dir(spark, odd_dir, tmp_path_factory) -> str:
+    """The odd ledger as staging would leave it, with its raw feeds beside it."""
+    feeds = {name: rows for name, rows in odd_tables().items() if name.startswith("incoming")}
+    zone = Zone(spark, write_tables(tmp_path_factory.mktemp("typed"), feeds))
+    for spec in LEDGER_TABLES:
+        typed = clean(read_staged(spark, odd_dir, spec), spec)
+        zone.publish(spec.name, typed.withColumns({"file_name": F.lit("a"), "line_no": F.lit(2)}))
+    return zone.path
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "customer_churn_results",
+        "dedupe_transactions",
+        "enriched_ledger",
+        "high_risk_transactions",
+        "refresh_monthly_summary",
+        "running_balances_signed",
+        "upsert_accounts",
+    ],
+)
+def test_on_a_ledger_that_is_already_typed(spark, odd_dir, typed_dir, name):
+    assert_matches_sql(jobs()[name](spark, typed_dir), STATEMENTS[name], odd_dir)
+
+
+@pytest.mark.parametrize("name", ["append_batches", "merge_transactions"])
+def test_raw_arrivals_are_cleaned_to_join_a_typed_ledger(spark, odd_dir, typed_dir, name):
+    expected = clean(jobs()[name](spark, odd_dir), TRANSACTIONS)
+    assert_rows(jobs()[name](spark, typed_dir).select(*expected.columns), *expected.collect())

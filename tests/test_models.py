@@ -121,6 +121,16 @@ def test_every_row_is_scored_by_the_saved_model_of_the_training_rows(spark, data
     assert accuracy >= 0.97
 
 
+def test_tenure_alone_with_whole_accounts_held_out_shows_how_much_the_label_leaks(spark, odd_dir):
+    ledger = read_ledger(spark, odd_dir)
+    training_set = TrainingSet.of(ledger, REPORTING_DATE, split_key="account_id")
+    leaky, blind = training_set.fit(), training_set.fit(features=[TENURE])
+    sides = training_set.score_rows(blind).select("account_id", "split").distinct().toPandas()
+    assert sides.account_id.is_unique and set(sides.split) == {"train", "test"}
+    high, low = (training_set.evaluate(model).first().accuracy for model in (leaky, blind))
+    assert low < high
+
+
 def test_one_model_per_threshold_on_the_same_held_out_rows(spark, data_dir, zone):
     recency = run_sql(training_sql.LABELLED_ROWS, data_dir).df()[RECENCY]
     results = training.churn_models_by_threshold(spark, data_dir, zone.path).collect()
