@@ -11,8 +11,9 @@ from tests.support import data_folder, local_session, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    return local_session()
+def spark() -> Iterator[SparkSession]:
+    with local_session() as session:
+        yield session
 
 
 @pytest.fixture
