@@ -2,22 +2,19 @@
 
 import os
 from collections import Counter
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Mapping
+from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
-from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerlens.session import build_session
-from ledgerlens.sources import filesystem
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -81,24 +78,6 @@ def write_files(folder: Path, files: Mapping[str, str]) -> str:
     return str(folder)
 
 
-@contextmanager
-def stopped_at_commit(number: int, *, after: bool = False) -> Iterator[None]:
-    """Expect a job to die just before, or just ``after``, it publishes for the nth time."""
-    publish, commits = filesystem.create_text, iter(range(1, 1000))
-
-    def publish_or_die(*arguments) -> bool:
-        current = next(commits)
-        if current < number:
-            return publish(*arguments)
-        if after and current == number:
-            publish(*arguments)
-        raise OSError("simulated stop")
-
-    with patch.object(filesystem, "create_text", publish_or_die):
-        with pytest.raises(Exception, match="simulated stop"):
-            yield
-
-
 def physical_plan(result: DataFrame) -> str:
     """Return the formatted physical plan."""
     with redirect_stdout(StringIO()) as printed:

@@ -10,7 +10,8 @@ from ledgerlens.streaming import jobs, jobs_sql, writers
 from ledgerlens.streaming.runner import read_feed
 from ledgerlens.streaming.tables import MONTHLY_SUMMARY
 from tests.odd_ledger import odd_tables
-from tests.support import assert_matches_sql, assert_rows, cut, stopped_at_commit, write_tables
+from tests.stops import stopped_at_commit
+from tests.support import assert_matches_sql, assert_rows, cut, write_tables
 
 TRANSACTION_FEED = "incoming_transactions"
 

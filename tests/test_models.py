@@ -20,15 +20,8 @@ from ledgerlens.policy import REPORTING_DATE, RESCORING_DATE
 from ledgerlens.sources.ledger import read_ledger
 from ledgerlens.sources.zone import Zone
 from ledgerlens.streaming.jobs import stream_churn_scores
-from tests.support import (
-    assert_matches_sql,
-    assert_rows,
-    data_folder,
-    frame,
-    run_sql,
-    stopped_at_commit,
-    write_tables,
-)
+from tests.stops import stopped_at_commit
+from tests.support import assert_matches_sql, assert_rows, data_folder, frame, run_sql, write_tables
 
 CUTOFF = date(2022, 11, 27)
 LABELLED_ACCOUNTS = f"SELECT * EXCLUDE (earlier_rows) FROM ({training_sql.HISTORY_BEFORE_CUTOFF})"

@@ -11,13 +11,8 @@ from ledgerlens.models.classifier import ChurnClassifier
 from ledgerlens.plans import publishing, publishing_sql, reports, reports_sql, upkeep
 from ledgerlens.sources.zone import Zone
 from tests.odd_ledger import odd_tables
-from tests.support import (
-    assert_matches_sql,
-    assert_rows,
-    stopped_at_commit,
-    write_files,
-    write_tables,
-)
+from tests.stops import stopped_at_commit
+from tests.support import assert_matches_sql, assert_rows, write_files, write_tables
 
 
 @pytest.fixture

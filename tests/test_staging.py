@@ -16,7 +16,8 @@ from ledgerlens.sources.csv_tables import read_csv, read_csv_tables
 from ledgerlens.sources.landing import LandingTable
 from ledgerlens.sources.zone import Zone
 from ledgerlens.streaming.jobs import stream_stage_table
-from tests.support import assert_rows, frame, physical_plan, stopped_at_commit, write_files
+from tests.stops import stopped_at_commit
+from tests.support import assert_rows, frame, physical_plan, write_files
 
 HEADER = "transaction_id,account_id,date,amount,transaction_type"
 

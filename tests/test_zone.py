@@ -11,7 +11,8 @@ from ledgerlens.plans.upkeep import compact_tables
 from ledgerlens.sources import zone as zones
 from ledgerlens.sources.scratch import materialize, scratch_scope, shared_folder
 from ledgerlens.sources.zone import Zone
-from tests.support import assert_rows, frame, stopped_at_commit
+from tests.stops import stopped_at_commit
+from tests.support import assert_rows, frame
 
 
 @pytest.fixture
