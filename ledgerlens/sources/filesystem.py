@@ -63,13 +63,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Make a small UTF-8 file appear whole. Return False, changing nothing, if it exists."""
+def create_file(spark: SparkSession, path: str, content: bytes) -> bool:
+    """Make a small file appear whole. Return False, changing nothing, if it exists."""
     system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     created = not system.exists(location) and system.rename(draft, location)

@@ -167,7 +167,8 @@ class Zone:
                     latest.batches | update.batches,
                 )
                 path = join(self.path, _MANIFESTS, f"{_version(following.number)}.json")
-                created = filesystem.create_text(self.spark, path, json.dumps(asdict(following)))
+                content = json.dumps(asdict(following)).encode()
+                created = filesystem.create_file(self.spark, path, content)
 
     def _manifest(self) -> _Manifest:
         folder = join(self.path, _MANIFESTS)

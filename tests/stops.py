@@ -12,7 +12,7 @@ from ledgerlens.sources import filesystem
 @contextmanager
 def stopped_at_commit(number: int, *, after: bool = False) -> Iterator[None]:
     """Expect a job to die just before, or just ``after``, it publishes for the nth time."""
-    publish, commits = filesystem.create_text, iter(range(1, 1000))
+    publish, commits = filesystem.create_file, iter(range(1, 1000))
 
     def publish_or_die(*arguments) -> bool:
         current = next(commits)
@@ -22,6 +22,6 @@ def stopped_at_commit(number: int, *, after: bool = False) -> Iterator[None]:
             publish(*arguments)
         raise OSError("simulated stop")
 
-    with patch.object(filesystem, "create_text", publish_or_die):
+    with patch.object(filesystem, "create_file", publish_or_die):
         with pytest.raises(Exception, match="simulated stop"):
             yield
