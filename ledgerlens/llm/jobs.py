@@ -11,6 +11,7 @@ from ledgerlens.llm.html_extraction import extract_main_text
 from ledgerlens.llm.language_id import LanguageFilters, identify_languages
 from ledgerlens.llm.line_dedup import remove_repeated_lines
 from ledgerlens.llm.packing import assemble_sequences, pack
+from ledgerlens.llm.pitman_yor import score_documents
 from ledgerlens.llm.quality_classifier import DocumentFeatures, QualityClassifier, score_quality
 from ledgerlens.llm.quality_rules import QualityRules, judge_documents
 from ledgerlens.llm.simhash import near_duplicate_groups
@@ -117,6 +118,11 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document under a model of the corpus, holding a seventh out of training."""
+    return score_documents(read_table(spark, data_dir, "documents"), _in_fold(2, of=7))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet`` from a data folder."""
     path = filesystem.join(data_dir, f"{name}.parquet")
