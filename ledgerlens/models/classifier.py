@@ -61,7 +61,7 @@ class ChurnClassifier:
     @classmethod
     def load(cls, zone: Zone, name: str) -> "ChurnClassifier":
         """Load the model that a zone has published under this name."""
-        return cls.from_folder(zone.spark, *zone.folders(name))
+        return cls.from_folder(zone.spark, zone.location(name))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "ChurnClassifier":
@@ -69,7 +69,7 @@ class ChurnClassifier:
         return cls(PipelineModel.read().session(spark).load(folder))
 
     def save(self, update: Update, name: str) -> str:
-        """Publish the model with an update, in place of an earlier one, and return its folder."""
+        """Publish the model with an update, in place of an earlier one, and return its draft."""
         folder = update.reserve_folder(name)
         self.pipeline.write().session(update.zone.spark).save(folder)
         return folder

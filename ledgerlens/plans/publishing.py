@@ -57,8 +57,10 @@ def publish_reports(
     for name, table in ledger._asdict().items():
         require_columns(table, spec_named(name).columns, name)
     outputs = _reports(ledger, as_of, threshold, threshold_days)
-    with Zone(spark, output_dir).update() as update:
-        return update.replace("control_totals", union_all(map_concurrently(spark, write, outputs)))
+    zone = Zone(spark, output_dir)
+    with zone.update() as update:
+        update.replace("control_totals", union_all(map_concurrently(spark, write, outputs)))
+    return zone.read("control_totals")
 
 
 def landing_to_reports(

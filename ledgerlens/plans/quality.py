@@ -58,13 +58,14 @@ def validate_landing_transactions(
     """
     deliveries = read_deliveries(spark, data_dir, TRANSACTIONS)
     found = records.faults(deliveries.lines, TRANSACTIONS)
-    with Zone(spark, output_dir).update() as update:
+    zone = Zone(spark, output_dir)
+    with zone.update() as update:
         faults = update.replace("transactions_faults", found)
         if strict and not faults.where(F.col("fault") != "missing").isEmpty():
             log.warning("Transactions not staged; see transactions_faults in %s", update.zone.path)
         else:
             stage_deliveries(update, deliveries, TRANSACTIONS)
-    return faults
+    return zone.read("transactions_faults")
 
 
 def preview_transactions(spark: SparkSession, data_dir: str, *, rows: int = 5) -> DataFrame:

@@ -38,8 +38,10 @@ def stage_table(
     """
     spec = spec_named(table)
     landed = LandingTable(spark, landing_dir, table)
-    with Zone(spark, staging_dir).update() as update:
-        return stage_deliveries(update, landed.read(), spec, trim_values=trim_values).rows
+    zone = Zone(spark, staging_dir)
+    with zone.update() as update:
+        stage_deliveries(update, landed.read(), spec, trim_values=trim_values)
+    return zone.read(table)
 
 
 def landing_to_staging(
@@ -56,14 +58,16 @@ def landing_to_staging(
         return table.name, *rows, load.source.columns, load.staged.columns, load.consistent
 
     landed = [LandingTable(spark, landing_dir, name) for name in TABLE_NAMES]
-    with Zone(spark, staging_dir).update() as update:
+    zone = Zone(spark, staging_dir)
+    with zone.update() as update:
         summary = literal_frame(
             spark,
             map_concurrently(spark, stage, landed),
             "table_name string, file_count bigint, source_rows bigint, quarantined_rows bigint, "
             "staged_rows bigint, source_columns int, staged_columns int, consistent boolean",
         )
-        return update.replace("staging_summary", summary)
+        update.replace("staging_summary", summary)
+    return zone.read("staging_summary")
 
 
 def stage_new_files(
@@ -120,14 +124,16 @@ def convert_available_tables(
             log.warning("Table %s was %s and is now %s", table, load.source, load.staged)
         return table, "converted", *load.staged, ",".join(sorted(loader.headers))
 
-    with Zone(spark, staging_dir).update() as update:
+    zone = Zone(spark, staging_dir)
+    with zone.update() as update:
         summary = literal_frame(
             spark,
             map_concurrently(spark, convert, dict.fromkeys(tables)),
             "table_name string, status string, row_count bigint, column_count int, "
             "column_names string",
         )
-        return update.replace("conversion_summary", summary)
+        update.replace("conversion_summary", summary)
+    return zone.read("conversion_summary")
 
 
 def _read_if_present(spark: SparkSession, landing_dir: str, table: str) -> Deliveries | None:
@@ -153,7 +159,8 @@ def stage_narrowed_tables(
     """
     require_files(spark, landing_dir, required_files)
     landed = [LandingTable(spark, landing_dir, name) for name in dict.fromkeys(tables)]
-    with Zone(spark, staging_dir).update() as update:
+    zone = Zone(spark, staging_dir)
+    with zone.update() as update:
         per_table = map_concurrently(spark, lambda table: _stage_narrowed(update, table), landed)
         summary = literal_frame(
             spark,
@@ -161,7 +168,8 @@ def stage_narrowed_tables(
             "table_name string, column_name string, value_count bigint, inferred_type string, "
             "stored_type string",
         )
-        return update.replace("narrowing_summary", summary)
+        update.replace("narrowing_summary", summary)
+    return zone.read("narrowing_summary")
 
 
 def _stage_narrowed(update: Update, table: LandingTable) -> list[tuple]:

@@ -61,11 +61,13 @@ def churn_train_and_score(
     seed: int = SEED,
 ) -> DataFrame:
     """Train and save the churn model, and publish every labelled row with its split and score."""
-    with Zone(spark, output_dir).update() as update:
+    zone = Zone(spark, output_dir)
+    with zone.update() as update:
         training = TrainingSet.of(read_ledger(spark, data_dir), as_of, seed=seed)
         model = train_and_save(update, training, threshold_days)
         scored = training.score_rows(model, threshold_days)
-        return update.replace("churn_scored_transactions", scored)
+        update.replace("churn_scored_transactions", scored)
+    return zone.read("churn_scored_transactions")
 
 
 def churn_model_coefficients(
@@ -96,10 +98,12 @@ def churn_models_by_threshold(
         model.save(update, f"{MODEL_NAME}_{threshold_days}_days")
         return training.evaluate(model, threshold_days)
 
-    with Zone(spark, output_dir).update() as update:
+    zone = Zone(spark, output_dir)
+    with zone.update() as update:
         training = TrainingSet.of(read_ledger(spark, data_dir), as_of, seed=seed)
         comparison = union_all(map_concurrently(spark, train, sorted(set(thresholds))))
-        return update.replace("churn_models_by_threshold", comparison)
+        update.replace("churn_models_by_threshold", comparison)
+    return zone.read("churn_models_by_threshold")
 
 
 def churn_score_saved_model(
@@ -132,7 +136,8 @@ def churn_forecast(
 ) -> DataFrame:
     """Predict from earlier history alone which accounts fell silent, and save the model."""
     cutoff = as_of - timedelta(horizon_days)
-    with Zone(spark, output_dir).update() as update:
+    zone = Zone(spark, output_dir)
+    with zone.update() as update:
         examples = forecast.examples_at(read_ledger(spark, data_dir), cutoff)
         model = forecast.fit(examples)
         model.save(update, refresh.MODEL_NAME)
@@ -143,7 +148,8 @@ def churn_forecast(
             "churn_forecast_quality", literal_frame(spark, [quality], forecast.QUALITY_SCHEMA)
         )
         columns = ("account_id", "days_idle", "churn", "split", "probability")
-        return update.replace("churn_forecast", model.predict(examples).select(*columns))
+        update.replace("churn_forecast", model.predict(examples).select(*columns))
+    return zone.read("churn_forecast")
 
 
 def churn_forecast_calibration(
@@ -172,11 +178,13 @@ def churn_forecast_tuning(
     """Cross-validate the penalty of a churn forecast, and publish the losses and the best one."""
     cutoff = as_of - timedelta(horizon_days)
     history = forecast.history_before(read_transactions(spark, data_dir), cutoff)
-    with Zone(spark, output_dir).update() as update:
+    zone = Zone(spark, output_dir)
+    with zone.update() as update:
         losses = tuning.cross_validate(history, forecast.TUNING_FEATURES, c_exponents, folds)
         best = update.replace("churn_forecast_best_penalty", tuning.best_penalty(losses))
         log.info("Best penalty for the churn forecast: %s", best.first().asDict())
-        return update.replace("churn_forecast_tuning", losses)
+        update.replace("churn_forecast_tuning", losses)
+    return zone.read("churn_forecast_tuning")
 
 
 def churn_model_refresh(

@@ -48,11 +48,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """Return the greatest name in a folder that matches a wildcard pattern, if any does."""
-    system, location = _locate(spark, join(escape_glob(folder), pattern))
-    matches = system.globStatus(location)
+    matches = _matches(spark, join(escape_glob(folder), pattern))
     return matches[len(matches) - 1].getPath().getName() if matches else None
 
 
+def find_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """List the relative paths, at any depth below a folder, whose last name matches a pattern."""
+    found, below, top = [], escape_glob(folder), depth(spark, folder)
+    while _matches(spark, join(below, "*")):
+        for status in _matches(spark, join(below, pattern)):
+            found.append("/".join(status.getPath().toUri().getPath().split("/")[top + 1 :]))
+        below = join(below, "*")
+    return found
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -78,6 +87,44 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> bool:
     return created
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is not taken."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def move_data_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files that Spark wrote below a folder to the same places below another."""
+    for name in list_names(spark, source):
+        if not is_file(spark, join(source, name)):
+            move_data_files(spark, join(source, name), join(target, name))
+        elif name.startswith("part-"):
+            move(spark, join(source, name), join(target, name))
+
+
+class OwnPaths:
+    """The files and folders that this run has made, which are the only ones it may remove."""
+
+    def __init__(self):
+        self._paths: set[str] = set()
+
+    def __contains__(self, path: str) -> bool:
+        return path in self._paths
+
+    def add(self, path: str) -> None:
+        """Note that everything at this path comes from this run."""
+        self._paths.add(path)
+
+    def remove_if_own(self, spark: SparkSession, path: str) -> None:
+        """Remove what is at the path if this run made it, and otherwise leave it."""
+        if path in self._paths:
+            self._paths.discard(path)
+            system, location = _locate(spark, path)
+            system.delete(location, True)
+
+
 class TemporaryFolder:
     """A folder with a fresh name that this run makes, and removes at the latest when it ends."""
 
@@ -93,6 +140,11 @@ class TemporaryFolder:
         self._system.cancelDeleteOnExit(self._location)
 
 
+def _matches(spark: SparkSession, pattern: str):
+    system, location = _locate(spark, pattern)
+    return system.globStatus(location) or []
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

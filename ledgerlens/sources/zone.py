@@ -1,60 +1,85 @@
 """Output folders whose tables change together or not at all.
 
 Overwriting a Parquet folder destroys the old table before the new one is complete, and appending to
-one cannot be repeated safely. So every write goes to a new folder, and a small numbered manifest,
-created last, says which folders make up each table::
+one cannot be repeated safely. So every write goes to a draft. A small numbered manifest, created
+last, commits the drafts, which are then renamed into place::
 
     reports/
+      monthly_summary/part-*.parquet                   the current rows, for any Parquet reader
       _manifest/0000000007.json
-      monthly_summary/0000000007-3f9c2a1b/part-*.parquet
+      _versions/monthly_summary/0000000006-3f9c2a1b/   drafts, upserts and superseded editions
 
-A job that stops early has changed nothing that a reader can see. Nothing is ever deleted here;
-``Zone.unused_folders`` lists what a retention policy may remove.
+A job that stops before its manifest has changed nothing that a reader can see. If it stops after,
+whoever opens the zone next finishes the renames.
+
+A run removes the superseded editions and manifests that it wrote itself, so a stream that keeps
+running takes bounded space. What earlier runs wrote is only set aside, and
+``Zone.unused_folders`` lists it for a retention policy.
 """
 
 import json
 import logging
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from threading import Lock
+from threading import RLock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlens.errors import ConcurrentUpdateError, MissingInputError, SchemaError
+from ledgerlens.errors import ConcurrentUpdateError, LedgerError, MissingInputError, SchemaError
 from ledgerlens.functions.frames import column, union_all
 from ledgerlens.skew.joins import with_keys_in, with_keys_not_in
 from ledgerlens.sources import filesystem
-from ledgerlens.sources.filesystem import escape_glob, join
+from ledgerlens.sources.filesystem import OwnPaths, TemporaryFolder, escape_glob, join
 from ledgerlens.sources.scratch import scratch_scope, shared_folder
 
 log = logging.getLogger(__name__)
 
 _MANIFESTS = "_manifest"
+_VERSIONS = "_versions"
+_KEPT_MANIFESTS = 8
 
 # Upserts are written beside a table and applied when it is read. Beyond this many they are folded
 # into one, or into the table itself once they amount to this share of its size.
 MAX_PENDING_UPSERTS = 8
 REWRITE_SHARE = 0.25
 
+# A table that folds its appends is rewritten once it has had this many since the last time, and
+# they have reached the same share of all it has had. Each row is thus rewritten a few times only.
+MAX_SMALL_APPENDS = 16
+
 _Filter = Callable[[DataFrame], DataFrame]
 
-_commit_lock = Lock()
+_commit_lock = RLock()
+_own_paths = OwnPaths()
 
 
 @dataclass(frozen=True)
 class _Table:
-    """Where one table's rows are. Folders are relative to the zone, oldest first."""
+    """Where one table's rows are. All lists name folders of versions, oldest first.
+
+    The table's own folder began as ``edition``, and has had ``appends`` since. The ``drafts`` have
+    yet to be moved there; if the edition is among them, the folder is first set aside as ``retires``.
+    """
 
-    folders: list[str] = field(default_factory=list)
+    edition: str
     schema: dict | None = None
     partition_by: list[str] = field(default_factory=list)
     compression: str = "snappy"
+    appends: int = 0
+    folded_appends: int = 0
     upserts: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    drafts: list[str] = field(default_factory=list)
+    retires: str | None = None
+
+    @property
+    def content(self) -> str:
+        """A name for exactly the files that the table's folder holds."""
+        return f"{self.edition}-{self.appends}"
 
 
 @dataclass(frozen=True)
@@ -75,6 +100,7 @@ class Zone:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = str(path or join(shared_folder(spark), f"output-{uuid4().hex}"))
+        self._settled = _Manifest()
 
     def names(self) -> list[str]:
         """List the published tables and models."""
@@ -85,10 +111,13 @@ class Zone:
         return name in self._manifest().tables
 
     def read(self, name: str, *, or_empty: StructType | str | None = None) -> DataFrame:
-        """Read a table. Given a schema as ``or_empty``, one that does not exist yet is empty."""
+        """Read a table. Given a schema as ``or_empty``, one that does not exist yet is empty.
+
+        Like any scan of a folder, the result is valid until the table is replaced.
+        """
         if or_empty is not None and not self.has(name):
             return self.spark.createDataFrame([], or_empty).limit(0)
-        return self._read(self._table(name))
+        return self._read(name, self._table(name))
 
     def look_up(
         self, name: str, batch: DataFrame, *key: str, or_empty: StructType | str | None = None
@@ -101,17 +130,20 @@ class Zone:
             return self.read(name, or_empty=or_empty)
         table = self._table(name)
         _require_key(name, table, key)
-        return self._read(table, lambda rows: with_keys_in(rows, batch, *key))
+        return self._read(name, table, lambda rows: with_keys_in(rows, batch, *key))
 
-    def folders(self, name: str) -> list[str]:
-        """Return the folders that hold a table or model, for tools that read them directly."""
-        table = self._table(name)
-        if table.upserts:
+    def location(self, name: str) -> str:
+        """Return the fixed folder in which other tools find a table's current rows, or a model."""
+        if self.has_pending_upserts(name):
             raise SchemaError(f"Table {name} has pending upserts; compact it first")
-        return [join(self.path, folder) for folder in table.folders]
+        return join(self.path, name)
+
+    def edition(self, name: str) -> str:
+        """Return a label that stays through appends, and changes when a table is rewritten."""
+        return self._table(name).edition
 
     def has_pending_upserts(self, name: str) -> bool:
-        """Tell whether reading a table takes more than a scan of its folders."""
+        """Tell whether reading a table takes more than a scan of its folder."""
         return bool(self._table(name).upserts)
 
     def last_batch(self, stream: str) -> int:
@@ -124,16 +156,17 @@ class Zone:
         Ask while no job is writing, since its unpublished folders look the same.
         """
         return [
-            join(self.path, name, version)
+            self._aside(name, version)
             for name, table in self._manifest().tables.items()
-            for version in filesystem.list_names(self.spark, join(self.path, name))
-            if join(name, version) not in table.folders + table.upserts
+            for version in filesystem.list_names(self.spark, self._aside(name))
+            if version not in table.upserts
         ]
 
     def publish(self, name: str, rows: DataFrame, **layout) -> DataFrame:
         """Replace one table and return it as written. See ``Update.replace`` for the layout."""
         with self.update() as update:
-            return update.replace(name, rows, **layout)
+            update.replace(name, rows, **layout)
+        return self.read(name)
 
     def publish_if_absent(self, name: str, initial_rows: Callable[[], DataFrame]) -> None:
         """Start a table with its initial rows, unless an earlier run has."""
@@ -147,8 +180,12 @@ class Zone:
         Scratch tables materialized inside the block are removed at its end.
         """
         update = Update(self, self._manifest())
-        with scratch_scope():
-            yield update
+        with scratch_scope(), update._cleanup:
+            try:
+                yield update
+            except Exception:
+                update._remove_unused({})
+                raise
         if update.tables or update.batches:
             self._commit(update)
             log.info("Published %s in %s", sorted(update.tables), self.path)
@@ -160,24 +197,53 @@ class Zone:
                 latest = self._manifest()
                 for name in update.tables:
                     if latest.tables.get(name) != update.start.tables.get(name):
+                        update._remove_unused({})
                         raise ConcurrentUpdateError(f"Another job changed {name} in {self.path}")
                 following = _Manifest(
                     latest.number + 1,
                     latest.tables | update.tables,
                     latest.batches | update.batches,
                 )
-                path = join(self.path, _MANIFESTS, f"{_version(following.number)}.json")
-                content = json.dumps(asdict(following)).encode()
-                created = filesystem.create_file(self.spark, path, content)
+                path, content = self._manifest_path(following.number), json.dumps(asdict(following))
+                created = filesystem.create_file(self.spark, path, content.encode())
+            for name, table in update.tables.items():
+                self._settle(name, table)
+            update._remove_unused(update.tables)
+        _own_paths.add(path)
+        _own_paths.remove_if_own(self.spark, self._manifest_path(latest.number - _KEPT_MANIFESTS))
 
     def _manifest(self) -> _Manifest:
         folder = join(self.path, _MANIFESTS)
-        newest = filesystem.last_name(self.spark, folder, "*.json")
-        if newest is None:
-            return _Manifest()
-        stored = json.loads(filesystem.read_text(self.spark, join(folder, newest)))
-        tables = {name: _Table(**table) for name, table in stored["tables"].items()}
-        return _Manifest(stored["number"], tables, stored["batches"])
+        with _commit_lock:
+            newest = filesystem.last_name(self.spark, folder, "*.json")
+            if newest is None:
+                return _Manifest()
+            if newest != f"{_version(self._settled.number)}.json":
+                stored = json.loads(filesystem.read_text(self.spark, join(folder, newest)))
+                tables = {n: self._settle(n, _Table(**t)) for n, t in stored["tables"].items()}
+                self._settled = _Manifest(stored["number"], tables, stored["batches"])
+            return self._settled
+
+    def _settle(self, name: str, table: _Table) -> _Table:
+        """Move committed drafts into the table's folder. Any step may already have been taken."""
+        folder = join(self.path, name)
+        for version in table.drafts:
+            draft = self._aside(name, version)
+            if not filesystem.exists(self.spark, draft):
+                continue
+            if version != table.edition:
+                filesystem.move_data_files(self.spark, draft, folder)
+                continue
+            if table.retires and filesystem.exists(self.spark, folder):
+                filesystem.move(self.spark, folder, self._aside(name, table.retires))
+            filesystem.move(self.spark, draft, folder)
+        return replace(table, drafts=[], retires=None)
+
+    def _manifest_path(self, number: int) -> str:
+        return join(self.path, _MANIFESTS, f"{_version(number)}.json")
+
+    def _aside(self, *names: str) -> str:
+        return join(self.path, _VERSIONS, *names)
 
     def _table(self, name: str) -> _Table:
         table = self._manifest().tables.get(name)
@@ -185,94 +251,124 @@ class Zone:
             raise MissingInputError(f"There is no {name} in {self.path}")
         return table
 
-    def _read(self, table: _Table, pick: _Filter = lambda rows: rows) -> DataFrame:
-        rows = pick(self._scan(table, table.folders))
+    def _read(self, name: str, table: _Table, pick: _Filter = lambda rows: rows) -> DataFrame:
+        rows = pick(self._scan(table, self._base_folders(name, table)))
         if not table.upserts:
             return rows
-        untouched = with_keys_not_in(rows, pick(self._scan(table, table.upserts)), *table.key)
-        return self._read_upserts(table, pick).unionByName(untouched)
+        upserted = self._scan(table, [self._aside(name, version) for version in table.upserts])
+        untouched = with_keys_not_in(rows, pick(upserted), *table.key)
+        return self._read_upserts(name, table, pick).unionByName(untouched)
 
-    def _read_upserts(self, table: _Table, pick: _Filter = lambda rows: rows) -> DataFrame:
+    def _read_upserts(self, name: str, table: _Table, pick: _Filter = lambda rows: rows) -> DataFrame:
         """Return, for each upserted key, its rows in the latest upsert that has it."""
-        if len(table.upserts) == 1:
-            return pick(self._scan(table, table.upserts))
-        stacked = union_all(
-            self._scan(table, [folder]).withColumn("_upsert", F.lit(number))
-            for number, folder in enumerate(table.upserts)
-        )
+        layers = [self._scan(table, [self._aside(name, version)]) for version in table.upserts]
+        if len(layers) == 1:
+            return pick(layers[0])
+        stacked = union_all(rows.withColumn("_upsert", F.lit(n)) for n, rows in enumerate(layers))
         newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_upsert"))
         ranked = pick(stacked).withColumn("_rank", F.rank().over(newest_first))
         return ranked.where(F.col("_rank") == 1).drop("_upsert", "_rank")
 
+    def _base_folders(self, name: str, table: _Table) -> list[str]:
+        drafts = [self._aside(name, version) for version in table.drafts]
+        return drafts if table.edition in table.drafts else [join(self.path, name), *drafts]
+
     def _scan(self, table: _Table, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(table.schema)
         reader = self.spark.read.schema(schema)
-        paths = [escape_glob(join(self.path, folder)) for folder in folders]
+        paths = list(map(escape_glob, folders))
         if not table.partition_by:
             return reader.parquet(*paths)
         return union_all(map(reader.parquet, paths)).select(*map(column, schema.names))
 
 
+@dataclass(frozen=True)
+class WrittenRows:
+    """Parquet files in a folder of ``Update.workspace``, which a table can take over as they are."""
+
+    folder: str
+    schema: StructType
+
+
 class Update:
-    """The writes of one ``Zone.update`` block. Each returns its rows as read back from disk."""
+    """The writes of one ``Zone.update`` block.
+
+    Each returns its rows as read back from disk, for use inside the block. After it, read the zone.
+    """
 
     def __init__(self, zone: Zone, start: _Manifest):
         self.zone = zone
         self.start = start
         self.tables: dict[str, _Table] = {}
         self.batches: dict[str, int] = {}
+        self._written: list[tuple[str, str]] = []
+        self._cleanup = ExitStack()
 
     def replace(
         self,
         name: str,
-        rows: DataFrame,
+        rows: DataFrame | WrittenRows,
         *,
         partition_by: Sequence[str] = (),
         compression: str = "snappy",
     ) -> DataFrame:
         """Make these rows the whole table."""
-        table = _Table([], rows.schema.jsonValue(), list(partition_by), compression)
-        self.tables[name] = table = replace(table, folders=[self._write(name, table, rows)])
-        return self.zone._scan(table, table.folders)
+        layout = {"partition_by": list(partition_by), "compression": compression}
+        table = replace(self._new_edition(name), schema=rows.schema.jsonValue(), **layout)
+        return self._write(name, table, table.edition, rows)
+
+    def append(self, name: str, rows: DataFrame | WrittenRows, *, fold: bool = False) -> DataFrame:
+        """Add rows, aligning columns by name. Columns that either side lacks read as null.
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows, aligning columns by name. Columns that either side lacks read as null."""
+        With ``fold``, the small files of many appends are now and then rewritten as few. Leave it
+        off for a table that a stream follows, to which rewritten files would look new.
+        """
         table = self._current(name)
         if table is None:
             return self.replace(name, rows)
         if table.upserts:
             raise SchemaError(f"Table {name} has pending upserts; compact it first")
-        table = replace(table, schema=_widen(name, table, rows))
-        folder = self._write(name, table, rows)
-        self.tables[name] = replace(table, folders=[*table.folders, folder])
-        return self.zone._scan(table, [folder])
+        if fold and table.appends >= max(MAX_SMALL_APPENDS, REWRITE_SHARE * table.folded_appends):
+            self.compact(name, lambda stored: stored.hint("rebalance"))
+            table = replace(self.tables[name], folded_appends=table.folded_appends + table.appends)
+        schema, draft = _widen(name, table, rows), self._new_version(name)
+        table = replace(table, schema=schema, appends=table.appends + 1, drafts=[*table.drafts, draft])
+        return self._write(name, table, draft, rows)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Let the rows of each key, which is never null, replace all stored rows of that key."""
+        """Let the rows of each key, which is never null, replace all stored rows of that key.
+
+        Until the table is compacted, only ``Zone.read`` sees them; its folder does not change.
+        """
         table = self._current(name)
         if table is None:
             return self.replace(name, rows)
         _require_key(name, table, key)
         if len(table.upserts) >= MAX_PENDING_UPSERTS:
-            table = self._fold_upserts(name, table)
-        table = replace(table, schema=_widen(name, table, rows), key=list(key))
-        folder = self._write(name, table, rows)
-        self.tables[name] = replace(table, upserts=[*table.upserts, folder])
-        return self.zone._scan(table, [folder])
-
-    def compact(self, name: str) -> DataFrame:
-        """Rewrite a table as one folder, with its appends and upserts applied."""
+            self._fold_upserts(name, table)
+            table = self.tables[name]
+        schema, layer = _widen(name, table, rows), self._new_version(name)
+        table = replace(table, schema=schema, key=list(key), upserts=[*table.upserts, layer])
+        return self._write(name, table, layer, rows)
+
+    def compact(self, name: str, arrange: _Filter = lambda rows: rows) -> DataFrame:
+        """Rewrite a table with its upserts applied, in files as ``arrange`` partitions them."""
         table = self._current(name) or self.zone._table(name)
-        rows = self.zone._read(table)
+        rows = arrange(self.zone._read(name, table))
         return self.replace(
             name, rows, partition_by=table.partition_by, compression=table.compression
         )
 
     def reserve_folder(self, name: str) -> str:
-        """Return a new path that becomes the only folder of ``name``, for saving a model into."""
-        folder = self._new_folder(name)
-        self.tables[name] = _Table([folder])
-        return join(self.zone.path, folder)
+        """Return a new path that becomes the folder of ``name``, for saving a model into."""
+        self.tables[name] = self._new_edition(name)
+        return self.zone._aside(name, self.tables[name].edition)
+
+    def workspace(self) -> str:
+        """Return an empty folder inside the zone, which is removed when the block ends."""
+        folder = TemporaryFolder(self.zone.spark, self.zone._aside())
+        self._cleanup.callback(folder.remove)
+        return folder.path
 
     def record_batch(self, stream: str, batch_id: int) -> None:
         """Note, along with the writes, that they apply this batch of a stream."""
@@ -281,27 +377,54 @@ class Update:
     def _current(self, name: str) -> _Table | None:
         return self.tables.get(name) or self.start.tables.get(name)
 
-    def _fold_upserts(self, name: str, table: _Table) -> _Table:
-        if self._size(table.upserts) >= REWRITE_SHARE * self._size(table.folders):
+    def _fold_upserts(self, name: str, table: _Table) -> None:
+        layers = [self.zone._aside(name, version) for version in table.upserts]
+        if self._size(layers) >= REWRITE_SHARE * self._size(self.zone._base_folders(name, table)):
             self.compact(name)
-            return self.tables[name]
-        return replace(table, upserts=[self._write(name, table, self.zone._read_upserts(table))])
+        else:
+            layer, rows = self._new_version(name), self.zone._read_upserts(name, table)
+            self._write(name, replace(table, upserts=[layer]), layer, rows)
 
     def _size(self, folders: Sequence[str]) -> int:
-        paths = (join(self.zone.path, folder) for folder in folders)
-        return sum(filesystem.size_in_bytes(self.zone.spark, path) for path in paths)
-
-    def _new_folder(self, name: str) -> str:
-        return join(name, f"{_version(self.start.number + 1)}-{uuid4().hex[:8]}")
-
-    def _write(self, name: str, table: _Table, rows: DataFrame) -> str:
-        folder = self._new_folder(name)
-        rows.write.parquet(
-            join(self.zone.path, folder),
-            partitionBy=table.partition_by or None,
-            compression=table.compression,
-        )
-        return folder
+        return sum(filesystem.size_in_bytes(self.zone.spark, folder) for folder in folders)
+
+    def _new_edition(self, name: str) -> _Table:
+        published, folder = self.start.tables.get(name), join(self.zone.path, name)
+        if not published and filesystem.exists(self.zone.spark, folder) and not self.zone.has(name):
+            raise LedgerError(f"{folder} exists, but is not a table that a job published")
+        edition = self._new_version(name)
+        return _Table(edition, drafts=[edition], retires=published and published.content)
+
+    def _new_version(self, name: str) -> str:
+        version = f"{_version(self.start.number + 1)}-{uuid4().hex[:8]}"
+        self._written.append((name, version))
+        _own_paths.add(self.zone._aside(name, version))
+        return version
+
+    def _write(
+        self, name: str, table: _Table, version: str, rows: DataFrame | WrittenRows
+    ) -> DataFrame:
+        folder = self.zone._aside(name, version)
+        if isinstance(rows, WrittenRows):
+            filesystem.move(self.zone.spark, rows.folder, folder)
+        else:
+            partitions = table.partition_by or None
+            rows.write.parquet(folder, partitionBy=partitions, compression=table.compression)
+        self.tables[name] = table
+        return self.zone._scan(table, [folder])
+
+    def _remove_unused(self, published: dict[str, _Table]) -> None:
+        """Remove this run's versions that are of no use once these tables are in place."""
+        aside, unused = self.zone._aside, set(self._written)
+        for name, table in published.items():
+            before = self.start.tables.get(name)
+            if table.edition in table.drafts or aside(name, before.content) in _own_paths:
+                _own_paths.add(aside(name, table.content))
+            if before:
+                unused |= {(name, version) for version in (before.content, *before.upserts)}
+            unused -= {(name, version) for version in (table.content, *table.upserts)}
+        for name, version in unused:
+            _own_paths.remove_if_own(self.zone.spark, aside(name, version))
 
 
 def _version(number: int) -> str:
@@ -313,7 +436,7 @@ def _require_key(name: str, table: _Table, key: Sequence[str]) -> None:
         raise SchemaError(f"Table {name} is upserted by {', '.join(table.key)}")
 
 
-def _widen(name: str, table: _Table, rows: DataFrame) -> dict:
+def _widen(name: str, table: _Table, rows: DataFrame | WrittenRows) -> dict:
     """Add the new columns of ``rows`` to a table's schema. Known ones must keep their type."""
     schema = StructType.fromJson(table.schema)
     stored_types = {known.name.lower(): known.dataType.simpleString() for known in schema}

@@ -29,7 +29,7 @@ class LiveTable(NamedTuple):
         if self.key:
             update.upsert(self.name, rows, self.key)
         else:
-            update.append(self.name, rows)
+            update.append(self.name, rows, fold=True)
 
     def add(self, update: Update, differences: DataFrame) -> None:
         """Add differences to the totals that the table holds."""

@@ -150,12 +150,12 @@ def test_a_loaded_model_scores_as_the_trained_one_and_knows_the_mean_tenure(spar
 
 def test_accounts_are_scored_later_without_training_again(spark, data_dir, zone):
     training.churn_train_and_score(spark, data_dir, zone.path)
-    saved = zone.folders(MODEL_NAME)
+    saved = zone.edition(MODEL_NAME)
     scores = training.churn_score_saved_model(spark, data_dir, zone.path)
     tables = ("ledger_transactions", "incoming_transactions")
     features = training_sql.account_features(RESCORING_DATE, *tables)
     assert_matches_sql(scores.drop("probability", "prediction"), features, data_dir)
-    assert zone.folders(MODEL_NAME) == saved
+    assert zone.edition(MODEL_NAME) == saved
     rows = scores.toPandas()
     assert (rows.prediction == (rows[RECENCY] > 400)).mean() >= 0.95
 
@@ -262,9 +262,9 @@ def test_a_refresh_replaces_a_worse_model_and_keeps_an_equal_one(spark, sample_d
     other = Zone(spark)
     with other.update() as update:
         ChurnClassifier.load(zone, refresh.MODEL_NAME).save(update, refresh.MODEL_NAME)
-    saved = other.folders(refresh.MODEL_NAME)
+    saved = other.edition(refresh.MODEL_NAME)
     (second,) = decisions(other)
-    assert not second.replaced and other.folders(refresh.MODEL_NAME) == saved
+    assert not second.replaced and other.edition(refresh.MODEL_NAME) == saved
 
 
 @pytest.mark.parametrize(

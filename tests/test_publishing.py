@@ -81,7 +81,7 @@ def test_from_landing_to_reports_and_a_model_despite_a_stop(spark, tmp_path, zon
 @pytest.mark.parametrize(("options", "suffix"), [({}, "gz"), ({"compression": "snappy"}, "snappy")])
 def test_one_archived_month_can_be_read_alone(spark, odd_dir, zone, options, suffix):
     summary = upkeep.archive_by_month(spark, odd_dir, zone.path, **options)
-    folder = Path(zone.folders("transaction_archive")[0]) / "month=2020-02"
+    folder = Path(zone.location("transaction_archive")) / "month=2020-02"
     assert len(list(folder.glob(f"*.{suffix}.parquet"))) == 1
     assert spark.read.parquet(str(folder)).count() == summary.where("month = '2020-02'").first()[1]
 

@@ -4,10 +4,12 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pandas as pd
 import pytest
 
 from ledgerlens.errors import ConcurrentUpdateError, LedgerError, MissingInputError, SchemaError
 from ledgerlens.plans.upkeep import compact_tables
+from ledgerlens.sources import filesystem
 from ledgerlens.sources import zone as zones
 from ledgerlens.sources.scratch import materialize, scratch_scope, shared_folder
 from ledgerlens.sources.zone import Zone
@@ -25,14 +27,73 @@ def pairs(spark):
     return lambda *rows: frame(spark, "id long, text string", *rows)
 
 
-def test_a_replaced_table_is_plain_parquet_and_the_old_one_is_left_for_retention(zone, pairs):
-    earlier = zone.publish("table", pairs((1, "old")))
-    (old_folder,) = zone.folders("table")
+def assert_any_reader_finds(zone, name, *expected):
+    folder = Path(zone.path) / name
+    assert zone.location(name) == str(folder)
+    assert sorted(pd.read_parquet(folder).itertuples(index=False)) == sorted(expected)
+    assert_rows(zone.spark.read.parquet(filesystem.escape_glob(str(folder))), *expected)
+    assert_rows(zone.read(name), *expected)
+
+
+def test_a_table_keeps_one_path_with_only_its_current_rows(zone, pairs):
+    zone.publish("table", pairs((1, "old")))
     zone.publish("table", pairs((2, "new")))
-    assert_rows(zone.read("table"), (2, "new"))
-    assert_rows(earlier, (1, "old"))
-    assert list(Path(zone.folders("table")[0]).glob("*.snappy.parquet"))
-    assert zone.unused_folders() == [old_folder]
+    with zone.update() as update:
+        update.append("table", pairs((3, "more")))
+        assert_any_reader_finds(zone, "table", (2, "new"))
+    assert_any_reader_finds(zone, "table", (2, "new"), (3, "more"))
+    assert list(Path(zone.location("table")).glob("*.snappy.parquet"))
+    assert zone.unused_folders() == []
+
+
+def test_what_an_earlier_run_wrote_is_set_aside_for_retention(zone, pairs, monkeypatch):
+    zone.publish("table", pairs((1, "old")))
+    monkeypatch.setattr(zones, "_own_paths", filesystem.OwnPaths())
+    with zone.update() as update:
+        update.append("table", pairs((2, "more")))
+    zone.publish("table", pairs((3, "new")))
+    (unused,) = zone.unused_folders()
+    assert sorted(pd.read_parquet(unused).id) == [1, 2]
+    assert_any_reader_finds(zone, "table", (3, "new"))
+
+
+def test_a_folder_that_no_job_published_is_left_alone(zone, pairs):
+    (Path(zone.path) / "table").mkdir(parents=True)
+    with pytest.raises(LedgerError, match="not a table"):
+        zone.publish("table", pairs((1, "a")))
+
+
+@pytest.mark.parametrize("moves_made", range(4))
+def test_renames_that_a_stop_cut_short_are_finished(spark, zone, pairs, monkeypatch, moves_made):
+    zone.publish("replaced", pairs((1, "old")))
+    zone.publish("appended", pairs((1, "old")))
+    move, allowed = filesystem.move, iter(range(moves_made, -1, -1))
+
+    def move_or_die(*arguments) -> None:
+        if not next(allowed):
+            raise OSError("simulated stop")
+        move(*arguments)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="simulated stop"):
+        patched.setattr(filesystem, "move", move_or_die)
+        with zone.update() as update:
+            update.replace("replaced", pairs((2, "new")))
+            update.append("appended", pairs((2, "a"), (3, "b")).repartitionByRange(2, "id"))
+    reopened = Zone(spark, zone.path)
+    assert_any_reader_finds(reopened, "replaced", (2, "new"))
+    assert_any_reader_finds(reopened, "appended", (1, "old"), (2, "a"), (3, "b"))
+
+
+def test_files_and_manifests_stay_bounded_over_fifty_batches(zone, pairs):
+    for batch in range(50):
+        with zone.update() as update:
+            update.append("appended", pairs((batch, "a")), fold=True)
+            update.upsert("upserted", pairs((batch % 3, str(batch))), ["id"])
+        assert len(list(Path(zone.path).glob("_manifest/*.json"))) < 10
+        assert len(list(Path(zone.path).rglob("*.parquet"))) < 32
+    assert_any_reader_finds(zone, "appended", *((batch, "a") for batch in range(50)))
+    assert_rows(zone.read("upserted"), (0, "48"), (1, "49"), (2, "47"))
+    assert zone.unused_folders() == []
 
 
 def test_a_stop_leaves_every_table_as_it_was(zone, pairs):
@@ -64,7 +125,7 @@ def test_appends_keep_the_layout_of_a_partitioned_table(zone, pairs):
     with zone.update() as update:
         update.append("table", pairs((2, "b")))
     assert_rows(zone.read("table"), (1, "a"), (2, "b"))
-    assert list(Path(zone.folders("table")[1]).glob("id=2/*.gz.parquet"))
+    assert list(Path(zone.location("table")).glob("id=2/*.gz.parquet"))
 
 
 @pytest.mark.parametrize("rewrite_share", [0, 100])
@@ -83,11 +144,9 @@ def test_upserts_replace_all_rows_of_a_key_however_they_are_folded(
         assert_rows(zone.read("table"), *expected)
 
     with pytest.raises(SchemaError, match="compact"):
-        zone.folders("table")
-    unused = [row.unused for row in compact_tables(zone.spark, zone.path, ["table"]).collect()]
-    (folder,) = zone.folders("table")
-    assert {*unused, folder} == set(map(str, Path(folder).parent.iterdir())) != set(unused)
-    assert_rows(zone.read("table"), *expected)
+        zone.location("table")
+    assert_rows(compact_tables(zone.spark, zone.path, ["table"]))
+    assert_any_reader_finds(zone, "table", *expected)
 
 
 def test_overlapping_updates_merge_unless_they_change_the_same_table(zone, pairs):
