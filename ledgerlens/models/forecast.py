@@ -98,7 +98,7 @@ def held_out_quality(model: ChurnClassifier, examples: DataFrame) -> Quality:
     scored = model.predict(examples.where(F.col("split") == TEST))
     correct = (F.col("prediction") == F.col(LABEL)).cast("int")
     count, loss, accuracy = scored.agg(F.count("*"), F.avg(log_loss()), F.avg(correct)).first()
-    ranking = BinaryClassificationEvaluator(rawPredictionCol="log_odds", labelCol=LABEL)
+    ranking = BinaryClassificationEvaluator(rawPredictionCol="log_odds", labelCol=LABEL, numBins=0)
     return Quality(count, loss, accuracy, ranking.evaluate(scored) if count else None)
 
 

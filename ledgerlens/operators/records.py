@@ -22,8 +22,13 @@ PROVENANCE = ("file_name", "line_no")
 # The key in a column's metadata under which its header name is kept.
 HEADER = "header"
 
-# More distinct header names than this mean that files have come without their header.
-MAX_COLUMNS = 10_000
+# The column that holds a malformed line with its reason, and is null for the others.
+MALFORMED = "_malformed"
+
+# The session setting for the most distinct header names in one load, and its default. More than
+# that mean that files have come without their header.
+MAX_COLUMNS = "spark.ledgerlens.maxColumns"
+DEFAULT_MAX_COLUMNS = 10_000
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -37,13 +42,17 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Return the malformed lines as delivered, each with the ``reason``."""
-    reason = (
+    rejected = split_lines(lines).where(~F.col("well_formed"))
+    return rejected.select(*PROVENANCE, "line", _reason())
+
+
+def _reason() -> Column:
+    return (
         F.when(F.col("names").isNull(), "unusable header")
         .when(~covers_line(F.col("fields"), F.col("line")), "broken quoting")
         .otherwise("wrong number of fields")
+        .alias("reason")
     )
-    rejected = split_lines(lines).where(~F.col("well_formed"))
-    return rejected.select(*PROVENANCE, "line", reason.alias("reason"))
 
 
 def read_fields(rows: DataFrame, fields: Iterable[str], *, keep_padding: bool = False) -> DataFrame:
@@ -68,14 +77,24 @@ def text_columns(
     lines: DataFrame, stored_names: Mapping[str, str], *, keep_padding: bool = False
 ) -> DataFrame:
     """Turn the well-formed lines into a text column per header name, followed by provenance."""
-    fields = {f"value_{number}": _field(header) for number, header in enumerate(stored_names)}
-    picked = split_lines(lines).where("well_formed").withColumns(fields)
-    values = read_fields(picked.select(*fields, *PROVENANCE), fields, keep_padding=keep_padding)
+    parsed = parsed_lines(lines, stored_names, keep_padding=keep_padding)
+    return parsed.where(F.isnull(MALFORMED)).drop(MALFORMED)
+
+
+def parsed_lines(
+    lines: DataFrame, stored_names: Mapping[str, str], *, keep_padding: bool = False
+) -> DataFrame:
+    """Parse every line, once: into text columns if it is well-formed, and else into MALFORMED."""
+    good = F.col("well_formed")
+    fields = {f"value_{n}": F.when(good, _field(header)) for n, header in enumerate(stored_names)}
+    malformed = F.when(~good, F.struct("line", _reason())).alias(MALFORMED)
+    picked = split_lines(lines).withColumns(fields).select(*fields, *PROVENANCE, malformed)
+    values = read_fields(picked, fields, keep_padding=keep_padding)
     named = [
         F.col(value).alias(name, metadata={HEADER: header})
         for value, (header, name) in zip(fields, stored_names.items())
     ]
-    return values.select(*named, *PROVENANCE)
+    return values.select(*named, *PROVENANCE, MALFORMED)
 
 
 def typed_columns(text: DataFrame, spec: TableSpec) -> DataFrame:
@@ -96,15 +115,20 @@ def staged_schema(spec: TableSpec) -> str:
 
 def header_names(files: DataFrame) -> list[str]:
     """List the distinct stripped header names, roughly in the order the files have them."""
+    limit = int(files.sparkSession.conf.get(MAX_COLUMNS, str(DEFAULT_MAX_COLUMNS)))
     found = (
-        files.select(F.posexplode(usable_names(F.col("header"))).alias("index", "name"))
+        files.select("file_name", F.posexplode(usable_names(F.col("header"))).alias("index", "name"))
         .groupBy("name")
-        .agg(F.avg("index").alias("place"))
+        .agg(F.avg("index").alias("place"), F.count("*").alias("uses"), F.min("file_name"))
         .orderBy("place", "name")
-        .take(MAX_COLUMNS + 1)
+        .take(limit + 1)
     )
-    if len(found) > MAX_COLUMNS:
-        raise SchemaError(f"The files name more than {MAX_COLUMNS} columns")
+    if len(found) > limit:
+        suspects = dict.fromkeys(row[-1] for row in sorted(found, key=lambda row: row.uses)[:10])
+        raise SchemaError(
+            f"The files name more than {limit} columns, the limit that {MAX_COLUMNS} sets. "
+            f"The rarest names are in {', '.join(suspects)}"
+        )
     return [row["name"] for row in found]
 
 
@@ -114,7 +138,7 @@ def choose_stored_names(headers: Iterable[str], taken: Mapping[str, str]) -> dic
     A header keeps its name unless that is empty or, ignoring case as Spark does, already in use.
     """
     names = dict(taken)
-    used = {name.lower() for name in (*names.values(), *PROVENANCE)}
+    used = {name.lower() for name in (*names.values(), *PROVENANCE, MALFORMED)}
     for header in headers:
         if header not in names:
             name, attempt = header or "unnamed", 1

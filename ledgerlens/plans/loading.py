@@ -11,16 +11,20 @@ the first two:
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.errors import ReconciliationError
+from ledgerlens.functions.frames import column
 from ledgerlens.operators import records
 from ledgerlens.operators.audits import Shape
 from ledgerlens.schemas import TableSpec, spec_named
+from ledgerlens.sources import filesystem
 from ledgerlens.sources.landing import Deliveries, LandingTable
-from ledgerlens.sources.zone import Update, Zone
+from ledgerlens.sources.zone import Update, WrittenRows, Zone
 
 log = logging.getLogger(__name__)
 
@@ -48,36 +52,55 @@ class Load:
 
 @dataclass(frozen=True)
 class Loader:
-    """A load that has set the malformed lines aside, and so knows which columns came with data."""
+    """A load that has parsed its lines and set the malformed ones aside.
 
-    write: Callable[[str, DataFrame], DataFrame]
+    ``rows`` are the well-formed lines: the known columns, then any others that came with data.
+    Where the files of the parsing pass hold just those, they are ``written``, and become the table.
+    """
+
+    update: Update
     table: str
-    lines: DataFrame
+    append: bool
     files: DataFrame
     headers: Sequence[str]
+    rows: DataFrame
+    written: WrittenRows | None
 
     @classmethod
     def begin(
-        cls, update: Update, deliveries: Deliveries, table: str, *, append: bool = False
+        cls,
+        update: Update,
+        deliveries: Deliveries,
+        table: str,
+        *,
+        known_columns: Mapping[str, str] | None = None,
+        to_types: Callable[[DataFrame], DataFrame] = lambda text: text,
+        keep_padding: bool = False,
+        append: bool = False,
     ) -> "Loader":
-        """Write the quarantine. With ``append``, all three tables are added to, not replaced."""
-        write = update.append if append else update.replace
-        quarantined = write(f"{table}_quarantine", records.malformed_lines(deliveries.lines))
+        """Parse the lines and write the quarantine. With ``append``, all three tables are added to."""
+        known = known_columns or {}
+        offered = records.header_names(deliveries.files.where("data_lines > 0"))
+        parsed_as = records.choose_stored_names(offered, known)
+        parsed = records.parsed_lines(deliveries.lines, parsed_as, keep_padding=keep_padding)
+        (good, folder), (bad, _) = _write_apart(update, to_types(parsed))
+
+        malformed = bad.select(*records.PROVENANCE, f"{records.MALFORMED}.*")
+        quarantined = _record_writer(update, append)(f"{table}_quarantine", malformed)
         files = _with_row_counts(deliveries.files, quarantined, "quarantined_rows")
-        with_data = files.where(F.col("data_lines") > F.col("quarantined_rows"))
-        return cls(write, table, deliveries.lines, files, records.header_names(with_data))
-
-    def text(
-        self, known_columns: Mapping[str, str] | None = None, *, keep_padding: bool = False
-    ) -> DataFrame:
-        """Return the well-formed lines as text columns: the known ones, then any others."""
-        names = records.choose_stored_names(self.headers, known_columns or {})
-        return records.text_columns(self.lines, names, keep_padding=keep_padding)
-
-    def finish(self, rows: DataFrame) -> Load:
-        """Write the rows and the record of files, and reconcile them file by file."""
-        rows = self.write(self.table, rows)
-        files = self.write(f"{self.table}_files", _with_row_counts(self.files, rows, "staged_rows"))
+        headers = records.header_names(files.where("data_lines > quarantined_rows"))
+        names = records.choose_stored_names(headers, known)
+        values = [column(parsed_as[header]).alias(name) for header, name in names.items()]
+        rows = good.select(*values, *records.PROVENANCE)
+        written = WrittenRows(folder, rows.schema) if folder and names == parsed_as else None
+        return cls(update, table, append, files, headers, rows, written)
+
+    def finish(self, changed_rows: DataFrame | None = None) -> Load:
+        """Store the rows, as parsed unless changed ones are given, and reconcile them by file."""
+        store = self.update.append if self.append else self.update.replace
+        rows = store(self.table, changed_rows or self.written or self.rows)
+        counted = _with_row_counts(self.files, rows, "staged_rows")
+        files = _record_writer(self.update, self.append)(f"{self.table}_files", counted)
         unbalanced = F.col("staged_rows") + F.col("quarantined_rows") != F.col("data_lines")
         totals = files.agg(
             F.count("*").alias("files"),
@@ -108,9 +131,15 @@ def stage_deliveries(
     known = {name: name for name in spec.columns}
     if append and update.zone.has(spec.name):
         known |= records.stored_names_of(update.zone.read(spec.name))
-    loader = Loader.begin(update, deliveries, spec.name, append=append)
-    text = loader.text(known, keep_padding=not trim_values)
-    return loader.finish(records.typed_columns(text, spec))
+    return Loader.begin(
+        update,
+        deliveries,
+        spec.name,
+        known_columns=known,
+        to_types=partial(records.typed_columns, spec=spec),
+        keep_padding=not trim_values,
+        append=append,
+    ).finish()
 
 
 def finished_files(zone: Zone, table: str) -> DataFrame:
@@ -118,18 +147,43 @@ def finished_files(zone: Zone, table: str) -> DataFrame:
     return zone.read(f"{table}_files", or_empty=_FILES_SCHEMA)
 
 
-def stage_unseen(update: Update, table: LandingTable, listing: DataFrame, limit: int) -> list[str]:
-    """Append the first ``limit`` listed files that are not staged yet, and return their names.
+def stage_unseen(
+    update: Update, table: LandingTable, listing: DataFrame, first: int | None = None
+) -> list[str]:
+    """Append the listed files that are not staged yet, or the ``first`` of them, and name them.
 
     They are chosen within the update, so if another run stages them meanwhile, this one fails.
     """
     pending = listing.join(finished_files(update.zone, table.name), "file_name", "left_anti")
-    names = [row.file_name for row in pending.orderBy("file_name").take(limit)]
+    pending = pending.orderBy("file_name")
+    names = [row.file_name for row in (pending.take(first) if first else pending.collect())]
     if names:
-        stage_deliveries(update, table.read(names), spec_named(table.name), append=True)
+        load = stage_deliveries(update, table.read(names), spec_named(table.name), append=True)
+        if load.file_count != len(names):
+            raise ReconciliationError(f"{load.file_count} of {len(names)} listed files were read")
     return names
 
 
+def _write_apart(update: Update, parsed: DataFrame) -> list[tuple[DataFrame, str | None]]:
+    """Write well-formed and malformed lines in one pass. Each come back with their folder, if any."""
+    spark, parent, flag = update.zone.spark, update.workspace(), f"malformed_{uuid4().hex}"
+    flagged = parsed.withColumn(flag, F.isnotnull(records.MALFORMED))
+    flagged.write.mode("append").parquet(parent, partitionBy=flag)
+    parts = []
+    for value in ("false", "true"):
+        folder = filesystem.join(parent, f"{flag}={value}")
+        if filesystem.exists(spark, folder):
+            rows = spark.read.schema(parsed.schema).parquet(filesystem.escape_glob(folder))
+            parts.append((rows, folder))
+        else:
+            parts.append((parsed.limit(0), None))
+    return parts
+
+
+def _record_writer(update: Update, append: bool) -> Callable[[str, DataFrame], DataFrame]:
+    return partial(update.append, fold=True) if append else update.replace
+
+
 def _with_row_counts(files: DataFrame, written: DataFrame, name: str) -> DataFrame:
     counts = written.groupBy("file_name").agg(F.count("*").alias(name))
     return files.join(counts, "file_name", "left").fillna({name: 0})

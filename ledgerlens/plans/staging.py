@@ -15,7 +15,6 @@ from ledgerlens.plans.loading import Loader, finished_files, stage_deliveries, s
 from ledgerlens.schemas import LEDGER_TABLES, spec_named
 from ledgerlens.session import map_concurrently
 from ledgerlens.sources.landing import Deliveries, LandingTable, require_files
-from ledgerlens.sources.scratch import materialize
 from ledgerlens.sources.zone import Update, Zone
 
 log = logging.getLogger(__name__)
@@ -117,9 +116,8 @@ def convert_available_tables(
         if deliveries is None:
             log.warning("Table %s has no files in %s and is skipped", table, landing_dir)
             return table, "missing", None, None, None
-        loader = Loader.begin(update, deliveries, table)
-        text = materialize(loader.text(keep_padding=True))
-        load = loader.finish(infer_types(text, leave=PROVENANCE))
+        loader = Loader.begin(update, deliveries, table, keep_padding=True)
+        load = loader.finish(infer_types(loader.rows, leave=PROVENANCE))
         if not load.consistent:
             log.warning("Table %s was %s and is now %s", table, load.source, load.staged)
         return table, "converted", *load.staged, ",".join(sorted(loader.headers))
@@ -174,8 +172,7 @@ def stage_narrowed_tables(
 
 def _stage_narrowed(update: Update, table: LandingTable) -> list[tuple]:
     loader = Loader.begin(update, table.read(), table.name)
-    text = materialize(loader.text())
-    inferred = infer_types(text, leave=PROVENANCE)
+    inferred = infer_types(loader.rows, leave=PROVENANCE)
     stored = loader.finish(narrow_types(inferred, leave=PROVENANCE)).rows
 
     wide, narrow = dict(inferred.dtypes), dict(stored.dtypes)
@@ -185,6 +182,6 @@ def _stage_narrowed(update: Update, table: LandingTable) -> list[tuple]:
         raise ReconciliationError(f"Narrowing changed values of {table.name}")
     return [
         (table.name, header, after.value_counts[name], wide[name], narrow[name])
-        for header, name in stored_names_of(text).items()
+        for header, name in stored_names_of(loader.rows).items()
         if after.value_counts[name]
     ]

@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing where the smaller side's partitions allow it, which spares sorting the larger.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Staging writes good and malformed lines side by side, which then needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Streams keep state per account and per customer, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -3,9 +3,11 @@
 A landing folder holds a table as ``<table>.csv`` or as any number of files below ``<table>/``. A
 very large file may come as a folder that is itself named ``*.csv``; its parts are then one file's
 lines, in the order of their names. A delivery must appear whole, by being moved into place, and
-must not change afterwards.
+must not change afterwards. Spark cannot read a name that starts with ``_`` or ``.``, so unless
+it is a writer's marker, such a file is refused rather than passed over.
 """
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -21,12 +23,16 @@ from ledgerlens.sources.scratch import materialize
 
 _SPLIT = ["path", "block_start"]
 
+# What Spark's and Hadoop's writers leave beside the data.
+_MARKER = re.compile(r"_SUCCESS|_temporary|_(started|committed)_\d+|\..*\.crc")
+
 
 class Deliveries(NamedTuple):
     """The delivered files of one table.
 
-    ``files`` has one row per file: ``file_name``, ``header`` (its names as written, null unless the
-    first line is a valid record) and ``data_lines`` (the number of its other nonempty lines).
+    ``files`` has one row per file, even an empty one: ``file_name``, ``header`` (its names as
+    written, null unless the first line is a valid record) and ``data_lines`` (the number of its
+    other nonempty lines).
 
     ``lines`` has one row per data line: ``file_name``, ``line_no``, ``line`` and ``names`` (the
     header's stripped names, null unless they are usable).
@@ -65,11 +71,27 @@ class LandingTable:
 
     def list_files(self) -> DataFrame:
         """List each delivery's ``file_name`` without opening it."""
+        self.refuse_hidden_files()
+        return self._delivery_names(self._text([self.path])).distinct()
+
+    def empty_files(self) -> DataFrame:
+        """List the deliveries without a single byte, of which no scan or stream shows a row."""
         listing = self.spark.read.load(
             filesystem.escape_glob(self.path), "binaryFile", recursiveFileLookup=True
         )
-        name = self.file_name(F.col("_metadata.file_path"))
-        return listing.select(name.alias("file_name")).distinct()
+        nonempty = listing.select(self.file_name(F.col("_metadata.file_path")))
+        return self._delivery_names(listing).subtract(nonempty)
+
+    def refuse_hidden_files(self) -> None:
+        """Raise an error that names the files and folders that Spark would silently leave out."""
+        hidden = [
+            path
+            for path in filesystem.find_names(self.spark, self.path, "[_.]*")
+            if not any(map(_MARKER.fullmatch, path.split("/")))
+        ]
+        if hidden:
+            names = ", ".join(hidden)
+            raise LedgerError(f"Rename these in {self.path}, as Spark cannot read them: {names}")
 
     def read(self, file_names: Sequence[str] | None = None) -> Deliveries:
         """Read all deliveries, or the named ones, which must all exist.
@@ -78,9 +100,16 @@ class LandingTable:
         lines of each split and picks up the headers; the lines themselves are never shuffled.
         """
         if file_names is None:
-            scan = self._scan([self.path])
+            self.refuse_hidden_files()
+            text = self._text([self.path])
         else:
-            scan = self._scan([filesystem.join(self._folder, name) for name in file_names])
+            text = self._text([filesystem.join(self._folder, name) for name in file_names])
+        scan = text.select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.monotonically_increasing_id().alias("position"),
+            _without_carriage_return(F.col("value")).alias("line"),
+        )
         splits = materialize(self._index_splits(scan))
         lookup = splits.select(
             *_SPLIT,
@@ -99,23 +128,24 @@ class LandingTable:
             .select("file_name", line_no.alias("line_no"), "line", "names")
             .where((F.col("line_no") > 1) & (F.col("line") != ""))
         )
-        files = splits.where(F.col("lines_before") == 0).select("file_name", "header", "data_lines")
-        return Deliveries(files, lines)
+        read = splits.where(F.col("lines_before") == 0).select("file_name", "header", "data_lines")
+        files = self._delivery_names(text).distinct().join(read, "file_name", "left")
+        return Deliveries(files.fillna({"data_lines": 0}), lines)
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
+    def _delivery_names(self, scan: DataFrame) -> DataFrame:
+        uris = self.spark.range(1, numPartitions=1).select(
+            F.explode(F.split(F.lit("\n".join(scan.inputFiles())), "\n")).alias("uri")
+        )
+        return uris.where("uri != ''").select(self.file_name(F.col("uri")).alias("file_name"))
+
+    def _text(self, paths: Sequence[str]) -> DataFrame:
         # Both passes must cut the files alike, but by default the cut follows the executor count.
         setting = "spark.sql.files.minPartitionNum"
         if self.spark.conf.get(setting, None) is None:
             self.spark.conf.set(setting, self.spark.sparkContext.defaultParallelism)
-        text = self.spark.read.text(
+        return self.spark.read.text(
             [filesystem.escape_glob(path) for path in paths], lineSep="\n", recursiveFileLookup=True
         )
-        return text.select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("position"),
-            _without_carriage_return(F.col("value")).alias("line"),
-        )
 
     def _index_splits(self, scan: DataFrame) -> DataFrame:
         opening_line = F.when(F.col("block_start") == 0, F.col("line"))

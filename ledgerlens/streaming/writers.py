@@ -42,8 +42,11 @@ def keep_staged(
     """
 
     def stage(update: Update, listing: DataFrame) -> None:
-        stage_unseen(update, table, listing.distinct(), files_per_batch)
+        # A batch that is replayed after a stop keeps its size, whatever the limit is by then.
+        table.refuse_hidden_files()
+        stage_unseen(update, table, listing.union(table.empty_files()).distinct())
 
+    table.refuse_hidden_files()
     files = zone.spark.readStream.load(
         stream_source_path(zone.spark, table.path),
         "binaryFile",

@@ -18,7 +18,13 @@ from ledgerlens.schemas import LEDGER_TABLES, TRANSACTIONS
 from ledgerlens.sources.ledger import read_staged
 from ledgerlens.sources.zone import Zone
 from tests.odd_ledger import odd_tables
-from tests.support import assert_matches_sql, assert_rows, physical_plan, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    physical_plan,
+    write_tables,
+    written_plans,
+)
 
 MODULES = (balances_sql, churn_sql, publishing_sql, quality_sql, reports_sql, risk_sql, upkeep_sql)
 STATEMENTS = {
@@ -33,9 +39,10 @@ every_job = pytest.mark.parametrize("name", STATEMENTS)
 
 @every_job
 def test_on_the_sample_ledger(spark, sample_dir, name):
-    result = jobs()[name](spark, sample_dir)
+    with written_plans() as plans:
+        result = jobs()[name](spark, sample_dir)
     assert_matches_sql(result, STATEMENTS[name], sample_dir)
-    plan = physical_plan(result)
+    plan = "".join([*plans, physical_plan(result)])
     assert not [step for step in ("Python", "Cartesian", "NestedLoop") if step in plan]
 
 

@@ -8,7 +8,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.errors import MalformedInputError, MissingInputError, ReconciliationError
+from ledgerlens.errors import (
+    LedgerError,
+    MalformedInputError,
+    MissingInputError,
+    ReconciliationError,
+    SchemaError,
+)
 from ledgerlens.operators import records
 from ledgerlens.operators.column_types import infer_types, narrow_types
 from ledgerlens.plans import quality, staging
@@ -17,7 +23,7 @@ from ledgerlens.sources.landing import LandingTable
 from ledgerlens.sources.zone import Zone
 from ledgerlens.streaming.jobs import stream_stage_table
 from tests.stops import stopped_at_commit
-from tests.support import assert_rows, frame, physical_plan, write_files
+from tests.support import assert_rows, frame, physical_plan, write_files, written_plans
 
 HEADER = "transaction_id,account_id,date,amount,transaction_type"
 
@@ -213,3 +219,60 @@ def test_only_errors_hold_back_a_strict_load(spark, tmp_path, zone, line, strict
     quality.validate_landing_transactions(spark, landing, zone.path, strict=strict)
     assert_rows(zone.read("transactions_faults"), ("f", 2, *fault))
     assert zone.has("transactions") == staged
+
+
+def test_a_stream_resumed_with_smaller_batches_stages_every_file(spark, tmp_path, zone):
+    files = {f"transactions/{n}.csv": f"{HEADER}\n{n},1,2020-1-1,5,debit\n" for n in range(6)}
+    landing = write_files(tmp_path / "landing", files)
+    with stopped_at_commit(1):
+        stream_stage_table(spark, landing, "transactions", zone.path)
+    staged = stream_stage_table(spark, landing, "transactions", zone.path, files_per_batch=2)
+    assert_rows(staged.select("transaction_id"), *zip(range(6)))
+
+
+every_way_to_stage = pytest.mark.parametrize(
+    "stage",
+    [
+        staging.stage_table,
+        stream_stage_table,
+        lambda spark, landing, _, staging_dir: staging.stage_new_files(spark, landing, staging_dir),
+    ],
+    ids=["whole", "stream", "new files"],
+)
+
+
+@every_way_to_stage
+def test_files_that_spark_would_hide_are_refused_by_name(spark, landing, zone, stage):
+    write_files(Path(landing), {"transactions/_late.csv": HEADER, "transactions/x/.a.csv": HEADER})
+    with pytest.raises(LedgerError, match=r"_late\.csv, x/\.a\.csv"):
+        stage(spark, landing, "transactions", zone.path)
+    assert not zone.has("transactions")
+
+
+@every_way_to_stage
+def test_an_empty_file_is_recorded_and_a_marker_is_not(spark, landing, zone, stage):
+    write_files(Path(landing), {"transactions/no rows.csv": "", "transactions/_SUCCESS": ""})
+    stage(spark, landing, "transactions", zone.path)
+    files = zone.read("transactions_files").where("data_lines = 0")
+    assert_rows(files.select("file_name", "staged_rows"), ("d.csv", 0), ("no rows.csv", 0))
+
+
+def test_too_many_columns_name_the_files_that_bring_them(spark, landing, configure):
+    configure(records.MAX_COLUMNS, 8)
+    write_files(Path(landing), {"transactions/headless.csv": "1,2,3\n4,5,6\n"})
+    with pytest.raises(SchemaError, match="more than 8 columns.*headless.csv"):
+        staging.stage_table(spark, landing, "transactions")
+
+
+def test_the_files_are_indexed_once_and_parsed_once(spark, landing):
+    with written_plans() as plans:
+        staging.stage_table(spark, landing, "transactions")
+    assert sum(plan.count(") Scan text") for plan in plans) == 2
+
+
+def test_a_column_that_came_only_with_malformed_lines_is_not_stored(spark, tmp_path, zone):
+    files = {"transactions/a.csv": "Note,amount\n1\n", "transactions/b.csv": "amount,note\n2,x\n"}
+    staging.stage_table(spark, write_files(tmp_path / "landing", files), "transactions", zone.path)
+    stored = spark.read.parquet(zone.location("transactions"))
+    assert stored.columns == [*HEADER.split(","), "note", *records.PROVENANCE]
+    assert_rows(stored.select("note"), ("x",))
