@@ -8,7 +8,7 @@ smoothed and split into two clusters. The elements that hold the dense cluster a
 import re
 from collections import Counter
 from html.parser import HTMLParser
-from itertools import count
+from itertools import compress, count
 from typing import NamedTuple
 
 import numpy as np
@@ -164,7 +164,7 @@ def main_text(html: str, smoothing: float = SMOOTHING) -> str:
     """Return the blocks of a page's content in page order, with an empty line between them.
 
     The text of furniture, and that beside a marked article, counts as markup: its ratio is zero.
-    A region with a dense line is taken whole, so headings and short paragraphs stay.
+    A region whose text is dense on average is taken whole, so headings and short paragraphs stay.
     """
     reader = LineReader()
     reader.feed(html)
@@ -174,12 +174,13 @@ def main_text(html: str, smoothing: float = SMOOTHING) -> str:
     eligible = np.array([not x.is_furniture and x.in_article == has_article for x in lines], bool)
     if not eligible.any():
         return ""
-    ratios = np.array([len(line.text) / max(line.tags, 1) for line in lines]) * eligible
+    sizes = np.array([len(line.text) for line in lines]) * eligible
+    ratios = sizes / [max(line.tags, 1) for line in lines]
     # On a logarithmic scale, one very long paragraph does not form a cluster by itself.
     smoothed = smooth(np.log1p(ratios), smoothing) * eligible
-    dense = eligible & (smoothed >= two_means_threshold(smoothed))
-    regions = {line.region for line, is_dense in zip(lines, dense) if is_dense}
-    return "\n\n".join(x.text for x, fits in zip(lines, eligible) if fits and x.region in regions)
+    regions = np.array([line.region for line in lines])
+    surplus = np.bincount(regions, sizes * (smoothed - two_means_threshold(smoothed)))
+    return "\n\n".join(line.text for line in compress(lines, eligible & (surplus[regions] >= 0)))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
