@@ -10,17 +10,18 @@ TEST = "test"
 _BUCKETS = 1_000_000
 
 
-def is_held_out(key: Column | str, test_share: float = TEST_SHARE, seed: int = SEED) -> Column:
+def is_held_out(key: str, test_share: float = TEST_SHARE, seed: int = SEED) -> Column:
     """Pick about ``test_share`` of the keys.
 
     The choice is a hash of the key and the seed, so it survives retries and repartitioning, and
-    rows with one key always fall on the same side.
+    rows with one key always fall on the same side. The key counts as a number, however it is stored.
     """
     if not 0 <= test_share <= 1:
         raise ValueError(f"test_share must be between 0 and 1, not {test_share}")
-    return F.pmod(F.xxhash64(F.lit(seed), key), _BUCKETS) < round(test_share * _BUCKETS)
+    number = F.col(key).try_cast("bigint")
+    return F.pmod(F.xxhash64(F.lit(seed), number), _BUCKETS) < round(test_share * _BUCKETS)
 
 
-def split_label(key: Column | str, test_share: float = TEST_SHARE, seed: int = SEED) -> Column:
+def split_label(key: str, test_share: float = TEST_SHARE, seed: int = SEED) -> Column:
     """Return ``test`` for the keys that are held out and ``train`` for the others."""
     return F.when(is_held_out(key, test_share, seed), TEST).otherwise(TRAIN)

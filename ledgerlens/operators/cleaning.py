@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from ledgerlens.functions.dates import parse_date
 from ledgerlens.functions.frames import with_column_once
@@ -43,11 +44,22 @@ def clean(rows: DataFrame, spec: TableSpec, *only: str, strict_dates: bool = Fal
         kind = spec.columns.get(name)
         if kind and stored_type == "string":
             cleaned[name] = from_text(F.col(name), kind, strict_dates=strict_dates)
+        elif kind is Kind.ID and stored_type != SQL_TYPES[kind]:
+            number = F.col(name).try_cast(SQL_TYPES[kind])
+            cleaned[name] = F.when(number == F.col(name), number)
         elif kind and stored_type != SQL_TYPES[kind]:
-            cleaned[name] = F.col(name).try_cast(SQL_TYPES[kind])
+            is_number = isinstance(rows.schema[name].dataType, NumericType)
+            value = F.col(name).cast("string") if is_number and kind is not Kind.MONEY else F.col(name)
+            cleaned[name] = value.try_cast(SQL_TYPES[kind])
     return rows.withColumns(cleaned)
 
 
+def with_typed_ids(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Bring just the ids to their declared type, so that they join and hash alike in all tables."""
+    ids = {name: kind for name, kind in spec.columns.items() if kind is Kind.ID}
+    return clean(rows, TableSpec(spec.name, ids))
+
+
 def dated(transactions: DataFrame, *columns: str, strict_dates: bool = False) -> DataFrame:
     """Return ``date`` and the named columns, cleaned, of the transactions that have a date."""
     rows = clean(transactions, TRANSACTIONS, "date", *columns, strict_dates=strict_dates)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.errors import MissingInputError
+from ledgerlens.operators.cleaning import with_typed_ids
 from ledgerlens.schemas import ACCOUNTS, CUSTOMERS, SOURCE_FILE, SOURCE_ROW, TRANSACTIONS, TableSpec
 from ledgerlens.session import map_concurrently
 from ledgerlens.sources import filesystem
@@ -60,7 +61,7 @@ def read_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_staged(
     spark: SparkSession, data_dir: str, spec: TableSpec, *, source_order: bool = False
 ) -> DataFrame:
-    """Read one staged table.
+    """Read one staged table, with its ids as 64-bit integers however they are stored.
 
     ``source_order`` adds the place where each row is stored. A table with pending upserts has no
     such order and comes without it.
@@ -71,12 +72,13 @@ def read_staged(
         source_order = source_order and not zone.has_pending_upserts(spec.name)
     else:
         rows = read_parquet(spark, table_path(spark, data_dir, f"ledger_{spec.name}"))
-    return with_source_order(rows) if source_order else rows
+    return with_typed_ids(with_source_order(rows) if source_order else rows, spec)
 
 
 def read_incoming(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Read everything that a table's feed has delivered."""
-    return read_parquet(spark, table_path(spark, data_dir, f"incoming_{spec.name}"))
+    path = table_path(spark, data_dir, f"incoming_{spec.name}")
+    return with_typed_ids(read_parquet(spark, path), spec)
 
 
 def read_landing_lines(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:

@@ -24,6 +24,8 @@ def local_session() -> SparkSession:
     """Start the session that tests run in."""
     settings = {
         "spark.driver.memory": "3g",
+        # The tables are tiny, so optimizing generated code would cost more than running it.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
