@@ -28,13 +28,14 @@ def as_versions(arrivals: DataFrame) -> DataFrame:
     return cleaned.select(*VERSION, F.col("received_at").cast("date").alias("received_day"))
 
 
-def effective_versions(versions: DataFrame, applied: DataFrame) -> DataFrame:
+def effective_versions(versions: DataFrame, applied: DataFrame | None = None) -> DataFrame:
     """Keep the versions that stand at the end of their day, each with the one it ``replaces``.
 
     ``applied`` holds the version that stands from earlier runs, if any. ``replaces`` is null for a
     transaction's first arrival. The window holds at most one row per day.
     """
     version = F.struct("arrival_id", *ENTRY)
+    applied = applied or versions.limit(0)
     standing = applied.select("transaction_id", version.alias("standing"))
     earlier_days = (
         Window.partitionBy("transaction_id")
@@ -55,22 +56,28 @@ def standing_versions(effective: DataFrame) -> DataFrame:
     return latest_arrivals(effective.select(*VERSION), "transaction_id")
 
 
-def postings(effective: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
+def postings(
+    effective: DataFrame, ledger: DataFrame | None = None, withdrawn: DataFrame | None = None
+) -> DataFrame:
     """Give ``received_day``, an entry and its ``sign``: 1 to enter it, -1 to reverse it.
 
-    A transaction's first arrival reverses all rows that the ledger has for its id.
+    A transaction's first arrival reverses all rows that the ledger has for its id. The postings of
+    ``withdrawn`` versions, which an earlier run took to be effective, are undone on their own days.
     """
-    entered, reversed_ = F.lit(1).alias("sign"), F.lit(-1).alias("sign")
-    corrections = effective.where(F.col("replaces").isNotNull())
+    versions = effective.withColumn("sign", F.lit(1))
+    if withdrawn is not None:
+        versions = versions.unionByName(withdrawn.withColumn("sign", F.lit(-1)))
+    opposite = versions.withColumn("sign", -F.col("sign"))
+    corrections = opposite.where(F.col("replaces").isNotNull())
     parts = [
-        effective.select("received_day", *ENTRY, entered),
-        corrections.select("received_day", *[f"replaces.{name}" for name in ENTRY], reversed_),
+        versions.select("received_day", *ENTRY, "sign"),
+        corrections.select("received_day", *[f"replaces.{name}" for name in ENTRY], "sign"),
     ]
     if ledger is not None:
-        first = effective.where(F.col("replaces").isNull()).select("transaction_id", "received_day")
+        first = opposite.where(F.isnull("replaces")).select("transaction_id", "received_day", "sign")
         recent = ledger.where(could_match(ledger, first, "transaction_id"))
         replaced = salted_join(recent.select("transaction_id", *ENTRY), first, "transaction_id")
-        parts.append(clean(replaced, TRANSACTIONS).select("received_day", *ENTRY, reversed_))
+        parts.append(clean(replaced, TRANSACTIONS).select("received_day", *ENTRY, "sign"))
     return union_all(parts)
 
 
@@ -99,16 +106,20 @@ def exposure_differences(signed_entries: DataFrame, threshold: Decimal) -> DataF
     )
 
 
-def daily_movements(signed_entries: DataFrame, closing: DataFrame) -> DataFrame:
-    """Give an account's total before and after each day whose postings change it."""
+def daily_movements(signed_entries: DataFrame, opening: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Give an account's total before and after each day with postings, new or ``earlier`` listed.
+
+    ``opening`` has the ``closing_balance`` from before all of those days.
+    """
     so_far = Window.partitionBy("account_id").orderBy("received_day")
     after = as_total("closing_balance") + F.sum("net").over(so_far)
+    listed = earlier.withColumn("net", F.col("closing_balance") - F.col("previous_balance"))
+    posted = signed_entries.dropna(subset="account_id").withColumn("net", _signed_amount())
     return (
-        signed_entries.where(F.col("account_id").isNotNull())
+        union_all([listed, posted])
         .groupBy("received_day", "account_id")
-        .agg(total(_signed_amount()).alias("net"))
-        .where(F.col("net") != 0)
-        .join(closing, "account_id", "left")
+        .agg(total("net").alias("net"))
+        .join(opening, "account_id", "left")
         .withColumn("after", after)
         .select(
             "received_day",

@@ -1,7 +1,9 @@
 """Keeping stored tables up to date with the nightly feeds, and archiving the ledger.
 
-On its first run in a zone, a job starts its table from the ledger. Every run then applies the
-arrivals that the table has not seen, all pending nights at once, and writes only what they change.
+On its first run in a zone, a job starts its table from the ledger. Every run then opens the feed
+files that the table has not seen, applies all their nights at once, and writes only what they
+change. A run without new files writes nothing.
+
 The ledger itself must stay as it was at the first run; changes come through the feed. The account
 history and the archive are the exceptions: each run rebuilds them.
 """
@@ -19,36 +21,53 @@ from ledgerlens.operators.cleaning import clean
 from ledgerlens.operators.reports import MONTHLY_FIGURES, average_amount
 from ledgerlens.schemas import ACCOUNTS, TRANSACTIONS
 from ledgerlens.session import map_concurrently
-from ledgerlens.skew.joins import with_keys_not_in
+from ledgerlens.skew.joins import with_keys_in, with_keys_not_in
+from ledgerlens.sources.feeds import take_new_arrivals
 from ledgerlens.sources.ledger import read_accounts, read_incoming, read_transactions
 from ledgerlens.sources.scratch import materialize
 from ledgerlens.sources.zone import Update, Zone
 
+MERGED_TRANSACTIONS = "merged_transactions"
+
+_MOVEMENTS = (
+    "received_day date, account_id bigint, previous_balance decimal(28,2), "
+    "closing_balance decimal(28,2)"
+)
+
 
 def append_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append arriving transactions to the history as they are, aligning columns by name."""
     zone, table = Zone(spark, output_dir), "appended_transactions"
     zone.publish_if_absent(table, lambda: read_transactions(spark, data_dir))
     with zone.update() as update:
-        history = zone.read(table)
-        arrivals = changes.typed_like(read_incoming(spark, data_dir, TRANSACTIONS), history)
-        if "arrival_id" in history.columns:
-            arrivals = with_keys_not_in(arrivals, history.dropna(subset="arrival_id"), "arrival_id")
-        update.append(table, arrivals)
+        if arrivals := unseen_arrivals(update, table, data_dir):
+            update.append(table, arrivals, fold=True)
     return zone.read(table)
 
 
+def unseen_arrivals(update: Update, table: str, data_dir: str) -> DataFrame | None:
+    """Return the transactions of new feed files that a table of appended ones does not hold yet."""
+    arrivals = take_new_arrivals(update, table, data_dir, TRANSACTIONS)
+    if arrivals is None:
+        return None
+    history = update.zone.read(table)
+    if "arrival_id" in history.columns:
+        held = with_keys_in(history.select("arrival_id").dropna(), arrivals, "arrival_id")
+        arrivals = with_keys_not_in(arrivals, materialize(held), "arrival_id")
+    return changes.typed_like(arrivals, history)
+
+
 def merge_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge new and corrected transactions into the stored ledger, marking each row's origin."""
-    zone, table, key = Zone(spark, output_dir), "merged_transactions", "transaction_id"
+    zone, table, key = Zone(spark, output_dir), MERGED_TRANSACTIONS, "transaction_id"
     ledger = read_transactions(spark, data_dir)
     zone.publish_if_absent(table, lambda: changes.as_merge_target(ledger))
-    arrivals = read_incoming(spark, data_dir, TRANSACTIONS)
     with zone.update() as update:
-        stored = zone.look_up(table, arrivals, key)
-        update.upsert(table, changes.transactions_to_merge(stored, arrivals), [key])
+        if arrivals := take_new_arrivals(update, table, data_dir, TRANSACTIONS):
+            stored = zone.look_up(table, arrivals, key)
+            update.upsert(table, changes.transactions_to_merge(stored, arrivals), [key])
     return zone.read(table).drop("arrival_id")
 
 
@@ -56,10 +75,10 @@ def upsert_accounts(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Keep one current, cleaned row per account, from the staged accounts and their feed."""
     zone, table, key = Zone(spark, output_dir), "current_accounts", "account_id"
     zone.publish_if_absent(table, lambda: changes.current_accounts(read_accounts(spark, data_dir)))
-    arrivals = read_incoming(spark, data_dir, ACCOUNTS)
     with zone.update() as update:
-        stored = zone.look_up(table, arrivals, key)
-        update.upsert(table, changes.accounts_to_upsert(stored, arrivals), [key])
+        if arrivals := take_new_arrivals(update, table, data_dir, ACCOUNTS):
+            stored = zone.look_up(table, arrivals, key)
+            update.upsert(table, changes.accounts_to_upsert(stored, arrivals), [key])
     return zone.read(table)
 
 
@@ -90,11 +109,12 @@ def refresh_monthly_summary(
     first = zone.read(first_table)
     zone.publish_if_absent(table, lambda: first)
     with zone.update() as update:
-        entries = post_arrivals(update, table, read_incoming(spark, data_dir, TRANSACTIONS), ledger)
-        differences = materialize(postings.monthly_differences(entries))
-        stored = zone.look_up(table, differences, "month").drop("average_amount")
-        affected = changes.add_to_totals(stored, differences, ["month"])
-        update.upsert(table, _with_average(affected), ["month"])
+        if arrivals := take_new_arrivals(update, table, data_dir, TRANSACTIONS):
+            entries = post_arrivals(update, table, arrivals, ledger)
+            differences = materialize(postings.monthly_differences(entries))
+            stored = zone.look_up(table, differences, "month").drop("average_amount")
+            affected = changes.add_to_totals(stored, differences, ["month"])
+            update.upsert(table, _with_average(affected), ["month"])
 
     figures = F.struct(*MONTHLY_FIGURES)
     return (
@@ -114,22 +134,34 @@ def roll_forward_balances(
 ) -> DataFrame:
     """Carry the stored closing totals through the nightly batches, and list each day's changes.
 
-    A night's batch should be complete before a run sees it, or that day is listed in two steps.
+    The feed may be cut anywhere and come in any order: a late arrival restates the days after it.
     """
-    zone, table = Zone(spark, output_dir), "closing_totals"
+    zone, table, key = Zone(spark, output_dir), "balance_movements", "account_id"
     ledger = read_transactions(spark, data_dir)
     zone.publish_if_absent(
-        table,
+        "opening_totals",
         lambda: closing_totals(ledger).withColumn("closing_balance", as_total("closing_balance")),
     )
+    zone.publish_if_absent("closing_totals", lambda: zone.read("opening_totals"))
     with zone.update() as update:
-        arrivals = read_incoming(spark, data_dir, TRANSACTIONS)
-        entries = materialize(post_arrivals(update, table, arrivals, ledger).drop("date"))
-        closing = zone.look_up(table, entries, "account_id")
-        movements = update.append("balance_movements", postings.daily_movements(entries, closing))
-        latest = F.max_by("closing_balance", "received_day").alias("closing_balance")
-        update.upsert(table, movements.groupBy("account_id").agg(latest), ["account_id"])
-    return zone.read("balance_movements")
+        if arrivals := take_new_arrivals(update, table, data_dir, TRANSACTIONS):
+            entries = materialize(_post_by_day(update, table, arrivals, ledger).drop("date"))
+            opening = zone.look_up("opening_totals", entries, key)
+            earlier = zone.look_up(table, entries, key, or_empty=_MOVEMENTS)
+            moved = update.upsert(table, postings.daily_movements(entries, opening, earlier), [key])
+            latest = F.max_by("closing_balance", "received_day").alias("closing_balance")
+            update.upsert("closing_totals", moved.groupBy(key).agg(latest), [key])
+    movements = zone.read(table, or_empty=_MOVEMENTS)
+    return movements.where(F.col("previous_balance") != F.col("closing_balance"))
+
+
+def _post_by_day(update: Update, table: str, arrivals: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Post the arriving transactions anew on every day, from their versions in ``<table>_daily``."""
+    versions, record = postings.as_versions(arrivals), f"{table}_daily"
+    schema = postings.effective_versions(versions).schema
+    before = materialize(update.zone.look_up(record, versions, "transaction_id", or_empty=schema))
+    now = postings.effective_versions(versions.unionByName(before.drop("replaces")))
+    return postings.postings(update.upsert(record, now, ["transaction_id"]), ledger, before)
 
 
 def post_arrivals(

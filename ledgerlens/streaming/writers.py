@@ -119,7 +119,7 @@ def continue_running_balances(
 
     def extend(update: Update, batch: DataFrame) -> None:
         closing = materialize(totals.look_up(zone, batch))
-        _require_later_arrivals(batch, closing)
+        _require_later_arrivals(batch, closing, "account_id")
         table.write(update, balances.continue_running_totals(batch, closing))
         carried = closing.withColumnRenamed("closing_balance", "amount")
         totals.write(update, _close(union_all([carried, batch])))
@@ -138,20 +138,26 @@ def _close(entries: DataFrame) -> DataFrame:
     )
 
 
-def _require_later_arrivals(batch: DataFrame, closing: DataFrame) -> None:
-    earliest = batch.groupBy("account_id").agg(F.min("arrival_id").alias("earliest"))
-    overtaken = F.col("earliest") <= F.col("arrival_id")
-    late = earliest.join(closing, "account_id").where(overtaken).first()
+def _require_later_arrivals(batch: DataFrame, stored: DataFrame, key: str) -> None:
+    earliest = batch.groupBy(key).agg(F.min("arrival_id").alias("earliest"))
+    late = earliest.join(stored, key).where(F.col("earliest") <= F.col("arrival_id")).first()
     if late:
         raise OutOfOrderError(f"Arrival {late.earliest} came after arrival {late.arrival_id}")
 
 
 def pass_new_transactions(arrivals: DataFrame, history: DataFrame, zone: Zone) -> DataStreamWriter:
-    """Append the first arrival of each transaction that the history lacks, and drop its resends."""
+    """Append the first arrival of each transaction that the history lacks, and drop its resends.
+
+    An appended row cannot be taken back, so the stream fails if an earlier arrival of the same
+    transaction comes in a later batch. Within a batch, order does not matter.
+    """
     table = tables.NEW_TRANSACTIONS
 
     def append_unseen(update: Update, batch: DataFrame) -> None:
-        seen = union_all(rows.select("transaction_id") for rows in (history, table.read(zone)))
+        passed = table.read(zone).select("transaction_id", "arrival_id")
+        resent = materialize(with_keys_in(passed, batch, "transaction_id"))
+        _require_later_arrivals(batch, resent, "transaction_id")
+        seen = union_all(rows.select("transaction_id") for rows in (history, resent))
         table.write(update, clean(changes.first_sightings(batch, seen), TRANSACTIONS))
 
     needed = arrivals.select("arrival_id", *TRANSACTIONS.columns)

@@ -1,5 +1,7 @@
 """Stored tables end the same however the feed is cut, repeated, reordered or interrupted."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from ledgerlens.streaming.runner import read_feed
 from ledgerlens.streaming.tables import MONTHLY_SUMMARY
 from tests.odd_ledger import odd_tables
 from tests.stops import stopped_at_commit
-from tests.support import assert_matches_sql, assert_rows, cut, write_tables
+from tests.support import assert_matches_sql, assert_rows, cut, write_tables, written_plans
 
 TRANSACTION_FEED = "incoming_transactions"
 
@@ -19,6 +21,7 @@ BATCH_JOBS = [
     (upkeep.append_batches, TRANSACTION_FEED, upkeep_sql.APPEND_BATCHES),
     (upkeep.merge_transactions, TRANSACTION_FEED, upkeep_sql.MERGE_TRANSACTIONS),
     (upkeep.refresh_monthly_summary, TRANSACTION_FEED, upkeep_sql.REFRESH_MONTHLY_SUMMARY),
+    (upkeep.roll_forward_balances, TRANSACTION_FEED, upkeep_sql.ROLL_FORWARD_BALANCES),
     (upkeep.upsert_accounts, "incoming_accounts", upkeep_sql.UPSERT_ACCOUNTS),
 ]
 STREAMS_IN_ANY_ORDER = [
@@ -51,8 +54,17 @@ def test_batches_applied_out_of_order_after_a_stop_and_twice(spark, tmp_path, jo
     with stopped_at_commit(1):
         job(spark, data_dir, output_dir)
     write_tables(tmp_path, {feed: oldest})
-    for _ in range(2):
+    with written_plans() as plans:
         assert_matches_sql(job(spark, data_dir, output_dir), sql, data_dir)
+    opened = [n for n in range(3) if f"{feed}.parquet/part-00{n}" in "".join(plans)]
+    assert opened == [2]
+
+    files = set(Path(output_dir).rglob("*"))
+    assert_matches_sql(job(spark, data_dir, output_dir), sql, data_dir)
+    assert set(Path(output_dir).rglob("*")) == files
+
+    Path(data_dir, f"{feed}.parquet/part-000.parquet").touch()
+    assert_matches_sql(job(spark, data_dir, output_dir), sql, data_dir)
 
 
 def test_totals_rolled_forward_night_by_night_equal_those_of_the_merged_ledger(spark, tmp_path):
@@ -94,13 +106,14 @@ def test_a_stream_stopped_on_either_side_of_a_commit(spark, tmp_path, as_if_larg
     assert_matches_sql(job(spark, data_dir, output_dir, files_per_batch=1), sql, data_dir)
 
 
-def test_running_balances_refuse_arrivals_out_of_order(spark, tmp_path):
+@each(STREAMS_IN_ARRIVAL_ORDER)
+def test_appending_streams_refuse_arrivals_out_of_order(spark, tmp_path, job, feed, sql):
     tables = odd_tables()
     older, newer = cut(tables[TRANSACTION_FEED], 2)
     write_tables(tmp_path, tables | {TRANSACTION_FEED: newer})
     data_dir = write_tables(tmp_path, {TRANSACTION_FEED: older})
     with pytest.raises(Exception, match="came after arrival"):
-        jobs.stream_running_balances(spark, data_dir, files_per_batch=1)
+        job(spark, data_dir, files_per_batch=1)
 
 
 def test_a_running_stream_publishes_after_every_batch(spark, tmp_path):
