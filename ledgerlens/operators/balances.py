@@ -7,7 +7,7 @@ Row-level series use sliced windows. The others first sum per day or month, so t
 are bounded by the calendar rather than by how busy an account is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,14 +40,18 @@ def running_totals(transactions: DataFrame, order: Sequence[str] = POSTING_ORDER
 
 
 def distinct_running_totals(
-    transactions: DataFrame, order: Sequence[str] = POSTING_ORDER
+    transactions: DataFrame,
+    order: Sequence[str] = POSTING_ORDER,
+    hot_accounts: Mapping | None = None,
 ) -> DataFrame:
     """List the distinct running totals that each account has passed through."""
-    return _with_sums(transactions, order).select_distinct(_cumulative_balance())
+    return _with_sums(transactions, order, hot_accounts).select_distinct(_cumulative_balance())
 
 
-def _with_sums(transactions: DataFrame, order: Sequence[str]) -> SlicedWindow:
-    window = SlicedWindow.over(clean(transactions, TRANSACTIONS), "account_id", order)
+def _with_sums(
+    transactions: DataFrame, order: Sequence[str], hot_accounts: Mapping | None = None
+) -> SlicedWindow:
+    window = SlicedWindow.over(clean(transactions, TRANSACTIONS), "account_id", order, hot_accounts)
     return window.with_columns(_sum=running_sum(F.col("amount")))
 
 

@@ -6,7 +6,7 @@ Both are the same for all of an account's transactions, so whatever need not lis
 computed from one weighted row per account and tenure.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,16 +36,22 @@ def labelled_transactions(
     customers: DataFrame,
     as_of: date | None = None,
     threshold_days: int = CHURN_DAYS,
+    *,
+    activity: DataFrame | None = None,
+    hot_accounts: Mapping | None = None,
 ) -> DataFrame:
     """Give every transaction its account, customer, recency, tenure and churn label.
 
     ``as_of`` is today by default. A missing tenure takes the mean over all rows that have one.
+    The accounts' ``activity`` and the ``hot_accounts``, if known, each spare a pass over the ledger.
     """
     as_of = as_of or date.today()
-    detailed = with_account_details(account_activity(transactions, as_of), accounts, customers)
+    activity = activity or account_activity(transactions, as_of)
+    detailed = with_account_details(activity, accounts, customers)
     account_rows = materialize(detailed.withColumn(TENURE, days_ago("join_date", as_of)))
     mean = mean_tenure(account_rows, F.col("transaction_count"))
-    return with_account_columns(transactions, account_rows.drop("transaction_count")).withColumns(
+    joined = with_account_columns(transactions, account_rows.drop("transaction_count"), hot_accounts)
+    return joined.withColumns(
         {TENURE: filled_tenure(mean), "churn": churn_label(F.col(RECENCY), threshold_days)}
     )
 

@@ -1,5 +1,7 @@
 """Attaching accounts and customers to transactions."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,14 +61,18 @@ def with_account_details(
     return salted_join(per_account, details, "account_id", "left", hot_in="lookup")
 
 
-def with_account_columns(transactions: DataFrame, account_rows: DataFrame) -> DataFrame:
+def with_account_columns(
+    transactions: DataFrame, account_rows: DataFrame, hot_accounts: Mapping | None = None
+) -> DataFrame:
     """Left join cleaned transactions to rows about their accounts, the ledger's columns first.
 
     Callers complete and materialize the account side first. The transactions then meet one join
     rather than several, and are not shuffled at all if that side proves small.
     """
     cleaned = declared_columns(transactions, TRANSACTIONS)
-    joined = salted_join(cleaned, account_rows, "account_id", "left", hot_in="either")
+    joined = salted_join(
+        cleaned, account_rows, "account_id", "left", hot_in="either", hot_rows=hot_accounts
+    )
     order = [*TRANSACTIONS.columns, *ACCOUNTS.columns, *CUSTOMERS.columns, *joined.columns]
     return joined.select(*sorted(joined.columns, key=order.index))
 

@@ -68,16 +68,20 @@ def account_weights(accounts: DataFrame, customers: DataFrame) -> DataFrame:
 
 def weighted_totals(transactions: DataFrame, weights: DataFrame) -> DataFrame:
     """Give the customer type totals of some transactions, from prepared account weights."""
-    per_account = (
+    by_type = (
         clean(transactions, TRANSACTIONS, "account_id", "transaction_type", "amount")
         .groupBy("account_id", "transaction_type")
-        .agg(F.sum("amount").alias("amount"))
-        .where(F.col("transaction_type").isNotNull())
+        .agg(F.sum("amount").alias("total_amount"))
     )
+    return totals_from_sums(by_type, weights)
+
+
+def totals_from_sums(by_type: DataFrame, weights: DataFrame) -> DataFrame:
+    """Give the customer type totals from each ``total_amount`` by account and transaction type."""
     return (
-        salted_join(weights, per_account, "account_id")
+        salted_join(weights, by_type.dropna(subset="transaction_type"), "account_id")
         .groupBy(*TOTALS_KEY)
-        .agg(total(F.col("amount") * F.col("weight")).alias("amount"))
+        .agg(total(F.col("total_amount") * F.col("weight")).alias("amount"))
     )
 
 
@@ -85,10 +89,13 @@ def customer_averages(
     transactions: DataFrame, accounts: DataFrame, customers: DataFrame
 ) -> DataFrame:
     """Average each known customer's amounts over all their accounts, every row weighing alike."""
+    return averages_from_sums(_per_account(transactions), accounts, customers)
+
+
+def averages_from_sums(per_account: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Give the customer averages from each account's sum and count."""
     per_customer = (
-        salted_join(
-            accounts.select("account_id", "customer_id"), _per_account(transactions), "account_id"
-        )
+        salted_join(accounts.select("account_id", "customer_id"), per_account, "account_id")
         .groupBy("customer_id")
         .agg(*combined_sum_and_count())
     )

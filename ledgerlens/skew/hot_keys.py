@@ -1,6 +1,6 @@
 """Finding the keys that have too many rows for one task."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The session setting for the fewest rows that a hot key has, and its default.
@@ -29,13 +29,16 @@ def find_hot_keys(rows: DataFrame, key: str) -> dict:
 
     A key is hot if it reaches the configured number of rows, and half of a task's even share.
     """
-    spark = rows.sparkSession
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows(spark))
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows(rows.sparkSession))
+    return hot_keys_among(rows.select(key).sample(fraction, seed=0), key, F.count("*") / fraction)
+
+
+def hot_keys_among(summary: DataFrame, key: str, row_count: Column) -> dict:
+    """Pick the hot keys from a smaller table, in which an aggregate gives each key's row count."""
+    spark = summary.sparkSession
     largest = (
-        rows.select(key)
-        .sample(fraction, seed=0)
-        .rollup(key)
-        .agg((F.count("*") / fraction).alias("_rows"), F.grouping(key).alias("_is_total"))
+        summary.rollup(key)
+        .agg(row_count.alias("_rows"), F.grouping(key).alias("_is_total"))
         .where(F.col("_rows") >= hot_key_rows(spark))
         .orderBy(F.desc("_is_total"), F.desc("_rows"))
         .take(1 + MAX_HOT_KEYS)

@@ -24,6 +24,7 @@ def salted_join(
     how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
     *,
     hot_in: Literal["rows", "lookup", "either"] = "rows",
+    hot_rows: Mapping | None = None,
 ) -> DataFrame:
     """Give the result of ``rows.join(lookup, key, how)`` without sending a hot key to one task.
 
@@ -32,13 +33,16 @@ def salted_join(
     copied. Adaptive execution alone does not do this when one side is an aggregate by the same key.
 
     ``hot_in`` names the sides on which a key can repeat without bound; only those are sampled.
+    ``hot_rows``, the hot keys of ``rows`` with their row counts, spare that side's sample.
     """
     only_filters = how in ("left_semi", "left_anti") and hot_in == "rows"
     if how not in ("inner", "left") and not only_filters:
         raise ValueError(f"A {how} join cannot be salted for keys that are hot in {hot_in}")
     if spark_will_broadcast(lookup):
         return rows.join(lookup, key, how)
-    in_rows = {} if hot_in == "lookup" or reads_little(rows) else find_hot_keys(rows, key)
+    in_rows = hot_rows
+    if in_rows is None:
+        in_rows = {} if hot_in == "lookup" or reads_little(rows) else find_hot_keys(rows, key)
     in_lookup = {} if hot_in == "rows" or reads_little(lookup) else find_hot_keys(lookup, key)
     if not in_rows and not in_lookup:
         return rows.join(lookup, key, how)

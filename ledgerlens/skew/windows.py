@@ -2,11 +2,11 @@
 
 A plain window sends all rows of a key to one task. Here a hot key's rows are cut, in order, into
 slices of similar size. The window runs within each slice, and what a slice needs from the others,
-such as the sum of all before it, comes from a table with one row per slice. Other keys are a
-single slice, and without hot keys the plan is that of a plain window.
+such as the sum of all before it, comes from a stored table with one row per slice. The rows of all
+other keys go through a plain window and no join.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -93,72 +93,75 @@ def _neighbour(row: Column, shift: Callable, edge_of_slice: Callable) -> Term:
 class SlicedWindow:
     """Rows that are ordered within each key, and to which window columns can be added."""
 
-    rows: DataFrame
+    whole: DataFrame
+    sliced: DataFrame | None
     key: str
     order: Sequence[str]
-    hot_keys: Sequence
 
     @classmethod
-    def over(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "SlicedWindow":
+    def over(
+        cls, rows: DataFrame, key: str, order: Sequence[str], hot_keys: Mapping | None = None
+    ) -> "SlicedWindow":
         """Order the rows of each non-null key, ascending with nulls first.
 
-        The rows are read up to four times, so costly ones should be materialized first. If they
-        carry their source order, even exact copies of one row can be cut apart.
+        ``hot_keys`` with their row counts spare a sample. If there are any, the rows are read
+        several times, so costly ones should be materialized first. If they carry their source
+        order, even exact copies of one row can be cut apart.
         """
         rows = rows.where(F.col(key).isNotNull())
-        sizes = find_hot_keys(rows, key)
-        if sizes:
-            tie_breaker = [SOURCE_ROW] if SOURCE_ROW in rows.columns else []
-            position = F.struct(*dict.fromkeys([*order, *tie_breaker]))
-            rows = _with_slices(rows, key, position, sizes)
-        return cls(rows, key, order, list(sizes))
+        found = find_hot_keys(rows, key) if hot_keys is None else hot_keys
+        sizes = {value: size for value, size in found.items() if value is not None}
+        if not sizes:
+            return cls(rows, None, key, order)
+        is_hot = F.col(key).isin(list(sizes))
+        tie_breaker = [SOURCE_ROW] if SOURCE_ROW in rows.columns else []
+        position = F.struct(*dict.fromkeys([*order, *tie_breaker]))
+        sliced = _with_slices(rows.where(is_hot), key, position, sizes)
+        return cls(rows.where(~is_hot), sliced, key, order)
 
     def with_columns(self, **terms: Term) -> "SlicedWindow":
         """Add window columns. However many are added, the rows are shuffled once."""
-        in_slice = Window.partitionBy(*self._partition).orderBy(*self.order)
-        rows = self.rows.withColumns({name: term.within(in_slice) for name, term in terms.items()})
-        if not self.hot_keys:
-            return replace(self, rows=rows)
+
+        def within(rows: DataFrame, *partition: str) -> DataFrame:
+            window = Window.partitionBy(*partition).orderBy(*self.order)
+            return rows.withColumns({name: term.within(window) for name, term in terms.items()})
+
+        whole = within(self.whole, self.key)
+        if self.sliced is None:
+            return replace(self, whole=whole)
 
         carried = {f"_carried_{name}": term for name, term in terms.items()}
         position = F.struct(*self.order)
         slices = Window.partitionBy(self.key).orderBy(_SLICE)
-        per_slice = (
-            self.rows.where(self._is_hot)
-            .groupBy(*self._partition)
+        per_slice = materialize(
+            self.sliced.groupBy(self.key, _SLICE)
             .agg(*[term.summary(position).alias(name) for name, term in carried.items()])
             .withColumns({name: term.across(F.col(name), slices) for name, term in carried.items()})
         )
         combined = {
-            name: term.combine(F.col(name), F.col(carry)).cast(rows.schema[name].dataType)
+            name: term.combine(F.col(name), F.col(carry)).cast(whole.schema[name].dataType)
             for (name, term), carry in zip(terms.items(), carried)
         }
-        joined = rows.join(F.broadcast(per_slice), self._partition, "left")
-        return replace(self, rows=joined.withColumns(combined).drop(*carried))
+        own = within(self.sliced, self.key, _SLICE)
+        joined = own.join(F.broadcast(per_slice), [self.key, _SLICE], "left")
+        return replace(self, whole=whole, sliced=joined.withColumns(combined).drop(*carried))
 
     def where(self, condition: Column) -> "SlicedWindow":
         """Keep some rows. Window columns added afterwards see only those."""
-        return replace(self, rows=self.rows.where(condition))
+        sliced = self.sliced and self.sliced.where(condition)
+        return replace(self, whole=self.whole.where(condition), sliced=sliced)
 
     def select(self, *columns: Column | str) -> DataFrame:
         """Return the result."""
-        return self.rows.select(*columns)
+        return self._from_both(lambda rows: rows.select(*columns))
 
     def select_distinct(self, *columns: Column | str) -> DataFrame:
         """Return each key with its distinct values, shuffling only the hot keys' rows again."""
-        values = self.rows.select(*self._partition, *columns)
-        if not self.hot_keys:
-            return values.distinct()
-        whole = values.where(~self._is_hot).distinct().drop(_SLICE)
-        return whole.unionByName(values.where(self._is_hot).drop(_SLICE).distinct())
-
-    @property
-    def _partition(self) -> list[str]:
-        return [self.key, _SLICE] if self.hot_keys else [self.key]
+        return self._from_both(lambda rows: rows.select(self.key, *columns).distinct())
 
-    @property
-    def _is_hot(self) -> Column:
-        return F.col(self.key).isin(self.hot_keys)
+    def _from_both(self, finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        whole = finish(self.whole)
+        return whole if self.sliced is None else whole.union(finish(self.sliced))
 
 
 def _with_slices(rows: DataFrame, key: str, position: Column, sizes: dict) -> DataFrame:
@@ -169,8 +172,7 @@ def _with_slices(rows: DataFrame, key: str, position: Column, sizes: dict) -> Da
     stride = min(slice_rows, _SAMPLED_ROWS_PER_SLICE)
     # The cuts are stored so that every pass over the rows, and every retry, sees the same ones.
     cuts = materialize(
-        rows.where(F.col(key).isin(list(sizes)))
-        .sample(stride / slice_rows, seed=0)
+        rows.sample(stride / slice_rows, seed=0)
         .select(key, position.alias("_cut"))
         .withColumn("_rank", F.row_number().over(Window.partitionBy(key).orderBy("_cut")))
         .where(F.col("_rank") % stride == 0)
