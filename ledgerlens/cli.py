@@ -1,8 +1,12 @@
-"""The command line: one subcommand per job, with that function's parameters as its options."""
+"""The command line: one subcommand per job, with that function's parameters as its options.
+
+A scheduled run must not go stale, so here the date that a job reports up to defaults to today.
+"""
 
 import argparse
 import inspect
 import logging
+import warnings
 from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal, InvalidOperation
@@ -11,7 +15,7 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
-from ledgerlens.errors import LedgerError
+from ledgerlens.errors import HeldBackWarning, LedgerError
 from ledgerlens.plans import (
     balances,
     churn,
@@ -23,11 +27,14 @@ from ledgerlens.plans import (
     training,
     upkeep,
 )
+from ledgerlens.policy import PERIOD_END, REPORTING_DATE, RESCORING_DATE
 from ledgerlens.session import build_session
 from ledgerlens.streaming import jobs as streams
 
 log = logging.getLogger(__name__)
 
+_CLOSING_DATES = (PERIOD_END, REPORTING_DATE, RESCORING_DATE)
+
 _JOB_MODULES = (
     publishing,
     staging,
@@ -73,14 +80,16 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if it refused its input."""
+    """Run one job. The exit status is 1 if it refused its input or held back part of its work."""
     options = vars(build_parser().parse_args(argv))
     job, master, show, save = (options.pop(name) for name in ("job", "master", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgerlens").setLevel(logging.INFO)
     spark = build_session(master)
     try:
-        result = jobs()[job](spark, **options)
+        with warnings.catch_warnings(record=True) as raised:
+            warnings.simplefilter("always", HeldBackWarning)
+            result = jobs()[job](spark, **options)
     except LedgerError as error:
         log.error("%s: %s", job, error)
         return 1
@@ -89,7 +98,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         result = spark.read.parquet(save)
     if show:
         result.show(show)
-    return 0
+    for warning in raised:
+        log.warning("%s: %s", job, warning.message)
+    return int(any(warning.category is HeldBackWarning for warning in raised))
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -105,6 +116,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
     if parameter.default is parameter.empty:
         absence = {"required": True}
+    elif parameter.default in _CLOSING_DATES:
+        absence = {"default": date.today(), "help": "default: today"}
+    elif kind == Sequence[date]:
+        absence = {"default": [date.today()], "help": "default: today"}
     else:
         absence = {"default": parameter.default, "help": "default: %(default)s"}
     command.add_argument("--" + parameter.name.replace("_", "-"), **reading, **absence)

@@ -31,3 +31,7 @@ class OutOfOrderError(LedgerError):
 
 class ConcurrentUpdateError(LedgerError):
     """Another job changed the same table first."""
+
+
+class HeldBackWarning(UserWarning):
+    """A job finished, but left out a part of its work because of its input."""

@@ -11,7 +11,7 @@ from ledgerlens.policy import CHURN_DAYS
 from ledgerlens.sources.ledger import Ledger
 from ledgerlens.sources.zone import Zone
 
-MODEL_NAME = "churn_forecast_model"
+MODEL_NAME = "refreshed_forecast_model"
 DECISIONS = "churn_model_refreshes"
 
 _DECISION_SCHEMA = (

@@ -1,6 +1,5 @@
 """The nightly run: all reports at once, and the whole way there from the landing folder."""
 
-import logging
 from collections.abc import Callable
 from datetime import date
 from decimal import Decimal
@@ -12,17 +11,18 @@ from pyspark.sql import functions as F
 from ledgerlens.errors import SingleClassError
 from ledgerlens.functions.frames import require_columns, union_all
 from ledgerlens.models.recency import TrainingSet
-from ledgerlens.operators import balances, churn, reports, risk
+from ledgerlens.operators import balances, churn, reports
+from ledgerlens.operators.account_summary import AccountSummary
+from ledgerlens.plans.outcomes import record_outcome
 from ledgerlens.plans.staging import landing_to_staging
 from ledgerlens.plans.training import train_and_save
+from ledgerlens.plans.upkeep import MERGED_TRANSACTIONS
 from ledgerlens.policy import CHURN_DAYS, HIGH_RISK_AMOUNT, REPORTING_DATE
 from ledgerlens.schemas import spec_named
 from ledgerlens.session import map_concurrently
 from ledgerlens.sources.ledger import Ledger, read_ledger
 from ledgerlens.sources.zone import Zone
 
-log = logging.getLogger(__name__)
-
 
 class _Report(NamedTuple):
     name: str
@@ -38,29 +38,18 @@ def publish_reports(
     as_of: date = REPORTING_DATE,
     threshold: Decimal = HIGH_RISK_AMOUNT,
     threshold_days: int = CHURN_DAYS,
+    merged_dir: str | None = None,
 ) -> DataFrame:
     """Publish the five reports and the churn table together, and return their control totals.
 
     Readers see either all the earlier outputs or all the new ones. The row counts and sums are
-    taken from the written files.
+    taken from the written files. Given the ``merged_dir`` that ``merge_transactions`` wrote to, the
+    corrected transactions there are reported on.
     """
-
-    def write(report: _Report) -> DataFrame:
-        control_total = F.coalesce(F.sum(report.money_column), F.lit(0)).cast("decimal(38,2)")
-        return update.replace(report.name, report.build()).agg(
-            F.lit(report.name).alias("report"),
-            F.count("*").alias("row_count"),
-            control_total.alias("control_total"),
-        )
-
     ledger = read_ledger(spark, data_dir, source_order=True)
-    for name, table in ledger._asdict().items():
-        require_columns(table, spec_named(name).columns, name)
-    outputs = _reports(ledger, as_of, threshold, threshold_days)
-    zone = Zone(spark, output_dir)
-    with zone.update() as update:
-        update.replace("control_totals", union_all(map_concurrently(spark, write, outputs)))
-    return zone.read("control_totals")
+    if merged_dir:
+        ledger = ledger._replace(transactions=Zone(spark, merged_dir).read(MERGED_TRANSACTIONS))
+    return _publish(ledger, Zone(spark, output_dir), as_of, threshold, threshold_days)
 
 
 def landing_to_reports(
@@ -76,7 +65,8 @@ def landing_to_reports(
     """Stage the CSV files, publish all reports, train the churn model, and return the totals.
 
     Each of the three steps replaces its outputs whole, so after a stop the job is simply run again.
-    Labels of one class do not hold back the reports; the earlier model then stays.
+    Labels of one class do not hold back the reports. The earlier model then stays, which a
+    ``HeldBackWarning`` and the table ``churn_model_outcome`` both say.
     """
     staging, output = Zone(spark, staging_dir), Zone(spark, output_dir)
     landing_to_staging(spark, landing_dir, staging.path)
@@ -88,36 +78,67 @@ def landing_to_reports(
         threshold=threshold,
         threshold_days=threshold_days,
     )
-    try:
-        with output.update() as update:
-            training = TrainingSet.of(read_ledger(spark, staging.path), as_of)
+    with output.update() as update:
+        training = TrainingSet.of(read_ledger(spark, staging.path), as_of)
+        try:
             train_and_save(update, training, threshold_days)
-    except SingleClassError as error:
-        log.warning("No new churn model: %s", error)
+            record_outcome(update, "churn_model")
+        except SingleClassError as error:
+            record_outcome(update, "churn_model", str(error))
     return output.read("customer_type_totals")
 
 
-def _reports(ledger: Ledger, as_of: date, threshold: Decimal, threshold_days: int) -> list[_Report]:
-    transactions = ledger.transactions
+def _publish(
+    ledger: Ledger, zone: Zone, as_of: date, threshold: Decimal, threshold_days: int
+) -> DataFrame:
+    def write(report: _Report) -> DataFrame:
+        control_total = F.coalesce(F.sum(report.money_column), F.lit(0)).cast("decimal(38,2)")
+        return update.replace(report.name, report.build()).agg(
+            F.lit(report.name).alias("report"),
+            F.count("*").alias("row_count"),
+            control_total.alias("control_total"),
+        )
+
+    for name, table in ledger._asdict().items():
+        require_columns(table, spec_named(name).columns, name)
+    with zone.update() as update:
+        summary = AccountSummary.of(ledger.transactions, threshold)
+        outputs = _reports(ledger, summary, as_of, threshold_days)
+        update.replace("control_totals", union_all(map_concurrently(zone.spark, write, outputs)))
+    return zone.read("control_totals")
+
+
+def _reports(
+    ledger: Ledger, summary: AccountSummary, as_of: date, threshold_days: int
+) -> list[_Report]:
+    """List the outputs. Only those by transaction or by month go back to the transactions."""
+    transactions, accounts, customers = ledger
+    hot = summary.hot_accounts()
     return [
         _Report(
             "customer_churn_results",
             "amount",
-            lambda: churn.labelled_transactions(*ledger, as_of, threshold_days),
+            lambda: churn.labelled_transactions(
+                *ledger, as_of, threshold_days, activity=summary.activity(as_of), hot_accounts=hot
+            ),
         ),
         _Report(
             "cumulative_balances",
             "cumulative_balance",
-            lambda: balances.distinct_running_totals(transactions),
+            lambda: balances.distinct_running_totals(transactions, hot_accounts=hot),
         ),
         _Report(
             "customer_averages",
             "average_transaction_amount",
-            lambda: reports.customer_averages(*ledger),
+            lambda: reports.averages_from_sums(summary.amounts(), accounts, customers),
         ),
-        _Report("customer_type_totals", "amount", lambda: reports.customer_type_totals(*ledger)),
-        _Report("monthly_summary", "total_amount", lambda: reports.monthly_summary(transactions)),
         _Report(
-            "high_risk_exposure", "amount", lambda: risk.high_risk_exposure(transactions, threshold)
+            "customer_type_totals",
+            "amount",
+            lambda: reports.totals_from_sums(
+                summary.by_type, reports.account_weights(accounts, customers)
+            ),
         ),
+        _Report("monthly_summary", "total_amount", lambda: reports.monthly_summary(transactions)),
+        _Report("high_risk_exposure", "amount", summary.exposure),
     ]

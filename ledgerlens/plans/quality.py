@@ -3,7 +3,6 @@
 For the audits of files, ``data_dir`` may also be a landing folder with the CSV files themselves.
 """
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +11,13 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.frames import union_all
 from ledgerlens.operators import audits, cleaning, column_types, profiling, records
 from ledgerlens.plans.loading import stage_deliveries
+from ledgerlens.plans.outcomes import record_outcome
 from ledgerlens.schemas import LEDGER_TABLES, TRANSACTIONS, TableSpec, spec_named
 from ledgerlens.session import map_concurrently
 from ledgerlens.sources.landing import Deliveries
 from ledgerlens.sources.ledger import read_deliveries, read_ledger, read_transactions
 from ledgerlens.sources.zone import Zone
 
-log = logging.getLogger(__name__)
-
 
 def landing_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every delivered file's header with the declared columns."""
@@ -62,9 +60,10 @@ def validate_landing_transactions(
     with zone.update() as update:
         faults = update.replace("transactions_faults", found)
         if strict and not faults.where(F.col("fault") != "missing").isEmpty():
-            log.warning("Transactions not staged; see transactions_faults in %s", update.zone.path)
+            record_outcome(update, "transactions_load", f"see transactions_faults in {zone.path}")
         else:
             stage_deliveries(update, deliveries, TRANSACTIONS)
+            record_outcome(update, "transactions_load")
     return zone.read("transactions_faults")
 
 

@@ -134,13 +134,16 @@ def churn_forecast(
     as_of: date = REPORTING_DATE,
     horizon_days: int = CHURN_DAYS,
 ) -> DataFrame:
-    """Predict from earlier history alone which accounts fell silent, and save the model."""
+    """Predict from earlier history alone which accounts fell silent, and save the model.
+
+    The model that ``churn_model_refresh`` keeps has another name, and stays as it is.
+    """
     cutoff = as_of - timedelta(horizon_days)
     zone = Zone(spark, output_dir)
     with zone.update() as update:
         examples = forecast.examples_at(read_ledger(spark, data_dir), cutoff)
         model = forecast.fit(examples)
-        model.save(update, refresh.MODEL_NAME)
+        model.save(update, forecast.MODEL_NAME)
 
         quality = forecast.held_out_quality(model, examples)
         log.info("Churn forecast on held-out accounts: %s", quality)

@@ -14,12 +14,14 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.errors import LedgerError
+from ledgerlens.functions.frames import literal_frame
 from ledgerlens.operators.churn import account_tenures
 from ledgerlens.operators.records import staged_schema
 from ledgerlens.plans.staging import FILES_PER_COMMIT
 from ledgerlens.plans.training import saved_model
 from ledgerlens.policy import HIGH_RISK_AMOUNT, REPORTING_DATE, SPELL_GAP_DAYS
-from ledgerlens.schemas import spec_named
+from ledgerlens.schemas import TRANSACTIONS, spec_named
 from ledgerlens.sources.landing import LandingTable
 from ledgerlens.sources.ledger import (
     read_accounts,
@@ -59,7 +61,7 @@ def stream_monthly_summary(
 ) -> DataFrame:
     """Keep the monthly total, average and count current as the ledger grows."""
     zone = Zone(spark, output_dir)
-    transactions = _feed(spark, data_dir, "ledger_transactions", files_per_batch)
+    transactions = _growing_ledger(zone, data_dir, files_per_batch)
     catch_up(writers.keep_monthly_summary(transactions, zone))
     return tables.MONTHLY_SUMMARY.read(zone)
 
@@ -73,7 +75,7 @@ def stream_customer_type_totals(
 ) -> DataFrame:
     """Keep the totals by customer, account and transaction type current as the ledger grows."""
     zone = Zone(spark, output_dir)
-    transactions = _feed(spark, data_dir, "ledger_transactions", files_per_batch)
+    transactions = _growing_ledger(zone, data_dir, files_per_batch)
     accounts, customers = read_accounts(spark, data_dir), read_customers(spark, data_dir)
     catch_up(writers.keep_customer_type_totals(transactions, accounts, customers, zone))
     return tables.CUSTOMER_TYPE_TOTALS.read(zone)
@@ -162,7 +164,7 @@ def stream_activity_spells(
 ) -> DataFrame:
     """Follow each account's spells of activity, each of which ends with a long silence."""
     zone = Zone(spark, output_dir)
-    transactions = _feed(spark, data_dir, "ledger_transactions", files_per_batch)
+    transactions = _growing_ledger(zone, data_dir, files_per_batch)
     catch_up(writers.keep_activity_spells(transactions, zone, max_gap_days))
     return tables.SPELLS.read(zone)
 
@@ -179,10 +181,22 @@ def stream_churn_scores(
     zone, ledger = Zone(spark, output_dir), read_ledger(spark, data_dir)
     model = saved_model(zone, ledger, as_of)
     tenures = materialize(account_tenures(ledger.accounts, ledger.customers, as_of))
-    transactions = _feed(spark, data_dir, "ledger_transactions", files_per_batch)
+    transactions = _growing_ledger(zone, data_dir, files_per_batch)
     catch_up(writers.keep_churn_scores(transactions, tenures, model, zone, as_of))
     return tables.CHURN_SCORES.read(zone)
 
 
 def _feed(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None) -> DataFrame:
     return read_feed(spark, table_path(spark, data_dir, table), files_per_batch)
+
+
+def _growing_ledger(zone: Zone, data_dir: str, files_per_batch: int | None) -> DataFrame:
+    """Follow the transactions of a staging folder as they are appended, or a plain table of them."""
+    spark, staging, name = zone.spark, Zone(zone.spark, data_dir), TRANSACTIONS.name
+    if not staging.has(name):
+        return _feed(spark, data_dir, f"ledger_{name}", files_per_batch)
+    folder, edition = staging.location(name), staging.edition(name)
+    zone.publish_if_absent("followed", lambda: literal_frame(spark, [[edition]], "edition string"))
+    if zone.read("followed").first().edition != edition:
+        raise LedgerError(f"{folder} was rewritten, and would be counted twice in {zone.path}")
+    return read_feed(spark, folder, files_per_batch)

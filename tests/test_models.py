@@ -187,7 +187,7 @@ def test_the_forecast_ranks_held_out_accounts_at_least_as_well_as_idleness(spark
     area = area_under_roc(test.probability, test.churn)
     assert area >= area_under_roc(test.days_idle, test.churn)
     assert zone.read("churn_forecast_quality").first().area_under_roc == pytest.approx(area)
-    assert zone.has(refresh.MODEL_NAME)
+    assert zone.has(forecast.MODEL_NAME) and not zone.has(refresh.MODEL_NAME)
 
 
 def test_the_forecast_of_odd_rows_learns_nothing_from_test_accounts(spark, odd_dir):

@@ -6,9 +6,11 @@ from datetime import date
 import pytest
 
 from ledgerlens.operators import balances, reports, risk
+from ledgerlens.plans.publishing import publish_reports
+from ledgerlens.skew.hot_keys import HOT_KEY_ROWS
 from ledgerlens.skew.joins import with_keys_in
 from ledgerlens.sources.ledger import Ledger, read_ledger
-from tests.support import physical_plan
+from tests.support import physical_plan, written_plans
 
 
 @pytest.fixture
@@ -65,3 +67,17 @@ def test_the_id_range_of_a_batch_reaches_the_scan_of_the_history(spark, ledger):
     batch = spark.range(70, 100).withColumnRenamed("id", "transaction_id")
     plan = physical_plan(with_keys_in(ledger.transactions, batch, "transaction_id"))
     assert "GreaterThanOrEqual(transaction_id,70), LessThanOrEqual(transaction_id,99)" in plan
+
+
+@pytest.mark.parametrize("report", [balances.distinct_running_totals, risk.unusual_transactions])
+def test_a_hot_account_costs_one_more_scan(ledger, configure, report):
+    configure(HOT_KEY_ROWS, 1000)
+    plan = physical_plan(report(ledger.transactions))
+    assert "_slice" in plan and plan.count("ledger_transactions") == 2
+
+
+def test_four_published_reports_share_one_scan(spark, sample_dir):
+    with written_plans() as plans:
+        publish_reports(spark, sample_dir)
+    # Beside that one: the monthly summary, the running totals and the rows of the churn table.
+    assert "".join(plans).count("ledger_transactions") == 4

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens import cli
 from ledgerlens.errors import (
     LedgerError,
     MalformedInputError,
@@ -17,7 +18,7 @@ from ledgerlens.errors import (
 )
 from ledgerlens.operators import records
 from ledgerlens.operators.column_types import infer_types, narrow_types
-from ledgerlens.plans import quality, staging
+from ledgerlens.plans import staging
 from ledgerlens.sources.csv_tables import read_csv, read_csv_tables
 from ledgerlens.sources.landing import LandingTable
 from ledgerlens.sources.zone import Zone
@@ -214,9 +215,11 @@ def test_the_staging_stream_reads_a_table_that_is_one_file(spark, landing):
         ("1,2", True, ("*", "malformed", "1,2"), False),
     ],
 )
-def test_only_errors_hold_back_a_strict_load(spark, tmp_path, zone, line, strict, fault, staged):
+def test_only_errors_hold_back_a_strict_load(tmp_path, zone, line, strict, fault, staged):
     landing = write_files(tmp_path, {"transactions/f": f"{HEADER}\n{line}\n"})
-    quality.validate_landing_transactions(spark, landing, zone.path, strict=strict)
+    options = ["--data-dir", landing, "--output-dir", zone.path, *["--no-strict"] * (not strict)]
+    assert cli.main(["--show", "0", "validate_landing_transactions", *options]) == (not staged)
+    assert zone.read("transactions_load_outcome").first().done == staged
     assert_rows(zone.read("transactions_faults"), ("f", 2, *fault))
     assert zone.has("transactions") == staged
 
