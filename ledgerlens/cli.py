@@ -19,6 +19,7 @@ from ledgerlens.errors import HeldBackWarning, LedgerError
 from ledgerlens.plans import (
     balances,
     churn,
+    nightly,
     publishing,
     quality,
     reports,
@@ -45,6 +46,7 @@ _JOB_MODULES = (
     churn,
     training,
     upkeep,
+    nightly,
     streams,
 )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.frames import union_all
 from ledgerlens.functions.ordering import first_row
 from ledgerlens.operators.cleaning import clean
-from ledgerlens.schemas import ACCOUNTS, CUSTOMERS, TRANSACTIONS
+from ledgerlens.schemas import ACCOUNTS, CUSTOMERS, TRANSACTIONS, TableSpec
 from ledgerlens.skew.joins import with_keys_in, with_keys_not_in
 from ledgerlens.skew.windows import SlicedWindow, next_row, previous_row, running_max, running_sum
 from ledgerlens.sources.scratch import materialize
@@ -79,10 +79,11 @@ def books_after(transactions: DataFrame, arrivals: DataFrame) -> DataFrame:
     return union_all(part.select(*TRANSACTIONS.columns) for part in (untouched, latest))
 
 
-def typed_like(arrivals: DataFrame, history: DataFrame) -> DataFrame:
-    """Leave arriving transactions raw if the history is, and clean them if its dates are typed."""
-    same_types = arrivals.schema["date"].dataType == history.schema["date"].dataType
-    return arrivals if same_types else clean(arrivals, TRANSACTIONS)
+def typed_like(arrivals: DataFrame, history: DataFrame, spec: TableSpec = TRANSACTIONS) -> DataFrame:
+    """Leave arrivals raw if the history is, and clean them if its dates are typed."""
+    stored_types = dict(history.dtypes)
+    same_types = all(stored_types.get(name, own) == own for name, own in arrivals.dtypes)
+    return arrivals if same_types else clean(arrivals, spec)
 
 
 def first_sightings(arrivals: DataFrame, seen: DataFrame) -> DataFrame:

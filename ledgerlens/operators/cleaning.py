@@ -60,6 +60,12 @@ def with_typed_ids(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return clean(rows, TableSpec(spec.name, ids))
 
 
+def with_declared_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add the declared columns that a table lacks, as nulls."""
+    absent = {name: kind for name, kind in spec.columns.items() if name not in rows.columns}
+    return rows.withColumns({n: F.lit(None).cast(SQL_TYPES[kind]) for n, kind in absent.items()})
+
+
 def dated(transactions: DataFrame, *columns: str, strict_dates: bool = False) -> DataFrame:
     """Return ``date`` and the named columns, cleaned, of the transactions that have a date."""
     rows = clean(transactions, TRANSACTIONS, "date", *columns, strict_dates=strict_dates)

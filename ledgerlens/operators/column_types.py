@@ -46,10 +46,18 @@ def types_by_file(lines: DataFrame) -> DataFrame:
     )
 
 
-def infer_types(table: DataFrame, *, leave: Collection[str] = ()) -> DataFrame:
+def lossless_type(value: Column) -> Column:
+    """Aggregate: as ``inferred_type``, but text wherever a double would blur what was written."""
+    inferred = inferred_type(value)
+    keeps_digits = F.bool_and(value.rlike(r"\.[0-9]{1,2}\z") & (F.length(value) <= 16))
+    return F.when((inferred != "double") | keeps_digits, inferred).otherwise("string")
+
+
+def infer_types(table: DataFrame, *, leave: Collection[str] = (), lossless: bool = False) -> DataFrame:
     """Turn the text columns that hold only numbers, padded or not, into numeric columns."""
     text = [name for name, sql_type in table.drop(*leave).dtypes if sql_type == "string"]
-    types = _measure(table, {name: inferred_type(strip(column(name))) for name in text})
+    choose = lossless_type if lossless else inferred_type
+    types = _measure(table, {name: choose(strip(column(name))) for name in text})
     numeric = {name: sql_type for name, sql_type in types.items() if sql_type != "string"}
     return table.withColumns({name: strip(column(name)).cast(numeric[name]) for name in numeric})
 

@@ -13,8 +13,9 @@ from ledgerlens.functions.frames import require_columns, union_all
 from ledgerlens.models.recency import TrainingSet
 from ledgerlens.operators import balances, churn, reports
 from ledgerlens.operators.account_summary import AccountSummary
+from ledgerlens.operators.cleaning import with_declared_columns
 from ledgerlens.plans.outcomes import record_outcome
-from ledgerlens.plans.staging import landing_to_staging
+from ledgerlens.plans.staging import convert_available_tables, landing_to_staging
 from ledgerlens.plans.training import train_and_save
 from ledgerlens.plans.upkeep import MERGED_TRANSACTIONS
 from ledgerlens.policy import CHURN_DAYS, HIGH_RISK_AMOUNT, REPORTING_DATE
@@ -88,6 +89,31 @@ def landing_to_reports(
     return output.read("customer_type_totals")
 
 
+def converted_tables_to_reports(
+    spark: SparkSession,
+    landing_dir: str,
+    staging_dir: str | None = None,
+    output_dir: str | None = None,
+    *,
+    as_of: date | None = None,
+    threshold: Decimal = HIGH_RISK_AMOUNT,
+    threshold_days: int = CHURN_DAYS,
+) -> DataFrame:
+    """Convert the CSV files without schemas, then publish all reports and the model from them.
+
+    Whatever types were inferred, unreadable ids and amounts count as null. Labels are as of today by
+    default; if they hold one class, the job stops after the reports. Returns the customer averages.
+    """
+    staging, output, as_of = Zone(spark, staging_dir), Zone(spark, output_dir), as_of or date.today()
+    convert_available_tables(spark, landing_dir, staging.path, lossless=True)
+    converted = read_ledger(spark, staging.path, source_order=True)._asdict()
+    ledger = Ledger(*(with_declared_columns(rows, spec_named(n)) for n, rows in converted.items()))
+    _publish(ledger, output, as_of, threshold, threshold_days)
+    with output.update() as update:
+        train_and_save(update, TrainingSet.of(ledger, as_of), threshold_days)
+    return output.read("customer_averages")
+
+
 def _publish(
     ledger: Ledger, zone: Zone, as_of: date, threshold: Decimal, threshold_days: int
 ) -> DataFrame:

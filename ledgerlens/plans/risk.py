@@ -4,7 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import customers, risk, sketches
+from ledgerlens.operators import customers, reversals, risk, sketches
 from ledgerlens.policy import HIGH_RISK_AMOUNT
 from ledgerlens.sources.ledger import read_accounts, read_ledger, read_transactions
 from ledgerlens.sources.zone import Zone
@@ -65,6 +65,13 @@ def unusual_transactions(
     return risk.unusual_transactions(transactions, factor, min_rows)
 
 
+def match_reversals(
+    spark: SparkSession, data_dir: str, *, threshold: Decimal = HIGH_RISK_AMOUNT
+) -> DataFrame:
+    """Pair each reversal with the transaction it cancels, and mark those that undo a high risk."""
+    return reversals.match_reversals(read_transactions(spark, data_dir), threshold)
+
+
 def linked_customers(
     spark: SparkSession, data_dir: str, *, threshold: Decimal = HIGH_RISK_AMOUNT
 ) -> DataFrame:

@@ -62,3 +62,19 @@ exposures AS (
 SELECT customer_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size,
     coalesce(exposure, 0)::DECIMAL(28, 2) AS group_exposure
 FROM members LEFT JOIN exposures USING (group_id)"""
+
+# A reversal cancels the latest original from which originals and reversals balance up to it.
+MATCH_REVERSALS = """
+WITH steps AS (
+    SELECT *, sum(sign(amount)) OVER (
+        PARTITION BY account_id, abs(amount) ORDER BY transaction_id, amount) AS height
+    FROM (SELECT DISTINCT account_id, transaction_id, amount FROM ledger_transactions)
+    WHERE account_id IS NOT NULL AND amount <> 0)
+SELECT reversal.account_id, reversal.transaction_id, reversal.amount,
+    max(original.transaction_id) AS original_id,
+    coalesce(max(original.amount) > 10000, false) AS high_risk
+FROM steps AS reversal
+LEFT JOIN steps AS original
+    ON original.account_id = reversal.account_id AND original.amount = -reversal.amount
+    AND original.transaction_id < reversal.transaction_id AND original.height = reversal.height + 1
+WHERE reversal.amount < 0 GROUP BY 1, 2, 3"""

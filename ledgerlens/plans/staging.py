@@ -105,10 +105,12 @@ def convert_available_tables(
     staging_dir: str | None = None,
     *,
     tables: Sequence[str] = TABLE_NAMES,
+    lossless: bool = False,
 ) -> DataFrame:
     """Convert any CSV tables to Parquet without a schema, reporting and skipping missing ones.
 
-    Columns that hold only numbers become numeric. Text keeps its padding.
+    Columns that hold only numbers become numeric, unless ``lossless`` is set and a double would not
+    keep their digits. Text keeps its padding.
     """
 
     def convert(table: str) -> tuple:
@@ -117,7 +119,7 @@ def convert_available_tables(
             log.warning("Table %s has no files in %s and is skipped", table, landing_dir)
             return table, "missing", None, None, None
         loader = Loader.begin(update, deliveries, table, keep_padding=True)
-        load = loader.finish(infer_types(loader.rows, leave=PROVENANCE))
+        load = loader.finish(infer_types(loader.rows, leave=PROVENANCE, lossless=lossless))
         if not load.consistent:
             log.warning("Table %s was %s and is now %s", table, load.source, load.staged)
         return table, "converted", *load.staged, ",".join(sorted(loader.headers))

@@ -27,6 +27,7 @@ from ledgerlens.sources.ledger import read_accounts, read_incoming, read_transac
 from ledgerlens.sources.scratch import materialize
 from ledgerlens.sources.zone import Update, Zone
 
+APPENDED_TRANSACTIONS = "appended_transactions"
 MERGED_TRANSACTIONS = "merged_transactions"
 
 _MOVEMENTS = (
@@ -37,7 +38,7 @@ _MOVEMENTS = (
 
 def append_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append arriving transactions to the history as they are, aligning columns by name."""
-    zone, table = Zone(spark, output_dir), "appended_transactions"
+    zone, table = Zone(spark, output_dir), APPENDED_TRANSACTIONS
     zone.publish_if_absent(table, lambda: read_transactions(spark, data_dir))
     with zone.update() as update:
         if arrivals := unseen_arrivals(update, table, data_dir):

@@ -25,6 +25,11 @@ class TableSpec:
     columns: Mapping[str, Kind]
     choices: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
 
+    @property
+    def key(self) -> str:
+        """The column that identifies a row, which comes first."""
+        return next(iter(self.columns))
+
 
 CUSTOMERS = TableSpec(
     "customers",

@@ -95,13 +95,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def move_data_files(spark: SparkSession, source: str, target: str) -> None:
-    """Move the files that Spark wrote below a folder to the same places below another."""
+def move_data_files(spark: SparkSession, source: str, target: str, label: str) -> None:
+    """Move the files that Spark wrote below a folder to another, with a label in their names."""
     for name in list_names(spark, source):
         if not is_file(spark, join(source, name)):
-            move_data_files(spark, join(source, name), join(target, name))
+            move_data_files(spark, join(source, name), join(target, name), label)
         elif name.startswith("part-"):
-            move(spark, join(source, name), join(target, name))
+            # The new names sort by label, and after those that Spark gives.
+            move(spark, join(source, name), join(target, f"part-v{label}{name.removeprefix('part')}"))
 
 
 class OwnPaths:

@@ -232,7 +232,7 @@ class Zone:
             if not filesystem.exists(self.spark, draft):
                 continue
             if version != table.edition:
-                filesystem.move_data_files(self.spark, draft, folder)
+                filesystem.move_data_files(self.spark, draft, folder, version)
                 continue
             if table.retires and filesystem.exists(self.spark, folder):
                 filesystem.move(self.spark, folder, self._aside(name, table.retires))

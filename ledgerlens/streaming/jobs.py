@@ -24,6 +24,7 @@ from ledgerlens.policy import HIGH_RISK_AMOUNT, REPORTING_DATE, SPELL_GAP_DAYS
 from ledgerlens.schemas import TRANSACTIONS, spec_named
 from ledgerlens.sources.landing import LandingTable
 from ledgerlens.sources.ledger import (
+    Ledger,
     read_accounts,
     read_customers,
     read_ledger,
@@ -140,6 +141,21 @@ def stream_new_transactions(
     return tables.NEW_TRANSACTIONS.read(zone)
 
 
+def stream_held_transactions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Hold back transactions whose account or customer has not arrived, and release them once it has."""
+    zone = Zone(spark, output_dir)
+    feeds = (_feed(spark, data_dir, f"incoming_{name}", files_per_batch) for name in Ledger._fields)
+    accounts, customers = read_accounts(spark, data_dir), read_customers(spark, data_dir)
+    catch_up(writers.gate_transactions(Ledger(*feeds), accounts, customers, zone))
+    return tables.GATED_TRANSACTIONS.read(zone).drop("received_at")
+
+
 def stream_upsert_customers(
     spark: SparkSession,
     data_dir: str,

@@ -60,3 +60,19 @@ numbered AS (
 SELECT account_id, min(date) AS first_date, max(date) AS last_date, count(*) AS row_count,
     {total("amount")} AS total_amount
 FROM numbered GROUP BY account_id, spell"""
+
+HELD_TRANSACTIONS = """
+WITH account_rows AS (
+    SELECT account_id, customer_id, '-infinity'::TIMESTAMP AS account_at FROM ledger_accounts
+    UNION ALL SELECT account_id, customer_id, received_at FROM incoming_accounts),
+customer_rows AS (
+    SELECT customer_id, '-infinity'::TIMESTAMP AS customer_at FROM ledger_customers
+    UNION ALL SELECT customer_id, received_at FROM incoming_customers),
+ready AS (
+    SELECT account_id, min(greatest(account_at, customer_at)) AS ready_at
+    FROM account_rows JOIN customer_rows USING (customer_id) GROUP BY account_id)
+SELECT arrival_id, transaction_id, account_id, amount,
+    if(ready_at IS NULL, NULL, greatest(received_at, ready_at)) AS released_at,
+    CASE WHEN ready_at IS NULL THEN 'held' WHEN ready_at <= received_at THEN 'direct'
+        ELSE 'released' END AS status
+FROM incoming_transactions LEFT JOIN ready USING (account_id)"""

@@ -91,3 +91,16 @@ CHURN_SCORES = LiveTable(
     "prediction int",
     key=("account_id",),
 )
+KNOWN_CUSTOMERS = LiveTable("live_known_customers", "customer_id bigint, received_at timestamp_ntz")
+KNOWN_HOLDINGS = LiveTable(
+    "live_known_holdings", "account_id bigint, customer_id bigint, received_at timestamp_ntz"
+)
+READY_ACCOUNTS = LiveTable(
+    "live_ready_accounts", "account_id bigint, ready_at timestamp_ntz", key=("account_id",)
+)
+GATED_TRANSACTIONS = LiveTable(
+    "live_gated_transactions",
+    "arrival_id bigint, transaction_id bigint, account_id bigint, amount decimal(18,2), "
+    "received_at timestamp_ntz, released_at timestamp_ntz, status string",
+    key=("arrival_id",),
+)

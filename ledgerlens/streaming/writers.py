@@ -17,7 +17,16 @@ from ledgerlens.functions.frames import union_all
 from ledgerlens.functions.money import total
 from ledgerlens.models.classifier import ChurnClassifier
 from ledgerlens.models.recency import score_accounts
-from ledgerlens.operators import activity, balances, changes, churn, postings, reports, risk
+from ledgerlens.operators import (
+    activity,
+    balances,
+    changes,
+    churn,
+    postings,
+    readiness,
+    reports,
+    risk,
+)
 from ledgerlens.operators.cleaning import clean
 from ledgerlens.plans.loading import stage_unseen
 from ledgerlens.plans.staging import FILES_PER_COMMIT
@@ -26,6 +35,7 @@ from ledgerlens.policy import HIGH_RISK_AMOUNT, SPELL_GAP_DAYS
 from ledgerlens.schemas import TRANSACTIONS
 from ledgerlens.skew.joins import with_keys_in
 from ledgerlens.sources.landing import LandingTable
+from ledgerlens.sources.ledger import Ledger
 from ledgerlens.sources.scratch import materialize
 from ledgerlens.sources.zone import Update, Zone
 from ledgerlens.streaming import tables
@@ -164,6 +174,54 @@ def pass_new_transactions(arrivals: DataFrame, history: DataFrame, zone: Zone) -
     return into_zone(needed, zone, table.name, append_unseen)
 
 
+def gate_transactions(
+    arrivals: Ledger, staged_accounts: DataFrame, staged_customers: DataFrame, zone: Zone
+) -> DataStreamWriter:
+    """Pass the transactions whose account and customer are known, and hold the others until they are.
+
+    Decisions follow the times at which rows were received, not their batches. Whenever a batch makes
+    an account ready sooner, the transactions that had to wait for it are decided again.
+    """
+    table, ready_table = tables.GATED_TRANSACTIONS, tables.READY_ACCOUNTS
+    holdings, customers = tables.KNOWN_HOLDINGS, tables.KNOWN_CUSTOMERS
+    columns = ("arrival_id", "transaction_id", "account_id", "amount", "received_at")
+
+    def learn(update: Update, accounts: DataFrame, people: DataFrame) -> DataFrame:
+        """Store account and customer rows, and return the ready times of the accounts they touch."""
+        new_holdings = materialize(readiness.first_known(accounts, "account_id", "customer_id"))
+        new_customers = materialize(readiness.first_known(people, "customer_id"))
+        waiting = with_keys_in(holdings.read(zone), new_customers, "customer_id")
+        touched = materialize(new_holdings.unionByName(waiting))
+        holders = new_customers.union(with_keys_in(customers.read(zone), touched, "customer_id"))
+        times = readiness.ready_accounts(touched, holders).union(ready_table.look_up(zone, touched))
+        ready = materialize(times.groupBy("account_id").agg(F.min("ready_at").alias("ready_at")))
+        holdings.write(update, new_holdings)
+        customers.write(update, new_customers)
+        ready_table.write(update, ready)
+        return ready
+
+    def gate(update: Update, batch: DataFrame) -> None:
+        stored = materialize(batch, zone.spark)
+        new = Ledger(*(stored.where(F.col("feed") == name) for name in Ledger._fields))
+        changed = learn(update, new.accounts, new.customers)
+        waited = with_keys_in(table.read(zone).where("status != 'direct'"), changed, "account_id")
+        times = changed.union(ready_table.look_up(zone, new.transactions))
+        ready = times.groupBy("account_id").agg(F.min("ready_at").alias("ready_at"))
+        undecided = materialize(union_all(rows.select(*columns) for rows in (new.transactions, waited)))
+        table.write(update, readiness.with_release(undecided, ready))
+
+    if not zone.has(ready_table.name):
+        with zone.update() as start:
+            learn(start, *map(readiness.known_from_the_start, (staged_accounts, staged_customers)))
+    needed = Ledger(
+        arrivals.transactions.select(*columns),
+        arrivals.accounts.select("account_id", "customer_id", "received_at"),
+        arrivals.customers.select("customer_id", "received_at"),
+    )
+    feeds = union_all(rows.withColumn("feed", F.lit(name)) for name, rows in needed._asdict().items())
+    return into_zone(feeds, zone, table.name, gate)
+
+
 def keep_customers(arrivals: DataFrame, customers: DataFrame, zone: Zone) -> DataStreamWriter:
     """Keep one current row per customer. A missing detail never erases a known one."""
     table = tables.CUSTOMERS

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens import cli
-from ledgerlens.errors import LedgerError
+from ledgerlens.errors import LedgerError, SingleClassError
 from ledgerlens.operators.churn import split_transactions
 from ledgerlens.plans import publishing, staging, training, upkeep
 from ledgerlens.sources.zone import Zone
@@ -94,6 +94,21 @@ def test_reports_on_converted_tables_with_a_bad_id(spark, landing, staged, outpu
     assert_rows(output.read("customer_averages"), *((n, Decimal("1.50")) for n in IDS))
 
 
+def test_converted_tables_keep_long_ids_and_stop_at_one_class(spark, landing, staged, output):
+    long_id = 2**60 + 1
+    files = {
+        "accounts/more.csv": f"account_id,customer_id\n{long_id},0\n{long_id + 1},1\n{10**20},2",
+        "transactions/more.csv": f"account_id,amount\n{long_id},2.5\n3,1.005\n4.0,9",
+    }
+    write_files(Path(landing), files)
+    with pytest.raises(SingleClassError):
+        publishing.converted_tables_to_reports(
+            spark, landing, staged, output.path, as_of=date(2000, 1, 1)
+        )
+    averages = [(n, Decimal("1.50" if n else "2.00")) for n in IDS]
+    assert_rows(output.read("customer_averages"), *averages)
+
+
 def test_a_scheduled_run_is_as_of_today_and_fails_if_it_skips_the_model(landing, output):
     options = ["--landing-dir", landing, "--output-dir", output.path, "--threshold-days", "1"]
     assert cli.main(["--show", "0", "landing_to_reports", *options]) == 1

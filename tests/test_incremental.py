@@ -30,6 +30,7 @@ STREAMS_IN_ANY_ORDER = [
     (jobs.stream_activity_spells, "ledger_transactions", jobs_sql.ACTIVITY_SPELLS),
     (jobs.stream_high_risk_alerts, TRANSACTION_FEED, jobs_sql.HIGH_RISK_ALERTS),
     (jobs.stream_high_risk_exposure, TRANSACTION_FEED, jobs_sql.HIGH_RISK_EXPOSURE),
+    (jobs.stream_held_transactions, "incoming_customers", jobs_sql.HELD_TRANSACTIONS),
     (jobs.stream_upsert_customers, "incoming_customers", jobs_sql.UPSERT_CUSTOMERS),
 ]
 STREAMS_IN_ARRIVAL_ORDER = [

@@ -8,6 +8,7 @@ from ledgerlens.operators.cleaning import clean
 from ledgerlens.plans import (
     balances_sql,
     churn_sql,
+    nightly_sql,
     publishing_sql,
     quality_sql,
     reports_sql,
@@ -26,7 +27,16 @@ from tests.support import (
     written_plans,
 )
 
-MODULES = (balances_sql, churn_sql, publishing_sql, quality_sql, reports_sql, risk_sql, upkeep_sql)
+MODULES = (
+    balances_sql,
+    churn_sql,
+    nightly_sql,
+    publishing_sql,
+    quality_sql,
+    reports_sql,
+    risk_sql,
+    upkeep_sql,
+)
 STATEMENTS = {
     name.lower(): sql
     for module in MODULES

@@ -21,7 +21,7 @@ from ledgerlens.sources.ledger import read_ledger
 from ledgerlens.sources.zone import Zone
 from ledgerlens.streaming.jobs import stream_churn_scores
 from tests.stops import stopped_at_commit
-from tests.support import assert_matches_sql, assert_rows, data_folder, frame, run_sql, write_tables
+from tests.support import assert_matches_sql, assert_rows, data_folder, data_folder, frame, run_sql, write_tables
 
 CUTOFF = date(2022, 11, 27)
 LABELLED_ACCOUNTS = f"SELECT * EXCLUDE (earlier_rows) FROM ({training_sql.HISTORY_BEFORE_CUTOFF})"
@@ -190,6 +190,13 @@ def test_the_forecast_ranks_held_out_accounts_at_least_as_well_as_idleness(spark
     assert zone.has(forecast.MODEL_NAME) and not zone.has(refresh.MODEL_NAME)
 
 
+def test_the_area_under_the_curve_is_exact_for_many_accounts(spark, zone):
+    scored = training.churn_forecast(spark, data_folder("sf0.1"), zone.path)
+    test = scored.where("split = 'test'").toPandas()
+    reported = zone.read("churn_forecast_quality").first().area_under_roc
+    assert reported == pytest.approx(area_under_roc(test.probability, test.churn), abs=1e-9)
+
+
 def test_the_forecast_of_odd_rows_learns_nothing_from_test_accounts(spark, odd_dir):
     result = training.churn_forecast(spark, odd_dir)
     assert_matches_sql(result.drop("split", "probability"), LABELLED_ACCOUNTS, odd_dir)
