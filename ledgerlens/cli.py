@@ -10,7 +10,7 @@ import warnings
 from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal, InvalidOperation
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -51,11 +51,11 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Return all jobs by name: the public functions of the job modules that take a session."""
     return {
         name: member
-        for module in _JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
@@ -64,14 +64,14 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """Describe every job and its options."""
-    parser = argparse.ArgumentParser(prog="ledgerlens", description="Run a ledger job on Spark.")
+    parser = argparse.ArgumentParser(prog="ledgerlens", description="Run a job on Spark.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print")
     parser.add_argument("--save", metavar="PATH", help="new Parquet folder for the whole result")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description
@@ -81,9 +81,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> int:
     """Run one job. The exit status is 1 if it refused its input or held back part of its work."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(modules).parse_args(argv))
     job, master, show, save = (options.pop(name) for name in ("job", "master", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgerlens").setLevel(logging.INFO)
@@ -91,7 +91,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with warnings.catch_warnings(record=True) as raised:
             warnings.simplefilter("always", HeldBackWarning)
-            result = jobs()[job](spark, **options)
+            result = jobs(modules)[job](spark, **options)
     except LedgerError as error:
         log.error("%s: %s", job, error)
         return 1

@@ -14,7 +14,7 @@ def is_held_out(key: str, test_share: float = TEST_SHARE, seed: int = SEED) -> C
     """Pick about ``test_share`` of the keys.
 
     The choice is a hash of the key and the seed, so it survives retries and repartitioning, and
-    rows with one key always fall on the same side. The key counts as a number, however it is stored.
+    rows with one key always fall on the same side. The key counts as a number, whatever its type.
     """
     if not 0 <= test_share <= 1:
         raise ValueError(f"test_share must be between 0 and 1, not {test_share}")

@@ -18,7 +18,7 @@ from ledgerlens.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class AccountSummary:
-    """Stored sums, counts and latest dates ``by_type``: one row per account and transaction type."""
+    """Stored sums, counts and latest dates, with one row per account and transaction type."""
 
     by_type: DataFrame
 

@@ -79,7 +79,9 @@ def books_after(transactions: DataFrame, arrivals: DataFrame) -> DataFrame:
     return union_all(part.select(*TRANSACTIONS.columns) for part in (untouched, latest))
 
 
-def typed_like(arrivals: DataFrame, history: DataFrame, spec: TableSpec = TRANSACTIONS) -> DataFrame:
+def typed_like(
+    arrivals: DataFrame, history: DataFrame, spec: TableSpec = TRANSACTIONS
+) -> DataFrame:
     """Leave arrivals raw if the history is, and clean them if its dates are typed."""
     stored_types = dict(history.dtypes)
     same_types = all(stored_types.get(name, own) == own for name, own in arrivals.dtypes)

@@ -43,14 +43,15 @@ def labelled_transactions(
     """Give every transaction its account, customer, recency, tenure and churn label.
 
     ``as_of`` is today by default. A missing tenure takes the mean over all rows that have one.
-    The accounts' ``activity`` and the ``hot_accounts``, if known, each spare a pass over the ledger.
+    The accounts' ``activity`` and the ``hot_accounts``, if known, each spare a pass.
     """
     as_of = as_of or date.today()
     activity = activity or account_activity(transactions, as_of)
     detailed = with_account_details(activity, accounts, customers)
     account_rows = materialize(detailed.withColumn(TENURE, days_ago("join_date", as_of)))
     mean = mean_tenure(account_rows, F.col("transaction_count"))
-    joined = with_account_columns(transactions, account_rows.drop("transaction_count"), hot_accounts)
+    described = account_rows.drop("transaction_count")
+    joined = with_account_columns(transactions, described, hot_accounts)
     return joined.withColumns(
         {TENURE: filled_tenure(mean), "churn": churn_label(F.col(RECENCY), threshold_days)}
     )

@@ -49,7 +49,8 @@ def clean(rows: DataFrame, spec: TableSpec, *only: str, strict_dates: bool = Fal
             cleaned[name] = F.when(number == F.col(name), number)
         elif kind and stored_type != SQL_TYPES[kind]:
             is_number = isinstance(rows.schema[name].dataType, NumericType)
-            value = F.col(name).cast("string") if is_number and kind is not Kind.MONEY else F.col(name)
+            as_text = is_number and kind is not Kind.MONEY
+            value = F.col(name).cast("string") if as_text else F.col(name)
             cleaned[name] = value.try_cast(SQL_TYPES[kind])
     return rows.withColumns(cleaned)
 

@@ -53,7 +53,9 @@ def lossless_type(value: Column) -> Column:
     return F.when((inferred != "double") | keeps_digits, inferred).otherwise("string")
 
 
-def infer_types(table: DataFrame, *, leave: Collection[str] = (), lossless: bool = False) -> DataFrame:
+def infer_types(
+    table: DataFrame, *, leave: Collection[str] = (), lossless: bool = False
+) -> DataFrame:
     """Turn the text columns that hold only numbers, padded or not, into numeric columns."""
     text = [name for name, sql_type in table.drop(*leave).dtypes if sql_type == "string"]
     choose = lossless_type if lossless else inferred_type

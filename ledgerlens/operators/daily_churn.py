@@ -57,7 +57,7 @@ def daily_labels(
 
 
 def _dates_in_books(transactions: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Give each row's account and date, with the days it ``entered`` and was ``replaced``, if any."""
+    """Give each row's account and date, with any days it ``entered`` and was ``replaced``."""
     following_day = F.lead("received_day").over(
         Window.partitionBy("transaction_id").orderBy("received_day")
     )

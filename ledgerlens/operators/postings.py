@@ -74,7 +74,8 @@ def postings(
         corrections.select("received_day", *[f"replaces.{name}" for name in ENTRY], "sign"),
     ]
     if ledger is not None:
-        first = opposite.where(F.isnull("replaces")).select("transaction_id", "received_day", "sign")
+        first = opposite.where(F.isnull("replaces"))
+        first = first.select("transaction_id", "received_day", "sign")
         recent = ledger.where(could_match(ledger, first, "transaction_id"))
         replaced = salted_join(recent.select("transaction_id", *ENTRY), first, "transaction_id")
         parts.append(clean(replaced, TRANSACTIONS).select("received_day", *ENTRY, "sign"))

@@ -13,7 +13,8 @@ def known_from_the_start(rows: DataFrame) -> DataFrame:
 
 def first_known(rows: DataFrame, *key: str) -> DataFrame:
     """Give each non-null key the earliest time at which it was received."""
-    return rows.dropna(subset=list(key)).groupBy(*key).agg(F.min("received_at").alias("received_at"))
+    earliest = F.min("received_at").alias("received_at")
+    return rows.dropna(subset=list(key)).groupBy(*key).agg(earliest)
 
 
 def ready_accounts(holdings: DataFrame, customers: DataFrame) -> DataFrame:

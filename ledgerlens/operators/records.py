@@ -117,7 +117,8 @@ def header_names(files: DataFrame) -> list[str]:
     """List the distinct stripped header names, roughly in the order the files have them."""
     limit = int(files.sparkSession.conf.get(MAX_COLUMNS, str(DEFAULT_MAX_COLUMNS)))
     found = (
-        files.select("file_name", F.posexplode(usable_names(F.col("header"))).alias("index", "name"))
+        files.withColumn("names", usable_names(F.col("header")))
+        .select("file_name", F.posexplode("names").alias("index", "name"))
         .groupBy("name")
         .agg(F.avg("index").alias("place"), F.count("*").alias("uses"), F.min("file_name"))
         .orderBy("place", "name")

@@ -92,7 +92,9 @@ def customer_averages(
     return averages_from_sums(_per_account(transactions), accounts, customers)
 
 
-def averages_from_sums(per_account: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
+def averages_from_sums(
+    per_account: DataFrame, accounts: DataFrame, customers: DataFrame
+) -> DataFrame:
     """Give the customer averages from each account's sum and count."""
     per_customer = (
         salted_join(accounts.select("account_id", "customer_id"), per_account, "account_id")

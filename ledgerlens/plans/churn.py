@@ -36,7 +36,11 @@ def publish_churn_table(
 
 
 def customer_churn_results(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = REPORTING_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: date = REPORTING_DATE,
 ) -> DataFrame:
     """Publish the churn table as of a reporting date, so that every run gives the same labels."""
     return publish_churn_table(spark, data_dir, output_dir, as_of=as_of)

@@ -78,7 +78,7 @@ class Loader:
         keep_padding: bool = False,
         append: bool = False,
     ) -> "Loader":
-        """Parse the lines and write the quarantine. With ``append``, all three tables are added to."""
+        """Parse the lines and write the quarantine. ``append`` adds to all three tables."""
         known = known_columns or {}
         offered = records.header_names(deliveries.files.where("data_lines > 0"))
         parsed_as = records.choose_stored_names(offered, known)
@@ -165,7 +165,7 @@ def stage_unseen(
 
 
 def _write_apart(update: Update, parsed: DataFrame) -> list[tuple[DataFrame, str | None]]:
-    """Write well-formed and malformed lines in one pass. Each come back with their folder, if any."""
+    """Write well-formed and malformed lines in one pass. Return both, with their folders if any."""
     spark, parent, flag = update.zone.spark, update.workspace(), f"malformed_{uuid4().hex}"
     flagged = parsed.withColumn(flag, F.isnotnull(records.MALFORMED))
     flagged.write.mode("append").parquet(parent, partitionBy=flag)

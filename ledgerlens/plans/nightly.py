@@ -85,7 +85,7 @@ def nightly_close(
         close_books(spark, staging.path, data_dir, output.path, as_of=day, apply_feeds=apply_feeds)
         return read_parquet(spark, output.location("customer_type_totals"))
 
-    before = materialize(totals(previous_as_of, False).withColumnRenamed("amount", "previous_amount"))
+    before = materialize(totals(previous_as_of, False).toDF(*TOTALS_KEY, "previous_amount"))
     return before.join(totals(as_of, True), list(TOTALS_KEY), "full")
 
 
@@ -166,7 +166,7 @@ def compact_ledger(
             raise ReconciliationError(f"Compaction turned {before} into {after}")
 
     pair = F.struct(*_FILE_ORDER)
-    ends = [F.col(end)[name].alias(f"{end}_{name}") for end in ("first", "last") for name in _FILE_ORDER]
+    ends = [F.col(end)[n].alias(f"{end}_{n}") for end in ("first", "last") for n in _FILE_ORDER]
     # This window is unpartitioned, but holds one row per file.
     file_no = F.row_number().over(Window.orderBy("first")).alias("file_no")
     return (

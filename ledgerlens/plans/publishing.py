@@ -101,10 +101,11 @@ def converted_tables_to_reports(
 ) -> DataFrame:
     """Convert the CSV files without schemas, then publish all reports and the model from them.
 
-    Whatever types were inferred, unreadable ids and amounts count as null. Labels are as of today by
+    Whatever types were inferred, unreadable ids and amounts are null. Labels are as of today by
     default; if they hold one class, the job stops after the reports. Returns the customer averages.
     """
-    staging, output, as_of = Zone(spark, staging_dir), Zone(spark, output_dir), as_of or date.today()
+    staging, output = Zone(spark, staging_dir), Zone(spark, output_dir)
+    as_of = as_of or date.today()
     convert_available_tables(spark, landing_dir, staging.path, lossless=True)
     converted = read_ledger(spark, staging.path, source_order=True)._asdict()
     ledger = Ledger(*(with_declared_columns(rows, spec_named(n)) for n, rows in converted.items()))

@@ -157,7 +157,7 @@ def roll_forward_balances(
 
 
 def _post_by_day(update: Update, table: str, arrivals: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Post the arriving transactions anew on every day, from their versions in ``<table>_daily``."""
+    """Post the arriving transactions anew on every day, from versions in ``<table>_daily``."""
     versions, record = postings.as_versions(arrivals), f"{table}_daily"
     schema = postings.effective_versions(versions).schema
     before = materialize(update.zone.look_up(record, versions, "transaction_id", or_empty=schema))

@@ -10,7 +10,9 @@ from ledgerlens.sources.ledger import table_path
 from ledgerlens.sources.zone import Update
 
 
-def take_new_arrivals(update: Update, table: str, feed_dir: str, spec: TableSpec) -> DataFrame | None:
+def take_new_arrivals(
+    update: Update, table: str, feed_dir: str, spec: TableSpec
+) -> DataFrame | None:
     """Return the rows of the feed files that are new to a table, or None if there are none.
 
     The files are recorded in ``<table>_feed_files`` by the same update that applies their rows, so

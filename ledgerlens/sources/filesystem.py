@@ -102,7 +102,8 @@ def move_data_files(spark: SparkSession, source: str, target: str, label: str) -
             move_data_files(spark, join(source, name), join(target, name), label)
         elif name.startswith("part-"):
             # The new names sort by label, and after those that Spark gives.
-            move(spark, join(source, name), join(target, f"part-v{label}{name.removeprefix('part')}"))
+            labelled = name.replace("part-", f"part-v{label}-", 1)
+            move(spark, join(source, name), join(target, labelled))
 
 
 class OwnPaths:

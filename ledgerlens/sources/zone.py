@@ -62,7 +62,7 @@ class _Table:
     """Where one table's rows are. All lists name folders of versions, oldest first.
 
     The table's own folder began as ``edition``, and has had ``appends`` since. The ``drafts`` have
-    yet to be moved there; if the edition is among them, the folder is first set aside as ``retires``.
+    yet to be moved there; if the edition is among them, the folder is set aside as ``retires``.
     """
 
     edition: str
@@ -259,7 +259,9 @@ class Zone:
         untouched = with_keys_not_in(rows, pick(upserted), *table.key)
         return self._read_upserts(name, table, pick).unionByName(untouched)
 
-    def _read_upserts(self, name: str, table: _Table, pick: _Filter = lambda rows: rows) -> DataFrame:
+    def _read_upserts(
+        self, name: str, table: _Table, pick: _Filter = lambda rows: rows
+    ) -> DataFrame:
         """Return, for each upserted key, its rows in the latest upsert that has it."""
         layers = [self._scan(table, [self._aside(name, version)]) for version in table.upserts]
         if len(layers) == 1:
@@ -284,7 +286,7 @@ class Zone:
 
 @dataclass(frozen=True)
 class WrittenRows:
-    """Parquet files in a folder of ``Update.workspace``, which a table can take over as they are."""
+    """Parquet files in a folder of ``Update.workspace``, which a table can take as they are."""
 
     folder: str
     schema: StructType
@@ -332,7 +334,8 @@ class Update:
             self.compact(name, lambda stored: stored.hint("rebalance"))
             table = replace(self.tables[name], folded_appends=table.folded_appends + table.appends)
         schema, draft = _widen(name, table, rows), self._new_version(name)
-        table = replace(table, schema=schema, appends=table.appends + 1, drafts=[*table.drafts, draft])
+        drafts = [*table.drafts, draft]
+        table = replace(table, schema=schema, appends=table.appends + 1, drafts=drafts)
         return self._write(name, table, draft, rows)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:

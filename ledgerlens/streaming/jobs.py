@@ -148,7 +148,7 @@ def stream_held_transactions(
     *,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Hold back transactions whose account or customer has not arrived, and release them once it has."""
+    """Hold back transactions until their account and its customer have arrived."""
     zone = Zone(spark, output_dir)
     feeds = (_feed(spark, data_dir, f"incoming_{name}", files_per_batch) for name in Ledger._fields)
     accounts, customers = read_accounts(spark, data_dir), read_customers(spark, data_dir)
@@ -207,7 +207,7 @@ def _feed(spark: SparkSession, data_dir: str, table: str, files_per_batch: int |
 
 
 def _growing_ledger(zone: Zone, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    """Follow the transactions of a staging folder as they are appended, or a plain table of them."""
+    """Follow the transactions that are appended to a staging folder, or to a plain table."""
     spark, staging, name = zone.spark, Zone(zone.spark, data_dir), TRANSACTIONS.name
     if not staging.has(name):
         return _feed(spark, data_dir, f"ledger_{name}", files_per_batch)

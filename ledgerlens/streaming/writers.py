@@ -177,9 +177,9 @@ def pass_new_transactions(arrivals: DataFrame, history: DataFrame, zone: Zone) -
 def gate_transactions(
     arrivals: Ledger, staged_accounts: DataFrame, staged_customers: DataFrame, zone: Zone
 ) -> DataStreamWriter:
-    """Pass the transactions whose account and customer are known, and hold the others until they are.
+    """Pass the transactions whose account and customer are known, and hold others until they are.
 
-    Decisions follow the times at which rows were received, not their batches. Whenever a batch makes
+    Decisions follow the times at which rows were received, not their batches. When a batch makes
     an account ready sooner, the transactions that had to wait for it are decided again.
     """
     table, ready_table = tables.GATED_TRANSACTIONS, tables.READY_ACCOUNTS
@@ -187,7 +187,7 @@ def gate_transactions(
     columns = ("arrival_id", "transaction_id", "account_id", "amount", "received_at")
 
     def learn(update: Update, accounts: DataFrame, people: DataFrame) -> DataFrame:
-        """Store account and customer rows, and return the ready times of the accounts they touch."""
+        """Store account and customer rows, and return when the accounts they touch are ready."""
         new_holdings = materialize(readiness.first_known(accounts, "account_id", "customer_id"))
         new_customers = materialize(readiness.first_known(people, "customer_id"))
         waiting = with_keys_in(holdings.read(zone), new_customers, "customer_id")
@@ -207,7 +207,7 @@ def gate_transactions(
         waited = with_keys_in(table.read(zone).where("status != 'direct'"), changed, "account_id")
         times = changed.union(ready_table.look_up(zone, new.transactions))
         ready = times.groupBy("account_id").agg(F.min("ready_at").alias("ready_at"))
-        undecided = materialize(union_all(rows.select(*columns) for rows in (new.transactions, waited)))
+        undecided = materialize(union_all([new.transactions, waited]).select(*columns))
         table.write(update, readiness.with_release(undecided, ready))
 
     if not zone.has(ready_table.name):
@@ -218,7 +218,7 @@ def gate_transactions(
         arrivals.accounts.select("account_id", "customer_id", "received_at"),
         arrivals.customers.select("customer_id", "received_at"),
     )
-    feeds = union_all(rows.withColumn("feed", F.lit(name)) for name, rows in needed._asdict().items())
+    feeds = union_all(rows.withColumn("feed", F.lit(n)) for n, rows in needed._asdict().items())
     return into_zone(feeds, zone, table.name, gate)
 
 

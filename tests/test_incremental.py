@@ -1,8 +1,10 @@
 """Stored tables end the same however the feed is cut, repeated, reordered or interrupted."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from ledgerlens.errors import MissingInputError
@@ -13,9 +15,10 @@ from ledgerlens.streaming.runner import read_feed
 from ledgerlens.streaming.tables import MONTHLY_SUMMARY
 from tests.odd_ledger import odd_tables
 from tests.stops import stopped_at_commit
-from tests.support import assert_matches_sql, assert_rows, cut, write_tables, written_plans
+from tests.support import assert_matches_sql, assert_rows, cut, write_tables
 
 TRANSACTION_FEED = "incoming_transactions"
+READ_PARQUET = DataFrameReader.parquet
 
 BATCH_JOBS = [
     (upkeep.append_batches, TRANSACTION_FEED, upkeep_sql.APPEND_BATCHES),
@@ -55,10 +58,10 @@ def test_batches_applied_out_of_order_after_a_stop_and_twice(spark, tmp_path, jo
     with stopped_at_commit(1):
         job(spark, data_dir, output_dir)
     write_tables(tmp_path, {feed: oldest})
-    with written_plans() as plans:
+    with patch.object(DataFrameReader, "parquet", autospec=True, side_effect=READ_PARQUET) as read:
         assert_matches_sql(job(spark, data_dir, output_dir), sql, data_dir)
-    opened = [n for n in range(3) if f"{feed}.parquet/part-00{n}" in "".join(plans)]
-    assert opened == [2]
+    paths = [path for call in read.call_args_list for path in call.args[1:] if feed in path]
+    assert sorted(Path(path).name for path in paths) == ["part-001.parquet", "part-002.parquet"]
 
     files = set(Path(output_dir).rglob("*"))
     assert_matches_sql(job(spark, data_dir, output_dir), sql, data_dir)

@@ -19,7 +19,8 @@ from ledgerlens.sources.ledger import Ledger
 from tests.support import frame
 
 TRANSACTION = (
-    "transaction_id long, account_id long, date string, amount decimal(18,2), transaction_type string"
+    "transaction_id long, account_id long, date string, amount decimal(18,2), "
+    "transaction_type string"
 )
 ACCOUNT = (
     "account_id long, customer_id long, account_type string, balance decimal(18,2), "
@@ -57,7 +58,8 @@ def arrivals(spark):
 def assert_lines(result, *expected: str) -> None:
     """Compare rows, each written as its values with spaces between them and a dash for null."""
     values = [F.coalesce(F.col(name).cast("string"), F.lit("-")) for name in result.columns]
-    found = [line.replace(" 00:00:00", "") for (line,) in result.select(F.concat_ws(" ", *values)).collect()]
+    lines = result.select(F.concat_ws(" ", *values)).collect()
+    found = [line.replace(" 00:00:00", "") for (line,) in lines]
     assert sorted(found) == sorted(expected)
 
 
@@ -81,7 +83,7 @@ def test_trends_fill_a_quiet_month(ledger):
 
 def test_rollup(ledger):
     assert_lines(
-        reports.monthly_type_rollup(ledger.transactions.where("transaction_id < 3"), ledger.accounts),
+        reports.monthly_type_rollup(ledger.transactions.where("amount < 9000"), ledger.accounts),
         "0 - - - 2 11000.00 5500.00",
         "1 2023-01 - - 2 11000.00 5500.00",
         "2 2023-01 savings - 2 11000.00 5500.00",
@@ -144,15 +146,20 @@ def test_audits(ledger):
     unreadable = audits.unreadable_dates(ledger.transactions, TRANSACTIONS)
     assert_lines(unreadable, "date 99.9.9999 1 30.2.2023")
     assert_lines(
-        profiling.column_profile({"t": ledger.transactions.select("account_id", "transaction_type")}),
+        profiling.column_profile({"t": ledger.transactions["account_id", "transaction_type"]}),
         "t account_id 5 0 3 - - - -",
         "t transaction_type 5 0 3 1 0 2 6",
     )
 
 
 def test_holders_over_time(spark, ledger, arrivals):
-    moves = [(1, "2024-01-03", 1, 2, "savings ", 5, None), (2, "2024-01-05", 1, 3, "savings", 5, None)]
-    history = changes.account_history(ledger.accounts, frame(spark, f"{ARRIVAL}, {ACCOUNT}", *moves))
+    moves = frame(
+        spark,
+        f"{ARRIVAL}, {ACCOUNT}",
+        (1, "2024-01-03", 1, 2, "savings ", 5, None),
+        (2, "2024-01-05", 1, 3, "savings", 5, None),
+    )
+    history = changes.account_history(ledger.accounts, moves)
     assert_lines(
         history, "1 1 2 savings - 2024-01-05", "1 2 3 savings 2024-01-05 -", "2 1 7 checking - -"
     )
