@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.arrays import offsets_of
-from ledgerlens.llm.packing_plan import Placement, plan_packing
+from ledgerlens.llm.packing_plan import GROUPS, LARGE_SHARES, Placement, plan_packing
 from ledgerlens.llm.tables import numbered, store
 from ledgerlens.llm.workers import batch_function, other_columns, struct_array
 
@@ -22,16 +22,16 @@ from ledgerlens.llm.workers import batch_function, other_columns, struct_array
 def pack(
     pieces: DataFrame,
     capacity: int,
-    groups: int = 64,
-    large_share: float = 0.25,
+    groups: int = GROUPS,
+    large_shares: Sequence[float] = LARGE_SHARES,
     tie_breakers: Sequence[str] = ("doc_id", "piece"),
 ) -> DataFrame:
     """Add to every piece its ``sequence_id`` and its ``offset`` there, both gapless from zero.
 
-    A piece is large if its ``length`` is over ``large_share`` of the capacity. Rounding costs at
-    most one sequence for each piece of one of the ``groups``. Pieces of equal length take their
-    places in the order of ``tie_breakers``, nulls first; repeated rows each get a place. A length
-    that is null or not from 1 to ``capacity`` fits nowhere, and gets a null sequence and offset.
+    A piece is large if its ``length`` is over a share of the capacity: whichever of
+    ``large_shares`` needs the fewest sequences. Pieces of equal length take their places in the
+    order of ``tie_breakers``, nulls first; repeated rows each get a place. A length that is null or
+    not from 1 to ``capacity`` fits nowhere, and gets a null sequence and offset.
     """
     length = F.col("length")
     stored = store(
@@ -42,14 +42,14 @@ def pack(
         )
     )
     histogram = dict(stored.dropna(subset="size").groupBy("size").count().collect())
-    places = _Places(plan_packing(histogram, capacity, groups, large_share))
+    places = _Places(plan_packing(histogram, capacity, groups, large_shares))
     locate = batch_function(pieces.sparkSession, places, "sequence_id bigint, offset bigint")
     order = [F.asc_nulls_last("size"), *(F.col("row")[name] for name in tie_breakers), "row_id"]
     return numbered(stored, "rank", *order).select("row.*", F.inline(F.array(locate("rank"))))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Join packed pieces into training rows: ``ids``, with the ``doc_ids`` and their ``offsets``."""
+    """Join packed pieces into training rows: ``ids``, with ``doc_ids`` and their ``offsets``."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.dropna(subset="sequence_id")

@@ -7,16 +7,22 @@ to make it depend on the capacity, and not on the number of pieces.
 
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from ledgerlens.llm.configurations import best_configurations
 
+GROUPS = 64
+
+# Where "large" should begin depends on the lengths, so each of these shares of the capacity is
+# tried. With one half, the scheme needs no more sequences than best fit decreasing.
+LARGE_SHARES = (1 / 5, 1 / 3, 1 / 2)
+
 
 class Placement(NamedTuple):
-    """Consecutive sequences that each hold ``per_sequence`` pieces of one length from ``offset``."""
+    """Consecutive sequences that each hold ``per_sequence`` pieces of a length from ``offset``."""
 
     length: int
     first_sequence: int
@@ -34,9 +40,24 @@ class _Run(NamedTuple):
 
 
 def plan_packing(
-    counts: Mapping[int, int], capacity: int, groups: int, large_share: float
+    counts: Mapping[int, int],
+    capacity: int,
+    groups: int = GROUPS,
+    large_shares: Sequence[float] = LARGE_SHARES,
 ) -> list[Placement]:
     """Place all pieces, given as a count for each length from 1 to ``capacity``."""
+    plans = (_plan(counts, capacity, groups, share) for share in large_shares)
+    return min(plans, key=sequences_in)
+
+
+def sequences_in(plan: Sequence[Placement]) -> int:
+    """Count the sequences that a plan fills."""
+    return max((part.first_sequence + part.sequences for part in plan), default=0)
+
+
+def _plan(
+    counts: Mapping[int, int], capacity: int, groups: int, large_share: float
+) -> list[Placement]:
     large = {n: count for n, count in counts.items() if large_share * capacity < n < capacity}
     rounded = round_up_in_groups(large, groups)
     configurations = best_configurations(list(rounded), list(rounded.values()), capacity)
@@ -52,7 +73,7 @@ def plan_packing(
 
 
 def round_up_in_groups(counts: Mapping[int, int], groups: int) -> Counter:
-    """Cut the pieces, longest first, into groups of equal cardinality that take their top length."""
+    """Cut the pieces, longest first, into equally large groups that take their top length."""
     lengths = sorted(counts, reverse=True)
     ends = np.cumsum([counts[length] for length in lengths])
     total = sum(counts.values())

@@ -21,6 +21,8 @@ DEFINITION = tokenizer_definition(jobs.PACKING_TOKENIZER)
 LIBRARY = Tokenizer.from_str(DEFINITION)
 BY_WORD = DocumentTokenizer(DEFINITION, 1, by_word=True)
 
+AWKWARD = [*"aZé.,'s1 \n\t\xa0\u0301Σİ\x1c", "<|endoftext|>"]
+
 
 def expected_pieces(rows, capacity):
     for doc_id, text in rows:
@@ -42,7 +44,7 @@ def count_gapless_sequences(places, capacity):
 def planned_places(counts, capacity, groups=64):
     return [
         (p.first_sequence + number, p.offset + slot * p.length, p.length)
-        for p in plan_packing(counts, capacity, groups, 0.2)
+        for p in plan_packing(counts, capacity, groups, [0.2])
         for number in range(p.sequences)
         for slot in range(p.per_sequence)
     ]
@@ -68,14 +70,14 @@ def test_groups_have_equal_cardinality_and_their_top_length():
 
 def test_the_plan_for_a_trillion_pieces_is_small_and_tight():
     counts = {n: int(1e9 * np.exp(-n / 900)) for n in range(1, 4097)}
-    plan = plan_packing(counts, 4096, 64, 0.25)
+    plan = plan_packing(counts, 4096)
     sequences = max(p.first_sequence + p.sequences for p in plan)
     assert len(plan) < 100_000
     assert sequences < 1.001 * sum(n * count for n, count in counts.items()) / 4096
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*"aZé.,'s1 \n\t ́Σİ\x1c", "<|endoftext|>"]) | st.text()))
+@given(st.lists(st.sampled_from(AWKWARD) | st.text()))
 def test_tokenizing_by_word_changes_no_id(parts):
     text = "".join(parts)
     ids, _ = BY_WORD.tokenize(pa.array([text, "", text]))
