@@ -47,7 +47,7 @@ class BallTree:
         ``floors`` are k-th scores already reached elsewhere; nothing below them is looked for.
         ``barred`` gives each query a half-open range of rows to ignore. The queries descend
         together, always into the open ball with the highest bound, and each drops out of a ball
-        whose bound is under its own k-th score. Returns the queries, rows and scores of the matches.
+        whose bound is under its own k-th score. Returns the matches' queries, rows and scores.
         """
         best = _Best(k, floors, self._vectors.dtype)
         directions = queries.astype(float)
@@ -86,7 +86,7 @@ class BallTree:
 
 
 def inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Score all queries with all vectors. Integer scores are exact, and stop at the 64-bit range."""
+    """Score all queries with all vectors. Integer scores are exact, up to the 64-bit range."""
     left, right = queries.astype(float), vectors.astype(float)
     if queries.dtype.kind == "f":
         return left @ right.T

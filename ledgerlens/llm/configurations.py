@@ -18,7 +18,7 @@ _STEPS_PER_SIZE = 50
 def best_configurations(
     sizes: Sequence[int], demands: Sequence[int], capacity: int
 ) -> list[tuple[list[int], float]]:
-    """Return configurations, as lists of sizes, each with its possibly fractional number of bins."""
+    """Return configurations, as lists of sizes, each with its fractional number of bins."""
     if not sizes:
         return []
     demand = np.array(demands, float)

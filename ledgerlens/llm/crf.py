@@ -77,11 +77,12 @@ class ChainModel:
 def _expected_counts(
     features: np.ndarray, emissions: np.ndarray, transitions: np.ndarray, levels: list[np.ndarray]
 ) -> np.ndarray:
-    """Run forward-backward. ``levels`` lists the second items of all chains, the third, and so on."""
+    """Run forward-backward. ``levels`` lists all chains' second items, third items, and so on."""
     forward, backward = emissions.copy(), np.zeros_like(emissions)
     for places in levels:
         before = forward[places - 1]
-        forward[places] += np.logaddexp(before[:, :1] + transitions[0], before[:, 1:] + transitions[1])
+        from_0, from_1 = before[:, :1] + transitions[0], before[:, 1:] + transitions[1]
+        forward[places] += np.logaddexp(from_0, from_1)
     steps = np.zeros((2, 2))
     for places in reversed(levels):
         onward = transitions + (emissions[places] + backward[places])[:, None, :]

@@ -155,7 +155,8 @@ class LineReader(HTMLParser):
         if holder := self._holder:
             text = " ".join("".join(self._parts).split())
             is_furniture = bool(holder.furniture) or self._link_chars > _MOST_LINK_SHARE * len(text)
-            self.lines.append(Line(text, self._tags, holder.region, holder.in_article, is_furniture))
+            line = Line(text, self._tags, holder.region, holder.in_article, is_furniture)
+            self.lines.append(line)
             self._tags = 0
         self._parts, self._link_chars, self._holder = [], 0, None
 

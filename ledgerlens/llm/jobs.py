@@ -1,6 +1,4 @@
-"""Corpus jobs: each applies one operator, with production settings, to a whole table of a folder."""
-
-import os
+"""Corpus jobs: each applies one operator, with production settings, to a whole table."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerlens.errors import MissingInputError
 from ledgerlens.llm import bpe
 from ledgerlens.llm.html_extraction import extract_main_text
+from ledgerlens.llm.inputs import read_table, tokenizer_path
 from ledgerlens.llm.language_id import LanguageFilters, identify_languages
 from ledgerlens.llm.line_dedup import remove_repeated_lines
 from ledgerlens.llm.packing import assemble_sequences, pack
@@ -17,7 +16,6 @@ from ledgerlens.llm.quality_rules import QualityRules, judge_documents
 from ledgerlens.llm.simhash import near_duplicate_groups
 from ledgerlens.llm.token_pieces import DocumentTokenizer, token_pieces
 from ledgerlens.llm.top_k import top_k_inner_products
-from ledgerlens.sources import filesystem
 
 SEQUENCE_TOKENS = 4096
 DOCUMENT_END_ID = 1
@@ -91,7 +89,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     n_chars = F.coalesce(F.length("text"), F.lit(0)).cast("bigint")
     shortened = remove_repeated_lines(docs.select("doc_id", "text", n_chars.alias("before")))
     removed = F.col("before") - n_chars
-    return shortened.select("doc_id", "text", n_chars.alias("n_chars"), removed.alias("removed_chars"))
+    return shortened.withColumns({"n_chars": n_chars, "removed_chars": removed}).drop("before")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +104,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode every document, and return digests of its ids and its decoded text."""
-    codec = bpe.BytePairCodec.load(spark, _tokenizer_path(tokenizer_dir, BYTE_TOKENIZER))
+    codec = bpe.BytePairCodec.load(spark, tokenizer_path(tokenizer_dir, BYTE_TOKENIZER))
     decimal_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return bpe.round_trip(read_table(spark, data_dir, "documents"), codec).select(
         "doc_id",
@@ -123,14 +123,6 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(read_table(spark, data_dir, "documents"), _in_fold(2, of=7))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet`` from a data folder."""
-    path = filesystem.join(data_dir, f"{name}.parquet")
-    if not filesystem.exists(spark, path):
-        raise MissingInputError(f"There is no table {name} at {path}")
-    return spark.read.parquet(filesystem.escape_glob(path))
-
-
 def rules_for(docs: DataFrame, data_dir: str) -> QualityRules:
     """Return the quality rules, trained on these documents if the folder has labels for them."""
     try:
@@ -147,18 +139,11 @@ def layout_of(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
 
 def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
-    path = _tokenizer_path(tokenizer_dir, PACKING_TOKENIZER)
+    path = tokenizer_path(tokenizer_dir, PACKING_TOKENIZER)
     tokenizer = DocumentTokenizer.load(docs.sparkSession, path, DOCUMENT_END_ID, by_word=True)
     return token_pieces(docs, tokenizer, SEQUENCE_TOKENS)
 
 
-def _tokenizer_path(folder: str | None, name: str) -> str:
-    folder = folder or os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        raise MissingInputError(f"Give the folder that holds {name}, or set TOKENIZER_DIR")
-    return filesystem.join(folder, name)
-
-
 def _in_fold(fold: int, of: int) -> Column:
     """Tell whether the CRC-32 of the id's digits leaves this remainder. A null id is in no fold."""
     remainder = F.crc32(F.col("doc_id").cast("string")) % of

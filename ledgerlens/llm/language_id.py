@@ -65,7 +65,8 @@ class LanguageFilters:
             partial(_count_ngrams, tuple(orders)), "lang string, gram bigint, count bigint"
         )
         with scratch_scope():
-            counts = store(partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
+            summed = F.sum("count").alias("count")
+            counts = store(partial_counts.groupBy("lang", "gram").agg(summed))
             totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
             sizes = dict(totals.orderBy(F.desc("total"), "lang").take(MAX_LANGUAGES + 1))
             if len(sizes) > MAX_LANGUAGES:
@@ -119,7 +120,7 @@ def keep_identified(
     languages: Sequence[str] | None = None,
     min_score: float = 0.2,
 ) -> DataFrame:
-    """Keep the rows, unchanged, whose text is in one of ``languages``: by default any learned one."""
+    """Keep the rows, unchanged, whose text is in one of ``languages``, by default any learned."""
     wanted = list(model.languages if languages is None else languages)
     prediction = _prediction(docs.sparkSession, model)
     return docs.where(prediction["lang_pred"].isin(wanted) & (prediction["score"] >= min_score))
@@ -150,7 +151,8 @@ def _ngrams(words: pa.Array, orders: Sequence[int]) -> tuple[np.ndarray, np.ndar
     for order in range(1, max(orders) + 1):
         if order > 1:
             running = running[:-1] * np.uint64(0x100000001B3) + points[order - 1 :]
-            unbroken = inside[:-1] | inside[1:] if order == 2 else unbroken[:-1] & inside[order - 2 : -1]
+            interior = unbroken[:-1] & inside[order - 2 : -1]
+            unbroken = inside[:-1] | inside[1:] if order == 2 else interior
         if order in orders:
             starts = np.flatnonzero(unbroken)
             grams.append(mix(running[starts]).view(np.int64))

@@ -54,7 +54,7 @@ def remove_repeated_lines(
     """Delete from each text the repeated runs that have at least ``min_run_chars`` characters.
 
     The first copy of every line stays. Blank lines go only if they lie inside a deleted run. A text
-    that loses all its words becomes empty, or its row goes if ``drop_emptied``. Null and blank texts
+    that loses all its words becomes empty, or goes if ``drop_emptied``. Null and blank texts
     stay as they are. ``n_chars``, if there is such a column, follows a changed text; all other
     columns are untouched. Rows with the same id and text get the same result.
     """

@@ -112,7 +112,7 @@ class _Sampler:
 
     @stores_result
     def _sample(self, bigrams: DataFrame, parents: list[_ParentTotals]) -> DataFrame:
-        """Run the chain from one table per dish. Returns the kept seatings, and fills ``parents``."""
+        """Run the chain from one table per dish. Return the kept seatings, and fill ``parents``."""
         counted = store(deliver(self._count_dishes, bigrams))
         dishes, weights = of_kind(counted, "dishes"), []
         kept = [deliver(_count_visitors, of_kind(counted, "visits"))]

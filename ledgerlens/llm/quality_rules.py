@@ -47,8 +47,9 @@ _TELLING_WORDS = 20
 _LINES_PER_EXCERPT = 32
 
 _VERDICT = (
-    "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,"
-    " base_failed boolean, kept boolean, content_share double, content_lines array<boolean>"
+    "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
+    "n_repeat_words bigint, base_failed boolean, kept boolean, content_share double, "
+    "content_lines array<boolean>"
 )
 
 

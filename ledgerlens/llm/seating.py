@@ -3,8 +3,8 @@
 Predictions depend on a seating only through the number of tables of each dish. With discount d and
 strength s, a restaurant with T tables gets an auxiliary g ~ Gamma(s / d + T). Given g, its dishes
 are independent: the c customers of a dish with parent probability p sit at t tables with weight
-S(c, t) (d g p) ** t, where the generalized Stirling number S sums over all such seatings. Any number
-of dishes can so be reseated at once, on different machines.
+S(c, t) (d g p) ** t, where the generalized Stirling number S sums over all such seatings. Any
+number of dishes can so be reseated at once, on different machines.
 
 See Teh, "A Bayesian interpretation of interpolated Kneser-Ney" (2006), and Gasthaus and Teh,
 "Improvements to the sequence memoizer" (NIPS 2010).

@@ -94,7 +94,7 @@ def close_pairs(prints: DataFrame, max_distance: int, max_holders: int = MAX_HOL
     """Return every pair ``node`` < ``other`` of distinct ``fingerprint`` values that are close.
 
     A segment value with over ``max_holders`` fingerprints would make verification quadratic. Its
-    holders instead look up every fingerprint within reach, at a fixed cost each, so no pair is lost.
+    holders instead look up every fingerprint within reach, at a fixed cost each, and lose no pair.
     """
     holders = prints.select("fingerprint", F.inline(_segments(max_distance))).withColumn(
         "value", F.col("fingerprint").bitwiseAND(F.col("mask"))
@@ -176,6 +176,7 @@ def _pairs_by_probing(seekers: DataFrame, prints: DataFrame, max_distance: int)
         for count in range(1, max_distance + 1)
         for bits in combinations(range(_BITS), count)
     ]
+    # As JSON, the thousands of masks reach Spark as one literal rather than one by one.
     flip = F.explode(F.from_json(F.lit(str(flips)), "array<bigint>"))
     return (
         seekers.withColumn("flip", flip)

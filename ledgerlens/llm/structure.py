@@ -1,4 +1,4 @@
-"""Statistics of how a text is built, which tell prose from lists, noise and filler in any language."""
+"""Statistics of how a text is built, which tell prose in any language from lists and noise."""
 
 import numpy as np
 import pyarrow as pa

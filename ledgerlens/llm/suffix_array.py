@@ -93,7 +93,8 @@ def common_prefixes(suffixes: DataFrame, symbols: DataFrame) -> DataFrame:
     )
     reach = F.when(~F.col("follows"), F.col("pos") + F.coalesce("mismatch", "most"))
     lcp = F.last(reach, ignorenulls=True).over(in_sequence) - F.col("pos")
-    return adjacent.join(mismatches, "pos", "left").select("index", "pos", "symbol", lcp.alias("lcp"))
+    compared = adjacent.join(mismatches, "pos", "left")
+    return compared.select("index", "pos", "symbol", lcp.alias("lcp"))
 
 
 def earlier_copies(symbols: DataFrame) -> DataFrame:
@@ -118,7 +119,7 @@ def earlier_copies(symbols: DataFrame) -> DataFrame:
 
 
 class _Suffix(NamedTuple):
-    """With a ``source``, a copy of ``lcp`` symbols. Without, the first member of an open interval."""
+    """With a ``source``, a copy of ``lcp`` symbols. Without, the first of an open interval."""
 
     index: int
     pos: int
@@ -147,7 +148,8 @@ def _close_intervals(suffixes: Iterable[_Suffix]) -> Iterator[_Suffix]:
 
 def _close_in_batches(whole: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """If the suffixes are ``whole`` groups by first symbol, nothing follows the last one."""
-    columns = ([batch[name].to_numpy().tolist() for name in _Suffix._fields[:4]] for batch in batches)
+    names = _Suffix._fields[:-1]
+    columns = ([batch[name].to_numpy().tolist() for name in names] for batch in batches)
     suffixes = chain.from_iterable(map(_Suffix, *values) for values in columns)
     results = _close_intervals(chain(suffixes, [_Suffix(-1, -1, -1, 0)] * whole))
     while rows := list(islice(results, _ROWS_PER_BATCH)):

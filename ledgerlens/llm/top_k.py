@@ -32,7 +32,7 @@ def top_k_inner_products(
 
     Both tables have an integer ``vec_id`` and an ``embedding``; other columns are ignored. A query
     never matches its own id, and ties go to the smaller id. Integer vectors get exact integer
-    scores, and others doubles. A row takes no part if its id or vector is null, or if a component is
+    scores, and others doubles. A row takes no part if its id or vector is null, or a component is
     null or not finite. A shorter vector counts as padded with zeros. Repeated rows are one query,
     but each is a candidate; different vectors under one id are queries with ranks of their own.
     """
@@ -40,7 +40,7 @@ def top_k_inner_products(
         raise ValueError("k must be at least 1")
     spark = vectors.sparkSession
     prepare_workers(spark)
-    kinds = [table.select("embedding").schema[0].dataType.elementType for table in (queries, vectors)]
+    kinds = [table.schema["embedding"].dataType.elementType for table in (queries, vectors)]
     number = "bigint" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
     candidates, asking = (store(_distinct_usable(table, number)) for table in (vectors, queries))
     shard_count = -(-candidates.count() // vectors_per_shard) or 1
@@ -54,16 +54,17 @@ def top_k_inner_products(
     while visited < shard_count:
         reach = min(shard_count, max(1, visited * _WAVE_GROWTH))
         floors = best.where(F.col("rank") == k).select("row_id", F.col("score").alias("floor"))
-        blocks = _bundled(asking.join(floors, "row_id", "left"), block_count).toDF("block", "queries")
+        informed = asking.join(floors, "row_id", "left")
+        blocks = _bundled(informed, block_count).toDF("block", "queries")
         # Each block starts at a shard of its own, so that even a narrow wave uses many tasks.
         visits = blocks.withColumn("step", F.explode(F.sequence(F.lit(visited), F.lit(reach - 1))))
         found = (
-            visits.select(((F.col("block") + F.col("step")) % shard_count).alias("shard"), "queries")
+            visits.selectExpr(f"(block + step) % {shard_count} AS shard", "queries")
             .repartition(shuffle_partitions(spark), "shard")
             .join(shards.hint("merge"), "shard")
             .mapInArrow(partial(_search_shards, k), matches)
         )
-        ranked = best.drop("rank").unionByName(found).withColumn("rank", F.row_number().over(by_score))
+        ranked = best.drop("rank").union(found).withColumn("rank", F.row_number().over(by_score))
         best, visited = store(ranked.where(F.col("rank") <= k)), reach
     return best.select("query_id", "rank", "vec_id", "score")
 
@@ -91,7 +92,7 @@ def _search_shards(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     """Search shards with blocks of queries. A shard's visits are adjacent, and share one tree."""
     loaded = None
     for batch in batches:
-        for shard, queries, candidates in zip(batch["shard"], batch["queries"], batch["candidates"]):
+        for shard, queries, candidates in zip(*batch.columns):
             if shard.as_py() != loaded:
                 members = candidates.values.sort(by="vec_id")
                 copies = np.minimum(members.field("copies").to_numpy(), k)

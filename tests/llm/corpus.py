@@ -43,7 +43,7 @@ def odd_rows() -> list[tuple]:
         (None, prose(3)),
         (None, None),
         (-5, "\n".join(prose(seed, 200) for seed in range(10, 260))),
-        (2**62 + 1, "Ünï çödé text 😀 \x00 x y"),
+        (2**62 + 1, "Ünï çödé\xa0text 😀 \x00 x\u2003y"),
     ]
 
 

@@ -17,7 +17,8 @@ DEFINITION = tokenizer_definition(jobs.BYTE_TOKENIZER)
 LIBRARY = Tokenizer.from_str(DEFINITION)
 CODEC = bpe.BytePairCodec(DEFINITION)
 
-AWKWARD = [*"aeth'sl10.=- \n\r\t\x1c\x85  　é՘あ😀", "<|endoftext|>", "<|end"]
+AWKWARD = [*"aeth'sl10.=- \n\r\t\x1c\x85\xa0\u2003\u3000é\u0558あ😀"]
+AWKWARD += ["<|endoftext|>", "<|end"]
 
 
 def library_ids(text):

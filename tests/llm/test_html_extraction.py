@@ -40,7 +40,7 @@ def test_only_the_article_is_taken(page):
 
 
 def test_references_white_space_and_unclosed_tags():
-    page = "<article><p><b>A &amp;amp; B&#233;\n\t c<br>d<p> e<i>f</i>&nbsp;&lt;g&gt; <ul><li>h<li>i"
+    page = "<main><p><b>A &amp;amp; B&#233;\n\t c<br>d<p> e<i>f</i>&nbsp;&lt;g&gt; <ul><li>h<li>i"
     assert main_text(page) == "A &amp; Bé c d\n\nef <g>\n\nh\n\ni"
 
 

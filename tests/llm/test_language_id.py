@@ -33,7 +33,7 @@ def test_held_out_accuracy(spark, sample_dir):
 
 
 def test_odd_rows(spark, model):
-    rows = odd_rows()[:-1] + [(6, "12 + 3 = ́"), (7, prose(5, 3, "cc").upper())]
+    rows = odd_rows()[:-1] + [(6, "12 + 3 = \u0301"), (7, prose(5, 3, "cc").upper())]
     result = identify_languages(documents(spark, *rows), model)
     expected = ["aa", "aa", "aa", "und", "und", "und", "aa", "und", "aa", "und", "cc"]
     assert_rows(

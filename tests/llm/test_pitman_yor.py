@@ -24,7 +24,8 @@ def plain_base(rows, held_out):
     total = sum(counts.values())
     for n, each in tokens:
         base = sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in each)
-        yield n, held_out(n), len(each), sum(token in counts for token in each), total, round(base, 3)
+        known = sum(token in counts for token in each)
+        yield n, held_out(n), len(each), known, total, round(base, 3)
 
 
 def base_columns(scores):
@@ -72,7 +73,8 @@ def test_a_corpus_with_only_one_possible_seating(spark):
     known, unknown = mixed(1, 3, 1 / 4), mixed(0, 3, 1 / 4)
     seen = mixed(1, 1, known) ** 3
     unseen = mixed(0, 1, known) * mixed(0, 1, unknown) * known
-    docs, settings = documents(spark, (1, "A b"), (2, "b new")), PitmanYorSettings(LEVEL, LEVEL, 0, 2)
+    docs = documents(spark, (1, "A b"), (2, "b new"))
+    settings = PitmanYorSettings(LEVEL, LEVEL, burn_in=0, samples=2)
     scores = score_documents(docs, F.col("doc_id") == 2, settings).orderBy("doc_id").collect()
     assert [10**row.score for row in scores] == pytest.approx([seen, unseen], rel=1e-5)
 

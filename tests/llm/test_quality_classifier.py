@@ -35,7 +35,8 @@ def test_the_gradient_equals_finite_differences():
     for row, place in np.ndindex(gradient.shape):
         moved = PARAMETERS.copy()
         moved[row, used[place]] += 1e-6
-        assert gradient[row, place] == pytest.approx((loss(moved) - loss(PARAMETERS)) / 1e-6, abs=1e-4)
+        slope = (loss(moved) - loss(PARAMETERS)) / 1e-6
+        assert gradient[row, place] == pytest.approx(slope, abs=1e-4)
 
 
 def test_interactions_learn_what_no_linear_model_can():

@@ -17,6 +17,7 @@ from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_rows, frame
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+PARTS = [*"a#é😀 \n\r\xa0", "a b a b a "]
 WORD = re.compile(r"[^ \t-\r]+")
 
 
@@ -36,7 +37,7 @@ def judged(*texts):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from([*"a#é😀 \n\r ", "a b a b a "])).map("".join), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(PARTS)).map("".join), min_size=1))
 def test_base_statistics(texts):
     found = [tuple(verdict[name] for name in BASE) for verdict in judged(*texts)]
     assert found == list(map(plain_statistics, texts))
@@ -72,7 +73,8 @@ def test_training_learns_weights_and_that_labels_persist():
 
 def test_a_short_line_follows_its_neighbours():
     menus = ["Home | News | Shop | Help", "Terms | Privacy | Jobs | Press"]
-    (verdict,) = judged("\n".join([prose(1), "See also", prose(2), "", menus[0], "See more", menus[1]]))
+    lines = [prose(1), "See also", prose(2), "", menus[0], "See more", menus[1]]
+    (verdict,) = judged("\n".join(lines))
     assert verdict["content_lines"] == [True, True, True, False, False, False, False]
     assert verdict["kept"]
 
@@ -85,7 +87,8 @@ def test_the_share_of_content_decides():
 
 def test_the_job_keeps_good_documents_and_drops_bad_ones(spark, sample_dir):
     labels = jobs.read_table(spark, sample_dir, "labels")
-    verdicts = jobs.quality_verdicts(spark, sample_dir).where("NOT base_failed").join(labels, "doc_id")
+    verdicts = jobs.quality_verdicts(spark, sample_dir).join(labels, "doc_id")
+    verdicts = verdicts.where("NOT base_failed")
     kept = dict(verdicts.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.99 and kept[0] < 0.1
 

@@ -40,7 +40,7 @@ def plain_components(prints):
 
 @pytest.mark.parametrize(
     "text",
-    ["", " ", "One", "ÉA b", "a b c\x0bd e", "a b c " * 9, prose(1, 33_000)],
+    ["", " ", "One", "ÉA b", "a\xa0b c\x0bd e", "a b c " * 9, prose(1, 33_000)],
     ids=lambda text: repr(text[:9]),
 )
 def test_fingerprints(text):

@@ -49,7 +49,7 @@ def test_empty_tables(spark):
 
 def test_bounds_prune_clusters_and_a_shared_score_prunes_more():
     random = np.random.default_rng(1)
-    vectors = np.repeat(random.normal(size=(40, 8)), 100, axis=0) + random.normal(0, 0.02, (4000, 8))
+    vectors = random.normal(np.repeat(random.normal(size=(40, 8)), 100, axis=0), 0.02)
     queries, barred = random.normal(size=(10, 8)), np.zeros((10, 2), int)
     scores = queries @ vectors.T
     alone, informed = BallTree(vectors, leaf_size=16), BallTree(vectors, leaf_size=16)
