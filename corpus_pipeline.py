@@ -8,12 +8,13 @@ passes through every stage, and texts of any length are processed whole.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.jobs import layout_of, read_table, rules_for
+from ledgerlens.llm.inputs import read_table
+from ledgerlens.llm.jobs import layout_of, rules_for
 from ledgerlens.llm.language_id import LanguageFilters, keep_identified
 from ledgerlens.llm.line_dedup import remove_repeated_lines
 from ledgerlens.llm.quality_rules import keep_content
 from ledgerlens.llm.simhash import drop_near_duplicates
-from ledgerlens.llm.tables import store
+from ledgerlens.llm.tables import stores_result
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,7 +69,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, writing each result to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    return _result_of(STAGES, spark, sf_dir)
+
+
+@stores_result
+def _result_of(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the last stage on the stored result of the others, which is removed once it is used."""
+    *earlier, (_, stage) = stages
+    docs = _result_of(earlier, spark, sf_dir) if earlier else read_table(spark, sf_dir, "documents")
+    return stage(spark, docs, sf_dir)
