@@ -7,7 +7,7 @@ text takes the language whose bit is set in most masks, after correcting for fal
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,6 @@ class LanguageFilters:
 
     languages: tuple[str, ...]
     cells: np.ndarray
-    false_positive_rates: np.ndarray
     orders: tuple[int, ...]
     probes: int
 
@@ -57,7 +56,8 @@ class LanguageFilters:
 
         In a large corpus every language quotes the others. An n-gram therefore enters a filter only
         if it is at least ``min_relative_frequency`` times as frequent there as in the language
-        where it is most frequent. The model takes ``2 ** cell_bits`` bits per language.
+        where it is most frequent. A filter has ``2 ** cell_bits`` bits, and takes no n-gram that is
+        rarer than one in so many, which keeps it from filling up however large the corpus is.
         """
         prepare_workers(docs.sparkSession)
         labelled = docs.select(F.col("lang").cast("string"), whole_text()).toDF("lang", "text")
@@ -72,8 +72,13 @@ class LanguageFilters:
             if len(sizes) > MAX_LANGUAGES:
                 raise SchemaError(f"The column lang holds more than {MAX_LANGUAGES} languages")
             cells = _fill_cells(counts, sizes, cell_bits, probes, min_relative_frequency)
-        filled = np.array([_language_bits(cells, number).mean() for number in range(len(sizes))])
-        return cls(tuple(sizes), cells, filled**probes, tuple(orders), probes)
+        return cls(tuple(sizes), cells, tuple(orders), probes)
+
+    @cached_property
+    def false_positive_rates(self) -> np.ndarray:
+        """For each language, the chance that all cells of a foreign n-gram have its bit set."""
+        filled = [_language_bits(self.cells, n).mean() for n in range(len(self.languages))]
+        return np.array(filled) ** self.probes
 
     def masks(self, grams: np.ndarray) -> np.ndarray:
         """Return for each hashed n-gram the mask of the languages that may contain it."""
@@ -189,7 +194,7 @@ def _fill_cells(
     cell = (F.col("gram").bitwiseAND(0xFFFFFFFF) + F.col("probe") * stride) % len(cells)
     filled = (
         counts.withColumn("relative", frequency / F.max(frequency).over(Window.partitionBy("gram")))
-        .where(F.col("relative") >= min_relative)
+        .where((F.col("relative") >= min_relative) & (frequency * len(cells) >= 1))
         .withColumn("probe", F.explode(F.lit(list(range(probes)))))
         .select((cell * 8 * width + number).alias("bit"))
         .groupBy(F.shiftright("bit", 6).alias("place"))

@@ -1,5 +1,7 @@
 """Languages are told apart on held-out texts, however full the filters are."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -48,9 +50,9 @@ def test_the_filter_drops_unknown_and_unwanted_languages(spark, model):
     assert_rows(keep_identified(docs, model, ["bb"]).select("doc_id"), (2,))
 
 
-def test_false_positives_are_measured_and_corrected_for(training):
-    crowded = LanguageFilters.fit(training, cell_bits=11)
+def test_false_positives_are_measured_and_corrected_for(model):
     random = np.random.default_rng(0)
+    crowded = replace(model, cells=model.cells | (random.random(model.cells.shape) < 0.75))
     hits = crowded.masks(random.integers(-(2**63), 2**63, 50_000))[:, 0] & 1
     assert hits.mean() == pytest.approx(crowded.false_positive_rates[0], abs=0.02)
     assert hits.mean() > 0.3
@@ -59,6 +61,12 @@ def test_false_positives_are_measured_and_corrected_for(training):
     assert known["lang_pred"] == "aa" and known["score"] > 0.8 and unknown["score"] < 0.1
 
 
+def test_a_flood_of_rare_ngrams_does_not_fill_a_filter(spark, training):
+    noise = "".join(map(chr, np.random.default_rng(0).integers(0x4E00, 0x9000, 20_000)))
+    flooded = training.union(frame(spark, LABELLED, (noise, "aa")))
+    assert LanguageFilters.fit(flooded, cell_bits=12).false_positive_rates.max() < 0.1
+
+
 def test_more_languages_than_one_byte_has_bits(spark):
     texts = {f"l{n}": chr(0x4E00 + n) * 6 for n in range(20)}
     model = LanguageFilters.fit(frame(spark, LABELLED, *zip(texts.values(), texts)), cell_bits=12)
