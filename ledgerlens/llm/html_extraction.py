@@ -44,6 +44,8 @@ FURNITURE_NAMES = frozenset(
 SMOOTHING = 1.0
 
 _NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-sidebar" or "tag-social" describe an element rather than name it.
+_DESCRIPTION = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MOST_LINK_SHARE = 0.8
 
@@ -130,7 +132,7 @@ class LineReader(HTMLParser):
             own = "name"
         else:
             own = ""
-        # Some sites wrap the whole page in a form, or in a layout class such as "with-sidebar".
+        # Some sites wrap the whole page in a form, or in a layout class such as "sidebar-left".
         wrapped = tag == "main" or (tag == "article" and around.furniture == "form")
         starts_region = tag in CONTAINERS and (tag in ARTICLES or not around.in_article)
         return _Element(
@@ -165,7 +167,7 @@ def main_text(html: str, smoothing: float = SMOOTHING) -> str:
     """Return the blocks of a page's content in page order, with an empty line between them.
 
     The text of furniture, and that beside a marked article, counts as markup: its ratio is zero.
-    A region whose text is dense on average is taken whole, so headings and short paragraphs stay.
+    A region with a dense line is taken whole, so headings and short paragraphs stay.
     """
     reader = LineReader()
     reader.feed(html)
@@ -178,10 +180,12 @@ def main_text(html: str, smoothing: float = SMOOTHING) -> str:
     sizes = np.array([len(line.text) for line in lines]) * eligible
     ratios = sizes / [max(line.tags, 1) for line in lines]
     # On a logarithmic scale, one very long paragraph does not form a cluster by itself.
-    smoothed = smooth(np.log1p(ratios), smoothing) * eligible
+    smoothed = smooth(np.log1p(ratios), smoothing)
+    # Its neighbours can lift a short line, but not one that has more tags than characters.
+    smoothed[ratios < min(1, ratios.max())] = 0
     regions = np.array([line.region for line in lines])
-    surplus = np.bincount(regions, sizes * (smoothed - two_means_threshold(smoothed)))
-    return "\n\n".join(line.text for line in compress(lines, eligible & (surplus[regions] >= 0)))
+    dense = regions[smoothed >= two_means_threshold(smoothed)]
+    return "\n\n".join(line.text for line in compress(lines, eligible & np.isin(regions, dense)))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -220,7 +224,7 @@ def _main_texts(pages: pa.Array) -> pa.Array:
 
 def _names(attributes: dict[str, str | None]) -> set[str]:
     naming = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
-    return set(map(str.lower, _NAME.findall(naming)))
+    return set(map(str.lower, _NAME.findall(_DESCRIPTION.sub("", naming))))
 
 
 def _hides(attributes: dict[str, str | None]) -> bool:

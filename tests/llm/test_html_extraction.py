@@ -29,11 +29,12 @@ BADGES = "".join(f"<div><span><i></i><b>Item {n}</b></span></div>" for n in rang
         f"<main>{STORY}<section id=readerComments><article><p>{OTHER}</article></section></main>",
         f"<div><ul>{LINKS}</ul></div><div>{STORY}</div><div>{BADGES}</div>",
         f"<form><article>{STORY}<form>{OTHER}<button>Go</button></form></article></form>",
-        f"<div class='with-sidebar'><main>{STORY}</main><aside>{OTHER}</aside></div>",
+        f"<div class='has-sidebar'><article class='post tag-social'>{STORY}</article></div>",
+        f"<div class='sidebar-left'><main>{STORY}</main><aside>{OTHER}</aside></div>",
         f"<title>x</title><script>a='</p>'</script>{STORY}<style>p{{}}</style><!-- {OTHER} -->",
         f"<p hidden>{OTHER}<div style='display: none'>{OTHER}</div>{STORY}</span></div><![x]>",
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_only_the_article_is_taken(page):
     assert main_text(page) == TEXT
