@@ -1,9 +1,13 @@
 """Ragged NumPy arrays: all values in one array, and offsets that say where each row starts."""
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_KEYS_PER_MERGE = 2**21
+
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Return where rows of these sizes start, followed by where the last one ends."""
@@ -40,6 +44,23 @@ def binary_rows(values: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def merged_counts(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Add up counts by sorted key, in memory that follows the distinct keys and not the parts."""
+
+    def merge(held: list) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = map(np.concatenate, zip(*held))
+        keys, places = np.unique(keys, return_inverse=True)
+        return keys, np.bincount(places, counts).astype(np.int64)
+
+    held, waiting = [], 0
+    for keys, counts in parts:
+        held.append((keys, counts))
+        waiting += len(keys)
+        if waiting > max(_KEYS_PER_MERGE, len(held[0][0])):
+            held, waiting = [merge(held)], 0
+    return merge(held)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers one to one into 64-bit hashes, by the SplitMix64 finalizer."""
     mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerlens.llm import parcels
-from ledgerlens.llm.arrays import offsets_of, row_sums
+from ledgerlens.llm.arrays import merged_counts, offsets_of, row_sums
 from ledgerlens.llm.parcels import Inbox, Parcel, deliver, joined, of_kind, runs_of
 from ledgerlens.llm.tables import store, stores_result
 from ledgerlens.llm.words import Words, hashes
@@ -59,13 +59,6 @@ class Grid:
         paired = deliver(self._pair_up, of_kind(chunks, "tokens"), of_kind(numbers, "numbers"))
         return paired.unionByName(of_kind(numbers, "vocabulary"))
 
-    def distinct_bigrams(self, sent: list[Parcel]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Merge a block's parcels into sorted keys, their counts, and each sent bigram's place."""
-        keys = np.concatenate([np.cumsum(p.arrays[0]) << 32 | p.arrays[1] for p in sent])
-        keys, places = np.unique(keys, return_inverse=True)
-        counts = np.bincount(places, np.concatenate([parcel.arrays[2] for parcel in sent]))
-        return keys, counts.astype(np.int64), places
-
     def _read_chunks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches):
             chunk = TaskContext.get().partitionId() << 32 | number
@@ -87,15 +80,13 @@ class Grid:
         yield Parcel("tokens", chunk, chunk, [ids, no_id, trains, lengths, codes, shards])
 
     def _number_words(self, shard: int, inbox: Inbox) -> Iterator[Parcel]:
-        keys, partial_counts = joined(inbox["words"])
-        keys, which = np.unique(keys, return_inverse=True)
-        counts = np.bincount(which, partial_counts).astype(np.int64)
+        keys, counts = merged_counts(parcel.arrays for parcel in inbox["words"])
         # Frequent words get small numbers, which compress well.
         places = np.empty(len(keys), np.int64)
         places[np.argsort(-counts, kind="stable")] = np.arange(1, len(keys) + 1)
         places[counts == 0] = 0
-        ends = offsets_of([len(parcel.arrays[0]) for parcel in inbox["words"]])
-        for parcel, asked in zip(inbox["words"], np.split(which, ends[1:-1])):
+        for parcel in inbox["words"]:
+            asked = keys.searchsorted(parcel.arrays[0])
             yield Parcel("numbers", parcel.sender, shard, [places[asked], counts[asked]])
         yield Parcel("vocabulary", 0, shard, totals=[counts.sum(), np.count_nonzero(counts)])
 
@@ -126,3 +117,13 @@ class Grid:
         sent_as[order] = np.arange(len(order))
         facts = [ids, no_id, trains, lengths, known, log_counts, sent_as[which]]
         yield Parcel("documents", chunk, chunk, facts)
+
+
+def bigram_keys(sent: Parcel) -> np.ndarray:
+    """Return a parcel's bigrams, with the two words' places in row and column as 32 bits each."""
+    return np.cumsum(sent.arrays[0]) << 32 | sent.arrays[1]
+
+
+def bigram_counts(sent: list[Parcel]) -> tuple[np.ndarray, np.ndarray]:
+    """Return the sorted keys of a block's distinct bigrams, and their training counts."""
+    return merged_counts((bigram_keys(parcel), parcel.arrays[2]) for parcel in sent)

@@ -100,6 +100,7 @@ def _recurring_lines(docs: DataFrame) -> DataFrame:
     document = "doc_id", "text_hash"
     gaps = F.col("line") - F.row_number().over(Window.partitionBy(*document).orderBy("line"))
     sequence = Window.partitionBy(*document, "gaps")
+    # A very frequent line skews only this join, which adaptive execution splits.
     sequences = (
         lines.join(ordered_names(recurring), ["high", "low"])
         .select(*document, "line", F.col("rank").alias("symbol"))

@@ -56,10 +56,10 @@ def deliver(step: Callable[[int, Inbox], Iterable[Parcel]], *tables: DataFrame)
 
 
 def opened(rows: pa.Table) -> Inbox:
-    """Decompress rows into parcels, by kind and in the order of their senders."""
+    """Turn rows into parcels, by kind and in the order of their senders."""
     inbox: Inbox = defaultdict(list)
     for row in rows.sort_by("sender").to_pylist():
-        inbox[row["kind"]].append(Parcel(**row | {"arrays": list(map(_unpack, row["arrays"]))}))
+        inbox[row["kind"]].append(Parcel(**row | {"arrays": _PackedArrays(row["arrays"])}))
     return inbox
 
 
@@ -92,6 +92,19 @@ def runs_of(addresses: np.ndarray) -> Iterator[tuple[int, slice]]:
         yield int(addresses[start]), slice(start, end)
 
 
+class _PackedArrays(Sequence):
+    """Arrays that stay compressed except while in use, so that a full inbox takes little memory."""
+
+    def __init__(self, packed: list[bytes]):
+        self._packed = packed
+
+    def __len__(self) -> int:
+        return len(self._packed)
+
+    def __getitem__(self, place: int) -> np.ndarray:
+        return _unpack(self._packed[place])
+
+
 def _pack(values: np.ndarray) -> bytes:
     if values.dtype.kind == "i" and values.min(initial=0) >= 0 and values.max(initial=0) < 2**32:
         values = values.astype(np.min_scalar_type(values.max(initial=0)))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.frames import union_all
 from ledgerlens.llm.arrays import offsets_of, row_sums
-from ledgerlens.llm.bigrams import Grid
+from ledgerlens.llm.bigrams import Grid, bigram_counts, bigram_keys
 from ledgerlens.llm.parcels import (
     Inbox,
     Parcel,
@@ -135,7 +135,7 @@ class _Sampler:
         return np.random.default_rng([self.settings.seed, *stream])
 
     def _count_dishes(self, block: int, inbox: Inbox) -> Iterator[Parcel]:
-        keys, counts, _ = self.grid.distinct_bigrams(inbox["bigrams"])
+        keys, counts = bigram_counts(inbox["bigrams"])
         (contexts, context), (words, word) = self._words_of(block, keys)
         steps = np.diff(context, prepend=0) % len(contexts)
         yield Parcel("dishes", block, block, [contexts, words, steps, word, counts])
@@ -200,7 +200,7 @@ class _Sampler:
     def _predict_block(
         self, parents: Sequence[_ParentTotals], block: int, inbox: Inbox
     ) -> Iterator[Parcel]:
-        keys, customers, asked = self.grid.distinct_bigrams(inbox["bigrams"])
+        keys, customers = bigram_counts(inbox["bigrams"])
         (_, context), (_, word) = self._words_of(block, keys)
         visitors = joined(inbox["visitors"])[0][context]
         total = np.zeros(len(keys))
@@ -214,9 +214,9 @@ class _Sampler:
             total += self.settings.contexts.predict(
                 customers, tables, visitors, served[context], from_parent[word]
             )
-        answers = np.log10(total / self.settings.samples).astype(np.float32)[asked]
-        ends = offsets_of([len(parcel.arrays[0]) for parcel in inbox["bigrams"]])
-        for parcel, answer in zip(inbox["bigrams"], np.split(answers, ends[1:-1])):
+        answers = np.log10(total / self.settings.samples).astype(np.float32)
+        for parcel in inbox["bigrams"]:
+            answer = answers[keys.searchsorted(bigram_keys(parcel))]
             yield Parcel("predictions", parcel.sender, block, [answer])
 
 

@@ -91,8 +91,8 @@ class Restaurants:
             low, high = np.where(too_few, middle, low), np.where(too_few, high, middle)
         mean = -pull / d * np.expm1(-d * np.log1p(odds))
         spread = (1 - d) * odds * (1 + odds + seated) + seated
-        trials = np.ceil(np.clip(mean**2 * spread / seated**2, mean, 1e12)).astype(np.int64)
-        return np.minimum(1 + random.binomial(trials, np.minimum(mean / trials, 1)), customers)
+        trials = np.clip(np.round(mean**2 * spread / seated**2), np.ceil(mean), 1e12)
+        return np.minimum(1 + random.binomial(trials.astype(np.int64), mean / trials), customers)
 
 
 @cache

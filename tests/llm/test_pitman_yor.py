@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import jobs
+from ledgerlens.llm import arrays, jobs
 from ledgerlens.llm.pitman_yor import PitmanYorSettings, score_documents
 from ledgerlens.llm.seating import Restaurants, log_stirling
 from ledgerlens.llm.workers import BATCH_BYTES_SETTING
@@ -61,6 +61,13 @@ def test_crowded_dishes_get_the_right_mean_and_spread(pull):
     assert drawn.std() == pytest.approx(np.sqrt(chance @ (counts - mean) ** 2), rel=0.1, abs=0.05)
 
 
+def test_counts_are_merged_step_by_step(monkeypatch):
+    monkeypatch.setattr(arrays, "_KEYS_PER_MERGE", 5)
+    parts = np.random.default_rng(0).integers(0, 20, (30, 4))
+    keys, counts = arrays.merged_counts((part, np.ones(4)) for part in parts)
+    assert list(zip(keys, counts)) == sorted(Counter(parts.ravel()).items())
+
+
 def test_predictions_sum_to_one():
     customers, tables, parent = np.array([5, 1, 0]), np.array([2, 1, 0]), np.array([0.2, 0.3, 0.5])
     assert LEVEL.predict(customers, tables, 6, 3, parent).sum() == pytest.approx(1)
