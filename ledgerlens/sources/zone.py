@@ -19,6 +19,7 @@ running takes bounded space. What earlier runs wrote is only set aside, and
 
 import json
 import logging
+import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -42,6 +43,9 @@ _MANIFESTS = "_manifest"
 _VERSIONS = "_versions"
 _KEPT_MANIFESTS = 8
 
+# How long a job that has just committed gets to finish its renames before another takes over.
+_RENAME_SECONDS = 2
+
 # Upserts are written beside a table and applied when it is read. Beyond this many they are folded
 # into one, or into the table itself once they amount to this share of its size.
 MAX_PENDING_UPSERTS = 8
@@ -220,10 +224,17 @@ class Zone:
                 return _Manifest()
             if newest != f"{_version(self._settled.number)}.json":
                 stored = json.loads(filesystem.read_text(self.spark, join(folder, newest)))
-                tables = {n: self._settle(n, _Table(**t)) for n, t in stored["tables"].items()}
+                committed = {name: _Table(**table) for name, table in stored["tables"].items()}
+                if any(map(self._awaits_renames, committed, committed.values())):
+                    time.sleep(_RENAME_SECONDS)
+                tables = {name: self._settle(name, table) for name, table in committed.items()}
                 self._settled = _Manifest(stored["number"], tables, stored["batches"])
             return self._settled
 
+    def _awaits_renames(self, name: str, table: _Table) -> bool:
+        drafts = (self._aside(name, version) for version in table.drafts)
+        return any(filesystem.last_name(self.spark, draft, "[!_.]*") for draft in drafts)
+
     def _settle(self, name: str, table: _Table) -> _Table:
         """Move committed drafts into the table's folder. Any step may already have been taken."""
         folder = join(self.path, name)
