@@ -52,7 +52,7 @@ def clean(rows: DataFrame, spec: TableSpec, *only: str, strict_dates: bool = Fal
             as_text = is_number and kind is not Kind.MONEY
             value = F.col(name).cast("string") if as_text else F.col(name)
             cleaned[name] = value.try_cast(SQL_TYPES[kind])
-    return rows.withColumns(cleaned)
+    return rows.withColumns(cleaned) if cleaned else rows
 
 
 def with_typed_ids(rows: DataFrame, spec: TableSpec) -> DataFrame:

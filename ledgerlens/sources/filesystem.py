@@ -1,8 +1,10 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
 import re
+from functools import lru_cache
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -148,5 +150,12 @@ def _matches(spark: SparkSession, pattern: str):
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, settings = _hadoop(spark.sparkContext)
+    location = path_class(str(path))
+    return location.getFileSystem(settings), location
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    """Look these up once, since each part of a class name costs a call into the JVM."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()

@@ -210,8 +210,8 @@ class Zone:
                 )
                 path, content = self._manifest_path(following.number), json.dumps(asdict(following))
                 created = filesystem.create_file(self.spark, path, content.encode())
-            for name, table in update.tables.items():
-                self._settle(name, table)
+            tables = {name: self._settle(name, table) for name, table in following.tables.items()}
+            self._settled = replace(following, tables=tables)
             update._remove_unused(update.tables)
         _own_paths.add(path)
         _own_paths.remove_if_own(self.spark, self._manifest_path(latest.number - _KEPT_MANIFESTS))
