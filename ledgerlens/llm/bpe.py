@@ -67,7 +67,7 @@ class BytePairCodec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Return the token ids of each text."""
         data, offsets = byte_rows(texts)
-        ids, ends = self._cache.ids(data, offsets, where_spaces_begin(data))
+        ids, ends = self._cache.ids(data, offsets, where_spaces_begin(data), self._encode_spans)
         return pa.ListArray.from_arrays(ends.astype(np.int32), ids)
 
     def decode(self, tokens: pa.ListArray) -> pa.Array:
@@ -87,7 +87,7 @@ class BytePairCodec:
 
     @cached_property
     def _cache(self) -> TokenCache:
-        return TokenCache(self._encode_spans)
+        return TokenCache()
 
     def _encode_spans(self, spans: list[str]) -> pa.Array:
         if not self._special_pattern.search("".join(spans)):

@@ -15,6 +15,9 @@ _SPAN_TOKENS = 12
 
 _NEVER_IN_UTF8 = 0xFF
 
+# Gives the ids of each span as one binary value of 32-bit integers.
+Encoder = Callable[[list[str]], pa.Array]
+
 # The last two bytes of each white space character beyond ASCII. The last of them is U+3000.
 _WIDE_SPACE_ENDINGS = [
     int.from_bytes(c.encode()[-2:], "big") for c in map(chr, range(0x80, 0x3001)) if c.isspace()
@@ -34,24 +37,22 @@ def where_spaces_begin(data: np.ndarray) -> np.ndarray:
 class TokenCache:
     """A fixed table of spans and their token ids. A new span takes over the slot it hashes to."""
 
-    def __init__(self, encode: Callable[[list[str]], pa.Array]):
-        """``encode`` gives each span's ids as one binary value of 32-bit integers."""
-        self._encode = encode
+    def __init__(self):
         self._spans = np.full((2**_SLOT_BITS, _SPAN_BYTES), _NEVER_IN_UTF8, np.uint8).view("u8")
         self._ids = np.zeros((2**_SLOT_BITS, _SPAN_TOKENS), np.int32)
 
     def ids(
-        self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray
+        self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray, encode: Encoder
     ) -> tuple[np.ndarray, np.ndarray]:
         """Tokenize a ragged array of UTF-8 texts, given bytes before which no token can go on."""
         begins = np.append(cuts, True)
         begins[offsets] = True
         starts = np.flatnonzero(begins)
         spans = binary_rows(data, starts).dictionary_encode()
-        ids, ends = byte_rows(self._look_up(spans.dictionary).take(spans.indices))
+        ids, ends = byte_rows(self._look_up(spans.dictionary, encode).take(spans.indices))
         return ids.view(np.int32), ends[starts.searchsorted(offsets)] // 4
 
-    def _look_up(self, spans: pa.Array) -> pa.Array:
+    def _look_up(self, spans: pa.Array, encode: Encoder) -> pa.Array:
         padded, is_short = _padded(*byte_rows(spans), _SPAN_BYTES, _NEVER_IN_UTF8)
         keys = padded.view("u8")
         slots = np.zeros(len(keys), np.uint64)
@@ -63,7 +64,7 @@ class TokenCache:
         held = self._ids.take(slots[known], axis=0)
         remembered = binary_rows(held[held >= 0], offsets_of((held >= 0).sum(axis=1)))
 
-        encoded = self._encode(spans.take(absent).cast(pa.large_string()).to_numpy(False).tolist())
+        encoded = encode(spans.take(absent).cast(pa.large_string()).to_numpy(False).tolist())
         data, ends = byte_rows(encoded)
         ids, has_few = _padded(data.view(np.int32), ends // 4, _SPAN_TOKENS, -1)
         fitting = np.flatnonzero(has_few & is_short[absent])

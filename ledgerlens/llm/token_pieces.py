@@ -38,7 +38,7 @@ class DocumentTokenizer:
         """Return the ids of the texts as a ragged array."""
         if self._by_word:
             data, offsets = byte_rows(texts)
-            ids, ends = self._cache.ids(data, offsets, _where_words_end(data))
+            ids, ends = self._cache.ids(data, offsets, _where_words_end(data), self._encode_words)
         else:
             each = [self._encode(text).ids for text in texts.to_pylist()]
             ids = np.fromiter(chain.from_iterable(each), np.int32)
@@ -54,7 +54,7 @@ class DocumentTokenizer:
 
     @cached_property
     def _cache(self) -> TokenCache:
-        return TokenCache(self._encode_words)
+        return TokenCache()
 
     def _encode(self, text: str | list[str]):
         return self._tokenizer.encode(
