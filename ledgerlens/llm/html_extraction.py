@@ -2,201 +2,69 @@
 
 See Weninger, Hsu and Han, "CETR: content extraction via tag ratios" (WWW 2010). A page is read as a
 stream of parser events and cut into lines at block tags. The lines' ratios of text to tags are
-smoothed and split into two clusters. The elements that hold the dense cluster are the content.
+smoothed and split into two clusters. Notices and comments can be dense too, so the article is the
+region that holds most of the dense cluster, from its title to the last region that continues it.
 """
 
-import re
-from collections import Counter
-from html.parser import HTMLParser
-from itertools import compress, count
-from typing import NamedTuple
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ledgerlens.llm.html_lines import Line, read_lines
 from ledgerlens.llm.workers import batch_function, whole_text
 
-# HTML elements, by the part that they play.
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title"
-    " video".split()
-)
-FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-ARTICLES = frozenset({"article", "main"})
-CONTAINERS = ARTICLES | frozenset("body center div html section".split())
-TEXT_BLOCKS = frozenset(
-    "address blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6"
-    " hgroup hr li ol p pre summary table tbody td tfoot th thead tr ul".split()
-)
-BLOCKS = FURNITURE | CONTAINERS | TEXT_BLOCKS
-
-# Words in a class, id or role that name page furniture.
-FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar"
-    " navigation newsletter notice pagination popup promo related replies share sidebar social"
-    " sponsor sponsored subscribe widget".split()
-)
-
 # The width of the Gaussian kernel, in lines.
 SMOOTHING = 1.0
 
-_NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# Classes such as "has-sidebar" or "tag-social" describe an element rather than name it.
-_DESCRIPTION = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_MOST_LINK_SHARE = 0.8
-
-
-class Line(NamedTuple):
-    """A block of text, the tags since the block before, and the element whose region it is in."""
-
-    text: str
-    tags: int
-    region: int
-    in_article: bool
-    is_furniture: bool
-
-
-class _Element(NamedTuple):
-    """An open element, with what it inherits from those around it."""
-
-    tag: str = ""
-    region: int = 0
-    in_article: bool = False
-    in_link: bool = False
-    in_heading: bool = False
-    unseen: bool = False
-    furniture: str = ""
-
-
-class LineReader(HTMLParser):
-    """Turns parser events into ``lines``. Of the page's tree it holds only the open elements."""
-
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.lines: list[Line] = []
-        self._stack = [_Element()]
-        self._open = Counter()
-        self._regions = count(1)
-        self._parts: list[str] = []
-        self._tags = self._link_chars = 0
-        self._holder: _Element | None = None
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCKS:
-            self._end_line()
-            self._close("p")
-            if tag in ("li", "dd", "dt", "td", "th") and self._stack[-1].tag == tag:
-                self._close(tag)
-        elif tag == "br":
-            self._parts.append(" ")
-        self._tags += 1
-        if tag not in VOID:
-            self._stack.append(self._enter(tag, dict(attrs)))
-            self._open[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        self._tags += 1
-        if tag in BLOCKS:
-            self._end_line()
-        self._close(tag)
-
-    def handle_data(self, data: str) -> None:
-        element = self._stack[-1]
-        if element.unseen:
-            return
-        self._parts.append(data)
-        if element.in_link and not element.in_heading:
-            self._link_chars += len(data.strip())
-        if self._holder is None and data.strip():
-            self._holder = element
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip ``<![...>`` as browsers do. The base class raises on keywords it does not know."""
-        return self.parse_bogus_comment(i, report)
-
-    def close(self) -> None:
-        super().close()
-        self._end_line()
-
-    def _enter(self, tag: str, attributes: dict[str, str | None]) -> _Element:
-        around = self._stack[-1]
-        names = _names(attributes) if attributes and tag not in ("html", "body", "main") else set()
-        if tag in FURNITURE:
-            # A header within the article holds its title.
-            own = "" if tag == "header" and around.in_article else tag
-        elif names & FURNITURE_NAMES or ("header" in names and not around.in_article):
-            own = "name"
-        else:
-            own = ""
-        # Some sites wrap the whole page in a form, or in a layout class such as "sidebar-left".
-        wrapped = tag == "main" or (tag == "article" and around.furniture == "form")
-        starts_region = tag in CONTAINERS and (tag in ARTICLES or not around.in_article)
-        return _Element(
-            tag,
-            next(self._regions) if starts_region else around.region,
-            around.in_article or tag in ARTICLES,
-            around.in_link or (tag == "a" and "href" in attributes),
-            around.in_heading or tag in ("h1", "h2"),
-            around.unseen or tag in UNSEEN or _hides(attributes) or bool(own and tag not in BLOCKS),
-            own or ("" if wrapped else around.furniture),
-        )
-
-    def _close(self, tag: str) -> None:
-        """Close the innermost such element, if there is one, and all that were left open in it."""
-        while self._open[tag]:
-            closed = self._stack.pop().tag
-            self._open[closed] -= 1
-            if closed == tag:
-                return
-
-    def _end_line(self) -> None:
-        if holder := self._holder:
-            text = " ".join("".join(self._parts).split())
-            is_furniture = bool(holder.furniture) or self._link_chars > _MOST_LINK_SHARE * len(text)
-            line = Line(text, self._tags, holder.region, holder.in_article, is_furniture)
-            self.lines.append(line)
-            self._tags = 0
-        self._parts, self._link_chars, self._holder = [], 0, None
+# Dense text counts this many times under the title, and again inside ``article`` or ``main``.
+_EMPHASIS = 8
+
+# A region of another kind continues the article only with this share of its dense text.
+_CONTINUATION_SHARE = 0.2
+
+# The most lines, such as a byline and a lead, between a title and the body.
+_LEAD_LINES = 4
+
+
+def extract_main_text(pages: DataFrame) -> DataFrame:
+    """Add ``text``: the article in ``html``, without furniture, comments, scripts and markup.
+
+    Character references are decoded, and white space within a block becomes one space. Unclosed and
+    stray tags are tolerated, and pages of any length are read whole. A null page, or one without
+    content, gives the empty text. Of two equally good regions the first is the article. Only the
+    HTML is read, so repeated rows get equal results; an existing ``text`` column is replaced.
+    """
+    extract = batch_function(pages.sparkSession, _main_texts, "string")
+    return pages.withColumn("text", extract(whole_text("html")))
 
 
 def main_text(html: str, smoothing: float = SMOOTHING) -> str:
     """Return the blocks of a page's content in page order, with an empty line between them.
 
     The text of furniture, and that beside a marked article, counts as markup: its ratio is zero.
-    A region with a dense line is taken whole, so headings and short paragraphs stay.
+    A content region is taken whole, so headings and short paragraphs stay.
     """
-    reader = LineReader()
-    reader.feed(html)
-    reader.close()
-    lines = reader.lines
-    has_article = any(line.in_article and not line.is_furniture for line in lines)
-    eligible = np.array([not x.is_furniture and x.in_article == has_article for x in lines], bool)
+    lines = read_lines(html)
+    eligible = _eligible(lines)
     if not eligible.any():
         return ""
     sizes = np.array([len(line.text) for line in lines]) * eligible
     ratios = sizes / [max(line.tags, 1) for line in lines]
     # On a logarithmic scale, one very long paragraph does not form a cluster by itself.
-    smoothed = smooth(np.log1p(ratios), smoothing)
+    densities = np.log1p(ratios)
+    smoothed = smooth(densities, smoothing)
     # Its neighbours can lift a short line, but not one that has more tags than characters.
     smoothed[ratios < min(1, ratios.max())] = 0
-    regions = np.array([line.region for line in lines])
-    dense = regions[smoothed >= two_means_threshold(smoothed)]
-    return "\n\n".join(line.text for line in compress(lines, eligible & np.isin(regions, dense)))
+    threshold = two_means_threshold(smoothed)
+    is_paragraph = densities >= threshold
+    dense_sizes = sizes * (is_paragraph | (smoothed >= threshold))
 
-
-def extract_main_text(pages: DataFrame) -> DataFrame:
-    """Add ``text``: the article in ``html``, without furniture, comments, scripts and markup.
-
-    Character references are decoded, and white space within a block becomes one space. Unclosed and
-    stray tags are tolerated. A null page, or one without content, gives the empty text. Only the
-    HTML is read, so repeated rows get equal results.
-    """
-    extract = batch_function(pages.sparkSession, _main_texts, "string")
-    return pages.withColumn("text", extract(whole_text("html")))
+    first, last = _body(lines, eligible, dense_sizes, is_paragraph)
+    title = _title_before(lines, first)
+    chosen = [title, *(n for n in range(title + 1, last + 1) if eligible[n])]
+    return "\n\n".join(lines[n].text for n in chosen)
 
 
 def smooth(values: np.ndarray, deviation: float) -> np.ndarray:
@@ -218,15 +86,107 @@ def two_means_threshold(values: np.ndarray) -> float:
     return ordered[1 + np.argmax(shortfall**2 / (below * below[::-1]))]
 
 
-def _main_texts(pages: pa.Array) -> pa.Array:
-    return pa.array([main_text(html) for html in pages.to_pylist()], pa.string())
+def _eligible(lines: list[Line]) -> np.ndarray:
+    """Tell which lines can be content: no links, no furniture, nothing beside a marked article."""
+    frames = {0, *_wrappers(lines)}
+    free = np.array([not line.is_link and line.furniture in frames for line in lines], bool)
+    marked = free & np.array([line.is_marked for line in lines], bool)
+    titles = free & np.array([line.is_title for line in lines], bool)
+    # If the title is elsewhere, the marked elements may be mere comments or teasers.
+    is_trusted = (marked & titles).any() if titles.any() else marked.any()
+    return marked if is_trusted else free
+
 
+def _wrappers(lines: list[Line]) -> list[int]:
+    """Find elements that look like furniture, but hold a title and more text than the open page.
 
-def _names(attributes: dict[str, str | None]) -> set[str]:
-    naming = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
-    return set(map(str.lower, _NAME.findall(_DESCRIPTION.sub("", naming))))
+    Some sites put everything in a form or a class such as "sidebar-left", or never close a menu.
+    """
+    held = defaultdict(list)
+    for line in lines:
+        if not line.is_link:
+            held[line.furniture].append(line)
+    sizes = {number: sum(len(line.text) for line in own) for number, own in held.items()}
+    return [
+        number
+        for number, own in held.items()
+        if sizes[number] > sizes.get(0, 0)
+        and any(line.is_title and (line.is_marked or len(own) > 2) for line in own)
+    ]
+
+
+def _body(
+    lines: list[Line], eligible: np.ndarray, dense_sizes: np.ndarray, is_paragraph: np.ndarray
+) -> tuple[int, int]:
+    """Return the first and last line of the densest region, with the regions that continue it."""
+
+    def has_title(members: list[int]) -> bool:
+        """A lead paragraph may come in between, if the title's region is a parent or sibling."""
+        if any(lines[n].is_title for n in members):
+            return True
+        above = _title_before(lines, members[0])
+        title, parent = lines[above], lines[members[0]].region.parent
+        leads = 1 if parent in (title.region.number, title.region.parent) else 0
+        return title.is_title and int(is_paragraph[above + 1 : members[0]].sum()) <= leads
+
+    def weight(members: list[int]) -> int:
+        emphases = has_title(members) + lines[members[0]].is_marked
+        return dense_sizes[members].sum() * _EMPHASIS**emphases
+
+    groups = _lines_by_region(lines, eligible)
+    core = max(groups, key=weight)
+    home, least = lines[core[0]].region, _CONTINUATION_SHARE * dense_sizes[core].sum()
+    with_links = {line.region.number for line in lines if line.is_link}
+
+    def continues(members: list[int]) -> bool:
+        region = lines[members[0]].region
+        if region.number in with_links or home.is_article:
+            return False
+        if region.number == home.parent and lines[members[0]].is_title:
+            return True
+        # Notices and comments come one paragraph to a box.
+        boxes = len({lines[n].region.number for n in members})
+        is_substantial = is_paragraph[members].sum() > boxes and dense_sizes[members].sum() >= least
+        return region.parent in (home.parent, home.number) and is_substantial
+
+    body = sorted(n for members in groups if members is core or continues(members) for n in members)
+    opening = next((n for n in core if is_paragraph[n]), core[0])
+    titles = [n for n in body if n <= opening and lines[n].is_title and not home.is_article]
+    return titles[-1] if titles else body[0], body[-1]
+
+
+def _lines_by_region(lines: list[Line], eligible: np.ndarray) -> list[list[int]]:
+    """Group eligible lines by region. Like sections, and like wrappers of one line, form one."""
+    line_counts = Counter(line.region.number for line in lines)
+    parents = {line.region.parent for line in lines}
+    groups = defaultdict(list)
+    for n in np.flatnonzero(eligible).tolist():
+        region = lines[n].region
+        wraps_one_line = line_counts[region.number] == 1 and region.number not in parents
+        repeats = not region.is_article and (region.is_named or wraps_one_line)
+        groups[region.slot, None if repeats else region.number].append(n)
+    return list(groups.values())
+
+
+def _title_before(lines: list[Line], first: int) -> int:
+    """Return the line of the title that leads up to line ``first``, or else that line itself.
+
+    A title in furniture, or outside the marked article, is taken for the site's name unless it opens
+    a container that the body is in too.
+    """
+    body = lines[first]
+    for n in reversed(range(max(first - _LEAD_LINES - 1, 0), first + 1)):
+        line = lines[n]
+        if line.is_title:
+            is_outside = body.region.is_article and not line.is_marked
+            is_apart = is_outside or line.furniture not in (0, body.furniture)
+            shared = line.region.parent
+            opens = n > 0 and lines[n - 1].region.number < shared == body.region.parent
+            return n if opens or not is_apart else first
+        if line.is_link and not line.is_marked:
+            break
+    return first
 
 
-def _hides(attributes: dict[str, str | None]) -> bool:
-    style = attributes.get("style")
-    return "hidden" in attributes or bool(style and _HIDING_STYLE.search(style))
+def _main_texts(pages: pa.Array) -> pa.Array:
+    return pa.array([main_text(html) for html in pages.to_pylist()], pa.string())

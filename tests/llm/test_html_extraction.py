@@ -18,6 +18,35 @@ STORY = f"<h1>Title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>"
 TEXT = f"Title\n\n{FIRST}\n\nShort.\n\n{SECOND}"
 LINKS = "".join(f'<li><a href="/{n}">Page {n}</a>' for n in range(8))
 BADGES = "".join(f"<div><span><i></i><b>Item {n}</b></span></div>" for n in range(8))
+BODY = STORY.removeprefix("<h1>Title</h1>")
+MENU, NOTE = f"<div><ul>{LINKS}</ul></div>", prose(4, 20)
+REMARKS = "".join(
+    f"<div class=c><div><a href=/u>user{n}</a> <i>today</i></div><p>{prose(20 + n)}</p></div>"
+    for n in range(6)
+)
+TEASER = f"<article><h2><a href=/x>Another story</a></h2><p>{NOTE}</p></article>"
+
+LAYOUTS = {
+    "unnamed notices": f"<div>{NOTE}</div>{MENU}<div>{STORY}</div><div>{NOTE}</div>",
+    "opaque classes": f"<div class=a>{NOTE}</div><div class=b>{STORY}</div><div class=c>{NOTE}",
+    "longer comments": f"{MENU}<div>{STORY}</div><div>{REMARKS}</div>",
+    "comments in the same box": f"{MENU}<div>{STORY}<div>{REMARKS}</div></div>",
+    "comments in main": f"<main><article>{STORY}</article><section>{REMARKS}</section></main>",
+    "headed comments": f"<article>{STORY}<div><h3>6 comments</h3>{REMARKS}</div></article>",
+    "only comments are articles": f"<div>{STORY}</div><div><article><p>{NOTE}</article></div>",
+    "teasers": f"<main><article>{STORY}</article><div>{TEASER * 2}</div></main>",
+    "table": f"<table><tr><td><ul>{LINKS}</ul>{NOTE}<td>{STORY}</tr><tr><td>{NOTE}</table>",
+    "divs as paragraphs": f"{MENU}<div>{STORY.replace('p>', 'div>')}</div>{MENU}",
+    "sections": f"{MENU}<div>{STORY.replace('p>', 'section>')}</div><div>{NOTE}</div>",
+    "title in a header": f"{MENU}<div><div class=post-header><h1>Title</h1></div><div>{BODY}</div>",
+    "title above the article": f"<main><h1>Title</h1><article>{BODY}</article></main>",
+    "site name as a title": f"<div><h1>Site</h1></div>{MENU}<div>{STORY}</div>",
+    "form around everything": f"<form>{MENU}<div>{STORY}</div></form>",
+    "layout class": f"<div class=content-sidebar><article>{STORY}</article><aside>{OTHER}</aside>",
+    "state class": f"<article class='post comments-open'>{STORY}</article>",
+    "unclosed menu": f"<nav><ul>{LINKS}</ul><article>{STORY}</article>",
+    "block in a fallback": STORY.replace("Short", "Sh<noscript><div>No</div></noscript>ort"),
+}
 
 
 @pytest.mark.parametrize(
@@ -40,6 +69,32 @@ def test_only_the_article_is_taken(page):
     assert main_text(page) == TEXT
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_names_that_are_absent_or_misleading(layout):
+    assert main_text(LAYOUTS[layout]) == TEXT
+
+
+def test_an_article_goes_on_after_an_advert():
+    page = f"{MENU}<div class=a>{STORY}</div><div class=ad>{NOTE}</div><div class=b>{BODY}</div>"
+    assert main_text(page + f"<div>{NOTE}</div>") == TEXT + TEXT.removeprefix("Title")
+
+
+def test_a_long_box_inside_an_article_does_not_displace_it():
+    page = f"{MENU}<div><h1>Title</h1><div>{BODY}</div><p>The end.</p></div>"
+    assert main_text(page) == TEXT + "\n\nThe end."
+
+
+def test_a_short_story_outweighs_long_comments():
+    page = f"{MENU}<div><h1>Title</h1><p>{FIRST}</p></div><div>{REMARKS}</div>"
+    assert main_text(page) == f"Title\n\n{FIRST}"
+
+
+def test_the_site_name_is_no_title():
+    header = "<header><h1>Site</h1><p>Its motto</p></header>"
+    assert main_text(header) == ""
+    assert main_text(f"{header}<div>{BODY}</div>") == TEXT.removeprefix("Title\n\n")
+
+
 def test_references_white_space_and_unclosed_tags():
     page = "<main><p><b>A &amp;amp; B&#233;\n\t c<br>d<p> e<i>f</i>&nbsp;&lt;g&gt; <ul><li>h<li>i"
     assert main_text(page) == "A &amp; Bé c d\n\nef <g>\n\nh\n\ni"
