@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.suffix_array import earlier_copies, ordered_names
-from ledgerlens.llm.tables import document_key, join_by_document, numbered, store, stores_result
+from ledgerlens.llm.tables import (
+    document_key,
+    join_by_document,
+    numbered,
+    salted_join_on,
+    store,
+    stores_result,
+)
 from ledgerlens.llm.workers import batch_function, whole_text
 
 # Shorter runs, such as "Yes." or a closing brace, repeat by chance.
@@ -56,7 +63,8 @@ def remove_repeated_lines(
     The first copy of every line stays. Blank lines go only if they lie inside a deleted run. A text
     that loses all its words becomes empty, or goes if ``drop_emptied``. Null and blank texts
     stay as they are. ``n_chars``, if there is such a column, follows a changed text; all other
-    columns are untouched. Rows with the same id and text get the same result.
+    columns are untouched. Rows with the same id and text get the same result, texts of any length
+    are processed whole, and an empty table stays empty.
     """
     runs = F.sort_array(F.collect_list(F.struct("first_line", "n_lines"))).alias("runs")
     by_document = repeated_runs(docs).groupBy("doc_id", "text_hash").agg(runs)
@@ -100,9 +108,8 @@ def _recurring_lines(docs: DataFrame) -> DataFrame:
     document = "doc_id", "text_hash"
     gaps = F.col("line") - F.row_number().over(Window.partitionBy(*document).orderBy("line"))
     sequence = Window.partitionBy(*document, "gaps")
-    # A very frequent line skews only this join, which adaptive execution splits.
     sequences = (
-        lines.join(ordered_names(recurring), ["high", "low"])
+        salted_join_on(lines, ordered_names(recurring), "high", "low")
         .select(*document, "line", F.col("rank").alias("symbol"))
         .distinct()
         .withColumn("gaps", gaps)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.frames import union_all
-from ledgerlens.llm.tables import numbered, store
+from ledgerlens.llm.tables import numbered, salted_join_on, store
 from ledgerlens.llm.workers import prepare_workers
 
 _ROWS_PER_BATCH = 10_000
@@ -45,7 +45,7 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
         finished.append(paired.where(F.col("size") <= width).drop("head", "tail"))
         paired = paired.where(F.col("size") > width)
         names = ordered_names(paired.select("head", "tail").distinct())
-        active = paired.join(names, ["head", "tail"]).select(
+        active = salted_join_on(paired, names, "head", "tail").select(
             "pos", "end", "size", F.array_append("ranks", F.col("rank")).alias("ranks")
         )
         width *= 2

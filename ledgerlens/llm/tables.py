@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.skew.joins import salted_join
 from ledgerlens.sources.scratch import materialize, scratch_scope
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -59,6 +60,16 @@ def numbered(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
     )
 
 
+def salted_join_on(rows: DataFrame, lookup: DataFrame, *key: str) -> DataFrame:
+    """Inner-join on several non-null columns, spreading a very frequent key over many tasks."""
+    aliases = {name: f"_lookup_{name}" for name in key}
+    left, right = (side.withColumn("_key_hash", F.hash(*key)) for side in (rows, lookup))
+    joined = salted_join(left, right.withColumnsRenamed(aliases), "_key_hash")
+    for name, alias in aliases.items():
+        joined = joined.where(F.col(name) == F.col(alias))
+    return joined.drop("_key_hash", *aliases.values())
+
+
 def document_key() -> list[Column]:
     """Identify a document by id and ``text_hash``, which tells apart null and repeated ids."""
     return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]

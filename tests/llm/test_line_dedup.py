@@ -10,7 +10,7 @@ from ledgerlens.llm import jobs
 from ledgerlens.llm.line_dedup import remove_repeated_lines, repeated_runs
 from ledgerlens.llm.suffix_array import common_prefixes, earlier_copies, suffix_array
 from tests.llm.corpus import documents, odd_rows, prose, table_rows
-from tests.support import assert_rows, data_folder, frame
+from tests.support import assert_rows, data_folder, frame, written_plans
 
 
 def random_sequences(spark):
@@ -69,6 +69,15 @@ def test_the_job_on_a_whole_table(spark):
     assert_rows(jobs.deduplicated_lines(spark, folder), *expected)
 
 
+def test_a_passage_in_most_documents_is_spread_over_tasks(spark, as_if_large):
+    passage = f"{prose(900)}\n{prose(901)}"
+    rows = [(n, f"{prose(n)}\n{passage if n % 4 else prose(n + 1)}") for n in range(60)]
+    with written_plans() as plans:
+        result = remove_repeated_lines(documents(spark, *rows))
+    assert sum("_salt" in plan for plan in plans) >= 2
+    assert_rows(result.select("doc_id", "text"), *plain_dedup(rows))
+
+
 def test_runs_are_maximal_and_name_their_source(spark):
     docs = documents(spark, (7, "a\nb\nc"), (8, "x\na\n\nb\ny\nc"))
     assert_rows(repeated_runs(docs).drop("text_hash"), (8, 1, 2, 7, 0), (8, 4, 1, 7, 2))
