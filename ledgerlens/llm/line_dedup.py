@@ -40,19 +40,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     Rows with the same id and text are one document.
     """
     lines = _recurring_lines(docs)
-    in_sequence = Window.partitionBy("end").orderBy("pos")
-    reach = F.col("pos") + F.col("length")
     sources = lines.select("pos", "doc_id", "line").toDF("source", "source_doc_id", "source_line")
-    return (
-        earlier_copies(lines)
-        .join(lines, "pos")
-        .withColumn("is_maximal", reach > F.lag(reach, 1, 0).over(in_sequence))
-        .where("is_maximal")
-        .select("doc_id", "text_hash", "line", "length", "source")
-        .join(sources, "source")
-        .drop("source")
-        .withColumnsRenamed({"line": "first_line", "length": "n_lines"})
-    )
+    return _maximal_runs(lines).join(sources, "source").drop("source")
 
 
 def remove_repeated_lines(
@@ -66,11 +55,9 @@ def remove_repeated_lines(
     columns are untouched. Rows with the same id and text get the same result, texts of any length
     are processed whole, and an empty table stays empty.
     """
-    runs = F.sort_array(F.collect_list(F.struct("first_line", "n_lines"))).alias("runs")
-    by_document = repeated_runs(docs).groupBy("doc_id", "text_hash").agg(runs)
     delete = batch_function(docs.sparkSession, partial(_delete_runs, min_run_chars), "string")
     affected = F.when(F.col("runs").isNotNull(), F.make_valid_utf8("row.text"))
-    rows = join_by_document(docs, by_document, "left").select(
+    rows = join_by_document(docs, _runs_by_document(docs), "left").select(
         "row", F.explode(F.array(delete(affected, "runs"))).alias("shortened")
     )
     if drop_emptied:
@@ -85,6 +72,26 @@ def remove_repeated_lines(
     return rows.select(row.alias("row")).select("row.*")
 
 
+@stores_result
+def _runs_by_document(docs: DataFrame) -> DataFrame:
+    """List each affected document's ``runs`` in order. Deleting them needs no sources."""
+    runs = F.sort_array(F.collect_list(F.struct("first_line", "n_lines"))).alias("runs")
+    return _maximal_runs(_recurring_lines(docs)).groupBy("doc_id", "text_hash").agg(runs)
+
+
+def _maximal_runs(lines: DataFrame) -> DataFrame:
+    """Keep the copies that reach further than the one that starts a line before them."""
+    in_sequence = Window.partitionBy("end").orderBy("pos")
+    reach = F.col("pos") + F.col("length")
+    return (
+        earlier_copies(lines)
+        .join(lines, "pos")
+        .withColumn("is_maximal", reach > F.lag(reach, 1, 0).over(in_sequence))
+        .where("is_maximal")
+        .selectExpr("doc_id", "text_hash", "line AS first_line", "length AS n_lines", "source")
+    )
+
+
 @stores_result
 def _recurring_lines(docs: DataFrame) -> DataFrame:
     """Lay out, in corpus order, the unbroken sequences of lines that occur more than once.
