@@ -1,7 +1,8 @@
 """Exact top-k search by inner product, with a ball tree for each shard of the vectors.
 
 Blocks of queries visit the shards in waves of growing width. After each wave, a query's matches are
-merged, and its k-th score is shared with all shards of the next wave as the bound to beat.
+merged, and its k-th score is shared with all shards of the next wave as the bound to beat. The id
+of that match goes along, so copies of a very frequent vector do not come back from every shard.
 """
 
 from collections.abc import Iterator
@@ -9,18 +10,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from ledgerlens.llm.ball_tree import BallTree
-from ledgerlens.llm.tables import store
+from ledgerlens.llm.tables import store, stores_result
 from ledgerlens.llm.workers import prepare_workers
 from ledgerlens.skew.hot_keys import shuffle_partitions
 
 _WAVE_GROWTH = 8
 
 
+@stores_result
 def top_k_inner_products(
     queries: DataFrame,
     vectors: DataFrame,
@@ -53,8 +56,8 @@ def top_k_inner_products(
     visited = 0
     while visited < shard_count:
         reach = min(shard_count, max(1, visited * _WAVE_GROWTH))
-        floors = best.where(F.col("rank") == k).select("row_id", F.col("score").alias("floor"))
-        informed = asking.join(floors, "row_id", "left")
+        floors = best.where(F.col("rank") == k).select("row_id", "score", "vec_id")
+        informed = asking.join(floors.toDF("row_id", "floor", "floor_id"), "row_id", "left")
         blocks = _bundled(informed, block_count).toDF("block", "queries")
         # Each block starts at a shard of its own, so that even a narrow wave uses many tasks.
         visits = blocks.withColumn("step", F.explode(F.sequence(F.lit(visited), F.lit(reach - 1))))
@@ -106,10 +109,20 @@ def _search_shards(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             own_rows = np.column_stack([ids.searchsorted(query_ids, s) for s in ("left", "right")])
             directions = _matrix(block.field("embedding"), vectors.shape[1])[:, : vectors.shape[1]]
             query, row, score = tree.search(directions, k, floors.to_numpy(), own_rows)
-            yield pa.record_batch(
+            matches = pa.record_batch(
                 [block.field("row_id").take(query), query_ids[query], ids[row], score],
                 names=["row_id", "query_id", "vec_id", "score"],
             )
+            kth_match = (block.field(name).take(query) for name in ("floor", "floor_id"))
+            yield _without_lost_ties(matches, *kth_match)
+
+
+def _without_lost_ties(
+    matches: pa.RecordBatch, floors: pa.Array, floor_ids: pa.Array
+) -> pa.RecordBatch:
+    """Drop the matches that only equal their query's k-th score, and have no smaller id."""
+    lost = pc.and_(pc.equal(matches["score"], floors), pc.less_equal(floor_ids, matches["vec_id"]))
+    return matches.filter(pc.invert(lost.fill_null(False)))
 
 
 def _matrix(vectors: pa.ListArray, least_width: int = 1) -> np.ndarray:

@@ -1,10 +1,14 @@
 """Top-k search gives exactly what scoring all pairs gives."""
 
 import numpy as np
+import pyarrow as pa
 
 from ledgerlens.llm import jobs, jobs_sql
 from ledgerlens.llm.ball_tree import BallTree, inner_products
-from ledgerlens.llm.top_k import top_k_inner_products
+from ledgerlens.llm.top_k import _search_shards, top_k_inner_products
+from ledgerlens.llm.workers import prepare_workers
+from ledgerlens.sources.filesystem import list_names
+from ledgerlens.sources.scratch import shared_folder
 from tests.support import assert_matches_sql, assert_rows, frame
 
 INTEGERS = "vec_id bigint, embedding array<bigint>"
@@ -32,6 +36,28 @@ def test_ties_and_a_hot_vector_over_many_shards_and_waves(spark):
     assert_rows(found, *brute_force(queries, vectors, 4))
 
 
+def test_a_shard_returns_only_the_ties_that_can_win():
+    copies = [{"vec_id": n, "embedding": [2], "copies": 1} for n in range(10, 20)]
+    kth_matches = [(None, None), (2, 5), (2, 12), (1, 5)]
+    queries = [
+        {"row_id": n, "vec_id": n, "embedding": [1], "floor": floor, "floor_id": floor_id}
+        for n, (floor, floor_id) in enumerate(kth_matches)
+    ]
+    visit = pa.record_batch({"shard": [0], "queries": [queries], "candidates": [copies]})
+    (found,) = _search_shards(3, iter([visit]))
+    by_query = [[m["vec_id"] for m in found.to_pylist() if m["query_id"] == n] for n in range(4)]
+    assert by_query == [[10, 11, 12], [], [10, 11], [10, 11, 12]]
+
+
+def test_only_the_result_stays_in_the_shared_folder(spark):
+    prepare_workers(spark)
+    table = frame(spark, INTEGERS, *((n, [n]) for n in range(6)))
+    before = list_names(spark, shared_folder(spark))
+    found = top_k_inner_products(table, table, 1, vectors_per_shard=3)
+    assert len(list_names(spark, shared_folder(spark))) == len(before) + 1
+    assert found.count() == 6
+
+
 def test_odd_vectors(spark):
     usable = [(1, [1.0, 2.0]), (2, [3.0]), (2, [3.0]), (3, []), (4, [-1.0, 0.5, 9.0])]
     unusable = [(None, [9.0]), (5, None), (6, [None]), (7, [np.nan]), (8, [1.0, -np.inf])]
