@@ -6,9 +6,7 @@ import pyarrow as pa
 from ledgerlens.llm import jobs, jobs_sql
 from ledgerlens.llm.ball_tree import BallTree, inner_products
 from ledgerlens.llm.top_k import _search_shards, top_k_inner_products
-from ledgerlens.llm.workers import prepare_workers
-from ledgerlens.sources.filesystem import list_names
-from ledgerlens.sources.scratch import shared_folder
+from ledgerlens.sources import scratch
 from tests.support import assert_matches_sql, assert_rows, frame
 
 INTEGERS = "vec_id bigint, embedding array<bigint>"
@@ -49,12 +47,11 @@ def test_a_shard_returns_only_the_ties_that_can_win():
     assert by_query == [[10, 11, 12], [], [10, 11], [10, 11, 12]]
 
 
-def test_only_the_result_stays_in_the_shared_folder(spark):
-    prepare_workers(spark)
+def test_only_the_result_stays_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
     table = frame(spark, INTEGERS, *((n, [n]) for n in range(6)))
-    before = list_names(spark, shared_folder(spark))
     found = top_k_inner_products(table, table, 1, vectors_per_shard=3)
-    assert len(list_names(spark, shared_folder(spark))) == len(before) + 1
+    assert len(list(tmp_path.iterdir())) == 1
     assert found.count() == 6
 
 
