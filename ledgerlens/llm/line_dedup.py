@@ -23,9 +23,6 @@ from ledgerlens.llm.tables import (
 )
 from ledgerlens.llm.workers import batch_function, whole_text
 
-# Shorter runs, such as "Yes." or a closing brace, repeat by chance.
-MIN_RUN_CHARS = 20
-
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -45,15 +42,18 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_run_chars: int = MIN_RUN_CHARS, drop_emptied: bool = False
+    docs: DataFrame, min_run_chars: int = 0, drop_emptied: bool = False
 ) -> DataFrame:
-    """Delete from each text the repeated runs that have at least ``min_run_chars`` characters.
+    """Delete from each text every run of lines that occurred before, however short it is.
 
     The first copy of every line stays. Blank lines go only if they lie inside a deleted run. A text
     that loses all its words becomes empty, or goes if ``drop_emptied``. Null and blank texts
     stay as they are. ``n_chars``, if there is such a column, follows a changed text; all other
     columns are untouched. Rows with the same id and text get the same result, texts of any length
     are processed whole, and an empty table stays empty.
+
+    Where short lines must stay, as closing braces do in code, ``min_run_chars`` spares the runs
+    that have fewer characters.
     """
     delete = batch_function(docs.sparkSession, partial(_delete_runs, min_run_chars), "string")
     affected = F.when(F.col("runs").isNotNull(), F.make_valid_utf8("row.text"))

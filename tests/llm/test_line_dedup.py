@@ -26,14 +26,14 @@ def random_sequences(spark):
     return frame(spark, "pos bigint, end bigint, size bigint, symbol bigint", *rows), suffixes
 
 
-def plain_dedup(rows, min_chars=20):
+def plain_dedup(rows):
     seen = set()
     for doc_id, text in sorted(rows):
         lines, gone = text.split("\n"), set()
         for start in range(len(lines)):
             for end in range(start + 1, len(lines) + 1):
                 run = tuple(lines[start:end])
-                if run in seen and sum(map(len, run)) >= min_chars:
+                if run in seen:
                     gone.update(range(start, end))
                 seen.add(run)
         yield doc_id, "\n".join(line for n, line in enumerate(lines) if n not in gone)
@@ -78,6 +78,19 @@ def test_a_passage_in_most_documents_is_spread_over_tasks(spark, as_if_large):
     assert_rows(result.select("doc_id", "text"), *plain_dedup(rows))
 
 
+def test_a_short_line_in_many_documents_stays_only_in_the_first(spark):
+    rows = [(n, f"{prose(n)}\nShare this.\n{prose(100 + n)}") for n in range(30)]
+    expected = [rows[0], *((n, f"{prose(n)}\n{prose(100 + n)}") for n in range(1, 30))]
+    assert_rows(remove_repeated_lines(documents(spark, *rows)).select("doc_id", "text"), *expected)
+
+
+def test_short_runs_are_spared_on_request(spark):
+    first = f"Yes.\n{prose(1)}"
+    docs = documents(spark, (1, first), (2, f"{prose(1)}\nOwn\nYes."))
+    result = remove_repeated_lines(docs, min_run_chars=20)
+    assert_rows(result.select("doc_id", "text"), (1, first), (2, "Own\nYes."))
+
+
 def test_runs_are_maximal_and_name_their_source(spark):
     docs = documents(spark, (7, "a\nb\nc"), (8, "x\na\n\nb\ny\nc"))
     assert_rows(repeated_runs(docs).drop("text_hash"), (8, 1, 2, 7, 0), (8, 4, 1, 7, 2))
@@ -87,7 +100,7 @@ def test_odd_rows_short_runs_and_blank_lines(spark):
     line = prose(9)
     changed = {
         (10, f"Yes.\n{line}\n\nEnd\n{line}"): f"Yes.\n{line}\n\nEnd",
-        (11, f"New\n\n{line}\n \nEnd\n\nYes."): "New\n\n\nYes.",
+        (11, f"New\n\n{line}\n \nEnd\n\nYes."): "New\n\n",
         (12, f"\n{line}\n"): "",
         (None, f"{prose(1)}\nOwn"): "Own",
     }
