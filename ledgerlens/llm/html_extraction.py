@@ -4,9 +4,11 @@ See Weninger, Hsu and Han, "CETR: content extraction via tag ratios" (WWW 2010).
 stream of parser events and cut into lines at block tags. The lines' ratios of text to tags are
 smoothed and split into two clusters. Notices and comments can be dense too, so the article is the
 region that holds most of the dense cluster, from its title to the last region that continues it.
+Within an ``article`` element, the clusters decide on each container separately.
 """
 
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,9 @@ _CONTINUATION_SHARE = 0.2
 # The most lines, such as a byline and a lead, between a title and the body.
 _LEAD_LINES = 4
 
+# The tags of one emphasis or link, which a plain list item or table cell may have.
+_PLAIN_TAGS = 2
+
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add ``text``: the article in ``html``, without furniture, comments, scripts and markup.
@@ -44,7 +49,8 @@ def main_text(html: str, smoothing: float = SMOOTHING) -> str:
     """Return the blocks of a page's content in page order, with an empty line between them.
 
     The text of furniture, and that beside a marked article, counts as markup: its ratio is zero.
-    A content region is taken whole, so headings and short paragraphs stay.
+    A content region is taken whole, so headings and short paragraphs stay. Only an ``article``
+    loses the containers that their markup keeps out of the dense cluster.
     """
     lines = read_lines(html)
     eligible = _eligible(lines)
@@ -59,6 +65,7 @@ def main_text(html: str, smoothing: float = SMOOTHING) -> str:
     smoothed[ratios < min(1, ratios.max())] = 0
     threshold = two_means_threshold(smoothed)
     is_paragraph = densities >= threshold
+    eligible &= ~_in_sparse_box(lines, eligible, is_paragraph, smoothed - threshold)
     dense_sizes = sizes * (is_paragraph | (smoothed >= threshold))
 
     first, last = _body(lines, eligible, dense_sizes, is_paragraph)
@@ -115,6 +122,36 @@ def _wrappers(lines: list[Line]) -> list[int]:
     ]
 
 
+def _boxes(lines: list[Line]) -> Iterator[range]:
+    """Yield the lines of each container, inner ones before those around them."""
+    starts = []
+    for n, line in enumerate(lines):
+        while len(starts) > line.shared_depth:
+            yield range(starts.pop(), n)
+        starts += [n] * (line.depth - len(starts))
+    yield from (range(start, len(lines)) for start in reversed(starts))
+
+
+def _in_sparse_box(
+    lines: list[Line], eligible: np.ndarray, is_paragraph: np.ndarray, margins: np.ndarray
+) -> np.ndarray:
+    """Tell which lines of an article lie in a tag-heavy box that averages below the threshold.
+
+    A box with a paragraph or title stays. So do headings, lists and tables, which miss the
+    dense cluster by being short rather than by their markup.
+    """
+    is_heavy = eligible & [line.inline_tags > _PLAIN_TAGS and not line.is_heading for line in lines]
+    is_content = is_paragraph | [line.is_title for line in lines]
+    measures = np.column_stack([eligible, is_heavy, is_content, margins * eligible])
+    before = np.vstack([np.zeros(4), measures.cumsum(axis=0)])
+    sparse = np.zeros(len(lines), bool)
+    for box in _boxes(lines):
+        held, heavy, content, margin = before[box.stop] - before[box.start]
+        if margin < 0 and not content and 2 * heavy >= held:
+            sparse[box.start : box.stop] = True
+    return sparse & [line.region.is_article for line in lines]
+
+
 def _body(
     lines: list[Line], eligible: np.ndarray, dense_sizes: np.ndarray, is_paragraph: np.ndarray
 ) -> tuple[int, int]:

@@ -60,7 +60,8 @@ class Line(NamedTuple):
     """A block of text, with the number of tags since the block before.
 
     It ``is_marked`` inside ``article`` or ``main``. ``furniture`` numbers the innermost element
-    around it that looks like furniture, and is zero if there is none.
+    around it that looks like furniture, and is zero if there is none. It lies in ``depth``
+    containers, of which the outer ``shared_depth`` hold the line before it too.
     """
 
     text: str
@@ -70,6 +71,10 @@ class Line(NamedTuple):
     is_title: bool
     is_link: bool
     furniture: int
+    is_heading: bool
+    inline_tags: int
+    depth: int
+    shared_depth: int
 
 
 class _Element(NamedTuple):
@@ -84,6 +89,7 @@ class _Element(NamedTuple):
     embedded: bool = False
     hidden: bool = False
     furniture: int = 0
+    depth: int = 0
 
 
 def read_lines(html: str) -> list[Line]:
@@ -105,8 +111,9 @@ class _LineReader(HTMLParser):
         self._numbers = count(1)
         self._slots: dict[tuple, int] = {}
         self._parts: list[str] = []
-        self._tags = self._link_chars = 0
+        self._tags = self._inline_tags = self._link_chars = self._shared_depth = 0
         self._holder: _Element | None = None
+        self._least_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS and not self._stack[-1].embedded:
@@ -116,13 +123,13 @@ class _LineReader(HTMLParser):
                 self._close(tag)
         elif tag == "br":
             self._parts.append(" ")
-        self._tags += 1
+        self._count(tag)
         if tag not in VOID:
             self._stack.append(self._enter(tag, dict(attrs)))
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        self._tags += 1
+        self._count(tag)
         self._close(tag)
         if tag in BLOCKS and not self._stack[-1].embedded:
             self._end_line()
@@ -138,6 +145,7 @@ class _LineReader(HTMLParser):
             self._link_chars += len(data.strip())
         if self._holder is None and data.strip():
             self._holder = element
+            self._shared_depth, self._least_depth = self._least_depth, element.depth
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>`` as browsers do. The base class raises on keywords it does not know."""
@@ -147,6 +155,11 @@ class _LineReader(HTMLParser):
         super().close()
         self._end_line()
 
+    def _count(self, tag: str) -> None:
+        """Count a tag. Line breaks and the highlighting of code are not inline markup."""
+        self._tags += 1
+        self._inline_tags += tag not in BLOCKS and tag != "br" and not self._open["pre"]
+
     def _enter(self, tag: str, attributes: dict[str, str | None]) -> _Element:
         around = self._stack[-1]
         is_main = tag == "main" or attributes.get("role") == "main"
@@ -162,6 +175,7 @@ class _LineReader(HTMLParser):
             around.embedded or tag in UNSEEN,
             around.hidden or _hides(attributes) or (is_furniture and tag not in BLOCKS),
             next(self._numbers) if is_furniture else inherited_furniture,
+            around.depth + (tag in CONTAINERS),
         )
 
     def _region(self, tag: str, classes: str, around: Region) -> Region:
@@ -177,6 +191,7 @@ class _LineReader(HTMLParser):
         while self._open[tag]:
             closed = self._stack.pop().tag
             self._open[closed] -= 1
+            self._least_depth = min(self._least_depth, self._stack[-1].depth)
             if closed == tag:
                 return
 
@@ -185,9 +200,10 @@ class _LineReader(HTMLParser):
             text = " ".join("".join(self._parts).split())
             is_link = self._link_chars > _MOST_LINK_SHARE * len(text)
             roles = holder.is_marked, holder.heading == "h1", is_link, holder.furniture
-            self.lines.append(Line(text, self._tags, holder.region, *roles))
+            shape = bool(holder.heading), self._inline_tags, holder.depth, self._shared_depth
+            self.lines.append(Line(text, self._tags, holder.region, *roles, *shape))
             self._tags = 0
-        self._parts, self._link_chars, self._holder = [], 0, None
+        self._parts, self._inline_tags, self._link_chars, self._holder = [], 0, 0, None
 
     def _judge_box_by_heading(self) -> None:
         """Make the open element furniture if it begins with a heading such as "3 comments"."""

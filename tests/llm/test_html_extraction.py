@@ -74,6 +74,36 @@ def test_names_that_are_absent_or_misleading(layout):
     assert main_text(LAYOUTS[layout]) == TEXT
 
 
+@pytest.mark.parametrize(
+    "box",
+    [
+        BADGES,
+        "<div class=x><a href=/buy><img src=a></a><span><b>Buy</b> <i>now</i></span></div>",
+        "<div><div><a href=/u>user</a> <i>today</i></div><p>Nice one.</p></div>" * 6,
+    ],
+    ids=["badges", "advert", "remarks"],
+)
+def test_ratios_reject_an_unnamed_box_inside_an_article(box):
+    assert main_text(f"<article>{STORY}<div>{box}</div></article>") == TEXT
+    assert main_text(f"<article>{STORY}{box}{BODY}</article>") == TEXT + TEXT.removeprefix("Title")
+
+
+@pytest.mark.parametrize(
+    "box, text",
+    [
+        (f"<div><p><b><i>{NOTE}</i></b></p></div>", NOTE),
+        ("<div><div><p>No.</p></div></div>", "No."),
+        ("<div><h2><span><b>End</b></span></h2></div>", "End"),
+        ("<section><ul><li><b>2</b> eggs<li>Salt</ul></section>", "2 eggs\n\nSalt"),
+        ("<div><table><tr><td>1</td><td>2</td></tr></table></div>", "1\n\n2"),
+        ("<div><pre><i>a</i> <b>=</b> <i>1</i></pre></div>", "a = 1"),
+    ],
+    ids=["dense", "short", "heading", "list", "table", "code"],
+)
+def test_content_in_a_box_inside_an_article_stays(box, text):
+    assert main_text(f"<article>{STORY}{box}</article>") == f"{TEXT}\n\n{text}"
+
+
 def test_an_article_goes_on_after_an_advert():
     page = f"{MENU}<div class=a>{STORY}</div><div class=ad>{NOTE}</div><div class=b>{BODY}</div>"
     assert main_text(page + f"<div>{NOTE}</div>") == TEXT + TEXT.removeprefix("Title")
