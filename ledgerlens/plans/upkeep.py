@@ -204,7 +204,7 @@ def archive_by_month(
 
 
 def compact_tables(spark: SparkSession, output_dir: str, tables: Sequence[str]) -> DataFrame:
-    """Rewrite tables of a zone with their upserts applied, and list the folders no longer used."""
+    """Rewrite tables of a zone to merge their small files, and list the folders no longer used."""
     zone = Zone(spark, output_dir)
     with zone.update() as update:
         map_concurrently(spark, update.compact, dict.fromkeys(tables))

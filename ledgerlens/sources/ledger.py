@@ -63,13 +63,13 @@ def read_staged(
 ) -> DataFrame:
     """Read one staged table, with its ids as 64-bit integers however they are stored.
 
-    ``source_order`` adds the place where each row is stored. A table with pending upserts has no
+    ``source_order`` adds the place where each row is stored. A table that an upsert wrote has no
     such order and comes without it.
     """
     zone = Zone(spark, data_dir)
     if zone.has(spec.name):
         rows = zone.read(spec.name)
-        source_order = source_order and not zone.has_pending_upserts(spec.name)
+        source_order = source_order and not zone.was_upserted(spec.name)
     else:
         rows = read_parquet(spark, table_path(spark, data_dir, f"ledger_{spec.name}"))
     return with_typed_ids(with_source_order(rows) if source_order else rows, spec)

@@ -7,7 +7,7 @@ last, commits the drafts, which are then renamed into place::
     reports/
       monthly_summary/part-*.parquet                   the current rows, for any Parquet reader
       _manifest/0000000007.json
-      _versions/monthly_summary/0000000006-3f9c2a1b/   drafts, upserts and superseded editions
+      _versions/monthly_summary/0000000006-3f9c2a1b/   drafts and superseded editions
 
 A job that stops before its manifest has changed nothing that a reader can see. If it stops after,
 whoever opens the zone next finishes the renames.
@@ -26,8 +26,7 @@ from dataclasses import asdict, dataclass, field, replace
 from threading import RLock
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerlens.errors import ConcurrentUpdateError, LedgerError, MissingInputError, SchemaError
@@ -46,14 +45,10 @@ _KEPT_MANIFESTS = 8
 # How long a job that has just committed gets to finish its renames before another takes over.
 _RENAME_SECONDS = 2
 
-# Upserts are written beside a table and applied when it is read. Beyond this many they are folded
-# into one, or into the table itself once they amount to this share of its size.
-MAX_PENDING_UPSERTS = 8
-REWRITE_SHARE = 0.25
-
 # A table that folds its appends is rewritten once it has had this many since the last time, and
-# they have reached the same share of all it has had. Each row is thus rewritten a few times only.
+# they have reached this share of all it has had. Each row is thus rewritten a few times only.
 MAX_SMALL_APPENDS = 16
+REWRITE_SHARE = 0.25
 
 _Filter = Callable[[DataFrame], DataFrame]
 
@@ -63,10 +58,11 @@ _own_paths = OwnPaths()
 
 @dataclass(frozen=True)
 class _Table:
-    """Where one table's rows are. All lists name folders of versions, oldest first.
+    """Where one table's rows are. Editions and drafts name folders of versions, oldest first.
 
     The table's own folder began as ``edition``, and has had ``appends`` since. The ``drafts`` have
     yet to be moved there; if the edition is among them, the folder is set aside as ``retires``.
+    An edition that an upsert wrote has that upsert's ``key``.
     """
 
     edition: str
@@ -75,7 +71,6 @@ class _Table:
     compression: str = "snappy"
     appends: int = 0
     folded_appends: int = 0
-    upserts: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     drafts: list[str] = field(default_factory=list)
     retires: str | None = None
@@ -128,27 +123,24 @@ class Zone:
     ) -> DataFrame:
         """Read the rows of a table whose key occurs in a batch.
 
-        Rows are picked before upserts are applied, so a small batch costs a scan and no shuffle.
+        A small batch costs a scan and no shuffle.
         """
         if not self.has(name):
             return self.read(name, or_empty=or_empty)
-        table = self._table(name)
-        _require_key(name, table, key)
-        return self._read(name, table, lambda rows: with_keys_in(rows, batch, *key))
+        return with_keys_in(self.read(name), batch, *key)
 
     def location(self, name: str) -> str:
         """Return the fixed folder in which other tools find a table's current rows, or a model."""
-        if self.has_pending_upserts(name):
-            raise SchemaError(f"Table {name} has pending upserts; compact it first")
+        self._table(name)
         return join(self.path, name)
 
     def edition(self, name: str) -> str:
         """Return a label that stays through appends, and changes when a table is rewritten."""
         return self._table(name).edition
 
-    def has_pending_upserts(self, name: str) -> bool:
-        """Tell whether reading a table takes more than a scan of its folder."""
-        return bool(self._table(name).upserts)
+    def was_upserted(self, name: str) -> bool:
+        """Tell whether an upsert wrote this edition, which leaves its rows in no set order."""
+        return bool(self._table(name).key)
 
     def last_batch(self, stream: str) -> int:
         """Return the number of the last batch that a stream has applied, -1 before its first."""
@@ -161,9 +153,8 @@ class Zone:
         """
         return [
             self._aside(name, version)
-            for name, table in self._manifest().tables.items()
+            for name in self._manifest().tables
             for version in filesystem.list_names(self.spark, self._aside(name))
-            if version not in table.upserts
         ]
 
     def publish(self, name: str, rows: DataFrame, **layout) -> DataFrame:
@@ -224,7 +215,7 @@ class Zone:
                 return _Manifest()
             if newest != f"{_version(self._settled.number)}.json":
                 stored = json.loads(filesystem.read_text(self.spark, join(folder, newest)))
-                committed = {name: _Table(**table) for name, table in stored["tables"].items()}
+                committed = {name: _stored_table(name, t) for name, t in stored["tables"].items()}
                 if any(map(self._awaits_renames, committed, committed.values())):
                     time.sleep(_RENAME_SECONDS)
                 tables = {name: self._settle(name, table) for name, table in committed.items()}
@@ -262,25 +253,8 @@ class Zone:
             raise MissingInputError(f"There is no {name} in {self.path}")
         return table
 
-    def _read(self, name: str, table: _Table, pick: _Filter = lambda rows: rows) -> DataFrame:
-        rows = pick(self._scan(table, self._base_folders(name, table)))
-        if not table.upserts:
-            return rows
-        upserted = self._scan(table, [self._aside(name, version) for version in table.upserts])
-        untouched = with_keys_not_in(rows, pick(upserted), *table.key)
-        return self._read_upserts(name, table, pick).unionByName(untouched)
-
-    def _read_upserts(
-        self, name: str, table: _Table, pick: _Filter = lambda rows: rows
-    ) -> DataFrame:
-        """Return, for each upserted key, its rows in the latest upsert that has it."""
-        layers = [self._scan(table, [self._aside(name, version)]) for version in table.upserts]
-        if len(layers) == 1:
-            return pick(layers[0])
-        stacked = union_all(rows.withColumn("_upsert", F.lit(n)) for n, rows in enumerate(layers))
-        newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_upsert"))
-        ranked = pick(stacked).withColumn("_rank", F.rank().over(newest_first))
-        return ranked.where(F.col("_rank") == 1).drop("_upsert", "_rank")
+    def _read(self, name: str, table: _Table) -> DataFrame:
+        return self._scan(table, self._base_folders(name, table))
 
     def _base_folders(self, name: str, table: _Table) -> list[str]:
         drafts = [self._aside(name, version) for version in table.drafts]
@@ -339,8 +313,6 @@ class Update:
         table = self._current(name)
         if table is None:
             return self.replace(name, rows)
-        if table.upserts:
-            raise SchemaError(f"Table {name} has pending upserts; compact it first")
         if fold and table.appends >= max(MAX_SMALL_APPENDS, REWRITE_SHARE * table.folded_appends):
             self.compact(name, lambda stored: stored.hint("rebalance"))
             table = replace(self.tables[name], folded_appends=table.folded_appends + table.appends)
@@ -352,21 +324,21 @@ class Update:
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Let the rows of each key, which is never null, replace all stored rows of that key.
 
-        Until the table is compacted, only ``Zone.read`` sees them; its folder does not change.
+        The table is rewritten, so its folder holds the result. Only the given rows are returned.
         """
         table = self._current(name)
         if table is None:
             return self.replace(name, rows)
-        _require_key(name, table, key)
-        if len(table.upserts) >= MAX_PENDING_UPSERTS:
-            self._fold_upserts(name, table)
-            table = self.tables[name]
-        schema, layer = _widen(name, table, rows), self._new_version(name)
-        table = replace(table, schema=schema, key=list(key), upserts=[*table.upserts, layer])
-        return self._write(name, table, layer, rows)
+        table, batch = replace(table, schema=_widen(name, table, rows)), self._new_version(name)
+        written = self._write(name, table, batch, rows)
+        untouched = with_keys_not_in(self.zone._read(name, table), written, *key)
+        layout = {"partition_by": table.partition_by, "compression": table.compression}
+        self.replace(name, untouched.unionByName(written), **layout)
+        self.tables[name] = replace(self.tables[name], key=list(key))
+        return written
 
     def compact(self, name: str, arrange: _Filter = lambda rows: rows) -> DataFrame:
-        """Rewrite a table with its upserts applied, in files as ``arrange`` partitions them."""
+        """Rewrite a table, in files as ``arrange`` partitions them."""
         table = self._current(name) or self.zone._table(name)
         rows = arrange(self.zone._read(name, table))
         return self.replace(
@@ -391,17 +363,6 @@ class Update:
     def _current(self, name: str) -> _Table | None:
         return self.tables.get(name) or self.start.tables.get(name)
 
-    def _fold_upserts(self, name: str, table: _Table) -> None:
-        layers = [self.zone._aside(name, version) for version in table.upserts]
-        if self._size(layers) >= REWRITE_SHARE * self._size(self.zone._base_folders(name, table)):
-            self.compact(name)
-        else:
-            layer, rows = self._new_version(name), self.zone._read_upserts(name, table)
-            self._write(name, replace(table, upserts=[layer]), layer, rows)
-
-    def _size(self, folders: Sequence[str]) -> int:
-        return sum(filesystem.size_in_bytes(self.zone.spark, folder) for folder in folders)
-
     def _new_edition(self, name: str) -> _Table:
         published, folder = self.start.tables.get(name), join(self.zone.path, name)
         if not published and filesystem.exists(self.zone.spark, folder) and not self.zone.has(name):
@@ -435,8 +396,8 @@ class Update:
             if table.edition in table.drafts or aside(name, before.content) in _own_paths:
                 _own_paths.add(aside(name, table.content))
             if before:
-                unused |= {(name, version) for version in (before.content, *before.upserts)}
-            unused -= {(name, version) for version in (table.content, *table.upserts)}
+                unused.add((name, before.content))
+            unused.discard((name, table.content))
         for name, version in unused:
             _own_paths.remove_if_own(self.zone.spark, aside(name, version))
 
@@ -445,9 +406,11 @@ def _version(number: int) -> str:
     return f"{number:010d}"
 
 
-def _require_key(name: str, table: _Table, key: Sequence[str]) -> None:
-    if table.upserts and table.key != list(key):
-        raise SchemaError(f"Table {name} is upserted by {', '.join(table.key)}")
+def _stored_table(name: str, fields: dict) -> _Table:
+    """Read a manifest's entry. An older one may list changes that its table's folder lacks."""
+    if fields.pop("upserts", None):
+        raise SchemaError(f"Table {name} has pending upserts; compact it with the older library")
+    return _Table(**fields)
 
 
 def _widen(name: str, table: _Table, rows: DataFrame | WrittenRows) -> dict:

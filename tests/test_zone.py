@@ -1,5 +1,6 @@
 """Zones publish whole updates or nothing, and scratch tables live in the shared folder."""
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -128,27 +129,36 @@ def test_appends_keep_the_layout_of_a_partitioned_table(zone, pairs):
     assert list(Path(zone.location("table")).glob("id=2/*.gz.parquet"))
 
 
-@pytest.mark.parametrize("rewrite_share", [0, 100])
-def test_upserts_replace_all_rows_of_a_key_however_they_are_folded(
-    zone, pairs, monkeypatch, rewrite_share
-):
-    monkeypatch.setattr(zones, "MAX_PENDING_UPSERTS", 2)
-    monkeypatch.setattr(zones, "REWRITE_SHARE", rewrite_share)
+def test_upserts_replace_all_rows_of_a_key_for_any_reader(zone, pairs):
     expected = [(0, "a"), (0, "a"), (1, "b"), (9, "kept"), (9, "kept")]
     zone.publish("table", pairs(*expected))
     for step in range(6):
         changed = [(step % 4, f"{step}a"), (step % 4, f"{step}b")]
         expected = [row for row in expected if row[0] != step % 4] + changed
         with zone.update() as update:
-            update.upsert("table", pairs(*changed), ["id"])
-        assert_rows(zone.read("table"), *expected)
+            assert_rows(update.upsert("table", pairs(*changed), ["id"]), *changed)
+        assert_any_reader_finds(zone, "table", *expected)
 
-    with pytest.raises(SchemaError, match="compact"):
-        zone.location("table")
     assert_rows(compact_tables(zone.spark, zone.path, ["table"]))
     assert_any_reader_finds(zone, "table", *expected)
 
 
+def test_an_older_manifest_is_read_unless_it_has_pending_upserts(spark, zone, pairs):
+    zone.publish("table", pairs((1, "a")))
+    manifest = json.loads(Path(zone.path, "_manifest/0000000001.json").read_text())
+
+    def reopened_with(upserts: list[str]) -> Zone:
+        manifest["number"] += 1
+        manifest["tables"]["table"]["upserts"] = upserts
+        path = Path(zone.path, f"_manifest/{manifest['number']:010d}.json")
+        path.write_text(json.dumps(manifest))
+        return Zone(spark, zone.path)
+
+    assert_rows(reopened_with([]).read("table"), (1, "a"))
+    with pytest.raises(SchemaError, match="compact"):
+        reopened_with(["layer"]).read("table")
+
+
 def test_overlapping_updates_merge_unless_they_change_the_same_table(zone, pairs):
     with zone.update() as update:
         update.replace("first", pairs((1, "slow")))
