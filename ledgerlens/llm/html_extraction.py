@@ -23,9 +23,6 @@ SMOOTHING = 1.0
 # Dense text counts this many times under the title, and again inside ``article`` or ``main``.
 _EMPHASIS = 8
 
-# A region of another kind continues the article only with this share of its dense text.
-_CONTINUATION_SHARE = 0.2
-
 # The most lines, such as a byline and a lead, between a title and the body.
 _LEAD_LINES = 4
 
@@ -172,24 +169,66 @@ def _body(
 
     groups = _lines_by_region(lines, eligible)
     core = max(groups, key=weight)
-    home, least = lines[core[0]].region, _CONTINUATION_SHARE * dense_sizes[core].sum()
-    with_links = {line.region.number for line in lines if line.is_link}
+    home = lines[core[0]].region
+    if home.is_article:
+        return core[0], core[-1]
+    opening = next((n for n in core if is_paragraph[n]), core[0])
+    start = next((n for n in reversed(range(opening + 1)) if lines[n].is_title), 0)
 
     def continues(members: list[int]) -> bool:
         region = lines[members[0]].region
-        if region.number in with_links or home.is_article:
-            return False
         if region.number == home.parent and lines[members[0]].is_title:
             return True
-        # Notices and comments come one paragraph to a box.
+        # Beside the story's own container, notices and comments come one paragraph to a box.
         boxes = len({lines[n].region.number for n in members})
-        is_substantial = is_paragraph[members].sum() > boxes and dense_sizes[members].sum() >= least
-        return region.parent in (home.parent, home.number) and is_substantial
+        return region.parent in (home.parent, home.number) and is_paragraph[members].sum() > boxes
 
-    body = sorted(n for members in groups if members is core or continues(members) for n in members)
-    opening = next((n for n in core if is_paragraph[n]), core[0])
-    titles = [n for n in body if n <= opening and lines[n].is_title and not home.is_article]
-    return titles[-1] if titles else body[0], body[-1]
+    def first_of(body: list[int]) -> int:
+        return start if start in body else min(body)
+
+    body = core + [n for members in groups if continues(members) for n in members if n >= start]
+    remarks = _remarks(lines, groups, is_paragraph)
+    body += [
+        n
+        for n in _story_box(lines, _title_before(lines, first_of(body)), core)
+        if n >= start and dense_sizes[n] and n not in remarks and not lines[n].region.is_article
+    ]
+    return first_of(body), max(body)
+
+
+def _story_box(lines: list[Line], title: int, core: list[int]) -> range:
+    """Return the lines of the ``main`` around the core, or of the box it shares with its title."""
+    first, last = min(title, core[0]), core[-1]
+    around = [box for box in _boxes(lines) if first in box and last in box]
+    unmarked = np.cumsum([0, *(not line.is_marked for line in lines)])
+    marked = [box for box in around if unmarked[box.start] == unmarked[box.stop]]
+    return marked[-1] if marked else next(iter(around), range(len(lines)))
+
+
+def _remarks(lines: list[Line], groups: list[list[int]], is_paragraph: np.ndarray) -> set[int]:
+    """Find the lines of comment threads: like boxes in which every paragraph has a byline."""
+
+    def follows_in_box(n: int, depth: int) -> bool:
+        return 0 < n < len(lines) and lines[n].shared_depth >= depth
+
+    def is_byline(line: Line) -> bool:
+        return not line.is_heading and line.inline_tags > 0
+
+    def with_short_neighbours(n: int) -> range:
+        first, stop, depth = n, n + 1, lines[n].depth
+        while follows_in_box(first, depth) and not is_paragraph[first - 1]:
+            first -= 1
+        while follows_in_box(stop, depth) and not is_paragraph[stop]:
+            stop += 1
+        return range(first, stop)
+
+    found = set()
+    for members in groups:
+        entries = {n: with_short_neighbours(n) for n in members if is_paragraph[n]}
+        signed = (any(map(is_byline, lines[entry.start : n])) for n, entry in entries.items())
+        if len({lines[n].region.number for n in entries}) > 1 and all(signed):
+            found.update(*entries.values())
+    return found
 
 
 def _lines_by_region(lines: list[Line], eligible: np.ndarray) -> list[list[int]]:

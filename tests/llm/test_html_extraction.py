@@ -109,6 +109,45 @@ def test_an_article_goes_on_after_an_advert():
     assert main_text(page + f"<div>{NOTE}</div>") == TEXT + TEXT.removeprefix("Title")
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><h1>Title</h1><div class=a>{}</div>{}</main>",
+        "<main><div class=a><h1>Title</h1>{}</div>{}</main>",
+        "<div><h1>Title</h1><div class=a>{}</div>{}</div>",
+    ],
+    ids=["main", "title in the first part", "div"],
+)
+@pytest.mark.parametrize(
+    "ending, paragraphs",
+    [
+        (f"<p>{FIRST}<p>{SECOND}<p>{NOTE}", [FIRST, SECOND, NOTE]),
+        (f"<p>{FIRST}", [FIRST]),
+        (f"<p>{FIRST}<p><a href=/x>More</a><p>{SECOND}", [FIRST, SECOND]),
+        (f"<div><p>{FIRST}</div>", [FIRST]),
+    ],
+    ids=["small share", "one paragraph", "link line", "nested"],
+)
+def test_a_long_story_keeps_its_short_ending(layout, ending, paragraphs):
+    long_part = [prose(100 + n) for n in range(20)]
+    rest = f"<div class=ad>{OTHER}</div><div class=b>{ending}</div>"
+    page = layout.format("<p>" + "<p>".join(long_part), rest)
+    expected = "\n\n".join(["Title", *long_part, *paragraphs])
+    assert main_text(page) == main_text(f"{MENU}{page}<div>{OTHER}</div>") == expected
+
+
+def test_a_small_part_beside_the_titled_box_loses_only_its_links():
+    long_part = [prose(100 + n) for n in range(40)]
+    ending = f"<div class=b><p>{FIRST}<p><a href=/x>More</a><p>{SECOND}</div>"
+    page = f"<div>{BODY}</div><div class=a><h1>Title</h1><p>{'<p>'.join(long_part)}</div>{ending}"
+    assert main_text(page) == "\n\n".join(["Title", *long_part, FIRST, SECOND])
+
+
+@pytest.mark.parametrize("other", [REMARKS, f"<div>{REMARKS}</div>", TEASER * 2], ids=range(3))
+def test_comments_and_teasers_in_main_do_not_continue_the_story(other):
+    assert main_text(f"<main><h1>Title</h1><div class=a>{BODY}</div>{other}</main>") == TEXT
+
+
 def test_a_long_box_inside_an_article_does_not_displace_it():
     page = f"{MENU}<div><h1>Title</h1><div>{BODY}</div><p>The end.</p></div>"
     assert main_text(page) == TEXT + "\n\nThe end."
