@@ -33,6 +33,9 @@ MAX_LANGUAGES = 512
 
 _BOUNDARY = ord(" ")
 
+# With three probes, this keeps a filter's false positives at about 3% or less.
+_BITS_PER_NGRAM = 8
+
 
 @dataclass(frozen=True)
 class LanguageFilters:
@@ -56,8 +59,8 @@ class LanguageFilters:
 
         In a large corpus every language quotes the others. An n-gram therefore enters a filter only
         if it is at least ``min_relative_frequency`` times as frequent there as in the language
-        where it is most frequent. A filter has ``2 ** cell_bits`` bits, and takes no n-gram that is
-        rarer than one in so many, which keeps it from filling up however large the corpus is.
+        where it is most frequent. A filter has at least ``2 ** cell_bits`` bits, and is doubled
+        until the language with the most distinct n-grams has room for all, however rare they are.
         """
         prepare_workers(docs.sparkSession)
         labelled = docs.select(F.col("lang").cast("string"), whole_text()).toDF("lang", "text")
@@ -67,10 +70,15 @@ class LanguageFilters:
         with scratch_scope():
             summed = F.sum("count").alias("count")
             counts = store(partial_counts.groupBy("lang", "gram").agg(summed))
-            totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
-            sizes = dict(totals.orderBy(F.desc("total"), "lang").take(MAX_LANGUAGES + 1))
-            if len(sizes) > MAX_LANGUAGES:
+            totals = counts.groupBy("lang").agg(
+                F.sum("count").alias("total"), F.count("*").alias("distinct")
+            )
+            languages = totals.orderBy(F.desc("total"), "lang").take(MAX_LANGUAGES + 1)
+            if len(languages) > MAX_LANGUAGES:
                 raise SchemaError(f"The column lang holds more than {MAX_LANGUAGES} languages")
+            sizes = {row.lang: row.total for row in languages}
+            needed = _BITS_PER_NGRAM * max((row.distinct for row in languages), default=1)
+            cell_bits = max(cell_bits, (needed - 1).bit_length())
             cells = _fill_cells(counts, sizes, cell_bits, probes, min_relative_frequency)
         return cls(tuple(sizes), cells, tuple(orders), probes)
 
@@ -194,7 +202,7 @@ def _fill_cells(
     cell = (F.col("gram").bitwiseAND(0xFFFFFFFF) + F.col("probe") * stride) % len(cells)
     filled = (
         counts.withColumn("relative", frequency / F.max(frequency).over(Window.partitionBy("gram")))
-        .where((F.col("relative") >= min_relative) & (frequency * len(cells) >= 1))
+        .where(F.col("relative") >= min_relative)
         .withColumn("probe", F.explode(F.lit(list(range(probes)))))
         .select((cell * 8 * width + number).alias("bit"))
         .groupBy(F.shiftright("bit", 6).alias("place"))

@@ -45,7 +45,7 @@ def batch_function(
     """Turn a function of Arrow arrays, or a model's method, into a function of columns.
 
     It is broadcast, so a worker unpacks a model once and keeps its caches from task to task. Every
-    model here has a size that its parameters fix.
+    model here has a size that its parameters or its vocabulary fix.
     """
     prepare_workers(spark)
     shared = spark.sparkContext.broadcast(function)

@@ -67,6 +67,20 @@ def test_a_flood_of_rare_ngrams_does_not_fill_a_filter(spark, training):
     assert LanguageFilters.fit(flooded, cell_bits=12).false_positive_rates.max() < 0.1
 
 
+def test_a_word_seen_once_in_a_large_corpus_is_learned(spark):
+    rows = [("kalo " * 100_000, "aa")] * 10 + [("zürsch", "aa"), ("дано", "cc")]
+    model = LanguageFilters.fit(frame(spark, LABELLED, *rows))
+    assert model.identify(pa.array(["zürsch"])).to_pylist() == [{"lang_pred": "aa", "score": 1.0}]
+
+
+def test_filters_grow_to_hold_every_ngram(spark):
+    # Random letters, made up for the test, in which nearly every n-gram is new.
+    text = "".join(map(chr, np.random.default_rng(0).integers(0x4E00, 0x9000, 20_000)))
+    model = LanguageFilters.fit(frame(spark, LABELLED, (text, "aa")), cell_bits=12)
+    assert model.identify(pa.array([text])).to_pylist() == [{"lang_pred": "aa", "score": 1.0}]
+    assert model.false_positive_rates.max() < 0.04
+
+
 def test_more_languages_than_one_byte_has_bits(spark):
     texts = {f"l{n}": chr(0x4E00 + n) * 6 for n in range(20)}
     model = LanguageFilters.fit(frame(spark, LABELLED, *zip(texts.values(), texts)), cell_bits=12)
