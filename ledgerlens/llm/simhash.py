@@ -165,7 +165,8 @@ def _neighbouring_values(values: DataFrame) -> DataFrame:
         (F.getbit("value", "wildcard") == 1).alias("is_set"),
     )
     clear, set_ = (variants.where(side).drop("is_set") for side in ("NOT is_set", "is_set"))
-    return clear.join(set_, ["rest", "wildcard", "low"]).select(
+    # The planner sizes the variants as one row per value, and would broadcast many times that.
+    return clear.join(set_.hint("merge"), ["rest", "wildcard", "low"]).select(
         "low", F.col("rest").alias("value"), F.col("rest").bitwiseOR(wildcard).alias("neighbour")
     )
 

@@ -15,7 +15,7 @@ from ledgerlens.llm.simhash import (
     near_duplicate_groups,
 )
 from tests.llm.corpus import documents, odd_rows, prose, table_rows
-from tests.support import assert_rows, data_folder, frame
+from tests.support import assert_rows, data_folder, frame, written_plans
 
 
 def plain_fingerprint(text):
@@ -88,3 +88,12 @@ def test_exactly_one_odd_row_of_each_group_stays(spark):
 
 def test_an_empty_table(spark):
     assert_rows(drop_near_duplicates(documents(spark)))
+
+
+def test_wildcard_variants_are_never_broadcast(spark):
+    with written_plans() as plans:
+        kept = drop_near_duplicates(documents(spark, (1, prose(1)), (2, prose(1)), (3, prose(2))))
+    steps = re.split(r"\n\(\d+\) ", "".join(plans))
+    joins = [step.split()[0] for step in steps if re.search("Left keys.*wildcard", step)]
+    assert joins == ["SortMergeJoin"]
+    assert_rows(kept.select("doc_id"), (1,), (3,))
