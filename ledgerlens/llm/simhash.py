@@ -105,11 +105,12 @@ def close_pairs(prints: DataFrame, max_distance: int, max_holders: int = MAX_HOL
     members = holders.select("low", "value", "fingerprint")
     shared = indexed.where("count > 1").select("low", "value", F.col("value").alias("neighbour"))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other")))
+    # The planner sizes the members as one row per fingerprint, so it must not broadcast them.
     pairs = (
         _neighbouring_values(indexed)
         .unionByName(shared)
-        .join(members, ["low", "value"])
-        .join(members.toDF("low", "neighbour", "other"), ["low", "neighbour"])
+        .join(members.hint("merge"), ["low", "value"])
+        .join(members.toDF("low", "neighbour", "other").hint("merge"), ["low", "neighbour"])
         .where(distance.between(1, max_distance))
         .where((F.col("value") != F.col("neighbour")) | (F.col("fingerprint") < F.col("other")))
         .select("fingerprint", "other")

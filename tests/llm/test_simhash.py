@@ -14,8 +14,9 @@ from ledgerlens.llm.simhash import (
     fingerprint,
     near_duplicate_groups,
 )
+from ledgerlens.llm.tables import store
 from tests.llm.corpus import documents, odd_rows, prose, table_rows
-from tests.support import assert_rows, data_folder, frame, written_plans
+from tests.support import assert_rows, data_folder, frame, physical_plan, written_plans
 
 
 def plain_fingerprint(text):
@@ -97,3 +98,9 @@ def test_wildcard_variants_are_never_broadcast(spark):
     joins = [step.split()[0] for step in steps if re.search("Left keys.*wildcard", step)]
     assert joins == ["SortMergeJoin"]
     assert_rows(kept.select("doc_id"), (1,), (3,))
+
+
+def test_segments_of_a_small_stored_table_are_never_broadcast(spark):
+    pairs = close_pairs(store(frame(spark, "fingerprint bigint", (0,), (3,), (-1,))), 2)
+    assert "Broadcast" not in physical_plan(pairs)
+    assert_rows(pairs, (0, 3))
