@@ -26,6 +26,7 @@ from ledgerlens.functions.money import (
 )
 from ledgerlens.operators.cleaning import clean, dated
 from ledgerlens.schemas import ACCOUNTS, TRANSACTIONS
+from ledgerlens.skew.tasks import spread, task_count
 from ledgerlens.skew.windows import SlicedWindow, running_sum
 
 POSTING_ORDER = ("transaction_id", "amount")
@@ -122,7 +123,8 @@ def monthly_statements(transactions: DataFrame, accounts: DataFrame) -> DataFram
         )
     )
     net = F.col("money_in") - F.col("money_out")
-    return _with_balance(monthly, accounts, "month", net).select(
+    tasks = task_count(transactions, accounts)
+    return _with_balance(monthly, accounts, "month", net, tasks).select(
         "account_id",
         month_label("month").alias("month"),
         "transaction_count",
@@ -137,7 +139,8 @@ def end_of_day_balances(transactions: DataFrame, accounts: DataFrame) -> DataFra
     """Give an account's ``balance`` on each ``date`` that money moved, and the ``next_date``."""
     net = F.sum(signed_amount(F.col("amount"), F.col("transaction_type")))
     daily = _movements(transactions).groupBy("account_id", "date").agg(net.alias("net"))
-    return _with_balance(daily, accounts, "date", F.col("net")).drop("net")
+    tasks = task_count(transactions, accounts)
+    return _with_balance(daily, accounts, "date", F.col("net"), tasks).drop("net")
 
 
 def average_daily_balances(transactions: DataFrame, accounts: DataFrame, until: date) -> DataFrame:
@@ -189,10 +192,17 @@ def _movements(transactions: DataFrame) -> DataFrame:
     return rows.where(F.col("account_id").isNotNull() & F.col("amount").isNotNull())
 
 
-def _with_balance(periods: DataFrame, accounts: DataFrame, period: str, net: Column) -> DataFrame:
+def _with_balance(
+    periods: DataFrame, accounts: DataFrame, period: str, net: Column, tasks: int | None
+) -> DataFrame:
     so_far = Window.partitionBy("account_id").orderBy(period)
     moved = F.sum(net).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-    return periods.join(opening_balances(accounts), "account_id", "left").select(
+    openings = spread(opening_balances(accounts), tasks, "account_id")
+    if tasks:
+        # A task has few accounts, and hashing them spares a sort of its periods.
+        openings = openings.hint("shuffle_hash")
+    opened = spread(periods, tasks, "account_id").join(openings, "account_id", "left")
+    return opened.select(
         *periods.columns,
         (as_total("opening") + moved).cast(TOTAL).alias("balance"),
         F.lead(period).over(so_far).alias(f"next_{period}"),

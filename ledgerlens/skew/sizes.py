@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 512 * 1024**2
 
+# What the planner gives as the size of a source that it knows nothing about.
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def spark_will_broadcast(table: DataFrame) -> bool:
     """Tell whether the planner's estimate of a table is under Spark's broadcast threshold."""
@@ -15,8 +18,12 @@ def spark_will_broadcast(table: DataFrame) -> bool:
 
 def reads_little(table: DataFrame) -> bool:
     """Tell whether all the input behind a table is under that threshold."""
-    sources = _plan(table).collectLeaves()
-    return _under_broadcast_threshold(table, map(sources.apply, range(sources.size())))
+    return _under_broadcast_threshold(table, _sources(table))
+
+
+def input_bytes(table: DataFrame) -> int:
+    """Return the stored size of all the input behind a table, as far as it is known."""
+    return sum(size for size in map(_planned_bytes, _sources(table)) if size < _UNKNOWN_BYTES)
 
 
 def broadcast_if_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -32,6 +39,15 @@ def _plan(table: DataFrame):
     return table._jdf.queryExecution().optimizedPlan()
 
 
+def _sources(table: DataFrame) -> Iterable:
+    sources = _plan(table).collectLeaves()
+    return map(sources.apply, range(sources.size()))
+
+
+def _planned_bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
 def _under_broadcast_threshold(table: DataFrame, plans: Iterable) -> bool:
-    planned_bytes = sum(int(str(plan.stats().sizeInBytes())) for plan in plans)
+    planned_bytes = sum(map(_planned_bytes, plans))
     return planned_bytes <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
