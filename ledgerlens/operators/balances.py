@@ -26,7 +26,7 @@ from ledgerlens.functions.money import (
 )
 from ledgerlens.operators.cleaning import clean, dated
 from ledgerlens.schemas import ACCOUNTS, TRANSACTIONS
-from ledgerlens.skew.tasks import spread, task_count
+from ledgerlens.skew.tasks import spread, sums_by, task_count
 from ledgerlens.skew.windows import SlicedWindow, running_sum
 
 POSTING_ORDER = ("transaction_id", "amount")
@@ -137,9 +137,10 @@ def monthly_statements(transactions: DataFrame, accounts: DataFrame) -> DataFram
 
 def end_of_day_balances(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Give an account's ``balance`` on each ``date`` that money moved, and the ``next_date``."""
-    net = F.sum(signed_amount(F.col("amount"), F.col("transaction_type")))
-    daily = _movements(transactions).groupBy("account_id", "date").agg(net.alias("net"))
-    tasks = task_count(transactions, accounts)
+    net = signed_amount(F.col("amount"), F.col("transaction_type"))
+    moved = _movements(transactions).select("account_id", "date", net.alias("net"))
+    tasks, ids = task_count(transactions, accounts), clean(transactions, TRANSACTIONS, "account_id")
+    daily = sums_by(moved, tasks, "account_id", "date", keys=ids)
     return _with_balance(daily, accounts, "date", F.col("net"), tasks).drop("net")
 
 

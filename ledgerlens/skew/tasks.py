@@ -5,7 +5,9 @@ millions of them, and holds them once more for every sort, window and aggregate
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ledgerlens.skew.hot_keys import find_hot_keys
 from ledgerlens.skew.sizes import input_bytes
 
 # The session setting for the bytes of stored input that one task stands for, and its default.
@@ -31,3 +33,24 @@ def task_count(*tables: DataFrame) -> int | None:
 def spread(rows: DataFrame, tasks: int | None, *key: str) -> DataFrame:
     """Shuffle rows into this many tasks, which a window, join or aggregate by the key then uses."""
     return rows.repartition(tasks, *key) if tasks else rows
+
+
+def sums_by(
+    rows: DataFrame, tasks: int | None, key: str, *finer: str, keys: DataFrame | None = None
+) -> DataFrame:
+    """Sum all other columns by a key and finer ones, where most groups have only a row or two.
+
+    Summing before the shuffle would hold a whole input split in memory and save little. So only
+    the hot keys' rows are summed first, and the result is spread by the key. ``keys`` is a table
+    with about the same keys that is cheaper to sample than the rows.
+    """
+
+    def summed(part: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in rows.columns if name not in (key, *finer)]
+        return part.groupBy(key, *finer).agg(*sums)
+
+    hot = find_hot_keys(keys or rows, key) if tasks else {}
+    if hot:
+        is_hot = F.isnull(key) | F.col(key).isin([value for value in hot if value is not None])
+        rows = rows.where(~is_hot).unionByName(summed(rows.where(is_hot)))
+    return summed(spread(rows, tasks, key))

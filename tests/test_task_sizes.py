@@ -1,14 +1,16 @@
 """A large ledger is worked on in many small tasks, with the same results."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.plans import balances, balances_sql
 from ledgerlens.skew.hot_keys import HOT_KEY_ROWS
 from ledgerlens.skew.sizes import input_bytes
-from ledgerlens.skew.tasks import TASK_INPUT_BYTES, task_count
+from ledgerlens.skew.tasks import TASK_INPUT_BYTES, sums_by, task_count
 from ledgerlens.sources.ledger import read_transactions
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows, physical_plan
 
 
 @pytest.fixture
@@ -45,3 +47,30 @@ def test_statements_are_made_in_small_tasks(spark, sample_dir, tasks):
     statements = balances.account_monthly_statements(spark, sample_dir)
     assert busy_tasks(statements) >= tasks
     assert_matches_sql(statements, balances_sql.ACCOUNT_MONTHLY_STATEMENTS, sample_dir)
+
+
+def steps_before_the_first_shuffle(result) -> list[str]:
+    steps = re.findall(r"\n\(\d+\) (\w+)", physical_plan(result))
+    return steps[: steps.index("Exchange")]
+
+
+@pytest.mark.parametrize("hot_key_rows, early_sums", [(10**6, 0), (1000, 1)])
+def test_only_a_hot_account_is_summed_before_the_shuffle(
+    spark, sample_dir, tasks, configure, hot_key_rows, early_sums
+):
+    configure(HOT_KEY_ROWS, hot_key_rows)
+    averages = balances.average_daily_balances(spark, sample_dir)
+    steps = steps_before_the_first_shuffle(averages)
+    assert (steps.count("Scan"), steps.count("HashAggregate")) == (1 + early_sums, early_sums)
+    assert busy_tasks(averages) == tasks
+    assert_matches_sql(averages, balances_sql.AVERAGE_DAILY_BALANCES, sample_dir)
+
+
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_spread_sums_equal_plain_ones(spark, configure, hot_key):
+    configure(HOT_KEY_ROWS, 50)
+    key = F.when(F.col("id") < 500, hot_key).when(F.col("id") > 502, F.col("id") % 300)
+    value = F.when(F.col("id") % 7 > 0, F.col("id")).alias("value")
+    rows = spark.range(1000).select(key.alias("key"), (F.col("id") % 4).alias("day"), value)
+    expected = rows.groupBy("key", "day").sum("value").collect()
+    assert_rows(sums_by(rows, 5, "key", "day"), *expected)
