@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.errors import ReconciliationError
@@ -28,6 +28,7 @@ MAX_ROWS_PER_FILE = 5_000_000
 
 _LABELS = "as_of date, account_id bigint, last_transaction_date date, churn int"
 _FILE_ORDER = ("account_id", "transaction_id")
+_ENDS = ("first", "last")
 
 
 def close_books(
@@ -151,9 +152,8 @@ def compact_ledger(
         if arrivals := unseen_arrivals(update, table, data_dir):
             _append_night_by_night(update, table, arrivals)
 
-    figures = F.count("*").alias("row_count"), total("amount").alias("total_amount")
     with zone.update() as update:
-        before = zone.read(table).agg(*figures).first()
+        before = zone.read(table).agg(*_figures()).first()
         rows = max(before.row_count, 1)
         target = rows_per_file or min(-(-rows // COMPACTED_FILES), MAX_ROWS_PER_FILE)
 
@@ -161,22 +161,47 @@ def compact_ledger(
             ranges = stored.repartitionByRange(-(-rows // target), *_FILE_ORDER)
             return ranges.sortWithinPartitions(*_FILE_ORDER)
 
-        after = update.compact(table, arranged).agg(*figures).first()
+        after = update.compact(table, arranged).agg(*_figures()).first()
         if after != before:
             raise ReconciliationError(f"Compaction turned {before} into {after}")
+    return describe_files(zone.read(table))
 
-    pair = F.struct(*_FILE_ORDER)
-    ends = [F.col(end)[n].alias(f"{end}_{n}") for end in ("first", "last") for n in _FILE_ORDER]
+
+def describe_files(stored: DataFrame) -> DataFrame:
+    """Give each file's least and greatest pair of ids, nulls first, with its row count and total.
+
+    Spark finds the least of structs by sorting all rows that a task reads. So one pass finds each
+    file's outer accounts and another their outer transactions, both holding one row per file.
+    """
+    rows = stored.select(F.col("_metadata.file_path").alias("file"), *_FILE_ORDER, "amount")
+    account, transaction = map(F.col, _FILE_ORDER)
+    files = rows.groupBy("file").agg(
+        F.when(F.bool_and(account.isNotNull()), F.min(account)).alias("first_account_id"),
+        F.max(account).alias("last_account_id"),
+        *_figures(),
+    )
+    is_first, is_last = (account.eqNullSafe(F.col(f"{end}_account_id")) for end in _ENDS)
+    starts_with_id = F.bool_and(~is_first | transaction.isNotNull())
+    least_id = F.min(F.when(is_first, transaction))
+    ends = [f"{end}_{name}" for end in _ENDS for name in _FILE_ORDER]
     # This window is unpartitioned, but holds one row per file.
-    file_no = F.row_number().over(Window.orderBy("first")).alias("file_no")
+    file_no = F.row_number().over(Window.orderBy(*ends)).alias("file_no")
     return (
-        zone.read(table)
-        .groupBy("_metadata.file_path")
-        .agg(F.min(pair).alias("first"), F.max(pair).alias("last"), *figures)
+        rows.join(F.broadcast(files), "file")
+        .where(is_first | is_last)
+        .groupBy(*files.columns)
+        .agg(
+            F.when(starts_with_id, least_id).alias("first_transaction_id"),
+            F.max(F.when(is_last, transaction)).alias("last_transaction_id"),
+        )
         .select(file_no, *ends, "row_count", "total_amount")
     )
 
 
+def _figures() -> list[Column]:
+    return [F.count("*").alias("row_count"), total("amount").alias("total_amount")]
+
+
 def _append_night_by_night(update: Update, table: str, arrivals: DataFrame) -> None:
     """Write all nights in one pass, and append each one's files as a batch of its own."""
     folder = update.workspace()

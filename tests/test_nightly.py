@@ -11,7 +11,7 @@ from ledgerlens.plans import nightly, nightly_sql, upkeep_sql
 from ledgerlens.sources.zone import Zone
 from tests.odd_ledger import odd_tables
 from tests.stops import stopped_at_commit
-from tests.support import assert_matches_sql, assert_rows, cut, write_tables
+from tests.support import assert_matches_sql, assert_rows, cut, frame, physical_plan, write_tables
 
 
 @pytest.fixture
@@ -67,3 +67,23 @@ def test_compaction_leaves_few_even_files_in_account_order(spark, sample_dir, zo
 
 def test_compacting_an_empty_ledger(spark, empty_dir):
     assert_rows(nightly.compact_ledger(spark, empty_dir))
+
+
+def test_compacted_files_are_described_without_sorting_their_rows(spark, odd_dir):
+    assert "SortAggregate" not in physical_plan(nightly.compact_ledger(spark, odd_dir))
+
+
+def test_the_range_of_a_file_has_null_ids_first(spark, tmp_path):
+    schema = "account_id bigint, transaction_id bigint, amount decimal(18,2)"
+    for rows in (
+        [(3, 9, 1), (3, None, 1), (4, 1, 1), (5, None, 1)],
+        [(None, 2, None), (None, 1, None)],
+        [(None, 8, 1), (1, 99, 1), (2, None, 1), (2, 4, 1), (2, 4, 1)],
+    ):
+        frame(spark, schema, *rows).coalesce(1).write.mode("append").parquet(str(tmp_path))
+    assert_rows(
+        nightly.describe_files(spark.read.parquet(str(tmp_path))),
+        (1, None, 1, None, 2, 2, 0),
+        (2, None, 8, 2, 4, 5, 5),
+        (3, 3, None, 5, None, 4, 4),
+    )
