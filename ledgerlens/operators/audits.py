@@ -12,6 +12,7 @@ from ledgerlens.functions.text import clean_text
 from ledgerlens.operators.cleaning import clean, from_text
 from ledgerlens.schemas import ACCOUNTS, TRANSACTIONS, Kind, TableSpec
 from ledgerlens.skew.joins import salted_join
+from ledgerlens.skew.tasks import sums_by, task_count
 
 
 class Shape(NamedTuple):
@@ -77,7 +78,8 @@ def key_integrity(transactions: DataFrame, accounts: DataFrame, customers: DataF
     """List the keys that are repeated in their own table, or unknown to the one they point to."""
 
     def counts(table: DataFrame, key: str) -> DataFrame:
-        return table.groupBy(F.col(key).alias("key_value")).agg(F.count("*").alias("row_count"))
+        ones = table.select(F.col(key).alias("key_value"), F.lit(1).alias("row_count"))
+        return sums_by(ones, task_count(table), "key_value")
 
     def repeated(table: DataFrame, key: str) -> DataFrame:
         return counts(table, key).where(F.col("key_value").isNotNull() & (F.col("row_count") > 1))

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import balances, balances_sql
+from ledgerlens.plans import balances, balances_sql, quality, quality_sql
 from ledgerlens.skew.hot_keys import HOT_KEY_ROWS
 from ledgerlens.skew.sizes import input_bytes
 from ledgerlens.skew.tasks import TASK_INPUT_BYTES, sums_by, task_count
@@ -74,3 +74,11 @@ def test_spread_sums_equal_plain_ones(spark, configure, hot_key):
     rows = spark.range(1000).select(key.alias("key"), (F.col("id") % 4).alias("day"), value)
     expected = rows.groupBy("key", "day").sum("value").collect()
     assert_rows(sums_by(rows, 5, "key", "day"), *expected)
+
+
+def test_keys_are_counted_in_small_tasks(spark, sample_dir, tasks):
+    problems = quality.key_integrity_audit(spark, sample_dir)
+    repeated = problems.where(F.col("problem") == "repeated_transaction")
+    assert "HashAggregate" not in steps_before_the_first_shuffle(repeated)
+    assert tasks / 2 < busy_tasks(repeated) <= tasks
+    assert_matches_sql(problems, quality_sql.KEY_INTEGRITY_AUDIT, sample_dir)
