@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.schemas import SOURCE_ROW
 from ledgerlens.skew.hot_keys import find_hot_keys, hot_key_rows, shuffle_partitions
+from ledgerlens.skew.tasks import spread, task_count
 from ledgerlens.sources.scratch import materialize
 
 # The hot keys are cut about this often in all, at most. That bounds both tables broadcast here.
@@ -97,6 +98,8 @@ class SlicedWindow:
     sliced: DataFrame | None
     key: str
     order: Sequence[str]
+    # The tasks that the rows have yet to be spread over, if their input is large.
+    tasks: int | None = None
 
     @classmethod
     def over(
@@ -111,24 +114,26 @@ class SlicedWindow:
         rows = rows.where(F.col(key).isNotNull())
         found = find_hot_keys(rows, key) if hot_keys is None else hot_keys
         sizes = {value: size for value, size in found.items() if value is not None}
+        tasks = task_count(rows)
         if not sizes:
-            return cls(rows, None, key, order)
+            return cls(rows, None, key, order, tasks)
         is_hot = F.col(key).isin(list(sizes))
         tie_breaker = [SOURCE_ROW] if SOURCE_ROW in rows.columns else []
         position = F.struct(*dict.fromkeys([*order, *tie_breaker]))
-        sliced = _with_slices(rows.where(is_hot), key, position, sizes)
-        return cls(rows.where(~is_hot), sliced, key, order)
+        sliced = _with_slices(rows.where(is_hot), key, position, sizes, tasks)
+        return cls(rows.where(~is_hot), sliced, key, order, tasks)
 
     def with_columns(self, **terms: Term) -> "SlicedWindow":
         """Add window columns. However many are added, the rows are shuffled once."""
 
         def within(rows: DataFrame, *partition: str) -> DataFrame:
             window = Window.partitionBy(*partition).orderBy(*self.order)
+            rows = spread(rows, self.tasks, *partition)
             return rows.withColumns({name: term.within(window) for name, term in terms.items()})
 
         whole = within(self.whole, self.key)
         if self.sliced is None:
-            return replace(self, whole=whole)
+            return replace(self, whole=whole, tasks=None)
 
         carried = {f"_carried_{name}": term for name, term in terms.items()}
         position = F.struct(*self.order)
@@ -144,7 +149,8 @@ class SlicedWindow:
         }
         own = within(self.sliced, self.key, _SLICE)
         joined = own.join(F.broadcast(per_slice), [self.key, _SLICE], "left")
-        return replace(self, whole=whole, sliced=joined.withColumns(combined).drop(*carried))
+        sliced = joined.withColumns(combined).drop(*carried)
+        return replace(self, whole=whole, sliced=sliced, tasks=None)
 
     def where(self, condition: Column) -> "SlicedWindow":
         """Keep some rows. Window columns added afterwards see only those."""
@@ -164,10 +170,12 @@ class SlicedWindow:
         return whole if self.sliced is None else whole.union(finish(self.sliced))
 
 
-def _with_slices(rows: DataFrame, key: str, position: Column, sizes: dict) -> DataFrame:
+def _with_slices(
+    rows: DataFrame, key: str, position: Column, sizes: dict, tasks: int | None
+) -> DataFrame:
     """Number each row's slice: the count of its key's cuts that are not beyond its position."""
     spark = rows.sparkSession
-    cut_count = min(MAX_CUTS, _SLICES_PER_TASK * shuffle_partitions(spark))
+    cut_count = min(MAX_CUTS, _SLICES_PER_TASK * max(tasks or 0, shuffle_partitions(spark)))
     slice_rows = max(hot_key_rows(spark) // 2, sum(sizes.values()) // cut_count, 1)
     stride = min(slice_rows, _SAMPLED_ROWS_PER_SLICE)
     # The cuts are stored so that every pass over the rows, and every retry, sees the same ones.

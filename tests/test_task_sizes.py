@@ -82,3 +82,16 @@ def test_keys_are_counted_in_small_tasks(spark, sample_dir, tasks):
     assert "HashAggregate" not in steps_before_the_first_shuffle(repeated)
     assert tasks / 2 < busy_tasks(repeated) <= tasks
     assert_matches_sql(problems, quality_sql.KEY_INTEGRITY_AUDIT, sample_dir)
+
+
+def test_running_totals_are_published_from_small_tasks(spark, sample_dir, tasks):
+    totals = balances.cumulative_balances(spark, sample_dir)
+    assert len(totals.inputFiles()) >= tasks
+    assert_matches_sql(totals, balances_sql.CUMULATIVE_BALANCES, sample_dir)
+
+
+def test_successive_windows_share_their_small_tasks(spark, sample_dir, tasks):
+    unique = quality.dedupe_transactions(spark, sample_dir)
+    assert physical_plan(unique).count(") Exchange") == 1
+    assert busy_tasks(unique) == tasks
+    assert_matches_sql(unique, quality_sql.DEDUPE_TRANSACTIONS, sample_dir)
