@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.cleaning import clean
 from ledgerlens.schemas import ACCOUNTS, CUSTOMERS, TRANSACTIONS, TableSpec
 from ledgerlens.skew.joins import salted_join
+from ledgerlens.skew.tasks import task_count
 from ledgerlens.sources.scratch import materialize
 
 
@@ -71,7 +72,13 @@ def with_account_columns(
     """
     cleaned = declared_columns(transactions, TRANSACTIONS)
     joined = salted_join(
-        cleaned, account_rows, "account_id", "left", hot_in="either", hot_rows=hot_accounts
+        cleaned,
+        account_rows,
+        "account_id",
+        "left",
+        hot_in="either",
+        hot_rows=hot_accounts,
+        tasks=task_count(transactions),
     )
     order = [*TRANSACTIONS.columns, *ACCOUNTS.columns, *CUSTOMERS.columns, *joined.columns]
     return joined.select(*sorted(joined.columns, key=order.index))

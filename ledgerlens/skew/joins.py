@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.frames import column
 from ledgerlens.skew.hot_keys import find_hot_keys, shuffle_partitions
 from ledgerlens.skew.sizes import reads_little, spark_will_broadcast
+from ledgerlens.skew.tasks import spread
 
 # More salts than tasks, so that salts which hash to the same task even out.
 _SALTS_PER_TASK = 8
@@ -25,6 +26,7 @@ def salted_join(
     *,
     hot_in: Literal["rows", "lookup", "either"] = "rows",
     hot_rows: Mapping | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Give the result of ``rows.join(lookup, key, how)`` without sending a hot key to one task.
 
@@ -34,7 +36,12 @@ def salted_join(
 
     ``hot_in`` names the sides on which a key can repeat without bound; only those are sampled.
     ``hot_rows``, the hot keys of ``rows`` with their row counts, spare that side's sample.
+    ``tasks`` is the fewest that a shuffled join runs in; by default Spark decides.
     """
+
+    def join(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
+        return spread(left, tasks, *on).join(spread(right, tasks, *on), list(on), how)
+
     only_filters = how in ("left_semi", "left_anti") and hot_in == "rows"
     if how not in ("inner", "left") and not only_filters:
         raise ValueError(f"A {how} join cannot be salted for keys that are hot in {hot_in}")
@@ -45,22 +52,22 @@ def salted_join(
         in_rows = {} if hot_in == "lookup" or reads_little(rows) else find_hot_keys(rows, key)
     in_lookup = {} if hot_in == "rows" or reads_little(lookup) else find_hot_keys(lookup, key)
     if not in_rows and not in_lookup:
-        return rows.join(lookup, key, how)
+        return join(rows, lookup, key)
 
     # A key that is hot on both sides is spread on the side where it has more rows. Null matches
     # nothing, so it is dropped from the lookup rather than spread or copied.
     in_lookup = {k: size for k, size in in_lookup.items() if size > in_rows.get(k, 0)}
     in_lookup.pop(None, None)
     in_rows = {k: size for k, size in in_rows.items() if k not in in_lookup}
-    salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    salts = _SALTS_PER_TASK * max(tasks or 0, shuffle_partitions(rows.sparkSession))
     row_salts, lookup_salts = (_salt_count(key, sizes, salts) for sizes in (in_rows, in_lookup))
     left = _with_salt(rows, spread_over=row_salts, copy_to=lookup_salts)
     right = _with_salt(lookup.dropna(subset=key), spread_over=lookup_salts, copy_to=row_salts)
     if not in_lookup:
-        return left.join(right, [key, _SALT], how).drop(_SALT)
+        return join(left, right, key, _SALT).drop(_SALT)
 
     # A copied row has matches, even if none of them got its particular salt.
-    joined = left.join(right.withColumn(_MATCHED, F.lit(True)), [key, _SALT], how)
+    joined = join(left, right.withColumn(_MATCHED, F.lit(True)), key, _SALT)
     return joined.where(F.col(_MATCHED) | (lookup_salts == 1)).drop(_SALT, _MATCHED)
 
 

@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import balances, balances_sql, quality, quality_sql
+from ledgerlens.plans import balances, balances_sql, publishing_sql, quality, quality_sql
+from ledgerlens.plans.publishing import publish_reports
 from ledgerlens.skew.hot_keys import HOT_KEY_ROWS
 from ledgerlens.skew.sizes import input_bytes
 from ledgerlens.skew.tasks import TASK_INPUT_BYTES, sums_by, task_count
@@ -95,3 +96,9 @@ def test_successive_windows_share_their_small_tasks(spark, sample_dir, tasks):
     assert physical_plan(unique).count(") Exchange") == 1
     assert busy_tasks(unique) == tasks
     assert_matches_sql(unique, quality_sql.DEDUPE_TRANSACTIONS, sample_dir)
+
+
+def test_the_churn_table_is_published_from_small_tasks(spark, sample_dir, tmp_path, tasks):
+    totals = publish_reports(spark, sample_dir, str(tmp_path))
+    assert len(list((tmp_path / "customer_churn_results").glob("*.parquet"))) >= tasks
+    assert_matches_sql(totals, publishing_sql.PUBLISH_REPORTS, sample_dir)
