@@ -20,8 +20,10 @@ def parse_date(text: Column, *, day_first: bool = False, strict: bool = False) -
     Anything else is null. With ``strict`` it fails the job instead, unless it is null or blank.
     """
     year_first = F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1") if day_first else text
+    trimmed, matched = F.trim(text), F.regexp_extract(year_first, _YEAR_FIRST, 1)
+    bare = F.when(_has_full_width(trimmed), trimmed).otherwise(matched)
     # A failed cast throws internally, so text of the wrong shape is made null before it.
-    day = F.nullif(F.regexp_extract(year_first, _YEAR_FIRST, 1), F.lit("")).try_cast("date")
+    day = F.nullif(bare, F.lit("")).try_cast("date")
     if not strict:
         return day
     failure = F.raise_error(F.format_string("Unreadable date: '%s'", text))
@@ -48,5 +50,17 @@ def days_ago(day: Column | str, as_of: date | None) -> Column:
     return F.datediff(F.lit(as_of or date.today()), day)
 
 
+def _has_full_width(text: Column) -> Column:
+    """Tell whether text is laid out as ``yyyy-MM-dd``, which spares it the much slower pattern.
+
+    The cast then checks the digits, since no sign, time of day or year 0000 fits this layout.
+    """
+    # Bytes are found by their position, whereas characters have to be counted from the start.
+    fifth, eighth, last = (F.substring(text.cast("binary"), place, 1) for place in (5, 8, 10))
+    dashes = (fifth == F.lit(b"-")) & (eighth == F.lit(b"-"))
+    bounded = (text > "0001") & last.between(F.lit(b"0"), F.lit(b"9"))
+    return (F.octet_length(text) == 10) & dashes & bounded
+
+
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value

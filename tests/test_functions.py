@@ -58,6 +58,18 @@ def test_year_first_dates(spark):
     assert_maps(spark, parse_date, readable | dict.fromkeys(unreadable))
 
 
+def test_full_width_dates_are_read_without_the_pattern(spark, monkeypatch):
+    monkeypatch.setattr("ledgerlens.functions.dates._YEAR_FIRST", "(never)")
+    assert_maps(spark, parse_date, {"  2020-02-29 ": date(2020, 2, 29), "2020-2-29": None})
+
+
+def test_text_as_wide_as_a_date_is_held_to_the_same_rules(spark):
+    readable = dict.fromkeys(["2020-01-1\t", "\t2020-1-01", "2020-1-1\xa0"], date(2020, 1, 1))
+    timed = ["2020-01-1T", "2020-01-T1", "2020-01- 1", "2020-1-1 1", "2020-1--01", "2020-1T-01"]
+    unreal = ["+020-01-01", "-020-01-01", "0000-12-31", "2O20-01-01", "2020-13-01", "2020-01-٣"]
+    assert_maps(spark, parse_date, readable | dict.fromkeys(timed + unreal))
+
+
 def test_day_first_dates_are_never_read_month_first(spark):
     expected = {" 3/04/2021 ": date(2021, 4, 3), "2021-4-3": date(2021, 4, 3), "04/13/2021": None}
     assert_maps(spark, lambda text: parse_date(text, day_first=True), expected)
